@@ -12,9 +12,12 @@ COMMON_TERMS = PACKAGE / "plans" / "common_terms.sql"
 
 def plain_sql() -> dict[str, str]:
     """A complete statement for every query that SQL can state, by the query's name."""
-    common_terms = COMMON_TERMS.read_text(encoding="utf-8")
     return {
-        path.stem: f"{common_terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_common_terms(path.read_text(encoding="utf-8"))
         for path in sorted(PACKAGE.rglob("*.sql"))
         if path != COMMON_TERMS
     }
+
+
+def with_common_terms(sql: str) -> str:
+    return f"{COMMON_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{sql}\n)"
