@@ -6,16 +6,12 @@ Beyond that both sides are shuffled, with every heavy key salted into pieces of
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.session import shuffle_partitions
-from clubtally.sources.workspace import materialize
-
-# A key is cut so that no piece is more than this fraction of an average task's work.
-PIECES_PER_TASK = 4
-# The share of rows inspected to find heavy keys. It affects the balance, never the result.
-PROBE_FRACTION = 0.01
+from clubtally.operators.rows import spread
+from clubtally.operators.skew import heavy_keys
 
 
 def lookup(
@@ -36,10 +32,10 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
     probed = facts if skewed_like is None else skewed_like
     probed_keys = [key for key in keys if key in probed.columns]
-    probe = probed.select(*probed_keys).sample(PROBE_FRACTION, seed=0)
-    work = probe.groupBy(*probed_keys).agg(F.count("*").alias("work"))
-    facts, dimension = _salted(facts, dimension, probed_keys, work)
-    return facts.join(dimension, [*keys, "_salt"], how).drop("_salt")
+    if heavy := heavy_keys(probed_keys, probed):
+        facts, dimension = _salted(facts, dimension, probed_keys, heavy)
+        keys.append("_salt")
+    return facts.join(dimension, keys, how).drop("_salt")
 
 
 def with_children(
@@ -51,27 +47,25 @@ def with_children(
     return childless.unionByName(families, allowMissingColumns=True)
 
 
-def fan_out(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+def fan_out(
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | Sequence[str],
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Inner join where a key may have many rows on both sides.
 
     Such a join can emit far more than it reads, which adaptive execution cannot see, so it is
-    spread by the size of its output. Both sides are read twice; materialize costly ones.
+    spread by the size of its output. To estimate that, `right` is read an extra time, and so is
+    `left` unless `skewed_like` stands in for it.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    n_tasks = shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):
-        return left.repartition(n_tasks, *left.columns).join(F.broadcast(right), keys)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
-        right.select(*keys, F.lit(False))
-    )
-    work = sides.groupBy(*keys).agg(
-        F.expr("double(count_if(is_left)) * greatest(count_if(NOT is_left), 1)").alias("work")
-    )
-    salted_keys = [*keys, "_salt"]
-    left, right = (
-        side.repartition(n_tasks, *salted_keys) for side in _salted(left, right, keys, work)
-    )
-    return left.join(right, salted_keys).drop("_salt")
+        return spread(left).join(F.broadcast(right), keys)
+    if heavy := heavy_keys(keys, left if skewed_like is None else skewed_like, right):
+        left, right = _salted(left, right, keys, heavy)
+        keys.append("_salt")
+    return spread(left, *keys).join(spread(right, *keys), keys).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -81,28 +75,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _salted(
-    left: DataFrame, right: DataFrame, keys: list[str], work: DataFrame
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each heavy key's left rows over values of `_salt`, and copy its right rows to all.
 
-    A heavy key has more than 1/n_pieces of the work, so there are fewer than n_pieces of them
-    and their list is safe to broadcast. The salt is a hash of the row, so a retried task deals
-    its rows the same way.
+    The salt is a hash of the row, so a task that is run again deals its rows the same way.
     """
-    n_pieces = PIECES_PER_TASK * shuffle_partitions(left.sparkSession)
-    share = F.col("work") / work.agg(F.sum("work")).scalar()
-    heavy = materialize(
-        work.select(
-            F.xxhash64(*keys).alias("_key"), F.ceil(share * n_pieces).alias("_n_salts")
-        ).where("_n_salts > 1")
-    )
-    heavy = F.broadcast(heavy.groupBy("_key").agg(F.max("_n_salts").alias("_n_salts")))
+    pieces = pa.table({"_key": list(heavy), "_n_salts": list(heavy.values())})
+    pieces = F.broadcast(left.sparkSession.createDataFrame(pieces))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*left.columns), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
     left, right = (
         side.withColumn("_key", F.xxhash64(*keys))
-        .join(heavy, "_key", "left")
+        .join(pieces, "_key", "left")
         .select(*side.columns, salt.alias("_salt"))
         for side, salt in ((left, one_salt), (right, every_salt))
     )

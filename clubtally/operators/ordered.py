@@ -3,14 +3,19 @@
 A plain window sorts each group in a single task. Here the rows are first cut into evenly sized
 slices of the whole sort order, so a large group spans many slices. Every slice is scanned on its
 own, and what a group carries from one slice into the next is added afterwards.
+
+Where a function takes `skewed_like`, a cheap table whose keys are distributed like those of the
+rows, it uses a plain window if that table shows no heavy key.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clubtally.operators.skew import heavy_keys
 from clubtally.session import together
 from clubtally.sources.workspace import materialize
 
@@ -42,17 +47,24 @@ def last_before(value: Column) -> Running:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    sliced: bool = True,
+    **measures: Running,
 ) -> DataFrame:
     """Add or replace one column per measure, computed within each group of `keys`.
 
-    The `order` columns sort ascending with nulls first, and must tell a group's rows apart.
+    The `order` columns sort ascending with nulls first, and must tell a group's rows apart. A
+    caller who has made sure that no group is heavy can save the slicing.
     """
-    in_slice = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    if not sliced:
+        earlier = _earlier_rows(keys, order)
+        return rows.withColumns(
+            {name: m.aggregate(m.value).over(earlier) for name, m in measures.items()}
+        )
+    in_slice = _earlier_rows(["_slice", *keys], order)
     scanned = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
@@ -104,7 +116,12 @@ def first_rows(
 
 
 def as_of(
-    events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, serial: str
+    events: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    serial: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event the values in force for its key at its time.
 
@@ -117,24 +134,29 @@ def as_of(
         versions.withColumn("_is_event", F.lit(False)), allowMissingColumns=True
     )
     in_force = {value: last_before(F.col(value)) for value in values}
-    filled = running(timeline, keys, [time, "_is_event", serial], **in_force)
+    sliced = _needs_slicing(keys, skewed_like)
+    filled = running(timeline, keys, [time, "_is_event", serial], sliced=sliced, **in_force)
     return filled.where("_is_event").drop("_is_event")
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, time: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    state: str,
+    time: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Condense each group to its unbroken runs of one `state`; a null state is a gap.
 
     A run has the `keys`, its `state` and a `run_no` from 1. It `starts` at the `time` of its
     first row and `ends` at that of the first row in another state, or at null if none follows.
     """
-    boxed = F.struct(state)
-    turns = running(rows, keys, order, _previous=last_before(boxed)).where(
+    scan = partial(running, keys=keys, order=order, sliced=_needs_slicing(keys, skewed_like))
+    turns = scan(rows, _previous=last_before(F.struct(state))).where(
         ~F.col(state).eqNullSafe(F.col("_previous")[state])
     )
-    opens = F.isnotnull(state)
-    counted = running(turns, keys, order, _n_opened=sum_before(opens.cast("bigint")))
+    counted = scan(turns, _n_opened=sum_before(F.isnotnull(state).cast("bigint")))
     # A turn closes the run that was open, if any, and opens the next unless it begins a gap.
     edges = counted.selectExpr(
         *keys,
@@ -150,6 +172,14 @@ def runs(
     )
 
 
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _needs_slicing(keys: Sequence[str], skewed_like: DataFrame | None) -> bool:
+    return skewed_like is None or bool(heavy_keys(keys, skewed_like))
+
+
 def _carried_into_slices(
     scanned: DataFrame, group: Column, order: Sequence[str], measures: dict[str, Running]
 ) -> DataFrame:
@@ -166,11 +196,7 @@ def _carried_into_slices(
         """stack(2, false, first_group, null, true, last._group, last._totals)
            AS (is_end, _group, totals)""",
     )
-    earlier = (
-        Window.partitionBy("_group")
-        .orderBy("_slice", "is_end")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _earlier_rows(["_group"], ["_slice", "is_end"])
     carried = {
         f"_carried_{name}": m.aggregate(F.col("totals")[name]).over(earlier)
         for name, m in measures.items()

@@ -1,4 +1,4 @@
-"""Stacking and multiplying rows."""
+"""Stacking, spreading and multiplying rows."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -16,6 +16,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows over all tasks by the given columns or else all, ahead of costly work per row.
+
+    Spark sizes tasks by the bytes they read, so it would leave a small input to one of them.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *(columns or rows.columns))
+
+
 def repeat_rows(rows: DataFrame, times: str, copy_no: str) -> DataFrame:
     """Emit each row as often as its column `times` says, numbering the copies from 1.
 
@@ -25,7 +33,7 @@ def repeat_rows(rows: DataFrame, times: str, copy_no: str) -> DataFrame:
     blocks = rows.where(F.col(times) > 0).withColumn("_from", F.explode(block_starts))
     block_end = F.least(F.col("_from") + (COPIES_PER_BLOCK - 1), F.col(times))
     return (
-        blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+        spread(blocks)
         .withColumn(copy_no, F.explode(F.sequence("_from", block_end)))
         .drop("_from", times)
     )

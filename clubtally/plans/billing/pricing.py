@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.money import gold_rebate, has_valid_price, if_gold, money, money_sum
 from clubtally.operators.joins import lookup
-from clubtally.plans.membership.register import enrolled_pairs, typed_members, with_typed_member
+from clubtally.plans.membership.register import pairs_with, typed_members, with_typed_member
 from clubtally.sources.tables import GymTables
 
 CHARGE_COLUMNS = ["member_id", "activity_id", "extra_fee", "discount_amount", "amount_due"]
@@ -47,8 +47,7 @@ def membership_fee(tables: GymTables) -> DataFrame:
 
 def priced_pairs(tables: GymTables) -> DataFrame:
     """Each enrolled pair whose activity can be charged, with that activity's prices."""
-    raw = tables.enrollments
-    return lookup(enrolled_pairs(raw), price_list(tables.activities), "activity_id", skewed_like=raw)
+    return pairs_with(tables.enrollments, price_list(tables.activities))
 
 
 def charge_amounts() -> dict[str, Column]:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.functions.money import if_gold, money
-from clubtally.operators.joins import lookup
 from clubtally.operators.ordered import numbered
 from clubtally.plans.billing.pricing import price_list
-from clubtally.plans.membership.register import enrolled_pairs, typed_members
+from clubtally.plans.membership.register import pairs_with, typed_members
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 
@@ -24,9 +23,8 @@ def statements(tables: GymTables) -> DataFrame:
     members = typed_members(tables).select("member_id", "member_name", "base_fee", "is_gold")
     prices = price_list(tables.activities, by=["activity_name"])
     item = F.struct("activity_id", "activity_name", "extra_fee", "gold_rebate")
-    raw = tables.enrollments
     items = (
-        lookup(enrolled_pairs(raw), prices, "activity_id", skewed_like=raw)
+        pairs_with(tables.enrollments, prices)
         .groupBy("member_id")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )

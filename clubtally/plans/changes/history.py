@@ -24,7 +24,8 @@ def member_type_history(tables: GymTables) -> DataFrame:
     states = instants.selectExpr(
         "member_id", "changed_at", "if(is_member, struct(type_id), null) AS state"
     )
-    return runs(states, ["member_id"], ["changed_at"], "state", "changed_at").selectExpr(
+    periods = runs(states, ["member_id"], ["changed_at"], "state", "changed_at", tables.member_changes)
+    return periods.selectExpr(
         "member_id",
         "int(run_no) AS version_no",
         "state.type_id AS type_id",
@@ -56,14 +57,11 @@ def enrollment_spells(tables: GymTables) -> DataFrame:
             *PAIR, *versions.ORDER, "changed_at AS moment", "nullif(is_enrolled, false) AS state"
         )
     )
-    # Most pairs never change, and have their one open spell without being sorted.
-    changed = changes.select(*PAIR).distinct()
-    unchanged = snapshot.join(changed, PAIR, "left_anti").selectExpr(
-        *PAIR, "1 AS spell_no", "moment AS started_at", "timestamp(null) AS ended_at"
+    states = changes.unionByName(snapshot, allowMissingColumns=True)
+    spells = runs(states, PAIR, versions.ORDER, "state", "moment", tables.enrollment_changes)
+    return spells.selectExpr(
+        *PAIR, "int(run_no) AS spell_no", "starts AS started_at", "ends AS ended_at"
     )
-    states = changes.unionByName(snapshot.join(changed, PAIR, "left_semi"), allowMissingColumns=True)
-    spells = runs(states, PAIR, versions.ORDER, "state", "moment")
-    return unchanged.union(spells.selectExpr(*PAIR, "int(run_no)", "starts", "ends"))
 
 
 def charges_at_join_time(tables: GymTables) -> DataFrame:
@@ -75,8 +73,13 @@ def charges_at_join_time(tables: GymTables) -> DataFrame:
     )
     prices = versions.price_versions(tables).drop("activity_name")
     joins = versions.joins(tables.enrollment_changes)
-    joins = as_of(joins, prices, ["activity_id"], *versions.ORDER)
-    joins = as_of(joins, memberships, ["member_id"], *versions.ORDER).select("*", "membership.*")
+    for key, values, log in (
+        ("activity_id", prices, tables.price_changes),
+        ("member_id", memberships, tables.member_changes),
+    ):
+        traffic = tables.enrollment_changes.select(key).union(log.select(key))
+        joins = as_of(joins, values, [key], *versions.ORDER, skewed_like=traffic)
+    joins = joins.select("*", "membership.type_id")
     can_be_charged = F.isnotnull("is_gold") & has_valid_price()
     amount_due = F.when(can_be_charged, money(F.col("extra_fee") - if_gold(gold_rebate())))
     return lookup(joins, tables.member_types, "type_id", "left").select(

@@ -12,8 +12,7 @@ HEADER = ",".join(FIELDS)
 
 # Spark's CSV reader repairs stray quotes instead of reporting them, so the format is matched
 # here. The possessive quantifiers keep matching linear, however long a note is.
-FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-LINE_PATTERN = rf"\A{','.join([FIELD_PATTERN] * len(FIELDS))}\z"
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 ID_PATTERN = r"\A[0-9]{1,18}\z"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -27,12 +26,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     'bad_value' (an unreadable id or time).
     """
     line = F.col("raw_line")
-    split = lines.withColumns(
-        {
-            field: _unquoted(F.regexp_extract(line, LINE_PATTERN, group))
-            for group, field in enumerate(FIELDS, start=1)
-        }
+    # Each field must follow the one before directly, so a fault ends the list early.
+    cut = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{FIELD_PATTERN}"))
+    split = lines.withColumn("cut", cut).withColumns(
+        {field: _unquoted(F.get("cut", at)) for at, field in enumerate(FIELDS)}
     )
+    is_well_formed = (F.size("cut") == len(FIELDS)) & (F.array_join("cut", ",") == line)
     typed = split.withColumns(
         {
             "member_id": _matching("member_id", ID_PATTERN).cast("bigint"),
@@ -46,13 +45,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     status = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == HEADER, "header")
-        .when(~line.rlike(LINE_PATTERN), "bad_shape")
+        .when(~is_well_formed, "bad_shape")
         .when(F.expr("member_id IS NULL OR activity_id IS NULL OR enrolled_at IS NULL"), "bad_value")
         .otherwise("accepted")
     )
     is_accepted = F.col("status") == "accepted"
-    return typed.withColumn("status", status).withColumns(
-        {field: F.when(is_accepted, F.col(field)) for field in FIELDS}
+    return typed.withColumn("status", status).select(
+        *lines.columns, "status", *(F.when(is_accepted, F.col(name)).alias(name) for name in FIELDS)
     )
 
 
@@ -90,8 +89,8 @@ def _imported(journal: Journal) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    """A well-formed field's text. Only a quoted field can hold a quote at all."""
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _matching(field: str, pattern: str) -> Column:

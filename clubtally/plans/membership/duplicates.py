@@ -25,12 +25,6 @@ def double_registrations(tables: GymTables, min_shared: int = 2) -> DataFrame:
     shared_names = names.groupBy("name_key").count().where("count > 1")
     namesakes = lookup(names, shared_names, "name_key", "left_semi")
     pairs = enrolled_pairs(tables.enrollments)
-    signups = materialize(
-        lookup(pairs, namesakes, "member_id", skewed_like=tables.enrollments).select(
-            F.struct("member_id", "name_key").alias("member"),
-            F.struct("activity_id", "name_key").alias("named_signup"),
-        )
-    )
-    return shared_counts(signups, "member", "named_signup", min_shared).selectExpr(
-        "a.member_id AS member_a", "b.member_id AS member_b", "a.name_key AS name_key", "n_shared"
-    )
+    signups = materialize(lookup(pairs, namesakes, "member_id", skewed_like=tables.enrollments))
+    doubles = shared_counts(signups, "member_id", "activity_id", min_shared, within=["name_key"])
+    return doubles.selectExpr("a AS member_a", "b AS member_b", "name_key", "n_shared")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
+from clubtally.operators.skew import heavy_keys
 from clubtally.sources.tables import GymTables
 
 PAIR = ["member_id", "activity_id"]
@@ -40,6 +41,18 @@ def enrolled_pairs(enrollments: DataFrame) -> DataFrame:
     return enrollments.where(HAS_BOTH_IDS).select(*PAIR).distinct()
 
 
+def pairs_with(enrollments: DataFrame, activities: DataFrame) -> DataFrame:
+    """The distinct enrolled pairs of the given activities, with those activities' columns.
+
+    Unless some member is too heavy for one task, repeats are removed in a shuffle by member,
+    which any later grouping or join by member reuses.
+    """
+    rows = enrollments.where(HAS_BOTH_IDS).select(*PAIR)
+    if heavy_keys(["member_id"], rows):
+        return lookup(rows.distinct(), activities, "activity_id", skewed_like=rows)
+    return lookup(rows, activities, "activity_id").repartition("member_id").distinct()
+
+
 def first_enrollments(enrollments: DataFrame) -> DataFrame:
     """Like `enrolled_pairs`, with the earliest known time of sign-up as `first_enrolled_at`."""
     earliest = F.min("enrolled_at").alias("first_enrolled_at")

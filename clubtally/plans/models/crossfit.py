@@ -20,24 +20,24 @@ def cross_fitted(examples: DataFrame, label: str, features: Sequence[str], name:
 
     Members are dealt into folds by a hash of `member_id`, with all their rows, and each fold is
     scored by a model of the others. A null feature counts as 0.
+
+    Features should be of the order of 1, and are kept to one decimal. Equal examples then train
+    as one weighted row, so all of them count, but the iterations don't grow with the data.
     """
+    coarse = {feature: F.expr(f"coalesce(rint(double({feature}) * 10) / 10, 0)") for feature in features}
     examples = materialize(
-        examples.withColumns(
-            {
-                "fold": F.pmod(F.xxhash64("member_id"), F.lit(N_FOLDS)),
-                **{feature: F.expr(f"coalesce(double({feature}), 0)") for feature in features},
-            }
-        )
+        examples.withColumns({"fold": F.pmod(F.xxhash64("member_id"), F.lit(N_FOLDS)), **coarse})
     )
-    tally = examples.groupBy("fold", label).count().collect()
+    weighted = materialize(examples.groupBy("fold", label, *features).count())
+    tally = weighted.groupBy("fold", label).agg(F.sum("count").alias("n")).collect()
 
     def chance(fold: int) -> str:
-        seen = [row for row in tally if row["fold"] != fold]
+        seen = [row for row in tally if row.fold != fold]
         if len({row[label] for row in seen}) == 2:
-            return _fitted_chance(examples.where(F.col("fold") != fold), label, features)
+            return _fitted_chance(weighted.where(F.col("fold") != fold), label, features)
         # With one outcome or none there is nothing to fit, so use Laplace's rule of succession.
-        n_true = sum(row["count"] for row in seen if row[label])
-        return f"{(n_true + 1) / (sum(row['count'] for row in seen) + 2)!r}D"
+        n_true = sum(row.n for row in seen if row[label])
+        return f"{(n_true + 1) / (sum(row.n for row in seen) + 2)!r}D"
 
     chances = concurrently(examples.sparkSession, chance, range(N_FOLDS))
     cases = " ".join(f"WHEN {fold} THEN {formula}" for fold, formula in enumerate(chances))
@@ -66,7 +66,8 @@ def _fitted_chance(examples: DataFrame, label: str, features: Sequence[str]) ->
     training = examples.select(
         F.col(label).cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
+        "count",
     )
-    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
     terms = (f"{float(weight)!r}D * {name}" for weight, name in zip(model.coefficients, features))
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"

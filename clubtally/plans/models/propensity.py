@@ -26,7 +26,7 @@ CHOICE_FEATURES = {
 ENROLLMENT_FEATURES = {
     "log_fee": "log1p(extra_fee)",
     "is_unpriced": "extra_fee IS NULL",
-    "days_enrolled": "age_in_days",
+    "years_enrolled": "age_in_days / 365",
     "is_undated": "age_in_days IS NULL",
     "has_gold": "is_gold",
     "is_unbilled": "is_gold IS NULL",

@@ -13,10 +13,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.week import MINUTES_PER_DAY, cells_touched, has_valid_times, slot_minutes
+from clubtally.functions.week import MINUTES_PER_DAY, cells_touched, each_weekday, has_valid_times, slot_minutes
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.ordered import numbered, pair_off
-from clubtally.operators.rows import union_all
+from clubtally.operators.rows import spread, union_all
 from clubtally.plans.affinity.pairs import activity_links
 from clubtally.plans.membership.register import enrolled_pairs
 from clubtally.plans.timetable.slots import TIMES, teaching_pairs, valid_slots, with_room_check
@@ -34,10 +34,11 @@ CLASH_TOLERANCE = 0.05
 # Rooms drawn from the whole chain for each activity, as a last resort.
 SPARE_ROOMS = 2
 
-# What a place costs, in members who would be due elsewhere for half an hour.
 OPENING_MINUTES = (6 * 60, 22 * 60 + 30)
-COST_OF_PROFESSORS_ROOM = 1
-COST_OF_SPARE_ROOM = 10**6
+
+# Costs are counted in members who would be due elsewhere for half an hour.
+# A room of the activity's own, one of its professors', or a spare one.
+ROOM_COSTS = (0, 1, 10**6)
 COST_OF_CLOSED_HOURS = 10**12
 
 REQUEST = ["activity_id", "n_cells"]
@@ -126,13 +127,9 @@ def _room_choices(slots: DataFrame, teaching: DataFrame, rooms: DataFrame) -> Da
         .withColumn("room_no", F.pmod(F.xxhash64("activity_id", "draw"), max(rooms.count(), 1)) + 1)
     )
     numbered_rooms = materialize(numbered(rooms.select("room_id"), [], ["room_id"], "room_no"))
-    tiers = {
-        0: own,
-        COST_OF_PROFESSORS_ROOM: lookup(teaching, homes, "professor_id"),
-        COST_OF_SPARE_ROOM: lookup(draws, numbered_rooms, "room_no"),
-    }
+    tiers = (own, lookup(teaching, homes, "professor_id"), lookup(draws, numbered_rooms, "room_no"))
     return materialize(
-        union_all(choices.withColumn("room_cost", F.lit(cost)) for cost, choices in tiers.items())
+        union_all(tier.withColumn("room_cost", F.lit(cost)) for tier, cost in zip(tiers, ROOM_COSTS))
         .groupBy("activity_id", "room_id")
         .agg(F.min("room_cost").alias("room_cost"))
     )
@@ -147,7 +144,7 @@ def _uncontested(claims: DataFrame, fixed: _Constraints, cell_minutes: int) -> D
     cells = cells_touched(cell_minutes)
     n_resources = F.expr("1 + int(activity_id IS NOT NULL) + coalesce(n_professors, 0)")
     wanted = (
-        lookup(claims, fixed.classes, "activity_id", "left")
+        spread(lookup(claims, fixed.classes, "activity_id", "left"))
         .withColumn("n_needed", F.size(cells) * n_resources)
         .withColumn("claim", F.struct("n_members", *claims.columns, "n_needed"))
         .select("activity_id", "room_id", "iso_weekday", F.explode(cells).alias("cell"), "claim")
@@ -218,60 +215,94 @@ def _bids(
             booked.groupBy("room_id", "iso_weekday").agg(F.bit_or("mask").alias("room_mask")),
         ],
     )
-    days = fan_out(rooms, requests, "activity_id").selectExpr(
-        "*", "explode(sequence(1, 7)) AS iso_weekday"
+    day = [*REQUEST, "iso_weekday"]
+    vacancies = materialize(_vacancies(requests, rooms, activity_days, room_days))
+    offers = (
+        vacancies.groupBy(*day, "demand", "room_cost")
+        .agg(F.bit_or("starts").alias("starts"))
+        .groupBy(*day, "demand")
+        .agg(*(F.bit_or(F.when(F.col("room_cost") == cost, F.col("starts"))).alias(f"at_{cost}") for cost in ROOM_COSTS))
     )
-    days = lookup(days, room_days, ["room_id", "iso_weekday"], "left", skewed_like=rooms)
-    days = lookup(days, activity_days, ["activity_id", "iso_weekday"], "left", skewed_like=rooms)
-    free = (
-        days.withColumn("cell", F.expr(f"explode(sequence(0, {CELLS_PER_DAY} - n_cells))"))
+    times = (
+        spread(lookup(offers, activity_days, ["activity_id", "iso_weekday"], "left"), *REQUEST)
+        .withColumn("cell", F.expr(f"explode(sequence(0, {CELLS_PER_DAY} - n_cells))"))
         .withColumn("start_minute", F.col("cell") * GRID_MINUTES)
         .withColumn("end_minute", F.col("start_minute") + F.col("n_cells") * GRID_MINUTES)
-        .where(_mask().bitwiseAND(F.expr("coalesce(room_mask, 0) | coalesce(blocked, 0)")) == 0)
+        .withColumn("cost", _cost())
+        .withColumn("draw", F.xxhash64(*day, "cell", F.lit(pass_no)))
     )
-    opens, closes = OPENING_MINUTES
-    cost = F.expr(
-        f"""room_cost + coalesce(torn_before[cell + n_cells] - torn_before[cell], 0)
-            + if(start_minute < {opens} OR end_minute > {closes}, {COST_OF_CLOSED_HOURS}, 0)"""
+    best = (
+        times.groupBy(*REQUEST, F.pmod("draw", "demand"))
+        .agg(F.min(F.when(F.isnotnull("cost"), F.struct("cost", "draw", "cell", *TIMES))).alias("best"))
+        .select(*REQUEST, "best.*")
     )
-    draw = F.xxhash64(*REQUEST, "iso_weekday", "cell", F.lit(pass_no))
     return (
-        free.groupBy(*REQUEST, "demand", F.pmod(draw, F.col("demand")))
-        .agg(F.min(F.struct(cost, draw, F.struct(*PLACE).alias("place"))).alias("best"))
-        .select(*REQUEST, "demand", "best.place.*")
+        fan_out(vacancies, materialize(best), day)
+        .where("bit_get(starts, cell) = 1")
+        .groupBy(*REQUEST, "demand", *TIMES)
+        .agg(F.expr("min_by(room_id, (room_cost, xxhash64(room_id, draw)))").alias("room_id"))
+    )
+
+
+def _vacancies(
+    requests: DataFrame, rooms: DataFrame, activity_days: DataFrame, room_days: DataFrame
+) -> DataFrame:
+    """Per request, room and weekday, the mask of cells at which a long enough gap `starts`."""
+    days = fan_out(rooms, requests, "activity_id").select("*", each_weekday())
+    days = lookup(days, room_days, ["room_id", "iso_weekday"], "left", skewed_like=rooms)
+    days = lookup(days, activity_days.drop("torn"), ["activity_id", "iso_weekday"], "left", rooms)
+    free = f"{(1 << CELLS_PER_DAY) - 1}L & ~(coalesce(room_mask, 0) | coalesce(blocked, 0))"
+    return days.selectExpr(
+        *REQUEST,
+        "demand",
+        "iso_weekday",
+        "room_id",
+        "room_cost",
+        f"aggregate(sequence(0, n_cells - 1), -1L, (m, n) -> m & shiftright({free}, n)) AS starts",
     )
 
 
+def _cost() -> Column:
+    """What starting at `cell` costs in the cheapest room that is free then; null if none is."""
+    room = F.coalesce(*(F.when(F.bit_get(f"at_{cost}", "cell") == 1, cost) for cost in ROOM_COSTS))
+    torn = F.expr("aggregate(slice(torn, cell + 1, n_cells), 0L, (total, n) -> total + n)")
+    opens, closes = OPENING_MINUTES
+    is_closed = (F.col("start_minute") < opens) | (F.col("end_minute") > closes)
+    return room + F.coalesce(torn, F.lit(0)) + F.when(is_closed, COST_OF_CLOSED_HOURS).otherwise(0)
+
+
 def _activity_days(activities: DataFrame, booked: DataFrame, fixed: _Constraints) -> DataFrame:
     """Per activity and weekday, the cells `blocked` for it or any of its professors.
 
-    `torn_before[n]` sums, over the day's first n cells, its members who are due elsewhere.
+    `torn` has, for each cell, the number of its members who are due elsewhere.
     """
     day = ["activity_id", "iso_weekday"]
-    own = materialize(
-        booked.groupBy(*day).agg(
-            F.bit_or("mask").alias("mask"),
-            F.expr("bit_or(if(is_restless, 0, mask))").alias("attended"),
-        )
-    )
+    own = booked.groupBy(*day).agg(F.bit_or("mask").alias("mask"))
     diaries = materialize(
         fan_out(fixed.teaching, own, "activity_id")
         .groupBy("professor_id", "iso_weekday")
         .agg(F.bit_or("mask").alias("mask"))
     )
-    teaching, links = (
-        lookup(rows, activities, "activity_id", "left_semi") for rows in (fixed.teaching, fixed.links)
+    own, teaching, links = (
+        lookup(rows, activities, "activity_id", "left_semi")
+        for rows in (own, fixed.teaching, fixed.links)
     )
-    rivals = own.selectExpr("activity_id AS other", "iso_weekday", "attended")
-    torn_before = ", ".join(
-        f"sum(n_shared * bit_count(attended & {(1 << cell) - 1}L))"
-        for cell in range(CELLS_PER_DAY + 1)
+    rivals = (
+        booked.where("is_restless IS NOT TRUE")
+        .withColumn("cell", F.explode(cells_touched(GRID_MINUTES)))
+        .selectExpr("activity_id AS other", "iso_weekday", "cell")
     )
-    parts = [own, fan_out(teaching, diaries, "professor_id"), fan_out(links, rivals, "other")]
+    torn = fan_out(links, rivals, "other").groupBy(*day, "cell").agg(F.sum("n_shared").alias("n"))
+    by_cell = F.map_from_entries(F.collect_list(F.when(F.isnotnull("cell"), F.struct("cell", "n"))))
     return (
-        union_all(parts)
+        union_all([own, fan_out(teaching, diaries, "professor_id"), torn])
         .groupBy(*day)
-        .agg(F.bit_or("mask").alias("blocked"), F.expr(f"array({torn_before})").alias("torn_before"))
+        .agg(F.bit_or("mask").alias("blocked"), by_cell.alias("by_cell"))
+        .selectExpr(
+            *day,
+            "blocked",
+            f"transform(sequence(0, {CELLS_PER_DAY - 1}), cell -> coalesce(by_cell[cell], 0)) AS torn",
+        )
     )
 
 

@@ -9,7 +9,7 @@ from clubtally.operators.components import connected_components
 from clubtally.operators.intervals import busy_periods
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.ordered import first_rows, numbered
-from clubtally.operators.rows import union_all
+from clubtally.operators.rows import spread, union_all
 from clubtally.plans.timetable.slots import known_teaching, teaching_pairs, valid_slots
 from clubtally.session import concurrently
 from clubtally.sources.tables import GymTables
@@ -106,7 +106,7 @@ def cover_candidates(tables: GymTables, first_circle: int = FIRST_CIRCLE) -> Dat
 
 def _diaries(slots: DataFrame, teaching: DataFrame) -> DataFrame:
     """When each professor is `busy`."""
-    duties = lookup(teaching, busy_periods(slots, "activity_id"), "activity_id")
+    duties = lookup(spread(teaching), busy_periods(slots, "activity_id"), "activity_id")
     return busy_periods(duties.withColumn("period", F.explode("busy")), "professor_id")
 
 

@@ -49,7 +49,8 @@ def member_clashes(tables: GymTables) -> DataFrame:
     with their number, so they don't multiply its members.
     """
     times = valid_slots(tables).groupBy("activity_id", *TIMES).agg(F.count("*").alias("n_slots"))
-    attendance = materialize(fan_out(enrolled_pairs(tables.enrollments), times, "activity_id"))
+    raw = tables.enrollments
+    attendance = materialize(fan_out(enrolled_pairs(raw), times, "activity_id", skewed_like=raw))
     return (
         overlapping_pairs(attendance, ["member_id"], ["activity_id"])
         .selectExpr(

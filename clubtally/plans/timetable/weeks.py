@@ -17,8 +17,9 @@ from clubtally.sources.workspace import materialize
 def member_weekly_schedule(tables: GymTables) -> DataFrame:
     """Each member's slots in order of the week, their training days and the minutes covered."""
     slot = F.struct("iso_weekday", "start_minute", "slot_id", "end_minute", "activity_id", "room_id")
+    raw = tables.enrollments
     return (
-        fan_out(enrolled_pairs(tables.enrollments), valid_slots(tables), "activity_id")
+        fan_out(enrolled_pairs(raw), valid_slots(tables), "activity_id", skewed_like=raw)
         .groupBy("member_id")
         .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
         .withColumns(

@@ -12,6 +12,7 @@ from clubtally.plans.membership.register import PAIR
 from clubtally.session import together
 from clubtally.sources.journal import Entry
 from clubtally.sources.keyed import KeyedTable
+from clubtally.sources.workspace import materialize
 from clubtally.streaming.job import StreamingJob
 
 
@@ -83,7 +84,7 @@ class OrphanJoins(StreamingJob):
         earlier = lookup(self.journal.read_appended("events"), mentioned, "member_id", "left_semi")
         stored = self.findings.read().selectExpr("change_id", "reason AS stored_reason")
         return (
-            self._verdicts(batch.unionByName(earlier))
+            self._verdicts(materialize(batch.unionByName(earlier)))
             .join(stored, "change_id", "left")
             .where("reason IS DISTINCT FROM stored_reason")
             .drop("stored_reason")
@@ -93,7 +94,7 @@ class OrphanJoins(StreamingJob):
         joins = events.where("is_member IS NULL").drop("is_member")
         presence = events.where("is_member IS NOT NULL").drop("activity_id")
         registered = self.tables.members.selectExpr("member_id", "true AS in_snapshot").distinct()
-        joins = as_of(joins, presence, ["member_id"], *versions.ORDER)
+        joins = as_of(joins, presence, ["member_id"], *versions.ORDER, skewed_like=events)
         was_member = F.coalesce("is_member", "in_snapshot")
         reason = F.when(was_member.isNull(), "unknown").when(~was_member, "deleted")
         return lookup(joins, registered, "member_id", "left", skewed_like=events).select(
