@@ -17,7 +17,10 @@ def money_sum(amount: Column | str) -> Column:
 
 def has_valid_price() -> Column:
     """Whether `extra_fee` and `gold_discount` are both present and in range; never null."""
-    return F.expr("(extra_fee >= 0 AND gold_discount >= 0 AND gold_discount <= 1) IS TRUE")
+    return F.expr(
+        """extra_fee IS NOT NULL AND gold_discount IS NOT NULL
+           AND extra_fee >= 0 AND gold_discount >= 0 AND gold_discount <= 1"""
+    )
 
 
 def gold_rebate() -> Column:

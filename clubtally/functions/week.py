@@ -13,8 +13,9 @@ PERIODS = "array<struct<starts: int, ends: int>>"
 def has_valid_times() -> Column:
     """Whether a slot lies within one weekday and lasts at least a minute; never null."""
     return F.expr(
-        """(iso_weekday >= 1 AND iso_weekday <= 7
-            AND start_minute >= 0 AND start_minute < end_minute AND end_minute <= 1440) IS TRUE"""
+        """iso_weekday IS NOT NULL AND start_minute IS NOT NULL AND end_minute IS NOT NULL
+           AND iso_weekday >= 1 AND iso_weekday <= 7
+           AND start_minute >= 0 AND start_minute < end_minute AND end_minute <= 1440"""
     )
 
 

@@ -63,6 +63,10 @@ def enrollment_register(journal: Journal) -> Register:
     return Register(table, "is_enrolled", versions.enrollment_changes)
 
 
+def unknown_kinds(journal: Journal) -> KeyedTable:
+    return KeyedTable(journal, "unknown_kinds", ["change_id"])
+
+
 def merge_members(members: DataFrame, batches: Sequence[DataFrame], journal: Journal) -> DataFrame:
     """Merge batches of member changes, one entry each, and return the members in force.
 
@@ -70,7 +74,6 @@ def merge_members(members: DataFrame, batches: Sequence[DataFrame], journal: Jou
     `conflicts` has the rows of ids in conflict that no change has settled yet.
     """
     register = member_register(journal)
-    unknown_kinds = KeyedTable(journal, "unknown_kinds", ["change_id"])
     if not journal.latest():
         in_conflict = member_ids(members).where("in_conflict").select("member_id")
         conflicts = lookup(members, in_conflict, "member_id", "left_semi")
@@ -83,7 +86,7 @@ def merge_members(members: DataFrame, batches: Sequence[DataFrame], journal: Jou
         ignored = batch.where(~F.col("kind").isin(versions.MEMBER_KINDS)).distinct()
         with journal.publish() as entry, together(journal.spark) as start:
             start(entry.write, "conflicts", conflicts)
-            start(unknown_kinds.upsert, entry, ignored)
+            start(unknown_kinds(journal).upsert, entry, ignored)
             start(register.apply, entry, register.effects(batch))
     return register.current().select("member_id", "member_name", "type_id", "last_change_id")
 

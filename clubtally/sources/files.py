@@ -21,6 +21,9 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._root))
 
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -51,7 +54,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/scratch-{uuid4().hex}")
-        self._files.mkdirs(self._root)
+        self.create()
         self._files.deleteOnExit(self._root)
 
     def release(self) -> None:

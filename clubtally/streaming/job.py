@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clubtally.session import together
 from clubtally.sources.batches import DEFAULT_BATCHES, batches_by_receipt
+from clubtally.sources.files import Folder
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.schemas import ddl
 from clubtally.sources.tables import GymTables, table_path, write_table
@@ -65,10 +66,7 @@ class StreamingJob(ABC):
         if not self.journal.latest():
             with self.journal.publish() as entry:
                 self.set_up(entry)
-        feeds = (
-            self.spark.readStream.schema(ddl(feed)).parquet(table_path(self.feed_dir, feed))
-            for feed in self.feeds
-        )
+        feeds = [self._follow(feed) for feed in self.feeds]
         with _defaults(self.spark, STATE_SETTINGS):
             return (
                 self.stream(*feeds)
@@ -96,6 +94,11 @@ class StreamingJob(ABC):
                         start(self.deliver, feed, rows)
             self.catch_up()
 
+    def _follow(self, feed: str) -> DataFrame:
+        inbox = Folder(self.spark, table_path(self.feed_dir, feed))
+        inbox.create()
+        return self.spark.readStream.schema(ddl(feed)).parquet(inbox.path)
+
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             # Even a repeated batch has to be computed, or Spark would not save its state.

@@ -56,6 +56,12 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same table, except that computing it fails."""
     return rows.where(F.assert_true(F.xxhash64(*rows.columns) == 0, "injected fault").isNull())
