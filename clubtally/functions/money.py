@@ -15,6 +15,15 @@ def money_sum(amount: Column | str) -> Column:
     return money(F.sum(amount))
 
 
+def to_cents(amount: Column | str) -> Column:
+    """An amount as a whole number, which Spark adds up much faster than a decimal."""
+    return (money(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column | str) -> Column:
+    return (F.coalesce(cents, F.lit(0)) * F.expr("0.01")).cast(MONEY)
+
+
 def has_valid_price() -> Column:
     """Whether `extra_fee` and `gold_discount` are both present and in range; never null."""
     return F.expr(

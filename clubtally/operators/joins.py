@@ -79,12 +79,13 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each heavy key's left rows over values of `_salt`, and copy its right rows to all.
 
-    The salt is a hash of the row, so a task that is run again deals its rows the same way.
+    The salt is a hash of the row and of the task that holds it. So even identical rows part, and
+    a task that is run again deals its rows the same way.
     """
     pieces = pa.table({"_key": list(heavy), "_n_salts": list(heavy.values())})
     pieces = F.broadcast(left.sparkSession.createDataFrame(pieces))
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*left.columns), n_salts)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
     left, right = (
         side.withColumn("_key", F.xxhash64(*keys))

@@ -5,12 +5,13 @@ Keys are judged from a sample. That decides only how work is divided, never what
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clubtally.operators.rows import union_all
+from clubtally.operators.rows import spread, union_all
 from clubtally.session import shuffle_partitions
 
 # A key is heavy if its work exceeds an average task's, divided by this.
@@ -34,8 +35,26 @@ def heavy_keys(keys: Sequence[str], *sides: DataFrame) -> dict[int, int]:
         F.expr(f"greatest(count_if(side = {number}) / {PROBE_FRACTION}D, 1)")
         for number in range(len(sides))
     )
-    work = probes.groupBy("key").agg(reduce(mul, n_rows).alias("work"))
-    n_pieces = PIECES_PER_TASK * shuffle_partitions(work.sparkSession)
-    share = F.col("work") / work.agg(F.sum("work")).scalar()
-    pieces = work.select("key", F.ceil(share * n_pieces).alias("n_pieces"))
-    return dict(pieces.where("n_pieces > 1").collect())
+    n_tasks = shuffle_partitions(probes.sparkSession)
+    n_pieces = PIECES_PER_TASK * n_tasks
+    overall = Observation()
+    busiest = (
+        probes.groupBy("key")
+        .agg(reduce(mul, n_rows).alias("work"))
+        .coalesce(ceil(n_tasks * PROBE_FRACTION))
+        .observe(overall, F.sum("work").alias("work"))
+        .orderBy(F.desc("work"))
+        .take(n_pieces)
+    )
+    piece = overall.get["work"] / n_pieces if busiest else 0
+    return {key: ceil(work / piece) for key, work in busiest if work > piece}
+
+
+def gathered(rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Shuffle rows by a key once, for all later groupings and joins by it or by more columns.
+
+    If the key has a heavy value, the rows are left as they are. Each later step then shuffles for
+    itself, after shrinking that value's rows in the tasks that hold them.
+    """
+    is_skewed = heavy_keys([key], rows if skewed_like is None else skewed_like)
+    return rows if is_skewed else spread(rows, key)

@@ -9,8 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.money import gold_rebate, has_valid_price, if_gold, money, money_sum
-from clubtally.operators.joins import lookup
+from clubtally.functions.money import (
+    from_cents,
+    gold_rebate,
+    has_valid_price,
+    if_gold,
+    money,
+    to_cents,
+)
 from clubtally.plans.membership.register import pairs_with, typed_members, with_typed_member
 from clubtally.sources.tables import GymTables
 
@@ -25,11 +31,19 @@ def activity_catalog(tables: GymTables) -> DataFrame:
     return tables.activities.where(has_valid_price())
 
 
-def price_list(activities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `extra_fee` and `gold_rebate` of each activity that can be charged."""
-    return activities.where(has_valid_price()).select(
-        *by, "activity_id", "extra_fee", gold_rebate().alias("gold_rebate")
-    )
+def price_columns() -> list[Column]:
+    """An activity's `extra_fee` and `gold_rebate`, and both in cents for adding up."""
+    return [
+        F.col("extra_fee"),
+        gold_rebate().alias("gold_rebate"),
+        to_cents("extra_fee").alias("fee_cents"),
+        to_cents(gold_rebate()).alias("rebate_cents"),
+    ]
+
+
+def price_list(activities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The prices of each activity that can be charged, and the further columns in `keep`."""
+    return activities.where(has_valid_price()).select("activity_id", *keep, *price_columns())
 
 
 def gold_activity_prices(tables: GymTables) -> DataFrame:
@@ -74,15 +88,16 @@ def total_up(members: DataFrame, priced: DataFrame, by: Sequence[str] = ()) -> D
     keys = [*by, "member_id"]
     sums = priced.groupBy(*keys).agg(
         F.count("*").alias("n_activities"),
-        money_sum("extra_fee").alias("extras_gross"),
-        money_sum("gold_rebate").alias("gold_rebate_total"),
+        F.sum("fee_cents").alias("fee_cents"),
+        F.sum("rebate_cents").alias("rebate_cents"),
     )
-    gross, discount = money("extras_gross"), if_gold("gold_rebate_total")
+    gross, rebate = from_cents("fee_cents"), from_cents("rebate_cents")
+    discount = if_gold(rebate)
     return members.join(sums, keys, "left").withColumns(
         {
             "n_activities": F.coalesce("n_activities", F.lit(0)),
             "extras_gross": gross,
-            "gold_rebate_total": money("gold_rebate_total"),
+            "gold_rebate_total": rebate,
             "discount_total": discount,
             "extras_due": money(gross - discount),
             "total_due": money(F.col("base_fee") + gross - discount),

@@ -9,7 +9,6 @@ from clubtally.functions.money import money_sum
 from clubtally.plans.billing import pricing
 from clubtally.plans.billing.screening import screen_enrollments, screen_members
 from clubtally.plans.loading.audit import require_integrity
-from clubtally.session import concurrently
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
@@ -32,9 +31,8 @@ def run_billing(tables: GymTables, journal: Journal, strict: bool = False) -> En
     """
     if strict:
         require_integrity(tables, BILLING_TABLES, ignore_columns=DESCRIPTIVE_COLUMNS)
-    members, pairs = concurrently(
-        journal.spark, materialize, [screen_members(tables), screen_enrollments(tables)]
-    )
+    members = materialize(screen_members(tables))
+    pairs = materialize(screen_enrollments(tables, members))
     is_sound = F.isnull("reason")
     charged = pairs.where(is_sound)
     with journal.publish() as entry:

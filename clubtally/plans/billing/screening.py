@@ -1,47 +1,47 @@
 """Why a member is not billed, or an enrollment not charged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.money import gold_rebate, has_valid_price, money_sum
+from clubtally.functions.money import has_valid_price, money_sum
 from clubtally.operators.joins import lookup
-from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR, member_ids
+from clubtally.plans.billing.pricing import price_columns
+from clubtally.plans.membership.register import HAS_BOTH_IDS, member_ids, pairs_with
 from clubtally.sources.tables import GymTables
 
-MEMBER_FAULTS = ["unknown_member", "conflicting_member", "unknown_type"]
-
 
 def screen_members(tables: GymTables) -> DataFrame:
     """One row per member id, with its type's columns and the `reason`, if any, not to bill it."""
     members = member_ids(tables.members)
     typed = lookup(members, tables.member_types, "type_id", "left", skewed_like=tables.members)
-    return typed.withColumn("reason", _member_fault())
+    reason = F.when(F.col("in_conflict"), "conflicting_member")
+    return typed.withColumn("reason", reason.when(F.isnull("is_gold"), "unknown_type"))
 
 
-def screen_enrollments(tables: GymTables) -> DataFrame:
+def screen_enrollments(tables: GymTables, screened_members: DataFrame) -> DataFrame:
     """One row per pair of ids, null ones too, and the first `reason`, if any, not to charge it.
 
-    `n_rows` counts the pair's rows. `extra_fee`, `gold_rebate` and `is_gold` are filled in as
-    far as they are known.
+    `n_rows` counts the pair's rows. The activity's prices and the member's `is_gold` are filled
+    in as far as they are known.
     """
-    raw = tables.enrollments
-    members = member_ids(tables.members).drop("member_name")
-    activities = tables.activities.select(
-        "activity_id",
-        "extra_fee",
-        gold_rebate().alias("gold_rebate"),
-        has_valid_price().alias("is_priced"),
+    members = screened_members.selectExpr(
+        "member_id", "is_gold", "reason AS member_fault", "true AS is_registered"
+    )
+    is_priced = has_valid_price().alias("is_priced")
+    activities = tables.activities.select("activity_id", is_priced, *price_columns())
+    pairs = pairs_with(tables.enrollments, activities, "left")
+    reason = (
+        F.when(~F.expr(HAS_BOTH_IDS), "null_id")
+        .when(F.isnull("is_registered"), "unknown_member")
+        .when(F.isnotnull("member_fault"), F.col("member_fault"))
+        .when(F.isnull("is_priced"), "unknown_activity")
+        .when(~F.col("is_priced"), "bad_price")
     )
-    pairs = raw.groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
-    pairs = lookup(pairs, activities, "activity_id", "left", skewed_like=raw)
-    pairs = lookup(pairs, members, "member_id", "left", skewed_like=raw)
-    pairs = lookup(pairs, tables.member_types, "type_id", "left", skewed_like=tables.members)
-    reason = F.coalesce(
-        F.when(~F.expr(HAS_BOTH_IDS), "null_id"),
-        _member_fault(),
-        F.when(F.isnull("is_priced"), "unknown_activity").when(~F.col("is_priced"), "bad_price"),
+    return (
+        lookup(pairs, members, "member_id", "left", skewed_like=tables.enrollments)
+        .withColumn("reason", reason)
+        .drop("is_registered", "member_fault", "is_priced")
     )
-    return pairs.select(*PAIR, "n_rows", "extra_fee", "gold_rebate", "is_gold", reason.alias("reason"))
 
 
 def charge_reconciliation(tables: GymTables) -> DataFrame:
@@ -51,7 +51,7 @@ def charge_reconciliation(tables: GymTables) -> DataFrame:
     with a null id form no pair and all keep that outcome.
     """
     outcomes = (
-        screen_enrollments(tables)
+        screen_enrollments(tables, screen_members(tables))
         .withColumn("n_first", F.expr("if(reason = 'null_id', n_rows, 1)"))
         .selectExpr(
             "member_id",
@@ -66,12 +66,3 @@ def charge_reconciliation(tables: GymTables) -> DataFrame:
         F.count_distinct("member_id").alias("n_members"),
         money_sum(F.col("list_price") * F.col("n_rows")).alias("list_value"),
     )
-
-
-def _member_fault() -> Column:
-    unknown_member, conflicting_member, unknown_type = MEMBER_FAULTS
-    return (
-        F.when(F.isnull("in_conflict"), unknown_member)
-        .when(F.col("in_conflict"), conflicting_member)
-        .when(F.isnull("is_gold"), unknown_type)
-    )

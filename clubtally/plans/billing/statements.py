@@ -21,7 +21,7 @@ STATEMENTS_FOLDER = "statements.json"
 def statements(tables: GymTables) -> DataFrame:
     """One statement per billed member, numbered without gaps by member id."""
     members = typed_members(tables).select("member_id", "member_name", "base_fee", "is_gold")
-    prices = price_list(tables.activities, by=["activity_name"])
+    prices = price_list(tables.activities, keep=["activity_name"])
     item = F.struct("activity_id", "activity_name", "extra_fee", "gold_rebate")
     items = (
         pairs_with(tables.enrollments, prices)

@@ -10,6 +10,7 @@ from clubtally.functions.money import MONEY, money, money_sum
 from clubtally.functions.utc import utc_month
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
+from clubtally.operators.skew import gathered
 from clubtally.plans.billing import pricing
 from clubtally.plans.changes import versions
 from clubtally.plans.membership.register import PAIR
@@ -27,7 +28,7 @@ MONTHS_PER_PASS = 3
 def current_bills(tables: GymTables) -> DataFrame:
     """The bills once all changes have been applied to the snapshot."""
     members = versions.latest(versions.member_versions(tables), ["member_id"])
-    pairs = versions.latest(versions.enrollment_versions(tables), PAIR).where("is_enrolled")
+    pairs = versions.latest(gathered(versions.enrollment_versions(tables), "member_id"), PAIR)
     return _bill(tables, members, pairs, versions.current_catalog(tables))
 
 
@@ -74,22 +75,22 @@ def months_with_changes(tables: GymTables) -> list[date]:
 
 def month_end_bills(tables: GymTables, months: Sequence[date]) -> DataFrame:
     """The bills of each `month_start`, from what was in force when that month ended."""
-
-    def by_month(rows: DataFrame, keys: Sequence[str], **states: Callable[[Column], Column]):
-        return _month_end_states(rows, keys, months, states)
-
-    def last(value: str) -> Callable[[Column], Column]:
-        return lambda in_force: versions.last_version([value], in_force)[value]
-
-    def last_set(value: str) -> Callable[[Column], Column]:
-        return lambda in_force: last(value)(in_force & F.isnotnull(value))
-
-    members = by_month(versions.member_versions(tables), ["member_id"], type_id=last("type_id"),
-                       member_name=last("member_name"))
-    pairs = by_month(versions.enrollment_versions(tables), PAIR, is_enrolled=last("is_enrolled"))
-    prices = {column: last_set(column) for column in versions.PRICE_COLUMNS}
-    activities = by_month(versions.price_versions(tables), ["activity_id"], **prices)
-    return _bill(tables, members, pairs.where("is_enrolled"), activities, by=["month_start"])
+    members = _at_month_ends(
+        versions.member_versions(tables),
+        ["member_id"],
+        months,
+        lambda in_force: versions.last_version(["member_name", "type_id"], in_force),
+    )
+    pairs = _at_month_ends(
+        gathered(versions.enrollment_versions(tables), "member_id"),
+        PAIR,
+        months,
+        lambda in_force: versions.last_version(["is_enrolled"], in_force),
+    )
+    activities = _at_month_ends(
+        versions.price_versions(tables), ["activity_id"], months, versions.last_prices
+    )
+    return _bill(tables, members, pairs, activities, by=["month_start"])
 
 
 def backfill_months(
@@ -131,20 +132,27 @@ def monthly_totals(journal: Journal) -> DataFrame:
     )
 
 
-def _month_end_states(
-    rows: DataFrame,
-    keys: Sequence[str],
-    months: Sequence[date],
-    states: dict[str, Callable[[Column], Column]],
+def _at_month_ends(
+    rows: DataFrame, keys: Sequence[str], months: Sequence[date], state: Callable[[Column], Column]
 ) -> DataFrame:
-    """One row per key and month, from a single shuffle of the versions for all the months."""
-    dated = rows.withColumn("month", utc_month("changed_at"))
-    snapshots = []
-    for month in months:
-        in_force = F.isnull("month") | (F.col("month") <= month)
-        values = (state(in_force).alias(name) for name, state in states.items())
-        snapshots.append(F.struct(F.lit(month).alias("month_start"), *values))
-    return dated.groupBy(*keys).agg(F.array(*snapshots).alias("ends")).select(*keys, F.inline("ends"))
+    """Each key's state at the end of each month, from one grouping for all the months.
+
+    `state` aggregates a key's versions to a struct, given the condition for those in force.
+    """
+    month_ends = (
+        F.struct(
+            F.lit(month).alias("month_start"),
+            state(F.isnull("changed_in") | (F.col("changed_in") <= month)).alias("state"),
+        )
+        for month in months
+    )
+    return (
+        rows.withColumn("changed_in", utc_month("changed_at"))
+        .groupBy(*keys)
+        .agg(F.array(*month_ends).alias("month_ends"))
+        .select(*keys, F.inline("month_ends"))
+        .select(*keys, "month_start", "state.*")
+    )
 
 
 def _bill(
@@ -155,7 +163,8 @@ def _bill(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Bill versions that are already one per key. A deleted member has no type, so gets no bill."""
-    prices = materialize(pricing.price_list(activities, by))
+    prices = materialize(pricing.price_list(activities, keep=by))
     typed = lookup(members, tables.member_types, "type_id", skewed_like=tables.members)
-    priced = lookup(pairs, prices, [*by, "activity_id"], skewed_like=tables.enrollments)
+    enrolled = pairs.where("is_enrolled").select(*by, *PAIR)
+    priced = lookup(enrolled, prices, [*by, "activity_id"], skewed_like=tables.enrollments)
     return pricing.total_up(typed, priced, by).select(*pricing.BILL_COLUMNS, *by)

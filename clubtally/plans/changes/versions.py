@@ -95,15 +95,22 @@ def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last.select(*(key for key in keys if key not in ORDER), "last.*")
 
 
+def last_prices(among: Column) -> Column:
+    """Aggregate price versions to a struct of the last fee and the last discount that were set."""
+    return F.struct(
+        *(last_version([name], among & F.isnotnull(name))[name].alias(name) for name in PRICE_COLUMNS)
+    )
+
+
 def current_catalog(tables: GymTables) -> DataFrame:
     """Every activity with the last fee and discount it was given, and its `n_changes`."""
-    prices = (last_version([name], F.isnotnull(name))[name].alias(name) for name in PRICE_COLUMNS)
     return (
         price_versions(tables)
         .groupBy("activity_id")
         .agg(
             F.max("activity_name").alias("activity_name"),
-            *prices,
+            last_prices(among=F.lit(True)).alias("prices"),
             F.count("change_id").alias("n_changes"),
         )
+        .select("activity_id", "activity_name", "prices.*", "n_changes")
     )

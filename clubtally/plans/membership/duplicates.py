@@ -1,7 +1,6 @@
 """People who seem to be registered twice."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clubtally.functions.text import name_key
 from clubtally.operators.joins import lookup

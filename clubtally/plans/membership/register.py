@@ -7,8 +7,8 @@ is in conflict, and is left out of reports and bills until someone corrects it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.operators.joins import lookup
-from clubtally.operators.skew import heavy_keys
+from clubtally.operators.joins import fits_broadcast, lookup
+from clubtally.operators.skew import gathered
 from clubtally.sources.tables import GymTables
 
 PAIR = ["member_id", "activity_id"]
@@ -41,16 +41,22 @@ def enrolled_pairs(enrollments: DataFrame) -> DataFrame:
     return enrollments.where(HAS_BOTH_IDS).select(*PAIR).distinct()
 
 
-def pairs_with(enrollments: DataFrame, activities: DataFrame) -> DataFrame:
-    """The distinct enrolled pairs of the given activities, with those activities' columns.
+def pairs_with(enrollments: DataFrame, activities: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each distinct pair of ids, with its number of rows `n_rows`, to its activity.
 
-    Unless some member is too heavy for one task, repeats are removed in a shuffle by member,
-    which any later grouping or join by member reuses.
+    Repeats are removed in a shuffle by member that later steps by member reuse. So a join that
+    needs its own shuffle comes before that one, and a broadcast join after it.
     """
-    rows = enrollments.where(HAS_BOTH_IDS).select(*PAIR)
-    if heavy_keys(["member_id"], rows):
-        return lookup(rows.distinct(), activities, "activity_id", skewed_like=rows)
-    return lookup(rows, activities, "activity_id").repartition("member_id").distinct()
+    ids = enrollments.select(*PAIR)
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        others = (F.first(name).alias(name) for name in rows.columns if name not in PAIR)
+        by_pair = gathered(rows, "member_id", skewed_like=ids).groupBy(*PAIR)
+        return by_pair.agg(F.count("*").alias("n_rows"), *others)
+
+    if fits_broadcast(activities):
+        return lookup(collapsed(ids), activities, "activity_id", how)
+    return collapsed(lookup(ids, activities, "activity_id", how))
 
 
 def first_enrollments(enrollments: DataFrame) -> DataFrame:

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.money import if_gold, money, money_sum
+from clubtally.functions.money import from_cents, if_gold, money
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
 from clubtally.plans.billing.pricing import charge_amounts, price_list
-from clubtally.plans.billing.screening import MEMBER_FAULTS, screen_enrollments
-from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR, enrolled_pairs, typed_members
+from clubtally.plans.billing.screening import screen_enrollments, screen_members
+from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR, typed_members
 from clubtally.sources.journal import Entry
 from clubtally.sources.keyed import KeyedTable
-from clubtally.streaming.job import StreamingJob
+from clubtally.streaming.job import StreamingJob, first_arrivals
+
+
+def new_pairs(enrollments: DataFrame) -> DataFrame:
+    return first_arrivals(enrollments.where(HAS_BOTH_IDS).select(*PAIR))
 
 
 class MemberBills(StreamingJob):
@@ -24,12 +28,17 @@ class MemberBills(StreamingJob):
         return KeyedTable(self.journal, "bills", ["member_id"])
 
     def set_up(self, entry: Entry) -> None:
-        members = typed_members(self.tables).select("member_id", "base_fee", "is_gold")
-        nothing_yet = {"n_activities": F.lit(0).cast("bigint"), "extras_due": money(F.lit(0))}
-        self.bills.create(entry, members.withColumns(nothing_yet))
+        opening_bills = typed_members(self.tables).select(
+            "member_id",
+            "is_gold",
+            F.lit(0).cast("bigint").alias("n_activities"),
+            money(F.lit(0)).alias("extras_due"),
+            money("base_fee").alias("total_due"),
+        )
+        self.bills.create(entry, opening_bills)
 
     def stream(self, enrollments: DataFrame) -> DataFrame:
-        return enrolled_pairs(enrollments)
+        return new_pairs(enrollments)
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         additions = (
@@ -37,22 +46,23 @@ class MemberBills(StreamingJob):
             .groupBy("member_id")
             .agg(
                 F.count("*").alias("n_new"),
-                money_sum("extra_fee").alias("fees"),
-                money_sum("gold_rebate").alias("rebates"),
+                from_cents(F.sum("fee_cents")).alias("fees"),
+                from_cents(F.sum("rebate_cents")).alias("rebates"),
             )
         )
+        added = F.col("fees") - if_gold("rebates")
         stored = self.bills.read(among=batch.select("member_id").distinct())
         updated = stored.join(additions, "member_id").withColumns(
             {
                 "n_activities": F.col("n_activities") + F.col("n_new"),
-                "extras_due": money(F.col("extras_due") + F.col("fees") - if_gold("rebates")),
+                "extras_due": money(F.col("extras_due") + added),
+                "total_due": money(F.col("total_due") + added),
             }
         )
         self.bills.upsert(entry, updated.select(*stored.columns))
 
     def result(self) -> DataFrame:
-        total_due = money(F.col("base_fee") + F.col("extras_due")).alias("total_due")
-        return self.bills.read().select("member_id", "n_activities", "extras_due", total_due)
+        return self.bills.read().drop("is_gold")
 
 
 class ChargeLedger(StreamingJob):
@@ -63,16 +73,20 @@ class ChargeLedger(StreamingJob):
 
     feeds = ("enrollments",)
 
+    def set_up(self, entry: Entry) -> None:
+        entry.write("members", screen_members(self.tables).select("member_id", "is_gold", "reason"))
+
     def stream(self, enrollments: DataFrame) -> DataFrame:
-        return union_all([enrollments.where(~F.expr(HAS_BOTH_IDS)), enrolled_pairs(enrollments)])
+        return union_all([enrollments.where(~F.expr(HAS_BOTH_IDS)), new_pairs(enrollments)])
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        screened = screen_enrollments(self.tables.replace(enrollments=batch.where(HAS_BOTH_IDS)))
+        arrived = self.tables.replace(enrollments=batch.where(HAS_BOTH_IDS))
+        screened = screen_enrollments(arrived, self.journal.read("members"))
         is_charged = F.isnull("reason")
         status = (
             F.when(is_charged, "charged")
-            .when(F.col("reason").isin(MEMBER_FAULTS), "bad_member")
-            .otherwise("bad_activity")
+            .when(F.col("reason").isin("unknown_activity", "bad_price"), "bad_activity")
+            .otherwise("bad_member")
         )
         amount_due = F.when(is_charged, charge_amounts()["amount_due"])
         entry.write_all(

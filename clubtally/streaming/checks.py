@@ -4,46 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.functions.utc import MICROS_PER_DAY, micros_between, utc_day
-from clubtally.operators.joins import lookup
+from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.ordered import as_of
 from clubtally.operators.rows import union_all
 from clubtally.plans.changes import versions
 from clubtally.plans.membership.register import PAIR
 from clubtally.session import together
-from clubtally.sources.journal import Entry
+from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.keyed import KeyedTable
 from clubtally.sources.workspace import materialize
-from clubtally.streaming.job import StreamingJob
+from clubtally.streaming.job import StreamingJob, first_arrivals
 
 
 class QuickCancellations(StreamingJob):
     """Every join paired with every leave of the same enrollment in the following 24 hours.
 
-    This is a join of two streams, so either side may arrive first. The day is part of its key,
-    so a change meets only those of neighbouring days, however long the pair's history is.
+    All joins and leaves are kept in `events`, so either may arrive first. A match is appended to
+    `cancellations` by the batch that brings the second of the two.
     """
 
     feeds = ("enrollment_changes",)
 
     def stream(self, enrollment_changes: DataFrame) -> DataFrame:
-        def side(kind: str, time: str) -> DataFrame:
-            changes = enrollment_changes.where(F.col("kind") == kind)
-            columns = (f"change_id AS {kind}_id", f"changed_at AS {time}")
-            return changes.selectExpr(*PAIR, *columns).distinct()
-
-        day_joined = utc_day("joined_at")
-        days_in_reach = F.explode(F.array(day_joined, F.date_add(day_joined, 1)))
-        joins = side("join", "joined_at").withColumn("day", days_in_reach)
-        leaves = side("leave", "left_at").withColumn("day", utc_day("left_at"))
-        return (
-            joins.join(leaves, [*PAIR, "day"])
-            .where("joined_at < left_at OR joined_at = left_at AND join_id < leave_id")
-            .where(micros_between("joined_at", "left_at") <= MICROS_PER_DAY)
-            .select("join_id", "leave_id", *PAIR, "joined_at", "left_at")
-        )
+        return first_arrivals(versions.enrollment_changes(enrollment_changes))
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        entry.write("cancellations", batch)
+        events = _with_history(batch, self.journal, PAIR)
+        entry.write_all(events=batch, cancellations=_new_cancellations(events))
 
     def result(self) -> DataFrame:
         return self.journal.read_appended("cancellations")
@@ -66,7 +53,7 @@ class OrphanJoins(StreamingJob):
         """The new events of both feeds; `is_member` is null for a join."""
         presence = versions.member_changes(member_changes).drop("member_name", "type_id")
         joins = enrollment_changes.where("kind = 'join'").select(*PAIR, *versions.ORDER)
-        return union_all([joins, presence]).distinct()
+        return first_arrivals(union_all([joins, presence]))
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         with together(self.spark) as start:
@@ -78,14 +65,12 @@ class OrphanJoins(StreamingJob):
 
     def _corrections(self, batch: DataFrame) -> DataFrame:
         """The verdicts that differ from the stored findings."""
+        verdicts = self._verdicts(_with_history(batch, self.journal, ["member_id"]).drop("is_new"))
         if not self.findings.exists():
-            return self._verdicts(batch)
-        mentioned = batch.select("member_id").distinct()
-        earlier = lookup(self.journal.read_appended("events"), mentioned, "member_id", "left_semi")
+            return verdicts
         stored = self.findings.read().selectExpr("change_id", "reason AS stored_reason")
         return (
-            self._verdicts(materialize(batch.unionByName(earlier)))
-            .join(stored, "change_id", "left")
+            verdicts.join(stored, "change_id", "left")
             .where("reason IS DISTINCT FROM stored_reason")
             .drop("stored_reason")
         )
@@ -100,3 +85,32 @@ class OrphanJoins(StreamingJob):
         return lookup(joins, registered, "member_id", "left", skewed_like=events).select(
             "change_id", *PAIR, "changed_at", reason.alias("reason"), reason.isNull().alias("is_sound")
         )
+
+
+def _with_history(batch: DataFrame, journal: Journal, keys: list[str]) -> DataFrame:
+    """A batch of events and all earlier ones with the same keys, told apart by `is_new`."""
+    events = batch.withColumn("is_new", F.lit(True))
+    if "events" not in journal.latest().schemas:
+        return events
+    mentioned = batch.select(*keys).distinct()
+    earlier = lookup(journal.read_appended("events"), mentioned, keys, "left_semi")
+    return materialize(events.unionByName(earlier.withColumn("is_new", F.lit(False))))
+
+
+def _new_cancellations(events: DataFrame) -> DataFrame:
+    """The matches with a new side. A join meets only the leaves of its own day and the next."""
+    joins = events.where("is_enrolled").selectExpr(
+        *PAIR, "change_id AS join_id", "changed_at AS joined_at", "is_new AS join_is_new"
+    )
+    leaves = events.where("NOT is_enrolled").selectExpr(
+        *PAIR, "change_id AS leave_id", "changed_at AS left_at", "is_new AS leave_is_new"
+    )
+    day_joined = utc_day("joined_at")
+    joins = joins.withColumn("day", F.explode(F.array(day_joined, F.date_add(day_joined, 1))))
+    return (
+        fan_out(joins, leaves.withColumn("day", utc_day("left_at")), [*PAIR, "day"])
+        .where("join_is_new OR leave_is_new")
+        .where("joined_at < left_at OR joined_at = left_at AND join_id < leave_id")
+        .where(micros_between("joined_at", "left_at") <= MICROS_PER_DAY)
+        .select("join_id", "leave_id", *PAIR, "joined_at", "left_at")
+    )

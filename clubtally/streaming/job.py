@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clubtally.session import together
@@ -30,6 +31,21 @@ STATE_SETTINGS = {
 }
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregate collapses them
+    before the shuffle; a row is new if the first batch that held it is also the latest.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class StreamingJob(ABC):
     """Follows the Parquet files that land in `<feed_dir>/<table>.parquet/` for each of `feeds`.
 
@@ -70,7 +86,8 @@ class StreamingJob(ABC):
         with _defaults(self.spark, STATE_SETTINGS):
             return (
                 self.stream(*feeds)
-                .writeStream.foreachBatch(self._publish)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._publish)
                 .option("checkpointLocation", f"{self.journal.path}/checkpoint")
                 .trigger(**trigger)
                 .start()

@@ -20,7 +20,7 @@ from clubtally.sources.journal import Entry
 from clubtally.sources.keyed import KeyedTable
 from clubtally.sources.schemas import COLUMNS
 from clubtally.sources.workspace import materialize
-from clubtally.streaming.job import StreamingJob
+from clubtally.streaming.job import StreamingJob, first_arrivals
 
 SIGNUP = [*PAIR, "enrolled_at"]
 WINDOW_DAYS = 7
@@ -28,8 +28,8 @@ N_TRENDING = 10
 SITTING_GAP = 30 * MICROS_PER_MINUTE
 
 
-def distinct_signups(enrollments: DataFrame) -> DataFrame:
-    return enrollments.select(*SIGNUP).dropna().distinct()
+def new_signups(enrollments: DataFrame) -> DataFrame:
+    return first_arrivals(enrollments.select(*SIGNUP).dropna())
 
 
 class SignupsPerHour(StreamingJob):
@@ -54,7 +54,7 @@ class SignupsPerHour(StreamingJob):
             }
         )
         visits = rows.where("NOT is_late").select("hour_start", "member_id")
-        return union_all([rows, visits]).distinct()
+        return first_arrivals(union_all([rows, visits]))
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         additions = batch.groupBy("hour_start").agg(
@@ -87,7 +87,7 @@ class TrendingActivities(StreamingJob):
         return KeyedTable(self.journal, "trending", ["window_start", "place_no"])
 
     def stream(self, enrollments: DataFrame) -> DataFrame:
-        return distinct_signups(enrollments)
+        return new_signups(enrollments)
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         additions = materialize(
@@ -136,7 +136,7 @@ class SignupSittings(StreamingJob):
         return KeyedTable(self.journal, "sessions", ["member_id", "session_start"])
 
     def stream(self, enrollments: DataFrame) -> DataFrame:
-        return distinct_signups(enrollments)
+        return new_signups(enrollments)
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         # Sign-ups within one half hour of the clock always share a sitting. Condensing them
