@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from clubtally.catalog import all_queries
 from clubtally.plans.loading.audit import IntegrityError
@@ -17,6 +18,9 @@ log = logging.getLogger("clubtally")
 OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on any fault in the tables"},
     "feed_dir": {"help": "follow the files landing here, instead of replaying the stored tables"},
+    "n_batches": {"type": int, "help": "the number of batches to work in"},
+    "drill": {"action": argparse.BooleanOptionalAction, "help": "stop the run on purpose first"},
+    "redo": {"type": date.fromisoformat, "nargs": "+", "help": "first days of months to redo"},
 }
 
 
@@ -52,9 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", metavar="query", required=True)
     for name, query in all_queries().items():
         description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder with the tables")
         command.add_argument("output_dir", nargs="?", help="where to publish; else rows are shown")
-        for option in OPTIONS.keys() & inspect.signature(query).parameters.keys():
-            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
+        for option, parameter in inspect.signature(query).parameters.items():
+            if option in OPTIONS:
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, default=parameter.default, **OPTIONS[option])
     return parser

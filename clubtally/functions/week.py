@@ -30,8 +30,14 @@ def slot_minutes() -> Column:
 
 def cells_touched(cell_minutes: int) -> Column:
     """The numbers of the equally long parts of its day in which a slot covers a minute."""
-    first, last = f"start_minute div {cell_minutes}", f"(end_minute - 1) div {cell_minutes}"
-    return F.expr(f"sequence(int({first}), int({last}))")
+    first, last = _outer_cells(cell_minutes)
+    return F.expr(f"sequence({first}, {last})")
+
+
+def cell_mask(cell_minutes: int) -> Column:
+    """The same cells as the bits of a bigint, for cells of half an hour or more."""
+    first, last = _outer_cells(cell_minutes)
+    return F.expr(f"shiftleft(2L, {last}) - shiftleft(1L, {first})")
 
 
 def clock_time(minute: str) -> Column:
@@ -67,5 +73,9 @@ def periods_clash(these: Column | str, those: Column | str) -> Column:
     )
 
 
+def _outer_cells(cell_minutes: int) -> tuple[str, str]:
+    return f"int(start_minute div {cell_minutes})", f"int((end_minute - 1) div {cell_minutes})"
+
+
 def _period(starts: Column, ends: Column) -> Column:
     return F.struct(starts.alias("starts"), ends.alias("ends"))

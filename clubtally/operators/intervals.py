@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubtally.functions.week import cells_touched, merge_periods
@@ -44,6 +44,15 @@ def overlapping_pairs(slots: DataFrame, keys: Sequence[str], identity: Sequence[
     )
 
 
+def without_loners(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the slots that overlap no other of their group, in one sort. No group may be heavy."""
+    by_start = Window.partitionBy(*keys, "iso_weekday").orderBy("start_minute")
+    busy_until = F.max("end_minute").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("start_minute").over(by_start)
+    overlaps = (F.col("start_minute") < busy_until) | (next_start < F.col("end_minute"))
+    return slots.withColumn("_overlaps", overlaps).where("_overlaps").drop("_overlaps")
+
+
 def busy_periods(rows: DataFrame, key: str) -> DataFrame:
     """Per key, the minutes that its rows' `period` covers, as one merged array `busy`.
 

@@ -1,34 +1,36 @@
-"""Solving a large sparse system of linear equations with joins."""
+"""Solving a large sparse system of linear equations with joins.
 
-from pyspark.sql import Column, DataFrame
+An unknown is named by a `kind` and a `node`, so that ids from different tables can be mixed.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
-from clubtally.session import shuffle_partitions
-from clubtally.sources.workspace import materialize, materialize_measured
+from clubtally.operators.rows import spread, union_all
+from clubtally.sources.workspace import checkpoint_measured, materialize
 
+NODE = ["kind", "node"]
 # A node with more entries than this has them spread over several tasks.
 ENTRIES_PER_CHUNK = 10_000
 MAX_STEPS = 500
 
-_STATE = ("n_chunks", "diagonal", "solution", "residual", "direction", "image")
-
 
 def solve_symmetric(entries: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
-    """The `solution` per `node` of a symmetric, positive definite system.
+    """The `solution` per node of a symmetric, positive definite system.
 
-    `nodes` has each equation's `node`, `diagonal` and right-hand side `target`. `entries` has
-    the `value` at (`node`, `other`) for both halves of the matrix and is read twice. No equation
-    is left off by more than `tolerance`.
+    `nodes` has each equation's `diagonal` and right-hand side `target`. `entries` has the `value`
+    between a node and (`other_kind`, `other`), for both halves of the matrix, and is read twice.
+    No equation is left off by more than `tolerance`.
 
     This is the conjugate gradient method, scaled by the diagonal, in the form that needs one
     pass per step (Chronopoulos and Gear, 1989). The matrix is partitioned once and stays put;
     only the vectors are shuffled.
     """
-    chunks = entries.groupBy("node").agg(F.ceil(F.count("*") / ENTRIES_PER_CHUNK).alias("n_chunks"))
+    chunks = entries.groupBy(*NODE).agg(F.ceil(F.count("*") / ENTRIES_PER_CHUNK).alias("n_chunks"))
     state = materialize(
-        nodes.join(chunks, "node", "left").selectExpr(
-            "node",
+        nodes.join(chunks, NODE, "left").selectExpr(
+            *NODE,
             "coalesce(n_chunks, 1) AS n_chunks",
             "double(diagonal) AS diagonal",
             "0D AS solution",
@@ -37,38 +39,36 @@ def solve_symmetric(entries: DataFrame, nodes: DataFrame, tolerance: float) -> D
             "0D AS image",
         )
     )
-    matrix = (
-        lookup(entries, state.select("node", "n_chunks"), "node")
-        .selectExpr("node", "pmod(xxhash64(other), n_chunks) AS chunk", "other", "value")
-        .repartition(shuffle_partitions(entries.sparkSession), "node", "chunk")
-        .persist()
+    chunked = lookup(entries, state.select(*NODE, "n_chunks"), NODE).selectExpr(
+        *entries.columns, "pmod(xxhash64(other), n_chunks) AS chunk"
     )
+    matrix = spread(chunked, *NODE, "chunk").persist()
     try:
-        return _iterate(matrix, state, tolerance).select("node", "solution")
+        return _iterate(matrix, state, tolerance).select(*NODE, "solution")
     finally:
         matrix.unpersist()
 
 
 def _iterate(matrix: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
+    """Step along `direction`, whose `image` under the matrix is carried along with it."""
     measures = {
         "worst": F.expr("coalesce(max(abs(residual)), 0)"),
         "norm": F.expr("sum(residual * residual / diagonal)"),
         "curvature": F.expr("sum(product * residual / diagonal)"),
     }
-    totals = [F.sum(column).alias(column) for column in (*_STATE, "product")]
-    previous_norm = step = None
+    previous_norm, step = float("inf"), 1.0
     for _ in range(MAX_STEPS):
-        state, found = materialize_measured(_with_product(matrix, state, totals), **measures)
+        state, found = checkpoint_measured(_with_product(matrix, state), **measures)
         if found["worst"] <= tolerance:
             return state
         norm = found["norm"]
-        momentum = norm / previous_norm if step else 0.0
-        step = norm / (found["curvature"] - (momentum * norm / step if step else 0.0))
+        momentum = norm / previous_norm
+        step = norm / (found["curvature"] - momentum * norm / step)
         previous_norm = norm
         direction = f"(residual / diagonal + {momentum!r}D * direction)"
         image = f"(product + {momentum!r}D * image)"
         state = state.selectExpr(
-            "node",
+            *NODE,
             "n_chunks",
             "diagonal",
             f"solution + {step!r}D * {direction} AS solution",
@@ -79,14 +79,14 @@ def _iterate(matrix: DataFrame, state: DataFrame, tolerance: float) -> DataFrame
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_STEPS} steps")
 
 
-def _with_product(matrix: DataFrame, state: DataFrame, totals: list[Column]) -> DataFrame:
+def _with_product(matrix: DataFrame, state: DataFrame) -> DataFrame:
     """Add `product`: the whole matrix times the residual divided by the diagonal."""
     vector = state.selectExpr(
-        "node", "explode(sequence(0, n_chunks - 1)) AS chunk", "residual / diagonal AS scaled"
+        *NODE, "explode(sequence(0, n_chunks - 1)) AS chunk", "residual / diagonal AS scaled"
     )
-    off_diagonal = matrix.join(vector, ["node", "chunk"]).selectExpr(
-        "other AS node", "value * scaled AS product"
+    off_diagonal = matrix.join(vector.hint("shuffle_hash"), [*NODE, "chunk"]).selectExpr(
+        "other_kind AS kind", "other AS node", "value * scaled AS product"
     )
-    on_diagonal = state.selectExpr("*", "residual AS product")
-    terms = on_diagonal.unionByName(off_diagonal, allowMissingColumns=True)
-    return terms.groupBy("node").agg(*totals)
+    terms = union_all([state.selectExpr("*", "residual AS product"), off_diagonal])
+    sums = (F.sum(column).alias(column) for column in terms.columns if column not in NODE)
+    return terms.groupBy(*NODE).agg(*sums)

@@ -1,21 +1,22 @@
 """Running values, row numbers and as-of lookups over groups of any size.
 
-A plain window sorts each group in a single task. Here the rows are first cut into evenly sized
+A plain window sorts each group in a single task. `running` first cuts the rows into evenly sized
 slices of the whole sort order, so a large group spans many slices. Every slice is scanned on its
 own, and what a group carries from one slice into the next is added afterwards.
 
-Where a function takes `skewed_like`, a cheap table whose keys are distributed like those of the
-rows, it uses a plain window if that table shows no heavy key.
+Slicing costs an extra shuffle and a write. Functions that are given `skewed_like`, a cheap table
+whose keys are distributed like those of the rows, therefore slice only its heavy groups.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clubtally.operators.skew import heavy_keys
+from clubtally.operators.joins import lookup
+from clubtally.operators.rows import union_all
+from clubtally.operators.skew import split_heavy
 from clubtally.session import together
 from clubtally.sources.workspace import materialize
 
@@ -47,47 +48,50 @@ def last_before(value: Column) -> Running:
 
 
 def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sliced: bool = True,
-    **measures: Running,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
 ) -> DataFrame:
     """Add or replace one column per measure, computed within each group of `keys`.
 
-    The `order` columns sort ascending with nulls first, and must tell a group's rows apart. A
-    caller who has made sure that no group is heavy can save the slicing.
+    The `order` columns sort ascending with nulls first, and must tell a group's rows apart.
     """
-    if not sliced:
-        earlier = _earlier_rows(keys, order)
-        return rows.withColumns(
-            {name: m.aggregate(m.value).over(earlier) for name, m in measures.items()}
-        )
-    in_slice = _earlier_rows(["_slice", *keys], order)
-    scanned = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns(
-            {f"_local_{name}": m.aggregate(m.value).over(in_slice) for name, m in measures.items()}
-        )
-    )
+    local = {f"_local_{name}": measure for name, measure in measures.items()}
+    slices = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    scanned = materialize(_windowed(slices, ["_slice", *keys], order, **local))
+
     group = F.struct(F.lit(0).alias("_all"), *keys)
     carried = _carried_into_slices(scanned, group, order, measures)
     continues = (F.col("_slice") == F.col("_into_slice")) & (group == F.col("_group"))
     return scanned.join(F.broadcast(carried), continues, "left").select(
         *(column for column in rows.columns if column not in measures),
         *(
-            m.combine(F.col(f"_carried_{name}"), F.col(f"_local_{name}")).alias(name)
-            for name, m in measures.items()
+            measure.combine(F.col(f"_carried_{name}"), F.col(f"_local_{name}")).alias(name)
+            for name, measure in measures.items()
         ),
     )
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, without gaps."""
-    counted = running(rows, keys, order, **{name: sum_before(F.lit(1))})
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+def numbered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    size: str | None = None,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Number the rows of each group from 1, without gaps, and count them in the column `size`."""
+
+    def number(part: DataFrame, is_heavy: bool) -> DataFrame:
+        scan = running if is_heavy else _windowed
+        counted = scan(part, keys, order, **{name: sum_before(F.lit(1))})
+        counted = counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+        if not size:
+            return counted
+        if not is_heavy:
+            return counted.withColumn(size, F.count("*").over(Window.partitionBy(*keys)))
+        sizes = materialize(counted.groupBy(*keys).agg(F.count("*").alias(size)))
+        return lookup(counted, sizes, keys)
+
+    return _by_weight(rows, keys, skewed_like, number)
 
 
 def pair_off(
@@ -130,13 +134,14 @@ def as_of(
     event's time. A version without a time has always been in force.
     """
     values = [column for column in versions.columns if column not in (*keys, time, serial)]
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
-        versions.withColumn("_is_event", F.lit(False)), allowMissingColumns=True
-    )
     in_force = {value: last_before(F.col(value)) for value in values}
-    sliced = _needs_slicing(keys, skewed_like)
-    filled = running(timeline, keys, [time, "_is_event", serial], sliced=sliced, **in_force)
-    return filled.where("_is_event").drop("_is_event")
+
+    def fill(part: DataFrame, is_heavy: bool) -> DataFrame:
+        scan = running if is_heavy else _windowed
+        return scan(part, keys, [time, "_is_event", serial], **in_force)
+
+    timeline = union_all([events.withColumn("_is_event", F.lit(True)), versions])
+    return _by_weight(timeline, keys, skewed_like, fill).where("_is_event").drop("_is_event")
 
 
 def runs(
@@ -149,26 +154,52 @@ def runs(
 ) -> DataFrame:
     """Condense each group to its unbroken runs of one `state`; a null state is a gap.
 
-    A run has the `keys`, its `state` and a `run_no` from 1. It `starts` at the `time` of its
+    A run has the `keys`, a `run_no` from 1 and its `state`. It `starts` at the `time` of its
     first row and `ends` at that of the first row in another state, or at null if none follows.
     """
-    scan = partial(running, keys=keys, order=order, sliced=_needs_slicing(keys, skewed_like))
-    turns = scan(rows, _previous=last_before(F.struct(state))).where(
-        ~F.col(state).eqNullSafe(F.col("_previous")[state])
-    )
-    counted = scan(turns, _n_opened=sum_before(F.isnotnull(state).cast("bigint")))
-    # A turn closes the run that was open, if any, and opens the next unless it begins a gap.
-    edges = counted.selectExpr(
-        *keys,
-        f"""stack(2,
-                  if(_previous.{state} IS NOT NULL, _n_opened, null), null, null, {time},
-                  if({state} IS NOT NULL, coalesce(_n_opened, 0) + 1, null), {state}, {time}, null)
-            AS (run_no, {state}, starts, ends)""",
-    )
-    return (
-        edges.dropna(subset="run_no")
-        .groupBy(*keys, "run_no")
-        .agg(*(F.max(column).alias(column) for column in (state, "starts", "ends")))
+    previous = F.col("_previous")[state]
+    closed_run = F.when(previous.isNotNull(), F.col("_n_opened"))
+    opened_run = F.when(F.isnotnull(state), F.coalesce("_n_opened", F.lit(0)) + 1)
+    nothing = F.lit(None)
+    closing, opening = (closed_run, nothing, nothing, time), (opened_run, state, time, nothing)
+
+    def condense(part: DataFrame, is_heavy: bool) -> DataFrame:
+        scan = running if is_heavy else _windowed
+        compared = scan(part, keys, order, _previous=last_before(F.struct(state)))
+        turns = compared.where(~F.col(state).eqNullSafe(previous))
+        edges = scan(turns, keys, order, _n_opened=sum_before(F.isnotnull(state).cast("bigint")))
+        return (
+            edges.select(*keys, F.stack(F.lit(2), *closing, *opening))
+            .toDF(*keys, "run_no", state, "starts", "ends")
+            .dropna(subset="run_no")
+            .groupBy(*keys, "run_no")
+            .agg(*(F.max(column).alias(column) for column in (state, "starts", "ends")))
+        )
+
+    return _by_weight(rows, keys, skewed_like, condense)
+
+
+def _by_weight(
+    rows: DataFrame,
+    keys: Sequence[str],
+    skewed_like: DataFrame | None,
+    process: Callable[[DataFrame, bool], DataFrame],
+) -> DataFrame:
+    """Process light and heavy groups apart. With nothing to judge by, all count as heavy."""
+    if skewed_like is None:
+        return process(rows, True)
+    light, heavy = split_heavy(rows, keys, skewed_like)
+    done = process(light, False)
+    return done if heavy is None else done.unionByName(process(heavy, True))
+
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+) -> DataFrame:
+    """Like `running`, with each group in one task."""
+    earlier = _earlier_rows(keys, order)
+    return rows.withColumns(
+        {name: measure.aggregate(measure.value).over(earlier) for name, measure in measures.items()}
     )
 
 
@@ -176,10 +207,6 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _needs_slicing(keys: Sequence[str], skewed_like: DataFrame | None) -> bool:
-    return skewed_like is None or bool(heavy_keys(keys, skewed_like))
-
-
 def _carried_into_slices(
     scanned: DataFrame, group: Column, order: Sequence[str], measures: dict[str, Running]
 ) -> DataFrame:
@@ -198,8 +225,8 @@ def _carried_into_slices(
     )
     earlier = _earlier_rows(["_group"], ["_slice", "is_end"])
     carried = {
-        f"_carried_{name}": m.aggregate(F.col("totals")[name]).over(earlier)
-        for name, m in measures.items()
+        f"_carried_{name}": measure.aggregate(F.col("totals")[name]).over(earlier)
+        for name, measure in measures.items()
     }
     return (
         borders.withColumns(carried)

@@ -50,6 +50,17 @@ def heavy_keys(keys: Sequence[str], *sides: DataFrame) -> dict[int, int]:
     return {key: ceil(work / piece) for key, work in busiest if work > piece}
 
 
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the light keys, and those of the heavy keys if `skewed_like` has any."""
+    heavy = heavy_keys(keys, skewed_like)
+    if not heavy:
+        return rows, None
+    is_heavy = F.xxhash64(*keys).isin(list(heavy))
+    return rows.where(~is_heavy), rows.where(is_heavy)
+
+
 def gathered(rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
     """Shuffle rows by a key once, for all later groupings and joins by it or by more columns.
 

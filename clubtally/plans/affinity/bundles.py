@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.money import money_sum
 from clubtally.operators.joins import fan_out, lookup
-from clubtally.operators.overlap import shared_counts
 from clubtally.operators.rows import union_all
-from clubtally.plans.affinity.pairs import with_class_sizes
-from clubtally.plans.membership.register import PAIR, enrolled_pairs
+from clubtally.plans.affinity.pairs import taken_together
+from clubtally.plans.membership.register import PAIR, enrolled_pairs, in_activities
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize, materialize_counted
 
@@ -23,7 +22,7 @@ def activity_bundles(tables: GymTables, min_members: int = 10, max_size: int = 5
     """
     fees = tables.activities.where("extra_fee >= 0").select("activity_id", "extra_fee")
     raw = tables.enrollments
-    pairs = materialize(lookup(enrolled_pairs(raw), fees, "activity_id", "left_semi", skewed_like=raw))
+    pairs = materialize(in_activities(enrolled_pairs(raw), fees, skewed_like=raw))
 
     held = materialize(_frequent_pairs_held(pairs, min_members))
     levels = []
@@ -58,7 +57,7 @@ def _frequent_pairs_held(pairs: DataFrame, min_members: int) -> DataFrame:
     Few activities are both more popular than a given one and often taken with it, so trying
     just those is cheap, and the most popular activity tries none.
     """
-    frequent = with_class_sizes(shared_counts(pairs, "activity_id", "member_id", min_members), pairs)
+    frequent = taken_together(pairs, min_members)
     partners = materialize(
         frequent.selectExpr("if(n_a <= n_b, a, b) AS item_1", "if(n_a <= n_b, b, a) AS activity_id")
     )

@@ -8,7 +8,7 @@ from clubtally.operators.joins import lookup
 from clubtally.operators.linear import solve_symmetric
 from clubtally.operators.overlap import COMMON_ABOVE, union_sizes
 from clubtally.plans.affinity.pairs import activity_links
-from clubtally.plans.membership.register import class_sizes, enrolled_pairs
+from clubtally.plans.membership.register import class_sizes, enrolled_pairs, in_activities
 from clubtally.session import together
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
@@ -16,6 +16,8 @@ from clubtally.sources.workspace import materialize
 DAMPING = 0.85
 # No score is off by more than this share of itself.
 SCORE_TOLERANCE = 1e-7
+# The two kinds of unknowns in the PageRank equations.
+ACTIVITY, HUB = 0, 1
 
 
 def activity_centrality(tables: GymTables, hub_above: int = COMMON_ABOVE) -> DataFrame:
@@ -58,8 +60,7 @@ def activity_communities(tables: GymTables) -> DataFrame:
     It is low for a chain-wide class, and null for an activity without links, which stands alone.
     """
     raw = tables.enrollments
-    known = tables.activities.select("activity_id")
-    pairs = materialize(lookup(enrolled_pairs(raw), known, "activity_id", "left_semi", skewed_like=raw))
+    pairs = materialize(in_activities(enrolled_pairs(raw), tables.activities, skewed_like=raw))
     links = activity_links(pairs).toDF("node", "other", "weight")
     found = find_communities(links).withColumnRenamed("node", "activity_id")
     placed = materialize(
@@ -80,7 +81,8 @@ def activity_communities(tables: GymTables) -> DataFrame:
     shares = ends.groupBy(F.col("node").alias("activity_id")).agg(
         F.expr("sum(if(near_end = far_end, weight, 0)) / sum(weight)").alias("inside_share")
     )
-    return lookup(placed, communities, "community").join(shares, "activity_id", "left").drop("community")
+    named = lookup(placed, communities, "community").drop("community")
+    return named.join(shares, "activity_id", "left")
 
 
 def _reach(pairs: DataFrame) -> DataFrame:
@@ -92,21 +94,21 @@ def _reach(pairs: DataFrame) -> DataFrame:
 
 def _solve_page_rank(pairs: DataFrame, activities: DataFrame) -> DataFrame:
     """Solve for x. Every equation is divided by the damping, so the matrix holds plain counts."""
-
-    def node(is_hub: bool, column: str) -> str:
-        return f"named_struct('is_hub', {is_hub}, 'id', {column})"
-
-    activity, hub = node(False, "activity_id"), node(True, "member_id")
-    target = (1 - DAMPING) / DAMPING
     spokes = pairs.where("is_hub")
-    direct = activity_links(pairs.where("NOT is_hub"), min_shared=1).selectExpr(
-        f"{activity} AS node", f"{node(False, 'other')} AS other", "-n_shared AS value"
+    direct = activity_links(pairs.where("NOT is_hub"), min_shared=1)
+    activity, hub = (F.lit(ACTIVITY), "activity_id"), (F.lit(HUB), "member_id")
+    entries = (
+        direct.select(*activity, F.lit(ACTIVITY), "other", -F.col("n_shared"))
+        .union(spokes.select(*activity, *hub, -F.col("n_taken")))
+        .union(spokes.select(*hub, *activity, -F.col("n_taken")))
+        .toDF("kind", "node", "other_kind", "other", "value")
     )
-    through_hubs = spokes.selectExpr(
-        f"stack(2, {activity}, {hub}, {hub}, {activity})", "-n_taken"
+    target = (1 - DAMPING) / DAMPING
+    diagonal = F.col("total_weight") / DAMPING + F.col("n_hubs")
+    nodes = (
+        activities.select(*activity, diagonal, F.lit(target))
+        .union(spokes.select(*hub, F.col("n_taken") ** 2, F.lit(0.0)).distinct())
+        .toDF("kind", "node", "diagonal", "target")
     )
-    nodes = activities.selectExpr(
-        f"{activity} AS node", f"total_weight / {DAMPING}D + n_hubs AS diagonal", f"{target}D AS target"
-    ).union(spokes.selectExpr(hub, "power(n_taken, 2)", "0D").distinct())
-    solved = solve_symmetric(direct.union(through_hubs), nodes, SCORE_TOLERANCE * target)
-    return solved.where("NOT node.is_hub").selectExpr("node.id AS activity_id", "solution")
+    solved = solve_symmetric(entries, nodes, SCORE_TOLERANCE * target)
+    return solved.where(F.col("kind") == ACTIVITY).selectExpr("node AS activity_id", "solution")

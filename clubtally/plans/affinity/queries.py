@@ -12,7 +12,7 @@ def activity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sets of three to five activities that ten or more members take, with their list price."""
+    """Find sets of three to five activities that ten or more members take, and price them."""
     return bundles.activity_bundles(GymTables.read(spark, data_dir))
 
 

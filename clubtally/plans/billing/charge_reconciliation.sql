@@ -3,7 +3,8 @@ WITH judged AS (
            CASE WHEN member_id IS NULL OR activity_id IS NULL THEN 'null_id'
                 WHEN row_number() OVER (PARTITION BY member_id, activity_id) > 1 THEN 'repeat'
                 WHEN member_id NOT IN (SELECT member_id FROM members) THEN 'unknown_member'
-                WHEN member_id NOT IN (SELECT member_id FROM settled_members) THEN 'conflicting_member'
+                WHEN member_id NOT IN (SELECT member_id FROM settled_members)
+                    THEN 'conflicting_member'
                 WHEN member_id NOT IN (SELECT member_id FROM typed_members) THEN 'unknown_type'
                 WHEN a.activity_id IS NULL THEN 'unknown_activity'
                 WHEN activity_id NOT IN (SELECT activity_id FROM priced_activities) THEN 'bad_price'

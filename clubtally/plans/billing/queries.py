@@ -19,19 +19,24 @@ def member_bill(
 
 
 def billing_run_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_batches: int = DEFAULT_BATCHES,
+    drill: bool = True,
 ) -> DataFrame:
-    """Rehearse a recovery: stop a batched billing run, resume it, and total what it published.
+    """Start or resume a billing run in batches, and total the published bills per type.
 
-    The run is stopped with its second batch written but not published, is restarted, and is
-    started once more after it has finished.
+    As a `drill`, the run is first stopped with its second batch written but not published, and
+    is started once more after it has finished. The totals then show that recovery works.
     """
     tables = GymTables.read(spark, data_dir, verify=True)
     journal = Journal(spark, output_dir)
-    with suppress(run.RunStopped):
-        run.bill_in_batches(tables, journal, DEFAULT_BATCHES, lambda batch_no: batch_no == 1)
-    run.bill_in_batches(tables, journal, DEFAULT_BATCHES)
-    run.bill_in_batches(tables, journal, DEFAULT_BATCHES)
+    if drill:
+        with suppress(run.RunStopped):
+            run.bill_in_batches(tables, journal, n_batches, lambda batch_no: batch_no == 1)
+        run.bill_in_batches(tables, journal, n_batches)
+    run.bill_in_batches(tables, journal, n_batches)
     return run.control_totals(journal.read_appended("bills"))
 
 

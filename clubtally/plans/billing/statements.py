@@ -11,8 +11,11 @@ from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 
 STATEMENT_SCHEMA = """
-    member_id bigint, statement_no bigint, member_name string, base_fee decimal(12,2),
-    charge_lines array<struct<activity_id: bigint, activity_name: string, amount_due: decimal(18,2)>>,
+    member_id bigint,
+    statement_no bigint,
+    member_name string,
+    base_fee decimal(12,2),
+    charge_lines array<struct<activity_id bigint, activity_name string, amount_due decimal(18,2)>>,
     total_due decimal(18,2)
 """
 STATEMENTS_FOLDER = "statements.json"

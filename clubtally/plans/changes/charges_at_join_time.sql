@@ -2,7 +2,8 @@ WITH joins AS (
     SELECT * FROM enrollment_events WHERE kind = 'join'
 ), types AS (
     SELECT j.change_id,
-           CASE WHEN e.kind IS NULL THEN s.type_id WHEN e.kind <> 'delete' THEN e.type_id END AS type_id
+           CASE WHEN e.kind IS NULL THEN s.type_id
+                WHEN e.kind <> 'delete' THEN e.type_id END AS type_id
     FROM joins j
     LEFT JOIN settled_members s ON s.member_id = j.member_id
     LEFT JOIN member_events e ON e.member_id = j.member_id AND e.changed_at <= j.changed_at

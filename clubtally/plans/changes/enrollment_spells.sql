@@ -1,7 +1,8 @@
 WITH steps AS (
     SELECT member_id, activity_id, 0 AS step, 'join' AS kind, first_enrolled_at AS moment FROM pairs
     UNION ALL
-    SELECT member_id, activity_id, row_number() OVER (ORDER BY changed_at, change_id), kind, changed_at
+    SELECT member_id, activity_id, row_number() OVER (ORDER BY changed_at, change_id),
+           kind, changed_at
     FROM enrollment_events
 ), turns AS (
     SELECT * FROM steps

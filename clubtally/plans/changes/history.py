@@ -24,7 +24,8 @@ def member_type_history(tables: GymTables) -> DataFrame:
     states = instants.selectExpr(
         "member_id", "changed_at", "if(is_member, struct(type_id), null) AS state"
     )
-    periods = runs(states, ["member_id"], ["changed_at"], "state", "changed_at", tables.member_changes)
+    log = tables.member_changes
+    periods = runs(states, ["member_id"], ["changed_at"], "state", "changed_at", skewed_like=log)
     return periods.selectExpr(
         "member_id",
         "int(run_no) AS version_no",
@@ -50,15 +51,16 @@ def enrollment_spells(tables: GymTables) -> DataFrame:
     snapshot = first_enrollments(tables.enrollments).selectExpr(
         *PAIR, "first_enrolled_at AS moment", "true AS state"
     )
+    log = tables.enrollment_changes
     changes = (
-        versions.enrollment_changes(tables.enrollment_changes)
+        versions.enrollment_changes(log)
         .distinct()
         .selectExpr(
             *PAIR, *versions.ORDER, "changed_at AS moment", "nullif(is_enrolled, false) AS state"
         )
     )
     states = changes.unionByName(snapshot, allowMissingColumns=True)
-    spells = runs(states, PAIR, versions.ORDER, "state", "moment", tables.enrollment_changes)
+    spells = runs(states, PAIR, versions.ORDER, "state", "moment", skewed_like=log)
     return spells.selectExpr(
         *PAIR, "int(run_no) AS spell_no", "starts AS started_at", "ends AS ended_at"
     )

@@ -22,26 +22,26 @@ def feed_lateness(tables: GymTables) -> DataFrame:
     A row is out of order if one that was received strictly earlier tells of a later event. Rows
     received together are scanned by rising event time, so they never count against each other.
     """
-    distinct_rows = union_all(
+    arrivals = union_all(
         tables[name]
         .dropna(subset=event_time)
         .groupBy(*tables[name].columns)
-        .count()
-        .selectExpr(f"'{name}' AS table_name", "received_at", f"{event_time} AS event_at", "count")
+        .agg((F.count("*") - 1).alias("n_repeats"))
+        .select(
+            F.lit(name).alias("table_name"),
+            "received_at",
+            F.col(event_time).alias("event_at"),
+            F.hash(*tables[name].columns).alias("tiebreak"),
+            "n_repeats",
+        )
         for name, event_time in EVENT_TIMES.items()
     )
-    arrivals = distinct_rows.groupBy("table_name", "received_at", "event_at").agg(
-        F.count("*").alias("n_rows"), F.sum("count").alias("n_sent")
-    )
-    scanned = running(
-        arrivals, ["table_name"], ["received_at", "event_at"], newest=max_before(F.col("event_at"))
-    )
-    n_rows = F.col("n_rows")
-    overtaken = F.col("event_at") < F.col("newest")
+    order = ["received_at", "event_at", "tiebreak"]
+    scanned = running(arrivals, ["table_name"], order, newest=max_before(F.col("event_at")))
     return scanned.groupBy("table_name", utc_day("received_at").alias("received_day")).agg(
-        F.sum(n_rows).alias("n_rows"),
-        F.sum(F.col("n_sent") - n_rows).alias("n_repeats"),
-        F.sum(F.when(is_late("event_at"), n_rows).otherwise(0)).alias("n_late"),
-        F.sum(F.when(overtaken, n_rows).otherwise(0)).alias("n_out_of_order"),
+        F.count("*").alias("n_rows"),
+        F.sum("n_repeats").alias("n_repeats"),
+        F.count_if(is_late("event_at")).alias("n_late"),
+        F.count_if(F.col("event_at") < F.col("newest")).alias("n_out_of_order"),
         F.max(micros_between("event_at", "received_at")).alias("max_delay_micros"),
     )

@@ -10,10 +10,12 @@ WITH states AS (
     QUALIFY present <> lag(present, 1, false) OVER in_time
          OR type_id IS DISTINCT FROM lag(type_id) OVER in_time
 ), periods AS (
-    SELECT *, lead(changed_at) OVER (PARTITION BY member_id ORDER BY changed_at NULLS FIRST) AS valid_to
+    SELECT *, lead(changed_at) OVER (PARTITION BY member_id ORDER BY changed_at NULLS FIRST)
+               AS valid_to
     FROM turns
 )
 SELECT member_id,
-       (row_number() OVER (PARTITION BY member_id ORDER BY changed_at NULLS FIRST))::INT AS version_no,
+       (row_number() OVER (PARTITION BY member_id ORDER BY changed_at NULLS FIRST))::INT
+           AS version_no,
        type_id, changed_at AS valid_from, valid_to
 FROM periods WHERE present

@@ -6,7 +6,8 @@ WITH months AS (
           UNION ALL SELECT changed_at FROM price_changes)
 ), month_members AS (
     SELECT month_start, member_id,
-           last(if(kind = 'delete', NULL, type_id) ORDER BY changed_at NULLS FIRST, change_id) AS type_id
+           last(if(kind = 'delete', NULL, type_id) ORDER BY changed_at NULLS FIRST, change_id)
+               AS type_id
     FROM months, (FROM settled_members UNION ALL BY NAME FROM member_events)
     WHERE changed_at IS NULL OR changed_at < month_end
     GROUP BY month_start, member_id

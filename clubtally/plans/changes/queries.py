@@ -1,8 +1,11 @@
 """Entry points for the change logs."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clubtally.plans.changes import erasure, history, lateness, merges, rebilling
+from clubtally.plans.changes import erasure, history, lateness, merges, movement, rebilling
 from clubtally.sources.batches import batches_by_receipt
 from clubtally.sources.journal import Journal
 from clubtally.sources.tables import GymTables
@@ -69,14 +72,24 @@ def bill_adjustments(
 
 
 def month_end_billing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: Sequence[date] = ()
 ) -> DataFrame:
-    """Publish the bills of every past month that still lacks them, and total each month."""
+    """Publish the bills of the past months that lack them or are in `redo`, and total each."""
     journal = Journal(spark, output_dir)
-    rebilling.backfill_months(GymTables.read(spark, data_dir, verify=True), journal)
+    rebilling.backfill_months(GymTables.read(spark, data_dir, verify=True), journal, redo)
     return rebilling.monthly_totals(journal)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the move in billed revenue since the snapshot by its six causes, to the cent."""
+    return movement.revenue_bridge(GymTables.read(spark, data_dir))
+
+
+def enrollment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new enrollments, and count how many last through the months after."""
+    return movement.enrollment_retention(GymTables.read(spark, data_dir))
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the late, repeated and out-of-order rows of each feed, day by day."""
     return lateness.feed_lateness(GymTables.read(spark, data_dir))

@@ -56,7 +56,8 @@ def refresh_bills(tables: GymTables, journal: Journal) -> DataFrame:
     )
     if n_moved or "adjustments" not in journal.latest().schemas:
         adjustments = (
-            moved.selectExpr("member_id", "old.total_due AS old_total", "new.total_due AS new_total")
+            moved.select("member_id", "old.total_due", "new.total_due")
+            .toDF("member_id", "old_total", "new_total")
             .where("old_total IS DISTINCT FROM new_total")
             .withColumn("adjustment", money(money("new_total") - money("old_total")))
         )
@@ -69,8 +70,8 @@ def refresh_bills(tables: GymTables, journal: Journal) -> DataFrame:
 
 def months_with_changes(tables: GymTables) -> list[date]:
     """The first day of every UTC month in which some change takes effect."""
-    months = union_all(tables[log].select(utc_month("changed_at").alias("m")) for log in CHANGE_LOGS)
-    return sorted(row.m for row in months.distinct().collect())
+    times = union_all(tables[log].select("changed_at") for log in CHANGE_LOGS)
+    return sorted(month for (month,) in times.select(utc_month("changed_at")).distinct().collect())
 
 
 def month_end_bills(tables: GymTables, months: Sequence[date]) -> DataFrame:

@@ -89,7 +89,7 @@ def last_version(values: Sequence[str], among: Column | None = None) -> Column:
 
 
 def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The deciding version of each key. As an aggregate, it shrinks busy keys before the shuffle."""
+    """The deciding version of each key, found by an aggregate that shrinks busy keys early."""
     values = [column for column in versions.columns if column not in (*keys, *ORDER)]
     last = versions.groupBy(*keys).agg(last_version(values).alias("last"))
     return last.select(*(key for key in keys if key not in ORDER), "last.*")
@@ -97,9 +97,8 @@ def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def last_prices(among: Column) -> Column:
     """Aggregate price versions to a struct of the last fee and the last discount that were set."""
-    return F.struct(
-        *(last_version([name], among & F.isnotnull(name))[name].alias(name) for name in PRICE_COLUMNS)
-    )
+    setters = {name: last_version([name], among & F.isnotnull(name)) for name in PRICE_COLUMNS}
+    return F.struct(*(setter[name].alias(name) for name, setter in setters.items()))
 
 
 def current_catalog(tables: GymTables) -> DataFrame:

@@ -74,13 +74,14 @@ def _value_offences(tables: GymTables, name: str) -> DataFrame:
 
 
 def _key_offences(tables: GymTables, name: str) -> Iterator[DataFrame]:
-    """Repeated keys and orphans. Rows are counted per value first, so a frequent one is harmless."""
+    """Repeated keys and orphans, from counts per value so that a frequent value is harmless."""
 
     def value_counts(column: str) -> DataFrame:
         return tables[name].dropna(subset=column).groupBy(column).count()
 
     def labelled(counts: DataFrame, column: str, rule: str) -> DataFrame:
-        return counts.selectExpr(f"'{column}' AS column_name", f"'{rule}' AS rule", "count AS n_rows")
+        labels = (F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
+        return counts.select(*labels, F.col("count").alias("n_rows"))
 
     if key := PRIMARY_KEYS.get(name):
         yield labelled(value_counts(key).where("count > 1"), key, "duplicate_key")

@@ -2,7 +2,8 @@ WITH split AS (
     SELECT line_id, raw_line,
            regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),){4}') AS is_well_formed,
            [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
-            FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
+            FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+               AS fields
     FROM signup_lines
 ), typed AS (
     SELECT line_id, fields, trim(fields[1], ' ') AS member_text,

@@ -89,8 +89,8 @@ def _judge(table: DataFrame, name: str, accepted: dict[str, DataFrame]) -> DataF
         known = accepted[parent].selectExpr(PRIMARY_KEYS[parent], f"true AS in_{parent}")
         rows = lookup(rows, known, PRIMARY_KEYS[parent], "left", skewed_like=table)
         faults["orphan"].append(f"in_{parent} IS NULL")
-    first_fault = (F.when(F.expr(" OR ".join(tests)), fault) for fault, tests in faults.items() if tests)
-    outcome = F.coalesce(*first_fault, F.lit("accepted"))
+    found = (F.when(F.expr(" OR ".join(tests)), fault) for fault, tests in faults.items() if tests)
+    outcome = F.coalesce(*found, F.lit("accepted"))
     return rows.select(*COLUMNS[name], outcome.alias("outcome"), "n_repeats")
 
 

@@ -42,11 +42,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "note": F.when(F.col("note") != "", F.col("note")),
         }
     )
+    is_unreadable = F.isnull("member_id") | F.isnull("activity_id") | F.isnull("enrolled_at")
     status = (
         F.when(line.isNull() | (line == ""), "blank")
         .when(line == HEADER, "header")
         .when(~is_well_formed, "bad_shape")
-        .when(F.expr("member_id IS NULL OR activity_id IS NULL OR enrolled_at IS NULL"), "bad_value")
+        .when(is_unreadable, "bad_value")
         .otherwise("accepted")
     )
     is_accepted = F.col("status") == "accepted"

@@ -1,7 +1,7 @@
 WITH named AS (
     SELECT member_id, activity_id,
-           trim(regexp_replace(lower(nfc_normalize(member_name)), '[\t-\r\x{85}\p{Z}]+', ' ', 'g'), ' ')
-               AS name_key
+           trim(regexp_replace(lower(nfc_normalize(member_name)),
+                               '[\t-\r\x{85}\p{Z}]+', ' ', 'g'), ' ') AS name_key
     FROM settled_members JOIN pairs USING (member_id)
 )
 SELECT a.member_id AS member_a, b.member_id AS member_b, name_key, count(*) AS n_shared

@@ -20,8 +20,8 @@ def signup_growth(tables: GymTables) -> DataFrame:
     next_busy = F.lead("busy_month").over(Window.partitionBy("activity_id").orderBy("busy_month"))
     quiet_until = F.coalesce(F.add_months(next_busy, -1), F.lit(found["latest"]))
     months = (
-        busy_months.withColumn("quiet_until", quiet_until)
-        .withColumn("n_after", F.expr("explode(sequence(0, int(months_between(quiet_until, busy_month))))"))
+        busy_months.withColumn("n_quiet", F.months_between(quiet_until, "busy_month").cast("int"))
+        .withColumn("n_after", F.explode(F.sequence(F.lit(0), "n_quiet")))
         .selectExpr(
             "activity_id",
             "add_months(busy_month, n_after) AS month_start",

@@ -41,6 +41,11 @@ def enrolled_pairs(enrollments: DataFrame) -> DataFrame:
     return enrollments.where(HAS_BOTH_IDS).select(*PAIR).distinct()
 
 
+def in_activities(pairs: DataFrame, activities: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    """Keep the pairs of the given activities."""
+    return lookup(pairs, activities.select("activity_id"), "activity_id", "left_semi", skewed_like)
+
+
 def pairs_with(enrollments: DataFrame, activities: DataFrame, how: str = "inner") -> DataFrame:
     """Join each distinct pair of ids, with its number of rows `n_rows`, to its activity.
 
@@ -90,7 +95,7 @@ def gold_members(tables: GymTables) -> DataFrame:
 def member_activities(tables: GymTables) -> DataFrame:
     raw = tables.enrollments
     members = settled_members(tables.members)
-    named = lookup(enrolled_pairs(raw), members, "member_id", skewed_like=raw)
-    return lookup(named, tables.activities, "activity_id", skewed_like=raw).select(
+    pairs = pairs_with(raw, tables.activities.select("activity_id", "activity_name"))
+    return lookup(pairs, members, "member_id", skewed_like=raw).select(
         "member_id", "member_name", "activity_id", "activity_name"
     )

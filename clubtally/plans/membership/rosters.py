@@ -3,24 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.operators.joins import lookup
 from clubtally.operators.ordered import numbered
-from clubtally.plans.membership.register import first_enrollments, with_typed_member
+from clubtally.plans.membership.register import first_enrollments, in_activities, with_typed_member
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
-from clubtally.sources.workspace import materialize
 
 
 def class_rosters(tables: GymTables) -> DataFrame:
     """Each known activity's members, numbered in order of sign-up with the undated ones last."""
-    known = lookup(
-        first_enrollments(tables.enrollments),
-        tables.activities.select("activity_id"),
-        "activity_id",
-        "left_semi",
-        skewed_like=tables.enrollments,
-    )
-    entries = with_typed_member(known, tables).select(
+    raw = tables.enrollments
+    pairs = in_activities(first_enrollments(raw), tables.activities, skewed_like=raw)
+    entries = with_typed_member(pairs, tables).select(
         "activity_id",
         "member_id",
         "member_name",
@@ -29,9 +22,8 @@ def class_rosters(tables: GymTables) -> DataFrame:
         F.isnull("first_enrolled_at").alias("is_undated"),
     )
     order = ["is_undated", "first_enrolled_at", "member_id"]
-    rosters = numbered(entries, ["activity_id"], order, "roster_no").drop("is_undated")
-    sizes = materialize(rosters.groupBy("activity_id").agg(F.count("*").alias("class_size")))
-    return lookup(rosters, sizes, "activity_id")
+    rosters = numbered(entries, ["activity_id"], order, "roster_no", "class_size", skewed_like=raw)
+    return rosters.drop("is_undated")
 
 
 def publish_rosters(tables: GymTables, journal: Journal) -> Entry:

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT activity_id, date_trunc('month', timezone('UTC', first_enrolled_at))::DATE AS month_start,
+    SELECT activity_id,
+           date_trunc('month', timezone('UTC', first_enrolled_at))::DATE AS month_start,
            count(*) AS n
     FROM pairs WHERE first_enrolled_at IS NOT NULL
     GROUP BY ALL

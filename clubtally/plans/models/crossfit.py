@@ -24,7 +24,7 @@ def cross_fitted(examples: DataFrame, label: str, features: Sequence[str], name:
     Features should be of the order of 1, and are kept to one decimal. Equal examples then train
     as one weighted row, so all of them count, but the iterations don't grow with the data.
     """
-    coarse = {feature: F.expr(f"coalesce(rint(double({feature}) * 10) / 10, 0)") for feature in features}
+    coarse = {x: F.expr(f"coalesce(rint(double({x}) * 10) / 10, 0)") for x in features}
     examples = materialize(
         examples.withColumns({"fold": F.pmod(F.xxhash64("member_id"), F.lit(N_FOLDS)), **coarse})
     )

@@ -1,5 +1,7 @@
 """Forecasting each activity's new members."""
 
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,11 @@ def weekly_forecast(history: DataFrame) -> DataFrame:
     level = totals.orderBy("weeks_ago").limit(LEVEL_WEEKS).agg(F.median("total")).scalar()
     weighted = F.sum(F.col("count") * F.pow(0.5, F.col("weeks_ago") / HALF_LIFE_WEEKS))
     rate = F.try_divide(F.col("weight"), history.agg(weighted).scalar()) * level
-    poisson_median = F.floor(rate + 1 / 3 - 0.02 / F.greatest(rate, F.lit(0.1)))
+    poisson_median = F.when(rate > log(2), F.floor(rate + 1 / 3)).otherwise(0.0)
     return (
         history.groupBy("activity_id")
         .agg(weighted.alias("weight"))
-        .select("activity_id", F.greatest(poisson_median, F.lit(0)).cast("double").alias("forecast"))
+        .select("activity_id", poisson_median.alias("forecast"))
     )
 
 

@@ -55,12 +55,12 @@ def dropout_risk(tables: GymTables) -> DataFrame:
         .join(typed_members(tables).select("member_id", "is_gold"), "member_id", "left")
     )
     left = tables.enrollment_changes.where("kind = 'leave'").select(*PAIR, "kind").distinct()
-    snapshot_time = tables.enrollments.agg(F.max("received_at")).scalar()
+    age = micros_between("first_enrolled_at", tables.enrollments.agg(F.max("received_at")).scalar())
     described = lookup(pairs, price_list(tables.activities), "activity_id", "left")
     examples = (
         lookup(described, members, "member_id", skewed_like=pairs)
         .join(left, PAIR, "left")
-        .withColumn("age_in_days", micros_between("first_enrolled_at", snapshot_time) / MICROS_PER_DAY)
+        .withColumn("age_in_days", age / MICROS_PER_DAY)
         .selectExpr(
             *PAIR,
             "kind IS NOT NULL AS dropped",

@@ -1,94 +1,63 @@
 """Repairing the timetable so that no room, professor or activity is in two slots at once.
 
-Slots stay where they are as far as possible, the better attended ones first. The others bid for
-new places in passes, all at once: each takes the free place where the fewest of its members are
-busy elsewhere, and where bids collide one wins and the rest bid again.
-
-New places lie on a half-hour grid, so that one day of a room or person is a 48-bit `mask`.
+Slots stay where they are as far as possible. Of colliding slots the better attended is safe, and
+the others must move. A safe slot that clashes for many of its members is restless: it looks for
+a new place too, and falls back on its old one.
 """
 
-from dataclasses import dataclass
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.week import MINUTES_PER_DAY, cells_touched, each_weekday, has_valid_times, slot_minutes
-from clubtally.operators.joins import fan_out, lookup
-from clubtally.operators.ordered import numbered, pair_off
-from clubtally.operators.rows import spread, union_all
-from clubtally.plans.affinity.pairs import activity_links
+from clubtally.functions.week import has_valid_times, slot_minutes
+from clubtally.operators.joins import fan_out
+from clubtally.operators.ordered import pair_off
 from clubtally.plans.membership.register import enrolled_pairs
-from clubtally.plans.timetable.slots import TIMES, teaching_pairs, valid_slots, with_room_check
-from clubtally.session import concurrently, together
+from clubtally.plans.planning.claims import Programme, uncontested
+from clubtally.plans.planning.placement import GRID_MINUTES, REQUEST, find_places, room_choices
+from clubtally.plans.timetable.slots import housed_slots, teaching_pairs, valid_slots
+from clubtally.session import together
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
-from clubtally.sources.workspace import materialize, materialize_counted
+from clubtally.sources.workspace import materialize
 
-GRID_MINUTES = 30
-CELLS_PER_DAY = MINUTES_PER_DAY // GRID_MINUTES
-# Existing slots count as colliding if they touch the same period of this many minutes.
+# Existing slots collide if they touch the same period of this many minutes.
 COLLISION_MINUTES = 5
-# A slot also looks for a new place if this share of its members is due in a larger class then.
+# A slot is restless if this share of its members is due in a larger class at the same time.
 CLASH_TOLERANCE = 0.05
-# Rooms drawn from the whole chain for each activity, as a last resort.
-SPARE_ROOMS = 2
-
-OPENING_MINUTES = (6 * 60, 22 * 60 + 30)
-
-# Costs are counted in members who would be due elsewhere for half an hour.
-# A room of the activity's own, one of its professors', or a spare one.
-ROOM_COSTS = (0, 1, 10**6)
-COST_OF_CLOSED_HOURS = 10**12
 
-REQUEST = ["activity_id", "n_cells"]
-PLACE = ["room_id", *TIMES]
-
-
-@dataclass(frozen=True)
-class _Constraints:
-    """What stays the same from pass to pass."""
-
-    teaching: DataFrame
-    classes: DataFrame
-    links: DataFrame
+PLACE = ["room_id", "iso_weekday", "start_minute"]
 
 
 def rebuilt_timetable(tables: GymTables) -> DataFrame:
-    """Every slot with its new place, its former one, and its `status`.
+    """Every slot with its new place, its `status` and its former place.
 
     The status is 'kept' or 'moved', or else the new place is null: 'unplaced' if no free place
-    was found, and 'invalid' if the slot has no usable times and so no length.
+    was found, and 'invalid' if the slot has no usable times and so no length. No new place is
+    sought for a slot without an activity.
     """
-    slots = with_room_check(valid_slots(tables), tables)
-    teaching, pairs = concurrently(
-        slots.sparkSession, materialize, [teaching_pairs(tables), enrolled_pairs(tables.enrollments)]
-    )
+    slots = valid_slots(tables)
+    teaching = materialize(teaching_pairs(tables))
     with together(slots.sparkSession) as start:
-        classes = start(materialize, _classes(teaching, pairs))
-        links = start(activity_links, pairs)
-        rooms = start(_room_choices, slots, teaching, tables.rooms)
-    fixed = _Constraints(teaching, classes.result(), links.result())
-
-    housed = slots.where("has_room").select("slot_id", "activity_id", *PLACE)
-    safe = materialize(_uncontested(housed, fixed, COLLISION_MINUTES))
-    restless = materialize(_hard_on_members(safe, fixed))
-    standing = materialize(
-        slots.join(safe.selectExpr("slot_id", "true AS is_safe"), "slot_id", "left")
-        .join(restless.selectExpr("slot_id", "true AS is_restless"), "slot_id", "left")
-        .fillna(False)
+        choices = start(room_choices, tables, teaching)
+        programme = Programme.of(teaching, materialize(enrolled_pairs(tables.enrollments)))
+        safe = materialize(uncontested(housed_slots(tables), programme, COLLISION_MINUTES))
+        safe = materialize(_mark_restless(safe, programme.links))
+
+    standing = safe.selectExpr("slot_id", "is_restless", "true AS is_safe")
+    movers = (
+        slots.join(standing, "slot_id", "left")
+        .where("activity_id IS NOT NULL AND (is_safe IS NULL OR is_restless)")
         .withColumn("n_cells", F.ceil(slot_minutes() / GRID_MINUTES).cast("int"))
+        .select(*REQUEST, "is_safe", "slot_id")
+    )
+    places = find_places(movers, safe, choices.result(), programme)
+    places = places.select(*REQUEST, F.struct(*PLACE).alias("new"))
+    moves = pair_off(movers, places, REQUEST, ["is_safe", "slot_id"], ["new"])
+    return _outcomes(
+        tables.timetable.join(standing, "slot_id", "left").join(
+            moves.select("slot_id", "new"), "slot_id", "left"
+        )
     )
-    movers = standing.where("(is_restless OR NOT is_safe) AND activity_id IS NOT NULL")
-    places = _find_places(movers, standing.where("is_safe"), rooms.result(), fixed)
-    moves = pair_off(
-        movers.select(*REQUEST, "is_safe", "slot_id"),
-        places.select(*REQUEST, F.struct(*PLACE).alias("new")),
-        REQUEST,
-        ["is_safe", "slot_id"],
-        ["new"],
-    )
-    return _outcomes(tables.timetable, standing, moves)
 
 
 def publish_rebuilt_timetable(tables: GymTables, journal: Journal) -> Entry:
@@ -98,236 +67,34 @@ def publish_rebuilt_timetable(tables: GymTables, journal: Journal) -> Entry:
     return entry
 
 
-def _classes(teaching: DataFrame, pairs: DataFrame) -> DataFrame:
-    return (
-        union_all([teaching, pairs])
-        .groupBy("activity_id")
-        .agg(F.count("member_id").alias("n_members"), F.count("professor_id").alias("n_professors"))
-    )
-
-
-def _room_choices(slots: DataFrame, teaching: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The rooms that each activity may move to, with a `room_cost`.
-
-    The tables name no sites, so nearness is inferred: first come the activity's own rooms, then
-    the room in which each of its professors teaches most.
-    """
-    own = materialize(slots.where("has_room").groupBy("activity_id", "room_id").count())
-    homes = materialize(
-        fan_out(own, teaching, "activity_id")
-        .groupBy("professor_id", "room_id")
-        .agg(F.sum("count").alias("n_slots"))
-        .groupBy("professor_id")
-        .agg(F.expr("max_by(room_id, (n_slots, room_id))").alias("room_id"))
-    )
-    draws = (
-        slots.select("activity_id")
-        .distinct()
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(SPARE_ROOMS))))
-        .withColumn("room_no", F.pmod(F.xxhash64("activity_id", "draw"), max(rooms.count(), 1)) + 1)
-    )
-    numbered_rooms = materialize(numbered(rooms.select("room_id"), [], ["room_id"], "room_no"))
-    tiers = (own, lookup(teaching, homes, "professor_id"), lookup(draws, numbered_rooms, "room_no"))
-    return materialize(
-        union_all(tier.withColumn("room_cost", F.lit(cost)) for tier, cost in zip(tiers, ROOM_COSTS))
-        .groupBy("activity_id", "room_id")
-        .agg(F.min("room_cost").alias("room_cost"))
-    )
-
-
-def _uncontested(claims: DataFrame, fixed: _Constraints, cell_minutes: int) -> DataFrame:
-    """The claims that outrank all others on their room, activity and professors, throughout.
-
-    Each cell of each resource goes to the claim with the most members, and a claim stands if it
-    has won as many cells as it needs. No two claims are ever compared directly.
-    """
-    cells = cells_touched(cell_minutes)
-    n_resources = F.expr("1 + int(activity_id IS NOT NULL) + coalesce(n_professors, 0)")
-    wanted = (
-        spread(lookup(claims, fixed.classes, "activity_id", "left"))
-        .withColumn("n_needed", F.size(cells) * n_resources)
-        .withColumn("claim", F.struct("n_members", *claims.columns, "n_needed"))
-        .select("activity_id", "room_id", "iso_weekday", F.explode(cells).alias("cell"), "claim")
-    )
-
-    def winners(rows: DataFrame, resource: str) -> DataFrame:
-        return rows.groupBy(resource, "iso_weekday", "cell").agg(F.max("claim").alias("claim"))
-
-    of_activities = winners(wanted.dropna(subset="activity_id"), "activity_id")
-    of_professors = winners(fan_out(of_activities, fixed.teaching, "activity_id"), "professor_id")
-    return (
-        union_all([winners(wanted, "room_id"), of_activities, of_professors])
-        .groupBy("claim")
-        .count()
-        .where("count = claim.n_needed")
-        .select("claim.*")
-        .drop("n_needed")
-    )
-
-
-def _hard_on_members(safe: DataFrame, fixed: _Constraints) -> DataFrame:
-    """The slots that overlap larger classes with which they share too many members."""
-    rivals = safe.selectExpr(
-        "activity_id AS other", "iso_weekday", "struct(n_members, start_minute, end_minute) AS rival"
-    )
-    return (
-        fan_out(fan_out(fixed.links, safe, "activity_id"), rivals, ["other", "iso_weekday"])
+def _mark_restless(safe: DataFrame, links: DataFrame) -> DataFrame:
+    rival = F.struct("n_members", "start_minute", "end_minute").alias("rival")
+    rivals = safe.select(F.col("activity_id").alias("other"), "iso_weekday", rival)
+    torn = (
+        fan_out(fan_out(links, safe, "activity_id"), rivals, ["other", "iso_weekday"])
         .where("start_minute < rival.end_minute AND rival.start_minute < end_minute")
         .where("array(n_members, activity_id) < array(rival.n_members, other)")
-        .groupBy("slot_id", "n_members")
+        .groupBy("slot_id")
         .agg(F.sum("n_shared").alias("n_torn"))
-        .where(F.col("n_torn") >= F.col("n_members") * CLASH_TOLERANCE)
     )
+    is_restless = F.coalesce(F.col("n_torn") >= F.col("n_members") * CLASH_TOLERANCE, F.lit(False))
+    return safe.join(torn, "slot_id", "left").withColumn("is_restless", is_restless)
 
 
-def _find_places(
-    movers: DataFrame, safe: DataFrame, rooms: DataFrame, fixed: _Constraints
-) -> DataFrame:
-    """New places per activity and length, as many as its movers need or as can be found.
-
-    A safe slot that would like to move keeps its old place booked, and so can fall back on it.
-    """
-    requests = movers.groupBy(*REQUEST).agg(F.count("*").alias("demand"))
-    found = []
-    for pass_no in count():
-        booked = union_all([safe, *found]).withColumn("mask", _mask())
-        bids = materialize(_bids(requests, booked, rooms, fixed, pass_no))
-        found.append(materialize(_uncontested(bids, fixed, GRID_MINUTES)))
-        requests, n_requests = materialize_counted(
-            union_all([bids, found[-1].withColumn("won", F.lit(1))])
-            .groupBy(*REQUEST)
-            .agg((F.max("demand") - F.count("won")).alias("demand"))
-            .where("demand > 0")
-        )
-        if not n_requests:
-            return union_all(found)
-
-
-def _bids(
-    requests: DataFrame, booked: DataFrame, rooms: DataFrame, fixed: _Constraints, pass_no: int
-) -> DataFrame:
-    """Deal each request's free times into `demand` lots, and bid for the cheapest place of each."""
-    activity_days, room_days = concurrently(
-        requests.sparkSession,
-        materialize,
-        [
-            _activity_days(requests.select("activity_id").distinct(), booked, fixed),
-            booked.groupBy("room_id", "iso_weekday").agg(F.bit_or("mask").alias("room_mask")),
-        ],
-    )
-    day = [*REQUEST, "iso_weekday"]
-    vacancies = materialize(_vacancies(requests, rooms, activity_days, room_days))
-    offers = (
-        vacancies.groupBy(*day, "demand", "room_cost")
-        .agg(F.bit_or("starts").alias("starts"))
-        .groupBy(*day, "demand")
-        .agg(*(F.bit_or(F.when(F.col("room_cost") == cost, F.col("starts"))).alias(f"at_{cost}") for cost in ROOM_COSTS))
-    )
-    times = (
-        spread(lookup(offers, activity_days, ["activity_id", "iso_weekday"], "left"), *REQUEST)
-        .withColumn("cell", F.expr(f"explode(sequence(0, {CELLS_PER_DAY} - n_cells))"))
-        .withColumn("start_minute", F.col("cell") * GRID_MINUTES)
-        .withColumn("end_minute", F.col("start_minute") + F.col("n_cells") * GRID_MINUTES)
-        .withColumn("cost", _cost())
-        .withColumn("draw", F.xxhash64(*day, "cell", F.lit(pass_no)))
-    )
-    best = (
-        times.groupBy(*REQUEST, F.pmod("draw", "demand"))
-        .agg(F.min(F.when(F.isnotnull("cost"), F.struct("cost", "draw", "cell", *TIMES))).alias("best"))
-        .select(*REQUEST, "best.*")
-    )
-    return (
-        fan_out(vacancies, materialize(best), day)
-        .where("bit_get(starts, cell) = 1")
-        .groupBy(*REQUEST, "demand", *TIMES)
-        .agg(F.expr("min_by(room_id, (room_cost, xxhash64(room_id, draw)))").alias("room_id"))
-    )
-
-
-def _vacancies(
-    requests: DataFrame, rooms: DataFrame, activity_days: DataFrame, room_days: DataFrame
-) -> DataFrame:
-    """Per request, room and weekday, the mask of cells at which a long enough gap `starts`."""
-    days = fan_out(rooms, requests, "activity_id").select("*", each_weekday())
-    days = lookup(days, room_days, ["room_id", "iso_weekday"], "left", skewed_like=rooms)
-    days = lookup(days, activity_days.drop("torn"), ["activity_id", "iso_weekday"], "left", rooms)
-    free = f"{(1 << CELLS_PER_DAY) - 1}L & ~(coalesce(room_mask, 0) | coalesce(blocked, 0))"
-    return days.selectExpr(
-        *REQUEST,
-        "demand",
-        "iso_weekday",
-        "room_id",
-        "room_cost",
-        f"aggregate(sequence(0, n_cells - 1), -1L, (m, n) -> m & shiftright({free}, n)) AS starts",
-    )
-
-
-def _cost() -> Column:
-    """What starting at `cell` costs in the cheapest room that is free then; null if none is."""
-    room = F.coalesce(*(F.when(F.bit_get(f"at_{cost}", "cell") == 1, cost) for cost in ROOM_COSTS))
-    torn = F.expr("aggregate(slice(torn, cell + 1, n_cells), 0L, (total, n) -> total + n)")
-    opens, closes = OPENING_MINUTES
-    is_closed = (F.col("start_minute") < opens) | (F.col("end_minute") > closes)
-    return room + F.coalesce(torn, F.lit(0)) + F.when(is_closed, COST_OF_CLOSED_HOURS).otherwise(0)
-
-
-def _activity_days(activities: DataFrame, booked: DataFrame, fixed: _Constraints) -> DataFrame:
-    """Per activity and weekday, the cells `blocked` for it or any of its professors.
-
-    `torn` has, for each cell, the number of its members who are due elsewhere.
-    """
-    day = ["activity_id", "iso_weekday"]
-    own = booked.groupBy(*day).agg(F.bit_or("mask").alias("mask"))
-    diaries = materialize(
-        fan_out(fixed.teaching, own, "activity_id")
-        .groupBy("professor_id", "iso_weekday")
-        .agg(F.bit_or("mask").alias("mask"))
-    )
-    own, teaching, links = (
-        lookup(rows, activities, "activity_id", "left_semi")
-        for rows in (own, fixed.teaching, fixed.links)
-    )
-    rivals = (
-        booked.where("is_restless IS NOT TRUE")
-        .withColumn("cell", F.explode(cells_touched(GRID_MINUTES)))
-        .selectExpr("activity_id AS other", "iso_weekday", "cell")
-    )
-    torn = fan_out(links, rivals, "other").groupBy(*day, "cell").agg(F.sum("n_shared").alias("n"))
-    by_cell = F.map_from_entries(F.collect_list(F.when(F.isnotnull("cell"), F.struct("cell", "n"))))
-    return (
-        union_all([own, fan_out(teaching, diaries, "professor_id"), torn])
-        .groupBy(*day)
-        .agg(F.bit_or("mask").alias("blocked"), by_cell.alias("by_cell"))
-        .selectExpr(
-            *day,
-            "blocked",
-            f"transform(sequence(0, {CELLS_PER_DAY - 1}), cell -> coalesce(by_cell[cell], 0)) AS torn",
-        )
-    )
-
-
-def _mask() -> Column:
-    """The cells of the grid that a slot touches."""
-    first, last = f"start_minute div {GRID_MINUTES}", f"(end_minute - 1) div {GRID_MINUTES}"
-    return F.expr(f"shiftleft(2L, int({last})) - shiftleft(1L, int({first}))")
-
-
-def _outcomes(timetable: DataFrame, standing: DataFrame, moves: DataFrame) -> DataFrame:
-    slots = timetable.join(standing.select("slot_id", "is_safe"), "slot_id", "left").join(
-        moves.select("slot_id", "new"), "slot_id", "left"
-    )
-    place = F.coalesce("new", F.when(F.col("is_safe"), F.struct(*PLACE)))
+def _outcomes(slots: DataFrame) -> DataFrame:
+    former = F.struct(*PLACE)
+    place = F.coalesce("new", F.when(F.col("is_safe"), former))
     status = (
         F.when(~has_valid_times(), "invalid")
-        .when(F.isnotnull("new"), "moved")
-        .when(F.col("is_safe"), "kept")
-        .otherwise("unplaced")
+        .when(place.isNull(), "unplaced")
+        .when(place == former, "kept")
+        .otherwise("moved")
     )
     return slots.select(
         "slot_id",
         "activity_id",
-        *(place[column].alias(column) for column in ("room_id", "iso_weekday", "start_minute")),
+        *(place[column].alias(column) for column in PLACE),
         (place["start_minute"] + F.when(has_valid_times(), slot_minutes())).alias("end_minute"),
         status.alias("status"),
-        *(F.col(column).alias(f"former_{column}") for column in PLACE),
+        *(F.col(column).alias(f"former_{column}") for column in (*PLACE, "end_minute")),
     )

@@ -1,6 +1,6 @@
 """Settling double bookings, and finding rooms for slots that have none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.functions.week import MINUTES_PER_DAY, periods_clash, slot_period
@@ -9,7 +9,7 @@ from clubtally.operators.intervals import busy_periods
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.ordered import pair_off
 from clubtally.plans.membership.register import class_sizes, enrolled_pairs
-from clubtally.plans.timetable.slots import valid_slots, with_room_check
+from clubtally.plans.timetable.slots import housed_slots, roomless_slots, valid_slots
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
@@ -20,26 +20,6 @@ ROOM_DAY = ["room_id", "iso_weekday"]
 # that, so members always come first, and a slot without any is still kept wherever it fits.
 POINTS_PER_MEMBER = MINUTES_PER_DAY + 1
 
-# Weighted interval scheduling over `choices`, which are sorted by their end. `plans` keeps the
-# best selection for each minute at which a better one becomes possible, so at most 1,441.
-BEST_PLAN = """
-    aggregate(
-        choices,
-        array(named_struct('free_from', 0, 'points', 0L, 'kept', cast(array() AS array<bigint>))),
-        (plans, slot) -> aggregate(
-            slice(filter(plans, plan -> plan.free_from <= slot.start_minute), -1, 1),
-            plans,
-            (known, base) -> if(
-                base.points + slot.points <= element_at(known, -1).points,
-                known,
-                array_append(
-                    filter(known, plan -> plan.free_from < slot.end_minute),
-                    named_struct('free_from', slot.end_minute,
-                                 'points', base.points + slot.points,
-                                 'kept', array_append(base.kept, slot.slot_id))))),
-        plans -> element_at(plans, -1))
-"""
-
 
 def resolve_room_clashes(tables: GymTables) -> DataFrame:
     """Per room and weekday, the non-overlapping slots that serve the most members, and the rest.
@@ -65,7 +45,7 @@ def resolve_room_clashes(tables: GymTables) -> DataFrame:
         F.sort_array(F.collect_list(choice)).alias("choices"),
         F.flatten(F.collect_list("slot_ids")).alias("slot_ids"),
     )
-    return days.withColumn("best", F.expr(BEST_PLAN)).selectExpr(
+    return days.withColumn("best", _best_plan(F.col("choices"))).selectExpr(
         *ROOM_DAY,
         "total_weight",
         f"best.points div {POINTS_PER_MEMBER} AS kept_weight",
@@ -80,11 +60,9 @@ def room_assignments(tables: GymTables) -> DataFrame:
     Slots of one activity at the same time are interchangeable. They make one request for that
     many rooms, so the options grow with the activity's rooms, not with its slots too.
     """
-    slots = with_room_check(valid_slots(tables), tables).withColumn("period", slot_period())
-    placed = slots.where("has_room")
-    roomless = slots.where("NOT has_room").select(
-        "slot_id", "activity_id", F.struct("activity_id", "period").alias("request")
-    )
+    placed = housed_slots(tables).withColumn("period", slot_period())
+    request = F.struct("activity_id", slot_period().alias("period")).alias("request")
+    roomless = roomless_slots(tables).select("slot_id", "activity_id", request)
     requests = roomless.groupBy("activity_id", "request").agg(F.count("*").alias("demand"))
     usual_rooms = materialize(placed.select("activity_id", "room_id").distinct())
     bookings = materialize(busy_periods(placed, "room_id"))
@@ -110,3 +88,27 @@ def assign_missing_rooms(tables: GymTables, journal: Journal) -> Entry:
         )
         entry.write("timetable", completed.select(*tables.timetable.columns))
     return entry
+
+
+def _best_plan(choices: Column) -> Column:
+    """Weighted interval scheduling over slots sorted by their end: the `points` and ids `kept`.
+
+    The scan keeps a plan for each minute from which a better one is free, so at most 1,441.
+    """
+
+    def plan(free_from: Column, points: Column, kept: Column) -> Column:
+        return F.struct(free_from.alias("free_from"), points.alias("points"), kept.alias("kept"))
+
+    def best(plans: Column) -> Column:
+        return F.element_at(plans, -1)
+
+    def consider(plans: Column, slot: Column) -> Column:
+        base = best(F.filter(plans, lambda known: known["free_from"] <= slot["start_minute"]))
+        points = base["points"] + slot["points"]
+        extended = plan(slot["end_minute"], points, F.array_append(base["kept"], slot["slot_id"]))
+        earlier = F.filter(plans, lambda known: known["free_from"] < slot["end_minute"])
+        is_better = points > best(plans)["points"]
+        return F.when(is_better, F.array_append(earlier, extended)).otherwise(plans)
+
+    empty = plan(F.lit(0), F.lit(0).cast("bigint"), F.array().cast("array<bigint>"))
+    return F.aggregate(choices, F.array(empty), consider, best)

@@ -52,8 +52,9 @@ def assign_lead_professors(tables: GymTables) -> DataFrame:
     """One of its professors for each scheduled activity, unless all lead something at its times."""
     times = busy_periods(valid_slots(tables).withColumn("period", slot_period()), "activity_id")
     scheduled = materialize(times.join(tables.activities, "activity_id", "left_semi"))
+    staffed = lookup(known_teaching(tables), scheduled, "activity_id", skewed_like=tables.teaches)
     options = materialize(
-        lookup(known_teaching(tables), scheduled, "activity_id", skewed_like=tables.teaches).selectExpr(
+        staffed.selectExpr(
             "activity_id AS request", "professor_id AS resource", "busy AS periods", "1L AS demand"
         )
     )
@@ -78,9 +79,7 @@ def cover_candidates(tables: GymTables, first_circle: int = FIRST_CIRCLE) -> Dat
     slots = valid_slots(tables).dropna(subset="activity_id").withColumn("period", slot_period())
     teaching = teaching_pairs(tables)
     diaries, staff = concurrently(
-        slots.sparkSession,
-        lambda build: materialize(build(slots, teaching)),
-        [_diaries, _room_staff],
+        slots.sparkSession, materialize, [_diaries(slots, teaching), _room_staff(slots, teaching)]
     )
     vacancy = ["room_id", "period"]
     slots = slots.dropna(subset="room_id").select("slot_id", *vacancy)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.money import money, money_sum
+from clubtally.functions.money import from_cents, money, money_sum, to_cents
 from clubtally.operators.joins import lookup
 from clubtally.operators.ordered import numbered, running, sum_before
 from clubtally.plans.billing.pricing import charges
-from clubtally.plans.timetable.slots import known_teaching, valid_slots
+from clubtally.plans.timetable.slots import housed_slots, known_teaching
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize, materialize_measured
 
@@ -20,8 +20,9 @@ def activity_revenue(tables: GymTables) -> DataFrame:
 def activity_revenue_cube(tables: GymTables) -> DataFrame:
     """Charges, members and money by activity and type, with subtotals under null ids.
 
-    Within an activity every charge is another member, and a member has one type. So distinct
-    members need counting only per type, and the cube is built from sums instead of from charges.
+    Charges are first summed per activity and, with a null activity, per member. Within an
+    activity every charge is another member, and a member has one type. So all subtotals, distinct
+    members included, are plain sums of those rows.
     """
     measures = ("extras_gross", "discount_total", "extras_due")
     partial_sums = (
@@ -85,31 +86,32 @@ def professor_revenue_share(tables: GymTables) -> DataFrame:
 
     Cents that don't divide go one each to the lowest professor ids, so none is lost or doubled.
     """
-    teaching = numbered(known_teaching(tables), ["activity_id"], ["professor_id"], "place")
-    pots = materialize(
-        teaching.groupBy("activity_id")
-        .agg(F.count("*").alias("n_professors"))
-        .join(activity_revenue(tables), "activity_id", "left")
-        .selectExpr("activity_id", "n_professors", "bigint(revenue * 100) AS cents")
+    teaching = numbered(
+        known_teaching(tables),
+        ["activity_id"],
+        ["professor_id"],
+        "place",
+        size="n_professors",
+        skewed_like=tables.teaches,
     )
+    pots = materialize(activity_revenue(tables).withColumn("cents", to_cents("revenue")))
     share = F.expr("cents div n_professors + int(place <= cents % n_professors)")
     shares = (
-        lookup(teaching, pots, "activity_id")
+        lookup(teaching, pots, "activity_id", "left", skewed_like=tables.teaches)
         .groupBy("professor_id")
         .agg(F.count("*").alias("n_activities"), F.sum(share).alias("cents"))
     )
     return tables.professors.join(shares, "professor_id", "left").select(
         "professor_id",
         F.coalesce("n_activities", F.lit(0)).alias("n_activities"),
-        money(F.expr("cents * 0.01")).alias("revenue_share"),
+        from_cents("cents").alias("revenue_share"),
     )
 
 
 def undelivered_charges(tables: GymTables) -> DataFrame:
     """The charges for activities without a usable slot, or without a known professor."""
-    usable = lookup(valid_slots(tables), tables.rooms.select("room_id"), "room_id", "left_semi")
     activities = tables.activities
-    for flag, rows in (("no_slot", usable), ("no_professor", known_teaching(tables))):
+    for flag, rows in (("no_slot", housed_slots(tables)), ("no_professor", known_teaching(tables))):
         provided = rows.select("activity_id").distinct().withColumn(flag, F.lit(False))
         activities = activities.join(provided, "activity_id", "left").fillna(True, subset=flag)
     undelivered = materialize(activities.where("no_slot OR no_professor"))

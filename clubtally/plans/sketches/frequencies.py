@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.money import money
+from clubtally.functions.money import from_cents, to_cents
 from clubtally.plans.billing.pricing import bills
 from clubtally.sources.tables import GymTables
 
@@ -15,13 +15,14 @@ QUANTILE_ACCURACY = 10_000
 def bill_quantiles(tables: GymTables) -> DataFrame:
     """Actual bills that stand close to the usual percentiles of their type."""
     shares = [percent / 100 for percent in PERCENTS]
-    cents = F.percentile_approx(F.expr("bigint(total_due * 100)"), shares, QUANTILE_ACCURACY)
+    cents = F.percentile_approx(to_cents("total_due"), shares, QUANTILE_ACCURACY)
     return (
         bills(tables)
         .groupBy("type_id")
-        .agg(F.count("*").alias("n_bills"), cents.alias("cents"), F.lit(list(PERCENTS)).alias("pct"))
+        .agg(F.count("*").alias("n_bills"), cents.alias("cents"))
+        .withColumn("pct", F.lit(list(PERCENTS)))
         .select("type_id", "n_bills", F.inline(F.arrays_zip("pct", "cents")))
-        .select("type_id", "pct", "n_bills", money(F.expr("cents * 0.01")).alias("approx_due"))
+        .select("type_id", "pct", "n_bills", from_cents("cents").alias("approx_due"))
     )
 
 
@@ -35,11 +36,13 @@ def popular_activities(tables: GymTables, min_share: float = 0.005) -> DataFrame
     activity = F.col("activity_id")
     rows = tables.enrollments.select(activity).dropna()
     suspects = rows.stat.freqItems(["activity_id"], min_share / 2).first()[0]
-    counts = rows.groupBy(F.when(activity.isin(suspects), activity).alias("activity_id")).count()
+    suspect = F.when(activity.isin(suspects), activity).alias("activity_id")
     return (
-        counts.agg(
-            F.collect_list(F.struct(activity, F.col("count").alias("approx_rows"))).alias("counted"),
-            F.sum("count").alias("n_total"),
+        rows.groupBy(suspect)
+        .agg(F.count("*").alias("approx_rows"))
+        .agg(
+            F.collect_list(F.struct(activity, "approx_rows")).alias("counted"),
+            F.sum("approx_rows").alias("n_total"),
         )
         .select(F.inline("counted"), "n_total")
         .where(f"activity_id IS NOT NULL AND approx_rows >= n_total * {min_share}BD")

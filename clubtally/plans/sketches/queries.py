@@ -10,7 +10,7 @@ from clubtally.sources.tables import GymTables
 def approx_member_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per activity, and estimate from them whom activities, rooms and staff serve."""
+    """Estimate the members of each activity, room and professor from stored sketches."""
     tables = GymTables.read(spark, data_dir, verify=True)
     entry = distinct.publish_activity_sketches(tables, Journal(spark, output_dir))
     return distinct.member_reach(entry.read("activity_sketches"), tables)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.operators.intervals import overlapping_pairs
+from clubtally.operators.intervals import overlapping_pairs, without_loners
 from clubtally.operators.joins import fan_out, lookup
+from clubtally.operators.skew import split_heavy
 from clubtally.plans.membership.register import enrolled_pairs
 from clubtally.plans.timetable.slots import TIMES, teaching_pairs, valid_slots
 from clubtally.sources.tables import GymTables
@@ -50,9 +51,12 @@ def member_clashes(tables: GymTables) -> DataFrame:
     """
     times = valid_slots(tables).groupBy("activity_id", *TIMES).agg(F.count("*").alias("n_slots"))
     raw = tables.enrollments
-    attendance = materialize(fan_out(enrolled_pairs(raw), times, "activity_id", skewed_like=raw))
+    ordinary, heavy = split_heavy(enrolled_pairs(raw), ["member_id"], skewed_like=raw)
+    attendance = without_loners(fan_out(ordinary, times, "activity_id", raw), ["member_id"])
+    if heavy is not None:
+        attendance = attendance.unionByName(fan_out(heavy, times, "activity_id"))
     return (
-        overlapping_pairs(attendance, ["member_id"], ["activity_id"])
+        overlapping_pairs(materialize(attendance), ["member_id"], ["activity_id"])
         .selectExpr(
             "member_id",
             "a.activity_id AS activity_a",

@@ -1,5 +1,6 @@
 WITH minutes AS (
-    SELECT *, (m // 60)::INT AS hour_of_day, count(*) OVER (PARTITION BY iso_weekday, m) AS n_running
+    SELECT *, (m // 60)::INT AS hour_of_day,
+           count(*) OVER (PARTITION BY iso_weekday, m) AS n_running
     FROM (SELECT *, unnest(range(start_minute, end_minute)) AS m FROM valid_slots)
 ), supply AS (
     SELECT iso_weekday, hour_of_day, count(DISTINCT slot_id) AS n_slots,

@@ -1,15 +1,19 @@
 """How full rooms and hours are."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubtally.functions.week import MINUTES_PER_DAY, cells_touched, each_weekday, slot_minutes
+from clubtally.functions.week import (
+    MINUTES_PER_DAY,
+    cell_mask,
+    cells_touched,
+    each_weekday,
+    slot_minutes,
+)
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
 from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR
-from clubtally.plans.timetable.slots import valid_slots
+from clubtally.plans.timetable.slots import housed_slots, valid_slots
 from clubtally.sources.tables import GymTables
 
 HOUR = ["iso_weekday", "hour_of_day"]
@@ -57,7 +61,7 @@ def hourly_demand(tables: GymTables) -> DataFrame:
         .agg(F.count("*").alias("n_slots"), F.count_distinct("room_id").alias("n_rooms"))
     )
     week = slots.sparkSession.range(1).select(each_weekday())
-    peaks = _stretches(slots, week, ["iso_weekday"]).select(
+    peaks = _stretches(slots, week).select(
         "iso_weekday", each_hour, F.col("n_running").alias("peak_slots")
     )
     figures = ("n_slots", "n_rooms", "n_members", "peak_slots")
@@ -69,16 +73,15 @@ def hourly_demand(tables: GymTables) -> DataFrame:
 
 
 def _room_stretches(tables: GymTables) -> DataFrame:
-    rooms = tables.rooms.select("room_id")
-    slots = lookup(valid_slots(tables), rooms, "room_id", "left_semi")
-    return _stretches(slots, rooms.select("room_id", each_weekday()), ["room_id", "iso_weekday"])
+    return _stretches(housed_slots(tables), tables.rooms.select("room_id", each_weekday()))
 
 
-def _stretches(slots: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _stretches(slots: DataFrame, days: DataFrame) -> DataFrame:
     """Cut each of the `days` wherever a slot starts or ends, and count the slots in each part.
 
     Starts and ends are summed per minute first, so a day has at most 1,440 rows to sort.
     """
+    keys = days.columns
     turns = slots.selectExpr(
         *keys, "stack(2, start_minute, 1, end_minute, -1) AS (start_minute, step)"
     ).union(days.selectExpr(*keys, "0", "0"))
@@ -102,14 +105,11 @@ def _members_per_hour(slots: DataFrame, enrollments: DataFrame) -> DataFrame:
     The hours of an activity are one 24-bit mask per weekday. A member's hours are the bitwise OR
     of their activities' masks, which repeats cannot change and tasks can combine before shuffling.
     """
-    hours = F.expr(
-        "shiftleft(2, int((end_minute - 1) div 60)) - shiftleft(1, int(start_minute div 60))"
-    )
     days = [f"day_{weekday}" for weekday in WEEKDAYS]
     activity_hours = (
         slots.groupBy("activity_id")
         .pivot("iso_weekday", list(WEEKDAYS))
-        .agg(F.bit_or(hours))
+        .agg(F.bit_or(cell_mask(60)))
         .toDF("activity_id", *days)
     )
     member_hours = (
@@ -118,9 +118,9 @@ def _members_per_hour(slots: DataFrame, enrollments: DataFrame) -> DataFrame:
         .agg(F.array(*(F.bit_or(day) for day in days)).alias("masks"))
     )
     return (
-        member_hours.selectExpr("posexplode(masks) AS (day_index, mask)")
+        member_hours.selectExpr("posexplode(masks) AS (at, mask)")
         .where("mask > 0")
-        .selectExpr("day_index + 1 AS iso_weekday", "explode(sequence(0, 23)) AS hour_of_day", "mask")
+        .selectExpr("at + 1 AS iso_weekday", "explode(sequence(0, 23)) AS hour_of_day", "mask")
         .where("bit_get(mask, hour_of_day) = 1")
         .groupBy(*HOUR)
         .agg(F.count("*").alias("n_members"))

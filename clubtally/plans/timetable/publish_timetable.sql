@@ -1,5 +1,6 @@
 WITH staff AS (
-    SELECT activity_id, list(struct_pack(professor_id, professor_name) ORDER BY professor_id) AS people
+    SELECT activity_id,
+           list(struct_pack(professor_id, professor_name) ORDER BY professor_id) AS people
     FROM teaching JOIN professors USING (professor_id)
     GROUP BY activity_id
 )

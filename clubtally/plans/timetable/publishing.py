@@ -38,7 +38,7 @@ def publish_timetable(tables: GymTables, journal: Journal) -> Entry:
 
 
 def _screened_slots(tables: GymTables) -> DataFrame:
-    activities = tables.activities.selectExpr("activity_id", "activity_name", "true AS has_activity")
+    activities = tables.activities.selectExpr("*", "true AS has_activity")
     rooms = tables.rooms.selectExpr("*", "true AS has_room")
     slots = lookup(tables.timetable, activities, "activity_id", "left")
     slots = lookup(slots, rooms, "room_id", "left", skewed_like=tables.timetable)
@@ -52,8 +52,9 @@ def _screened_slots(tables: GymTables) -> DataFrame:
 
 def _professor_lists(tables: GymTables) -> DataFrame:
     professor = F.struct("professor_id", "professor_name")
+    teaching = teaching_pairs(tables)
     return (
-        lookup(teaching_pairs(tables), tables.professors, "professor_id", skewed_like=tables.teaches)
+        lookup(teaching, tables.professors, "professor_id", skewed_like=tables.teaches)
         .groupBy("activity_id")
         .agg(F.sort_array(F.collect_list(professor)).alias("professors"))
     )

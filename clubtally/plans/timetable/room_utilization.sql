@@ -1,5 +1,6 @@
 WITH minutes AS (
-    SELECT room_id, iso_weekday, count(*) AS n_running, count(*) FILTER (m = start_minute) AS n_starting
+    SELECT room_id, iso_weekday, count(*) AS n_running,
+           count(*) FILTER (m = start_minute) AS n_starting
     FROM (SELECT *, unnest(range(start_minute, end_minute)) AS m FROM valid_slots)
     GROUP BY room_id, iso_weekday, m
 )

@@ -14,10 +14,14 @@ def valid_slots(tables: GymTables) -> DataFrame:
     return tables.timetable.where(has_valid_times())
 
 
-def with_room_check(slots: DataFrame, tables: GymTables) -> DataFrame:
-    """Add `has_room`: whether the slot's room exists."""
-    known = tables.rooms.selectExpr("room_id", "true AS has_room")
-    return lookup(slots, known, "room_id", "left").fillna(False, subset="has_room")
+def housed_slots(tables: GymTables) -> DataFrame:
+    """The valid slots whose room exists."""
+    return lookup(valid_slots(tables), tables.rooms.select("room_id"), "room_id", "left_semi")
+
+
+def roomless_slots(tables: GymTables) -> DataFrame:
+    """The valid slots whose room is null or unknown."""
+    return lookup(valid_slots(tables), tables.rooms.select("room_id"), "room_id", "left_anti")
 
 
 def teaching_pairs(tables: GymTables) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.functions.week import MINUTES_PER_DAY, slot_minutes
-from clubtally.operators.joins import fan_out, lookup
+from clubtally.operators.joins import lookup
 from clubtally.operators.overlap import union_sizes
 from clubtally.operators.rows import union_all
-from clubtally.plans.membership.register import enrolled_pairs
+from clubtally.plans.membership.register import enrolled_pairs, pairs_with
 from clubtally.plans.timetable.slots import known_teaching, valid_slots
 from clubtally.session import concurrently
 from clubtally.sources.tables import GymTables
@@ -16,12 +16,18 @@ from clubtally.sources.workspace import materialize
 
 def member_weekly_schedule(tables: GymTables) -> DataFrame:
     """Each member's slots in order of the week, their training days and the minutes covered."""
-    slot = F.struct("iso_weekday", "start_minute", "slot_id", "end_minute", "activity_id", "room_id")
-    raw = tables.enrollments
+    order = ("iso_weekday", "start_minute", "slot_id")
+    slot = F.struct(*order, "end_minute", "activity_id", "room_id")
+    programmes = (
+        valid_slots(tables)
+        .dropna(subset="activity_id")
+        .groupBy("activity_id")
+        .agg(F.collect_list(slot).alias("slots"))
+    )
     return (
-        fan_out(enrolled_pairs(raw), valid_slots(tables), "activity_id", skewed_like=raw)
+        pairs_with(tables.enrollments.dropna(subset="member_id"), programmes)
         .groupBy("member_id")
-        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+        .agg(F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"))
         .withColumns(
             {
                 "n_days": F.size(F.array_distinct("slots.iso_weekday")),

@@ -57,7 +57,7 @@ class KeyedTable:
         return full_copy is not None
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The published rows; with `among`, those that match it on its columns, all of them keys."""
+        """The published rows, or just those that match `among` on the key columns it has."""
         versions = self._versions()
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")

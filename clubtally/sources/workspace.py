@@ -47,9 +47,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate aggregates over the rows while they are written."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    observed, observation = _observed(rows, aggregates)
+    return materialize(observed), observation.get
+
+
+def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """The same with a checkpoint, which is quicker in a loop but tells Spark no true size."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    observed, observation = _observed(rows, aggregates)
+    return observed.checkpoint(), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -70,6 +78,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.release()
 
 
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *named), observation
+
+
 @cache
 def _session_scratch(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)

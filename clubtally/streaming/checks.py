@@ -82,8 +82,10 @@ class OrphanJoins(StreamingJob):
         joins = as_of(joins, presence, ["member_id"], *versions.ORDER, skewed_like=events)
         was_member = F.coalesce("is_member", "in_snapshot")
         reason = F.when(was_member.isNull(), "unknown").when(~was_member, "deleted")
-        return lookup(joins, registered, "member_id", "left", skewed_like=events).select(
-            "change_id", *PAIR, "changed_at", reason.alias("reason"), reason.isNull().alias("is_sound")
+        return (
+            lookup(joins, registered, "member_id", "left", skewed_like=events)
+            .select("change_id", *PAIR, "changed_at", reason.alias("reason"))
+            .withColumn("is_sound", F.isnull("reason"))
         )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clubtally.session import together
+from clubtally.session import shuffle_partitions, together
 from clubtally.sources.batches import DEFAULT_BATCHES, batches_by_receipt
 from clubtally.sources.files import Folder
 from clubtally.sources.journal import Entry, Journal
@@ -21,6 +21,9 @@ from clubtally.sources.schemas import ddl
 from clubtally.sources.tables import GymTables, table_path, write_table
 from clubtally.sources.workspace import materialize, scratch_scope
 
+# A backlog is worked off in micro-batches of at most this much input per shuffle partition.
+BYTES_PER_TASK = 64 * 2**20
+
 # Used wherever the session has not made its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -78,7 +81,7 @@ class StreamingJob(ABC):
         """The job's table, as of the last published batch."""
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the job with one of Spark's triggers, e.g. `processingTime="1 minute"`."""
+        """Start or resume the job with a Spark trigger, such as `processingTime="1 minute"`."""
         if not self.journal.latest():
             with self.journal.publish() as entry:
                 self.set_up(entry)
@@ -114,7 +117,9 @@ class StreamingJob(ABC):
     def _follow(self, feed: str) -> DataFrame:
         inbox = Folder(self.spark, table_path(self.feed_dir, feed))
         inbox.create()
-        return self.spark.readStream.schema(ddl(feed)).parquet(inbox.path)
+        batch_size = BYTES_PER_TASK * shuffle_partitions(self.spark)
+        reader = self.spark.readStream.schema(ddl(feed)).option("maxBytesPerTrigger", batch_size)
+        return reader.parquet(inbox.path)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

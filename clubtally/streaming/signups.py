@@ -118,7 +118,8 @@ class TrendingActivities(StreamingJob):
         return (
             first_rows(totals, ["day"], busiest_first, N_TRENDING, "place_no")
             .join(_shifted(touched, -reach, 0), "day", "left_semi")
-            .select(utc_midnight("day").alias("window_start"), "place_no", "activity_id", "n_signups")
+            .withColumn("window_start", utc_midnight("day"))
+            .select("window_start", "place_no", "activity_id", "n_signups")
         )
 
 
@@ -139,31 +140,11 @@ class SignupSittings(StreamingJob):
         return new_signups(enrollments)
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        # Sign-ups within one half hour of the clock always share a sitting. Condensing them
-        # first bounds the rows to sort per member by the calendar.
-        pieces = batch.groupBy("member_id", floor_instant("enrolled_at", SITTING_GAP).alias("half")).agg(
-            F.min("enrolled_at").alias("session_start"),
-            F.max("enrolled_at").alias("session_end"),
-            F.count("*").alias("n_signups"),
-            F.collect_set("activity_id").alias("activity_ids"),
-            F.lit(None).cast("timestamp").alias("stored_as"),
-        )
+        pieces = _half_hours(batch)
         if self.sittings.exists():
             stored = self.sittings.read(among=batch.select("member_id").distinct())
             pieces = union_all([pieces, stored.withColumn("stored_as", F.col("session_start"))])
-        # A sitting is stored under its start, and deletes the other keys it has swallowed.
-        changes = _merged(pieces).withColumn(
-            "key", F.explode(F.array_union("stored_as", F.array("session_start")))
-        )
-        changes = changes.selectExpr(
-            "member_id",
-            "key AS session_start",
-            "session_end",
-            "n_signups",
-            "if(key = session_start, activity_ids, null) AS activity_ids",
-            "key != session_start AS is_swallowed",
-        )
-        self.sittings.upsert(entry, changes, deleted_if="is_swallowed")
+        self.sittings.upsert(entry, _as_changes(_merged(pieces)), deleted_if="is_swallowed")
 
     def result(self) -> DataFrame:
         return self.sittings.read()
@@ -175,6 +156,21 @@ def _shifted(rows: DataFrame, least: int, most: int) -> DataFrame:
     return shifts.withColumn("day", F.date_add("day", "shift")).drop("shift")
 
 
+def _half_hours(signups: DataFrame) -> DataFrame:
+    """Pieces of sittings. Sign-ups within one half hour of the clock always belong together.
+
+    Condensing them first bounds the rows to sort per member by the calendar.
+    """
+    half_hour = floor_instant("enrolled_at", SITTING_GAP).alias("half_hour")
+    return signups.groupBy("member_id", half_hour).agg(
+        F.min("enrolled_at").alias("session_start"),
+        F.max("enrolled_at").alias("session_end"),
+        F.count("*").alias("n_signups"),
+        F.collect_set("activity_id").alias("activity_ids"),
+        F.lit(None).cast("timestamp").alias("stored_as"),
+    )
+
+
 def _merged(pieces: DataFrame) -> DataFrame:
     """Join up the pieces of sittings that overlap or lie within the gap of each other."""
     in_time = Window.partitionBy("member_id").orderBy("session_start")
@@ -193,3 +189,16 @@ def _merged(pieces: DataFrame) -> DataFrame:
             F.collect_list("stored_as").alias("stored_as"),
         )
     )
+
+
+def _as_changes(sittings: DataFrame) -> DataFrame:
+    """A sitting is stored under its start, and deletes the other stored ones it has swallowed."""
+    keys = F.array_union("stored_as", F.array("session_start"))
+    return sittings.withColumn("key", F.explode(keys)).selectExpr(
+        "member_id",
+        "key AS session_start",
+        "session_end",
+        "n_signups",
+        "if(key = session_start, activity_ids, null) AS activity_ids",
+        "key != session_start AS is_swallowed",
+    )

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT timezone('UTC', (timezone('UTC', enrolled_at)::DATE - back::INT)::TIMESTAMP) AS window_start,
+    SELECT timezone('UTC', (timezone('UTC', enrolled_at)::DATE - back::INT)::TIMESTAMP)
+               AS window_start,
            activity_id, count(*) AS n_signups
     FROM dated_signups, range(7) t(back)
     GROUP BY ALL

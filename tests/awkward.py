@@ -20,6 +20,7 @@ NAMES = [None, "", " ", "Guest", "guest ", "Ana  Díaz", "ANA\xa0DI\N{COMBINING
 NAMES += ["Ana Diaz", 'O"Neil, \\n', "two\nlines\t", "ヨセ", "null"]
 FEES = ["0.00", "0.01", "10.05", "20.10", "15.00", "33.33", "999.99"] * 3 + [None, "-1.00"]
 DISCOUNTS = ["0", "1", "0.1", "0.25", "0.3333", "0.5"] * 4 + [None, "1.0001", "-0.1"]
+STARTS = [0, 540, 540, 555, 570, 599, 600, 660, 900, 1380, 1439] * 3 + [-1, 1440]
 DELAYS = [timedelta(0), timedelta(seconds=-5), timedelta(hours=24), timedelta(days=40)]
 DELAYS += [timedelta(hours=24, microseconds=1), timedelta(minutes=3)]
 STEPS = [timedelta(0), timedelta(minutes=30), timedelta(minutes=60, microseconds=1)]
@@ -79,7 +80,8 @@ def awkward_rows(seed: int, n_members: int = 120) -> dict[str, list[tuple]]:
         return draw.sample(rows, len(rows))
 
     def log(n_rows: int, values) -> list[tuple]:
-        times = (moment("2026-01-01", "2026-01-20", "2026-02-01", "2026-04-01") for _ in range(n_rows))
+        days = ("2026-01-01", "2026-01-20", "2026-02-01", "2026-04-01")
+        times = (moment(*days) for _ in range(n_rows))
         return with_copies(
             [(serial, *values(), at, at + draw.choice(DELAYS)) for serial, at in enumerate(times)]
         )
@@ -89,26 +91,29 @@ def awkward_rows(seed: int, n_members: int = 120) -> dict[str, list[tuple]]:
 
     def signup(member_id: int | None, activity_id: int | None) -> tuple:
         at = moment("2025-08-01", "2025-09-28 13:30", "2025-11-20", "2025-12-02", "2025-12-29")
-        return member_id, activity_id, at if draw.random() < 0.93 else None, at + draw.choice(DELAYS)
+        enrolled_at = at if draw.random() < 0.93 else None
+        return member_id, activity_id, enrolled_at, at + draw.choice(DELAYS)
 
     def slot(slot_id: int) -> tuple:
-        start = draw.choice([0, 540, 540, 555, 570, 599, 600, 660, 900, 1380, 1439] * 3 + [-1, 1440])
+        start = draw.choice(STARTS)
         end = start + draw.choice([1, 30, 60, 60, 60, 61, 240] * 4 + [0, -30, 1440])
         day = draw.choice([1, 1, 2, 3, 7] * 6 + [0, 8])
         times = (None if draw.random() < 0.02 else value for value in (day, start, end))
-        return slot_id, some(activity_ids[:-2]), draw.choice([some(room_ids[:-1])] * 6 + [None]), *times
+        activity_id = some(activity_ids[:-2])
+        return slot_id, activity_id, draw.choice([some(room_ids[:-1])] * 6 + [None]), *times
 
-    favourites = activity_ids[:7]
+    regulars, favourites = member_ids[5:45], activity_ids[:7]
     enrollments = [signup(some(member_ids), some(activity_ids[:-1])) for _ in range(500)]
-    enrollments += [signup(m, a) for m in member_ids[5:45] for a in favourites if draw.random() < 0.8]
+    enrollments += [signup(m, a) for m in regulars for a in favourites if draw.random() < 0.8]
     big_spender, luxury = (9, "Big Spender", 1), (50, "Private Retreat", "9999999999.99", "0.5")
     enrollments.append(signup(big_spender[0], luxury[0]))
-    activities = [(a, draw.choice(NAMES), draw.choice(FEES), draw.choice(DISCOUNTS)) for a in activity_ids]
+    activities = [(a, *map(draw.choice, (NAMES, FEES, DISCOUNTS))) for a in activity_ids]
+    members = [(member_id, *person()) for member_id in member_ids + member_ids[-8:]]
     member_kinds = ["insert", "update", "update", "delete", "note", "DELETE"]
     enrollment_kinds = ["join", "join", "leave", "leave", "Join"]
     return {
         "member_types": MEMBER_TYPES,
-        "members": with_copies([(m, *person()) for m in member_ids + member_ids[-8:]] + [big_spender]),
+        "members": with_copies([*members, big_spender]),
         "activities": [*activities, luxury],
         "rooms": [(room_id, draw.choice(NAMES)) for room_id in room_ids],
         "timetable": [slot(slot_id) for slot_id in range(110)],
@@ -120,7 +125,11 @@ def awkward_rows(seed: int, n_members: int = 120) -> dict[str, list[tuple]]:
         ),
         "enrollment_changes": log(
             300,
-            lambda: (some(member_ids, False), some(activity_ids, False), draw.choice(enrollment_kinds)),
+            lambda: (
+                some(member_ids, False),
+                some(activity_ids, False),
+                draw.choice(enrollment_kinds),
+            ),
         ),
         "price_changes": log(
             60,

@@ -28,9 +28,8 @@ def overlap(a: tuple, b: tuple) -> bool:
 
 
 def valid_slots(ask: Ask) -> list[tuple]:
-    return ask(
-        "SELECT slot_id, activity_id, room_id, (iso_weekday, start_minute, end_minute) FROM valid_slots"
-    )
+    when = "(iso_weekday, start_minute, end_minute)"
+    return ask(f"SELECT slot_id, activity_id, room_id, {when} FROM valid_slots")
 
 
 def resolve_room_clashes(rows: list[tuple], ask: Ask) -> None:
@@ -107,7 +106,8 @@ def activity_centrality(rows: list[tuple], ask: Ask) -> None:
     for a, b, weight in links:
         weights[index[a], index[b]] = weight
     totals = weights.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * weights / totals, np.full(len(index), 0.15))
+    system = np.eye(len(index)) - 0.85 * weights / totals
+    scores = np.linalg.solve(system, np.full(len(index), 0.15))
     assert [row[:3] for row in rows] == list(zip(index, (weights > 0).sum(axis=0), totals))
     assert [row[3] for row in rows] == pytest.approx(scores.tolist(), rel=1e-7)
 
@@ -150,7 +150,8 @@ def approx_member_reach(rows: list[tuple], ask: Ask) -> None:
 
 
 def approx_rolling_members(rows: list[tuple], ask: Ask) -> None:
-    members = grouped(ask("SELECT timezone('UTC', enrolled_at)::DATE, member_id FROM dated_signups"))
+    signups = ask("SELECT timezone('UTC', enrolled_at)::DATE, member_id FROM dated_signups")
+    members = grouped(signups)
     n_days = (max(members) - min(members)).days + 1 if members else 0
     assert [row[0] for row in rows] == [min(members) + timedelta(n) for n in range(n_days)]
     for day, *estimates in rows:
@@ -161,7 +162,8 @@ def approx_rolling_members(rows: list[tuple], ask: Ask) -> None:
 def approx_bill_quantiles(rows: list[tuple], ask: Ask) -> None:
     bills = dict(ask("SELECT type_id, list(total_due ORDER BY total_due) FROM bills GROUP BY 1"))
     percents = (1, 10, 25, 50, 75, 90, 99)
-    assert [row[:3] for row in rows] == [(t, p, len(bills[t])) for t in sorted(bills) for p in percents]
+    expected = [(t, percent, len(bills[t])) for t in sorted(bills) for percent in percents]
+    assert [row[:3] for row in rows] == expected
     for type_id, percent, n, amount in rows:
         places = [place for place, due in enumerate(bills[type_id], start=1) if due == amount]
         assert min(abs(place - percent * n / 100) for place in places) <= 0.001 * n + 1
@@ -199,12 +201,14 @@ def dated_pairs(ask: Ask) -> list[tuple]:
 def signup_forecast(rows: list[tuple], ask: Ask) -> None:
     weeks = Counter((a, 4 - ago // 7) for _, a, ago in dated_pairs(ask) if ago is not None)
     activities = sorted({activity for activity, week_no in weeks if week_no < 1})
-    assert [row[:3] for row in rows] == [(a, n, weeks[a, n]) for a in activities for n in (1, 2, 3, 4)]
+    expected = [(a, week_no, weeks[a, week_no]) for a in activities for week_no in (1, 2, 3, 4)]
+    assert [row[:3] for row in rows] == expected
     assert all(0 <= row[3] < np.inf for row in rows)
 
 
 def gold_propensity(rows: list[tuple], ask: Ask) -> None:
-    assert [row[:2] for row in rows] == ask("SELECT member_id, is_gold FROM typed_members ORDER BY 1")
+    members = ask("SELECT member_id, is_gold FROM typed_members ORDER BY 1")
+    assert [row[:2] for row in rows] == members
     assert all(0 <= row[2] <= 1 for row in rows)
 
 

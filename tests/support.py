@@ -36,8 +36,9 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
     """Store all of the gym's tables. Money and times may be given as text."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, columns in COLUMNS.items():
+        given = rows.get(table, ())
         arrays = {
-            column: pa.array([_typed(row[at], kind) for row in rows.get(table, ())], ARROW_TYPES[kind])
+            column: pa.array([_typed(row[at], kind) for row in given], ARROW_TYPES[kind])
             for at, (column, kind) in enumerate(columns.items())
         }
         pq.write_table(pa.table(arrays), folder / f"{table}.parquet")
@@ -83,7 +84,7 @@ def ask(data_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_right(name: str, result: DataFrame, data_dir: str) -> pa.Table:
-    """Hold a query's result to its plain SQL, types and repeats included, or else to brute force."""
+    """Hold a result to the query's plain SQL, types and repeats included, or to brute force."""
     rows = result.toArrow()
     if name not in plain_sql():
         getattr(brute_force, name)(tuples(rows), partial(ask, data_dir))

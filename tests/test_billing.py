@@ -40,7 +40,10 @@ def test_a_run_sets_faulty_rows_aside_with_their_reason(gym, journal):
     entry = run.run_billing(gym(**FAULTY), journal)
     assert tuples(entry.read("bills")) == golden.BILLS
     assert sum(row[-1] for row in tuples(entry.read("charges"))) == Decimal("61.16")
-    assert tuples(entry.read("unbilled_members")) == [(6, "conflicting_member"), (7, "unknown_type")]
+    assert tuples(entry.read("unbilled_members")) == [
+        (6, "conflicting_member"),
+        (7, "unknown_type"),
+    ]
     assert tuples(entry.read("uncharged_enrollments")) == [
         (None, 10, 2, "null_id"),
         (1, 16, 1, "bad_price"),
@@ -94,7 +97,8 @@ def test_statements_are_one_json_line_each(gym, journal):
     entry = statements.export_statements(gym(**golden.ROWS), journal)
     parts = Path(entry.path, statements.STATEMENTS_FOLDER).glob("part-*")
     lines = [line for part in parts for line in part.read_text().splitlines()]
-    documents = {d["statement_no"]: d for d in (json.loads(line, parse_float=str) for line in lines)}
+    parsed = (json.loads(line, parse_float=str) for line in lines)
+    documents = {document["statement_no"]: document for document in parsed}
     assert sorted(documents) == [1, 2, 3, 4, 5]
     assert documents[3]["charge_lines"] == []
     assert documents[1]["total_due"] == "69.11"

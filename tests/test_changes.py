@@ -84,7 +84,8 @@ def test_erasure_keeps_exactly_the_rows_of_everyone_else(tables, journal):
     departed = {row[0] for row in tuples(entry.read("receipt"))}
     for name in erasure.RECEIPT_COLUMNS:
         at = tables[name].columns.index("member_id")
-        assert tuples(entry.read(name)) == [r for r in tuples(tables[name]) if r[at] not in departed]
+        others = [row for row in tuples(tables[name]) if row[at] not in departed]
+        assert tuples(entry.read(name)) == others
 
 
 def test_stored_bills_follow_the_changes_and_are_adjusted_once(gym, journal):

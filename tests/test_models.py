@@ -45,7 +45,8 @@ def test_a_members_labels_do_not_reach_their_own_scores(spark):
 
 def test_recommendations_beat_popularity(spark, medium_dir, journal):
     result = queries.recommend_activities(spark, medium_dir, journal.path)
-    picks = {(row[0], row[2]) for row in tuples(assert_right("recommend_activities", result, medium_dir))}
+    rows = tuples(assert_right("recommend_activities", result, medium_dir))
+    picks = {(member, activity) for member, _, activity, _ in rows}
     pairs = brute_force.dated_pairs(partial(ask, medium_dir))
     held_out = {(member, activity) for member, activity, ago in pairs if ago in range(28)}
     training = {pair[:2] for pair in pairs} - held_out

@@ -57,9 +57,9 @@ def test_pair_off_leaves_the_last_without_a_partner(spark):
     assert tuples(paired) == [(1, "a", 10), (1, "b", 20), (1, "c", None), (2, "d", None)]
 
 
-@pytest.fixture(params=["sliced", "plain"])
+@pytest.fixture(params=["id", "if(id % 3 = 0, 1, id)"], ids=["light", "heavy"])
 def skewed_like(request, spark):
-    return None if request.param == "sliced" else spark.range(100_000).toDF("key")
+    return spark.range(100_000).selectExpr(f"{request.param} AS key")
 
 
 def test_as_of_takes_the_last_value_up_to_and_including_the_event(spark, skewed_like):

@@ -38,8 +38,8 @@ def test_two_short_slots_beat_a_long_one_only_with_more_members(gym):
 def test_simultaneous_slots_get_different_rooms_until_none_is_left(gym, journal):
     placed = [(room, 10, room, 1, 0, 60) for room in (1, 2, 3)]
     roomless = [(slot, 10, None, 2, 0, 60) for slot in range(10, 15)]
-    entry = rooms.assign_missing_rooms(gym(**golden.ROWS | {"timetable": placed + roomless}), journal)
-    timetable = tuples(entry.read("timetable"))
+    tables = gym(**golden.ROWS | {"timetable": placed + roomless})
+    timetable = tuples(rooms.assign_missing_rooms(tables, journal).read("timetable"))
     assert timetable[:3] == placed
     assert Counter(slot[2] for slot in timetable[3:]) == {1: 1, 2: 1, 3: 1, None: 2}
 
@@ -72,6 +72,7 @@ def test_rebuilding_places_every_slot_and_halves_the_members_clashes(spark, medi
 
     after = before.replace(timetable=GymTables.read(spark, entry.path).timetable)
     n_before, n_after = (
-        clashes.member_clashes(tables).agg(F.sum("n_clashes")).first()[0] for tables in (before, after)
+        clashes.member_clashes(tables).agg(F.sum("n_clashes")).first()[0]
+        for tables in (before, after)
     )
     assert n_after < n_before / 2
