@@ -29,6 +29,7 @@ def run_billing(tables: GymTables, journal: Journal, strict: bool = False) -> En
     `IntegrityError` on any fault; otherwise the faulty rows go to the last two tables, each with
     its reason.
     """
+    tables.open_all(journal.spark, BILLING_TABLES)
     if strict:
         require_integrity(tables, BILLING_TABLES, ignore_columns=DESCRIPTIVE_COLUMNS)
     members = materialize(screen_members(tables))

@@ -1,6 +1,6 @@
 """Counting the rows that break a constraint."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -34,20 +34,14 @@ def integrity_findings(tables: GymTables, names: Sequence[str] = SNAPSHOT_TABLES
     The rules are 'null_value', 'out_of_range', 'duplicate_key' and 'orphan'. Only the first
     applies to nulls, and a row may break several.
     """
-    offences = union_all(
-        counts.withColumn("table_name", F.lit(name))
-        for name in names
-        for counts in (_value_offences(tables, name), *_key_offences(tables, name))
-    )
-    return (
-        offences.groupBy("table_name", "column_name", "rule")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .where("n_rows > 0")
-    )
+    counts = [_value_offences(tables, name) for name in names]
+    counts += [_key_offences(tables, name, names) for name in names if name in PRIMARY_KEYS]
+    return union_all(counts).where("n_rows > 0")
 
 
 def run_audit(tables: GymTables, journal: Journal) -> AuditReport:
     """Publish the table `findings`, with the verdict in the entry's note `passed`."""
+    tables.open_all(journal.spark, SNAPSHOT_TABLES)
     with journal.publish() as entry:
         entry.write("findings", integrity_findings(tables))
         findings = entry.read("findings")
@@ -67,25 +61,33 @@ def require_integrity(
 
 def _value_offences(tables: GymTables, name: str) -> DataFrame:
     """Nulls and values out of range, for all columns in one scan."""
-    rules = [(column, "null_value", f"{column} IS NULL") for column in COLUMNS[name]]
-    rules += [(column, "out_of_range", test) for column, test in OUT_OF_RANGE.get(name, {}).items()]
-    counts = ", ".join(f"'{column}', '{rule}', count_if({test})" for column, rule, test in rules)
-    return tables[name].selectExpr(f"stack({len(rules)}, {counts}) AS (column_name, rule, n_rows)")
-
-
-def _key_offences(tables: GymTables, name: str) -> Iterator[DataFrame]:
-    """Repeated keys and orphans, from counts per value so that a frequent value is harmless."""
-
-    def value_counts(column: str) -> DataFrame:
-        return tables[name].dropna(subset=column).groupBy(column).count()
+    tests = {(name, column, "null_value"): f"{column} IS NULL" for column in COLUMNS[name]}
+    for column, test in OUT_OF_RANGE.get(name, {}).items():
+        tests[name, column, "out_of_range"] = test
+    return _findings(tables[name], {rule: f"count_if({test})" for rule, test in tests.items()})
+
+
+def _key_offences(tables: GymTables, parent: str, names: Sequence[str]) -> DataFrame:
+    """A table's repeated keys and its children's orphans, from one count of each id per table."""
+    key = PRIMARY_KEYS[parent]
+    children = [name for name in names if parent in PARENTS.get(name, ())]
+    family = [parent, *children]
+    mentions = (
+        union_all(tables[name].select(key, F.lit(True).alias(name)) for name in family)
+        .dropna(subset=key)
+        .groupBy(key)
+        .agg(*(F.count(name).alias(name) for name in family))
+    )
+    totals = {(child, key, "orphan"): f"sum(if({parent} = 0, {child}, 0))" for child in children}
+    totals[parent, key, "duplicate_key"] = f"sum(if({parent} > 1, {parent}, 0))"
+    return _findings(mentions, totals)
 
-    def labelled(counts: DataFrame, column: str, rule: str) -> DataFrame:
-        labels = (F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
-        return counts.select(*labels, F.col("count").alias("n_rows"))
 
-    if key := PRIMARY_KEYS.get(name):
-        yield labelled(value_counts(key).where("count > 1"), key, "duplicate_key")
-    for parent in PARENTS.get(name, ()):
-        key = PRIMARY_KEYS[parent]
-        known = tables[parent].select(key).distinct()
-        yield labelled(value_counts(key).join(known, key, "left_anti"), key, "orphan")
+def _findings(rows: DataFrame, totals: dict[tuple[str, str, str], str]) -> DataFrame:
+    """One row per (table, column, rule), with the value of its SQL aggregate over `rows`."""
+    cells = ", ".join(
+        f"'{table}', '{column}', '{rule}', {total}"
+        for (table, column, rule), total in totals.items()
+    )
+    columns = "table_name, column_name, rule, n_rows"
+    return rows.selectExpr(f"stack({len(totals)}, {cells}) AS ({columns})")

@@ -20,8 +20,9 @@ from clubtally.sources.workspace import materialize
 
 def load_unchanged(tables: GymTables, journal: Journal) -> Entry:
     """Publish a copy of the eight tables, dropping and repairing nothing."""
+    tables.open_all(journal.spark, SNAPSHOT_TABLES)
     with journal.publish() as entry:
-        concurrently(journal.spark, lambda name: entry.write(name, tables[name]), SNAPSHOT_TABLES)
+        entry.write_all(**{name: tables[name] for name in SNAPSHOT_TABLES})
     return entry
 
 
@@ -47,6 +48,7 @@ def load_validated(tables: GymTables, journal: Journal) -> Entry:
     Parents are loaded before their children, which are checked against the accepted parent rows
     only. So rejections cascade, and what is published keeps every constraint.
     """
+    tables.open_all(journal.spark, SNAPSHOT_TABLES)
     order = TopologicalSorter({name: PARENTS.get(name, ()) for name in SNAPSHOT_TABLES})
     order.prepare()
     with journal.publish() as entry:

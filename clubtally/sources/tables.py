@@ -7,6 +7,7 @@ from typing import Literal, Self
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from clubtally.session import concurrently
 from clubtally.sources.schemas import COLUMNS, ddl
 
 WriteMode = Literal["create", "append", "replace_partitions"]
@@ -87,6 +88,10 @@ class GymTables:
         """The same tables with some swapped for others."""
         return type(self)(lambda table: frames[table] if table in frames else self[table])
 
+    def open_all(self, spark: SparkSession, names: Sequence[str]) -> None:
+        """Open tables now and side by side, so that a missing one stops a job before it starts."""
+        concurrently(spark, self._open, names)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._open(table)
 
