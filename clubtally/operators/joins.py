@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.operators.rows import spread
+from clubtally.operators.rows import fits_broadcast, spread
 from clubtally.operators.skew import heavy_keys
+from clubtally.session import shuffle_partitions
 
 
 def lookup(
@@ -65,13 +66,9 @@ def fan_out(
     if heavy := heavy_keys(keys, left if skewed_like is None else skewed_like, right):
         left, right = _salted(left, right, keys, heavy)
         keys.append("_salt")
-    return spread(left, *keys).join(spread(right, *keys), keys).drop("_salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    n_tasks = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(n_tasks, *keys) for side in (left, right))
+    return left.join(right, keys).drop("_salt")
 
 
 def _salted(

@@ -16,12 +16,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows over all tasks by the given columns or else all, ahead of costly work per row.
+    """Deal rows out by the given columns, or else by all, ahead of costly work per row.
 
-    Spark sizes tasks by the bytes they read, so it would leave a small input to one of them.
+    Spark sizes tasks by the bytes they read, and would leave a small input to a single one. Here
+    a small input gets a task per core, and any other a task per shuffle partition.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *(columns or rows.columns))
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_tasks > n_cores and fits_broadcast(rows):
+        n_tasks = n_cores
+    return rows.repartition(n_tasks, *(columns or rows.columns))
 
 
 def repeat_rows(rows: DataFrame, times: str, copy_no: str) -> DataFrame:

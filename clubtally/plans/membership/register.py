@@ -7,7 +7,8 @@ is in conflict, and is left out of reports and bills until someone corrects it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.operators.joins import fits_broadcast, lookup
+from clubtally.operators.joins import lookup
+from clubtally.operators.rows import fits_broadcast
 from clubtally.operators.skew import gathered
 from clubtally.sources.tables import GymTables
 

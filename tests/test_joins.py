@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clubtally.operators.joins import fan_out, fits_broadcast, lookup, with_children
-from clubtally.operators.rows import repeat_rows
+from clubtally.operators.joins import fan_out, lookup, with_children
+from clubtally.operators.rows import fits_broadcast, repeat_rows
 from clubtally.operators.skew import heavy_keys
 from tests.support import largest_task_share, settings, tuples
 
@@ -61,7 +61,7 @@ def test_with_children_equals_the_left_join(facts, dimension, no_broadcast):
     assert tuples(joined) == tuples(dimension.join(facts, "key", "left"))
 
 
-def test_repeat_rows_spreads_a_huge_count(spark):
+def test_repeat_rows_spreads_a_huge_count(spark, no_broadcast):
     rows = spark.range(3).selectExpr("id", "array(0, 2, 500001)[int(id)] AS times")
     copies = repeat_rows(rows, "times", "copy_no")
     summary = copies.groupBy("id").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
