@@ -1,19 +1,27 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-The right side is broadcast only if its size is within `spark.sql.autoBroadcastJoinThreshold`.
-Beyond that both sides are shuffled, with every heavy key salted into pieces of ordinary size.
+A side is broadcast only if its size is within `spark.sql.autoBroadcastJoinThreshold`. Beyond that
+both sides are shuffled, with every heavy key salted into pieces of ordinary size.
+
+Finding heavy keys reads a side an extra time. Where the left side is costly to compute, pass as
+`skewed_like` a stored table whose keys are distributed like its own.
 """
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.rows import fits_broadcast, spread
-from clubtally.operators.skew import heavy_keys
+from clubtally.operators.skew import HeavyKey, heavy_keys
 from clubtally.session import shuffle_partitions
 
+SALTS = ["_left_salt", "_right_salt"]
+# A lookup copies just one row per piece, so it can afford smaller ones, which hash more evenly.
+FINER_FOR_LOOKUPS = 8
+
 
 def lookup(
     facts: DataFrame,
@@ -24,9 +32,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension with at most one row per key.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Heavy keys are looked for in
-    `skewed_like`, if the facts come from a stored table that is cheaper to scan than they are
-    to compute; it need not have all of the keys.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. `skewed_like` may lack some of the keys.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(dimension):
@@ -34,9 +40,10 @@ def lookup(
     probed = facts if skewed_like is None else skewed_like
     probed_keys = [key for key in keys if key in probed.columns]
     if heavy := heavy_keys(probed_keys, probed):
-        facts, dimension = _salted(facts, dimension, probed_keys, heavy)
-        keys.append("_salt")
-    return facts.join(dimension, keys, how).drop("_salt")
+        grids = [(key.hash, key.n_pieces * FINER_FOR_LOOKUPS, 1) for key in heavy]
+        facts, dimension = _salted(facts, dimension, probed_keys, grids)
+        keys += SALTS
+    return facts.join(dimension, keys, how).drop(*SALTS)
 
 
 def with_children(
@@ -57,37 +64,48 @@ def fan_out(
     """Inner join where a key may have many rows on both sides.
 
     Such a join can emit far more than it reads, which adaptive execution cannot see, so it is
-    spread by the size of its output. To estimate that, `right` is read an extra time, and so is
-    `left` unless `skewed_like` stands in for it.
+    spread by the size of its output.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(right):
         return spread(left).join(F.broadcast(right), keys)
+    if fits_broadcast(left):
+        return F.broadcast(left).join(spread(right), keys)
     if heavy := heavy_keys(keys, left if skewed_like is None else skewed_like, right):
-        left, right = _salted(left, right, keys, heavy)
-        keys.append("_salt")
+        left, right = _salted(left, right, keys, [_square_grid(key) for key in heavy])
+        keys += SALTS
     n_tasks = shuffle_partitions(left.sparkSession)
     left, right = (side.repartition(n_tasks, *keys) for side in (left, right))
-    return left.join(right, keys).drop("_salt")
+    return left.join(right, keys).drop(*SALTS)
+
+
+def _square_grid(key: HeavyKey) -> tuple[int, int, int]:
+    """Cut both sides of a key into parts of about the same size, which copies the fewest rows."""
+    n_left, n_right = key.n_rows
+    left_parts = min(ceil(sqrt(key.n_pieces * n_left / n_right)), key.n_pieces)
+    return key.hash, left_parts, ceil(key.n_pieces / left_parts)
 
 
 def _salted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: dict[int, int]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: Sequence[tuple[int, int, int]]
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal each heavy key's left rows over values of `_salt`, and copy its right rows to all.
+    """Add the `SALTS`, given each heavy key's hash and its numbers of left and right parts.
 
-    The salt is a hash of the row and of the task that holds it. So even identical rows part, and
-    a task that is run again deals its rows the same way.
+    A row is dealt to one part of its own side and copied for each part of the other. The deal
+    hashes the row and the task that holds it. So even identical rows part, and a task that is
+    run again deals its rows the same way.
     """
-    pieces = pa.table({"_key": list(heavy), "_n_salts": list(heavy.values())})
-    pieces = F.broadcast(left.sparkSession.createDataFrame(pieces))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
-    left, right = (
-        side.withColumn("_key", F.xxhash64(*keys))
-        .join(pieces, "_key", "left")
-        .select(*side.columns, salt.alias("_salt"))
-        for side, salt in ((left, one_salt), (right, every_salt))
-    )
-    return left, right
+    parts = pa.table(list(zip(*grids)), names=["_hash", *SALTS])
+    parts = F.broadcast(left.sparkSession.createDataFrame(parts))
+
+    def salt(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        return (
+            rows.withColumn("_hash", F.xxhash64(*keys))
+            .join(parts, "_hash", "left")
+            .fillna(1, subset=SALTS)
+            .withColumn(dealt, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), dealt))
+            .withColumn(copied, F.expr(f"explode(sequence(0, {copied} - 1))"))
+            .drop("_hash")
+        )
+
+    return salt(left, *SALTS), salt(right, *reversed(SALTS))

@@ -12,7 +12,7 @@ from clubtally.sources.workspace import checkpoint_measured, materialize
 
 NODE = ["kind", "node"]
 # A node with more entries than this has them spread over several tasks.
-ENTRIES_PER_CHUNK = 10_000
+ENTRIES_PER_CHUNK = 1_000
 MAX_STEPS = 500
 
 

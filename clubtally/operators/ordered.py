@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
 from clubtally.operators.skew import split_heavy
-from clubtally.session import together
+from clubtally.session import shuffle_partitions, together
 from clubtally.sources.workspace import materialize
 
 
@@ -55,7 +55,11 @@ def running(
     The `order` columns sort ascending with nulls first, and must tell a group's rows apart.
     """
     local = {f"_local_{name}": measure for name, measure in measures.items()}
-    slices = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    slices = (
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    )
     scanned = materialize(_windowed(slices, ["_slice", *keys], order, **local))
 
     group = F.struct(F.lit(0).alias("_all"), *keys)

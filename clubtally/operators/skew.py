@@ -4,9 +4,8 @@ Keys are judged from a sample. That decides only how work is divided, never what
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from math import ceil
-from operator import mul
+from dataclasses import dataclass
+from math import ceil, prod
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -19,35 +18,44 @@ PIECES_PER_TASK = 4
 PROBE_FRACTION = 0.01
 
 
-def heavy_keys(keys: Sequence[str], *sides: DataFrame) -> dict[int, int]:
-    """The `xxhash64` of each heavy key, with the number of pieces to cut it into.
+@dataclass(frozen=True)
+class HeavyKey:
+    """A key's `xxhash64`, the pieces to cut its work into, and its estimated rows on each side."""
 
-    A key's work is the product of its rows on all `sides`. A heavy key has more than a fixed
-    share of all work, so their number is bounded by the number of tasks, whatever the data.
+    hash: int
+    n_pieces: int
+    n_rows: Sequence[float]
+
+
+def heavy_keys(keys: Sequence[str], *sides: DataFrame) -> list[HeavyKey]:
+    """The heavy keys, where a key's work is the product of its rows on all `sides`.
+
+    Each has more than a fixed share of all work, so their number is bounded by the number of
+    tasks, whatever the data.
     """
     probes = union_all(
         side.sample(PROBE_FRACTION, seed=number).select(
-            F.xxhash64(*keys).alias("key"), F.lit(number).alias("side")
+            F.xxhash64(*keys).alias("hash"), F.lit(number).alias("side")
         )
         for number, side in enumerate(sides)
     )
-    n_rows = (
+    n_rows = [
         F.expr(f"greatest(count_if(side = {number}) / {PROBE_FRACTION}D, 1)")
         for number in range(len(sides))
-    )
+    ]
     n_tasks = shuffle_partitions(probes.sparkSession)
     n_pieces = PIECES_PER_TASK * n_tasks
     overall = Observation()
     busiest = (
-        probes.groupBy("key")
-        .agg(reduce(mul, n_rows).alias("work"))
+        probes.groupBy("hash")
+        .agg(prod(n_rows).alias("work"), F.array(*n_rows).alias("n_rows"))
         .coalesce(ceil(n_tasks * PROBE_FRACTION))
         .observe(overall, F.sum("work").alias("work"))
         .orderBy(F.desc("work"))
         .take(n_pieces)
     )
     piece = overall.get["work"] / n_pieces if busiest else 0
-    return {key: ceil(work / piece) for key, work in busiest if work > piece}
+    return [HeavyKey(key, ceil(work / piece), rows) for key, work, rows in busiest if work > piece]
 
 
 def split_heavy(
@@ -57,7 +65,7 @@ def split_heavy(
     heavy = heavy_keys(keys, skewed_like)
     if not heavy:
         return rows, None
-    is_heavy = F.xxhash64(*keys).isin(list(heavy))
+    is_heavy = F.xxhash64(*keys).isin([key.hash for key in heavy])
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.money import if_gold, money
 from clubtally.operators.ordered import numbered
-from clubtally.plans.billing.pricing import price_list
-from clubtally.plans.membership.register import pairs_with, typed_members
+from clubtally.plans.billing.pricing import priced_pairs
+from clubtally.plans.membership.register import typed_members
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 
@@ -24,10 +24,9 @@ STATEMENTS_FOLDER = "statements.json"
 def statements(tables: GymTables) -> DataFrame:
     """One statement per billed member, numbered without gaps by member id."""
     members = typed_members(tables).select("member_id", "member_name", "base_fee", "is_gold")
-    prices = price_list(tables.activities, keep=["activity_name"])
     item = F.struct("activity_id", "activity_name", "extra_fee", "gold_rebate")
     items = (
-        pairs_with(tables.enrollments, prices)
+        priced_pairs(tables, keep=["activity_name"])
         .groupBy("member_id")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )

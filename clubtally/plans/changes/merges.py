@@ -71,12 +71,12 @@ def merge_members(members: DataFrame, batches: Sequence[DataFrame], journal: Jou
     """Merge batches of member changes, one entry each, and return the members in force.
 
     A new journal starts from `members`. Changes of unknown kinds are kept in `unknown_kinds`, and
-    `conflicts` has the rows of ids in conflict that no change has settled yet.
+    `conflicts` has the differing rows of the ids that no change has settled yet.
     """
     register = member_register(journal)
     if not journal.latest():
         in_conflict = member_ids(members).where("in_conflict").select("member_id")
-        conflicts = lookup(members, in_conflict, "member_id", "left_semi")
+        conflicts = lookup(members.distinct(), in_conflict, "member_id", "left_semi", members)
         with journal.publish() as entry, together(journal.spark) as start:
             start(register.start, entry, settled_members(members))
             start(entry.write, "conflicts", conflicts)

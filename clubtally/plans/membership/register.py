@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
-from clubtally.operators.rows import fits_broadcast
-from clubtally.operators.skew import gathered
+from clubtally.operators.rows import fits_broadcast, spread
+from clubtally.operators.skew import heavy_keys
 from clubtally.sources.tables import GymTables
 
 PAIR = ["member_id", "activity_id"]
@@ -51,18 +51,20 @@ def pairs_with(enrollments: DataFrame, activities: DataFrame, how: str = "inner"
     """Join each distinct pair of ids, with its number of rows `n_rows`, to its activity.
 
     Repeats are removed in a shuffle by member that later steps by member reuse. So a join that
-    needs its own shuffle comes before that one, and a broadcast join after it.
+    needs its own shuffle comes before that one, and a broadcast join after it. Only if a member
+    is too heavy for one task are the rows collapsed where they lie, and shuffled by pair.
     """
-    ids = enrollments.select(*PAIR)
 
     def collapsed(rows: DataFrame) -> DataFrame:
         others = (F.first(name).alias(name) for name in rows.columns if name not in PAIR)
-        by_pair = gathered(rows, "member_id", skewed_like=ids).groupBy(*PAIR)
-        return by_pair.agg(F.count("*").alias("n_rows"), *others)
+        return rows.groupBy(*PAIR).agg(F.count("*").alias("n_rows"), *others)
 
+    ids = enrollments.select(*PAIR)
+    if heavy_keys(["member_id"], ids):
+        return lookup(collapsed(ids), activities, "activity_id", how, skewed_like=ids)
     if fits_broadcast(activities):
-        return lookup(collapsed(ids), activities, "activity_id", how)
-    return collapsed(lookup(ids, activities, "activity_id", how))
+        return lookup(collapsed(spread(ids, "member_id")), activities, "activity_id", how)
+    return collapsed(spread(lookup(ids, activities, "activity_id", how), "member_id"))
 
 
 def first_enrollments(enrollments: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def gold_members(tables: GymTables) -> DataFrame:
 
 
 def member_activities(tables: GymTables) -> DataFrame:
-    raw = tables.enrollments
+    raw = tables.enrollments.where(HAS_BOTH_IDS)
     members = settled_members(tables.members)
     pairs = pairs_with(raw, tables.activities.select("activity_id", "activity_name"))
     return lookup(pairs, members, "member_id", skewed_like=raw).select(

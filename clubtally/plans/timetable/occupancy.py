@@ -10,9 +10,8 @@ from clubtally.functions.week import (
     each_weekday,
     slot_minutes,
 )
-from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
-from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR
+from clubtally.plans.membership.register import HAS_BOTH_IDS, pairs_with
 from clubtally.plans.timetable.slots import housed_slots, valid_slots
 from clubtally.sources.tables import GymTables
 
@@ -103,7 +102,7 @@ def _members_per_hour(slots: DataFrame, enrollments: DataFrame) -> DataFrame:
     """The exact number of distinct members per hour, without a row per member, slot and hour.
 
     The hours of an activity are one 24-bit mask per weekday. A member's hours are the bitwise OR
-    of their activities' masks, which repeats cannot change and tasks can combine before shuffling.
+    of their activities' masks.
     """
     days = [f"day_{weekday}" for weekday in WEEKDAYS]
     activity_hours = (
@@ -113,7 +112,7 @@ def _members_per_hour(slots: DataFrame, enrollments: DataFrame) -> DataFrame:
         .toDF("activity_id", *days)
     )
     member_hours = (
-        lookup(enrollments.where(HAS_BOTH_IDS).select(*PAIR), activity_hours, "activity_id")
+        pairs_with(enrollments.where(HAS_BOTH_IDS), activity_hours)
         .groupBy("member_id")
         .agg(F.array(*(F.bit_or(day) for day in days)).alias("masks"))
     )

@@ -27,9 +27,9 @@ def dimension(spark):
 
 def test_only_heavy_keys_are_cut(facts):
     hashes = dict(facts.select("key", F.xxhash64("key")).distinct().collect())
-    assert set(heavy_keys(["key"], facts)) == {hashes[7], hashes[None]}
-    assert heavy_keys(["id"], facts) == {}
-    assert heavy_keys(["key"], facts.where("false")) == {}
+    assert {key.hash for key in heavy_keys(["key"], facts)} == {hashes[7], hashes[None]}
+    assert heavy_keys(["id"], facts) == []
+    assert heavy_keys(["key"], facts.where("false")) == []
 
 
 def test_broadcasts_are_behind_a_size_check(spark, dimension):
@@ -56,6 +56,12 @@ def test_fan_out_spreads_a_key_by_its_output(spark, no_broadcast):
     assert largest_task_share(joined) < 1 / 5
 
 
+def test_fan_out_deals_out_a_heavy_right_side_instead_of_copying_it(facts, dimension, no_broadcast):
+    joined = fan_out(dimension, facts, "key")
+    assert tuples(joined) == tuples(dimension.join(facts, "key"))
+    assert largest_task_share(joined) < 1 / 5
+
+
 def test_with_children_equals_the_left_join(facts, dimension, no_broadcast):
     joined = with_children(dimension, facts, "key")
     assert tuples(joined) == tuples(dimension.join(facts, "key", "left"))

@@ -1,12 +1,55 @@
-"""Every entry point against its plain SQL, or against brute force where it has none."""
+"""Entry points against their plain SQL, or against brute force where they have none."""
 
 import pytest
 
 from clubtally.catalog import all_queries
-from tests.support import assert_right
+from tests.support import assert_right, write_tables
+
+# Between them, these use every kind of join and scan that has a second way for large tables.
+SHUFFLING = [
+    "member_bill",
+    "activity_charges",
+    "publish_class_rosters",
+    "professor_activities",
+    "member_clashes",
+    "professor_workload",
+    "charges_at_join_time",
+    "revenue_bridge",
+    "activity_pairs",
+]
+
+# These derive a total, a range or a model from their input, which an empty table doesn't have.
+MEASURING = [
+    "load_tables",
+    "write_table",
+    "signup_growth",
+    "hourly_demand",
+    "merge_enrollment_changes",
+    "month_end_billing",
+    "bill_summary_by_type",
+    "activity_revenue_ranking",
+    "teaching_teams",
+    "activity_centrality",
+    "approx_rolling_members",
+    "approx_popular_activities",
+    "gold_propensity",
+    "member_segments",
+    "signup_forecast",
+]
 
 
 @pytest.mark.parametrize("name", all_queries())
 def test_on_awkward_rows(spark, awkward_dir, name):
     rows = assert_right(name, all_queries()[name](spark, awkward_dir), awkward_dir)
     assert rows.num_rows > 0
+
+
+@pytest.mark.parametrize("name", SHUFFLING)
+def test_without_broadcasts(spark, medium_dir, no_broadcast, name):
+    assert_right(name, all_queries()[name](spark, medium_dir), medium_dir)
+
+
+@pytest.mark.parametrize("name", MEASURING)
+def test_on_empty_tables(spark, tmp_path, name):
+    empty_dir = write_tables(tmp_path, {})
+    assert_right(name, all_queries()[name](spark, empty_dir), empty_dir)
