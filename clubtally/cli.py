@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from clubtally.catalog import all_queries
 from clubtally.plans.loading.audit import IntegrityError
 from clubtally.session import build_session
@@ -31,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _run(**arguments)
-    except (IntegrityError, SchemaMismatch, TableExists) as error:
+    except (AnalysisException, IntegrityError, SchemaMismatch, TableExists) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     return 0

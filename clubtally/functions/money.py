@@ -12,6 +12,7 @@ def money(amount: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
+    """The sum of amounts; 0 if there are none."""
     return money(F.sum(amount))
 
 
@@ -21,6 +22,7 @@ def to_cents(amount: Column | str) -> Column:
 
 
 def from_cents(cents: Column | str) -> Column:
+    """Whole cents as an amount, with nothing counting as 0."""
     return (F.coalesce(cents, F.lit(0)) * F.expr("0.01")).cast(MONEY)
 
 

@@ -15,6 +15,7 @@ def floor_instant(instant: Column | str, micros: int) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date of an instant."""
     midnight = floor_instant(instant, MICROS_PER_DAY)
     return F.date_from_unix_date((F.unix_seconds(midnight) / 86_400).cast("int"))
 
@@ -30,6 +31,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The microseconds from one instant to another; negative if that one is earlier."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

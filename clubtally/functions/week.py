@@ -25,6 +25,7 @@ def each_weekday() -> Column:
 
 
 def slot_minutes() -> Column:
+    """The length of a slot."""
     return F.col("end_minute") - F.col("start_minute")
 
 

@@ -31,10 +31,12 @@ class Running:
 
 
 def sum_before(value: Column) -> Running:
+    """The total so far."""
     return Running(value, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
 def max_before(value: Column) -> Running:
+    """The greatest value so far."""
     return Running(value, F.max, F.greatest)
 
 

@@ -20,4 +20,5 @@ def plain_sql() -> dict[str, str]:
 
 
 def with_common_terms(sql: str) -> str:
+    """A statement preceded by the definitions that it may use."""
     return f"{COMMON_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{sql}\n)"

@@ -52,6 +52,7 @@ def price_list(activities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def gold_activity_prices(tables: GymTables) -> DataFrame:
+    """Each chargeable activity's fee, what gold members are let off, and what they pay."""
     return price_list(tables.activities).select(
         "activity_id",
         "extra_fee",
@@ -61,6 +62,7 @@ def gold_activity_prices(tables: GymTables) -> DataFrame:
 
 
 def membership_fee(tables: GymTables) -> DataFrame:
+    """The base fee of each member who can be billed."""
     return typed_members(tables).select(*FEE_COLUMNS)
 
 
@@ -81,6 +83,7 @@ def charges(tables: GymTables) -> DataFrame:
 
 
 def activity_charges(tables: GymTables) -> DataFrame:
+    """The charge lines of a billing run. A free activity has one too."""
     return charges(tables).select(*CHARGE_COLUMNS)
 
 
@@ -116,8 +119,10 @@ def bills(tables: GymTables) -> DataFrame:
 
 
 def member_extras(tables: GymTables) -> DataFrame:
+    """The totals of the charges of each member who has any."""
     return bills(tables).where("n_activities > 0").select("member_id", *EXTRAS_COLUMNS)
 
 
 def member_bill(tables: GymTables) -> DataFrame:
+    """The bills as they are published, computed without writing anything."""
     return bills(tables).select(*BILL_COLUMNS)

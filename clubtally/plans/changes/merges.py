@@ -17,6 +17,7 @@ from clubtally.plans.membership.register import PAIR, enrolled_pairs, member_ids
 from clubtally.session import together
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.keyed import KeyedTable
+from clubtally.sources.schemas import ddl
 from clubtally.sources.tables import GymTables
 
 
@@ -34,13 +35,13 @@ class Register:
 
     def effects(self, log: DataFrame) -> DataFrame:
         """The rows that a batch of the log sets, each with the row it replaces in `before`."""
-        keys: Sequence[str] = self.table.keys
+        keys = list(self.table.keys)
         changes = self.to_versions(log)
         stored = self.table.read(among=changes.select(*keys).distinct())
         before = F.struct(*(column for column in stored.columns if column not in keys))
         return (
             versions.latest(changes, keys)
-            .join(stored.select(*keys, before.alias("before")), list(keys), "left")
+            .join(stored.select(*keys, before.alias("before")), keys, "left")
             .where("(changed_at, change_id) > (before.changed_at, before.change_id)")
             .withColumn("in_snapshot", F.expr("before.in_snapshot IS TRUE"))
         )
@@ -54,16 +55,19 @@ class Register:
 
 
 def member_register(journal: Journal) -> Register:
+    """The journal's table `members`, into which member changes are merged."""
     table = KeyedTable(journal, "members", ["member_id"])
     return Register(table, "is_member", versions.member_changes)
 
 
 def enrollment_register(journal: Journal) -> Register:
+    """The journal's table `enrollments`, into which joins and leaves are merged."""
     table = KeyedTable(journal, "enrollments", PAIR)
     return Register(table, "is_enrolled", versions.enrollment_changes)
 
 
 def unknown_kinds(journal: Journal) -> KeyedTable:
+    """The journal's quarantine of member changes that are no insert, update or delete."""
     return KeyedTable(journal, "unknown_kinds", ["change_id"])
 
 
@@ -80,6 +84,7 @@ def merge_members(members: DataFrame, batches: Sequence[DataFrame], journal: Jou
         with journal.publish() as entry, together(journal.spark) as start:
             start(register.start, entry, settled_members(members))
             start(entry.write, "conflicts", conflicts)
+            start(entry.write_empty, "unknown_kinds", ddl("member_changes"))
     for batch in batches:
         settled = versions.member_changes(batch).select("member_id").distinct()
         conflicts = lookup(journal.read("conflicts"), settled, "member_id", "left_anti")

@@ -33,6 +33,7 @@ def current_bills(tables: GymTables) -> DataFrame:
 
 
 def stored_bills(journal: Journal) -> KeyedTable:
+    """The journal's bills, as `refresh_bills` maintains them."""
     return KeyedTable(journal, "bills", ["member_id"])
 
 

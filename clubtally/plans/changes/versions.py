@@ -65,11 +65,13 @@ def from_snapshot(rows: DataFrame, flag: str) -> DataFrame:
 
 
 def member_versions(tables: GymTables) -> DataFrame:
+    """The snapshot's settled members, and all changes to members."""
     snapshot = from_snapshot(settled_members(tables.members), "is_member")
     return snapshot.unionByName(member_changes(tables.member_changes))
 
 
 def enrollment_versions(tables: GymTables) -> DataFrame:
+    """The snapshot's enrollments, repeats included, and all joins and leaves."""
     snapshot = from_snapshot(tables.enrollments.where(HAS_BOTH_IDS).select(*PAIR), "is_enrolled")
     return snapshot.unionByName(enrollment_changes(tables.enrollment_changes))
 

@@ -19,10 +19,12 @@ def write_archive(enrollments: DataFrame, path: str, mode: WriteMode = "create")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived rows with their `month_start`, under the declared schema."""
     return spark.read.schema(f"{ddl('enrollments')}, month_start date").parquet(path)
 
 
 def monthly_totals(archive: DataFrame) -> DataFrame:
+    """Control totals of each archived month."""
     return archive.groupBy("month_start").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("member_id").alias("n_members"),

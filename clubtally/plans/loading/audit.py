@@ -24,6 +24,8 @@ class IntegrityError(Exception):
 
 @dataclass(frozen=True)
 class AuditReport:
+    """The published findings, and whether there were none."""
+
     findings: DataFrame
     passed: bool
 

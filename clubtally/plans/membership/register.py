@@ -86,16 +86,19 @@ def with_typed_member(pairs: DataFrame, tables: GymTables) -> DataFrame:
 
 
 def members_with_type(tables: GymTables) -> DataFrame:
+    """The settled members of a known type, with its name and gold flag."""
     return typed_members(tables).select(
         "member_id", "member_name", "type_id", "type_name", "is_gold"
     )
 
 
 def gold_members(tables: GymTables) -> DataFrame:
+    """The members who are entitled to the gold discount."""
     return typed_members(tables).where("is_gold").select("member_id", "member_name")
 
 
 def member_activities(tables: GymTables) -> DataFrame:
+    """Each settled member's known activities, whatever their type and the activity's price."""
     raw = tables.enrollments.where(HAS_BOTH_IDS)
     members = settled_members(tables.members)
     pairs = pairs_with(raw, tables.activities.select("activity_id", "activity_name"))

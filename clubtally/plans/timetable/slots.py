@@ -38,18 +38,21 @@ def known_teaching(tables: GymTables) -> DataFrame:
 
 
 def activity_timetable(tables: GymTables) -> DataFrame:
+    """Each activity with its slots, valid or not, or with nulls if it has none."""
     names = tables.activities.select("activity_id", "activity_name")
     slots = tables.timetable.select("activity_id", "slot_id", *TIMES)
     return with_children(names, slots, "activity_id")
 
 
 def timetable_rooms(tables: GymTables) -> DataFrame:
+    """The slots of known rooms, valid or not, with the name of their room."""
     return lookup(tables.timetable, tables.rooms, "room_id").select(
         "slot_id", "activity_id", *TIMES, "room_id", "room_name"
     )
 
 
 def professor_activities(tables: GymTables) -> DataFrame:
+    """Each professor with the known activities they teach, or with nulls if there are none."""
     names = tables.activities.select("activity_id", "activity_name")
     taught = lookup(teaching_pairs(tables), names, "activity_id", skewed_like=tables.teaches)
     return with_children(tables.professors, taught, "professor_id", skewed_like=tables.teaches)

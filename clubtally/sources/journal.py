@@ -70,6 +70,10 @@ class Entry:
         rows.write.partitionBy(*partition_by).parquet(table_path(self.path, table))
         self.schemas[table] = rows.schema.jsonValue()
 
+    def write_empty(self, table: str, schema: str) -> None:
+        """Start a table that later entries add to."""
+        self.write(table, self.spark.range(0).to(StructType.fromDDL(schema)))
+
     def write_all(self, **tables: DataFrame) -> None:
         """Write several tables side by side."""
         concurrently(self.spark, lambda table: self.write(table, tables[table]), tables)

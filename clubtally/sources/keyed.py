@@ -23,6 +23,7 @@ class KeyedTable:
     compact_after: int = 20
 
     def create(self, entry: Entry, rows: DataFrame) -> None:
+        """Write a full copy."""
         entry.write(self.name, rows)
 
     def upsert(self, entry: Entry, rows: DataFrame, deleted_if: str | None = None) -> None:
@@ -32,29 +33,21 @@ class KeyedTable:
             versions = versions.withColumnRenamed(deleted_if, "_deleted")
         else:
             versions = versions.withColumn("_deleted", F.lit(False))
-        full_copy, upserts = self._entries()
-        if not full_copy:
-            self.create(entry, versions.where("NOT _deleted").drop("_entry", "_deleted"))
-        elif len(upserts) < self.compact_after:
+        _, upserts = self._entries()
+        if len(upserts) < self.compact_after:
             entry.write(self._upserts_name, versions)
         else:
             self.create(entry, self._current(self._versions().unionByName(versions)))
 
     def add(self, entry: Entry, amounts: DataFrame) -> None:
         """Add the other columns of `amounts`, one row per key, to what is stored under it."""
-        if self.exists():
-            stored = self.read(among=amounts.select(*self.keys))
-            sums = (
-                F.sum(column).cast(kind).alias(column)
-                for column, kind in stored.dtypes
-                if column not in self.keys
-            )
-            amounts = stored.unionByName(amounts).groupBy(*self.keys).agg(*sums)
-        self.upsert(entry, amounts)
-
-    def exists(self) -> bool:
-        full_copy, _ = self._entries()
-        return full_copy is not None
+        stored = self.read(among=amounts.select(*self.keys))
+        sums = (
+            F.sum(column).cast(kind).alias(column)
+            for column, kind in stored.dtypes
+            if column not in self.keys
+        )
+        self.upsert(entry, stored.unionByName(amounts).groupBy(*self.keys).agg(*sums))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The published rows, or just those that match `among` on the key columns it has."""
@@ -67,7 +60,7 @@ class KeyedTable:
     def _upserts_name(self) -> str:
         return f"{self.name}_upserts"
 
-    def _entries(self) -> tuple[Entry | None, list[Entry]]:
+    def _entries(self) -> tuple[Entry, list[Entry]]:
         """The entry with the latest full copy, and those with upserts since."""
         upserts = []
         for entry in self.journal.newest_first():
@@ -75,12 +68,10 @@ class KeyedTable:
                 return entry, upserts
             if self._upserts_name in entry.schemas:
                 upserts.append(entry)
-        return None, []
+        raise LookupError(f"{self.journal.path} has no published table {self.name!r}")
 
     def _versions(self) -> DataFrame:
         full_copy, upserts = self._entries()
-        if not full_copy:
-            raise LookupError(f"{self.journal.path} has no published table {self.name!r}")
         versions = full_copy.read(self.name).withColumns(
             {"_entry": F.lit(full_copy.number), "_deleted": F.lit(False)}
         )

@@ -11,10 +11,12 @@ from clubtally.plans.billing.screening import screen_enrollments, screen_members
 from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR, typed_members
 from clubtally.sources.journal import Entry
 from clubtally.sources.keyed import KeyedTable
+from clubtally.sources.schemas import ddl
 from clubtally.streaming.job import StreamingJob, first_arrivals
 
 
 def new_pairs(enrollments: DataFrame) -> DataFrame:
+    """Each member and activity, when they are first seen together."""
     return first_arrivals(enrollments.where(HAS_BOTH_IDS).select(*PAIR))
 
 
@@ -72,6 +74,10 @@ class ChargeLedger(StreamingJob):
     """
 
     feeds = ("enrollments",)
+    starts_empty = {
+        "ledger": "member_id bigint, activity_id bigint, status string, amount_due decimal(18,2)",
+        "quarantine": ddl("enrollments"),
+    }
 
     def set_up(self, entry: Entry) -> None:
         entry.write("members", screen_members(self.tables).select("member_id", "is_gold", "reason"))

@@ -15,6 +15,8 @@ from clubtally.sources.keyed import KeyedTable
 from clubtally.sources.workspace import materialize
 from clubtally.streaming.job import StreamingJob, first_arrivals
 
+CHANGE_SCHEMA = "change_id bigint, member_id bigint, activity_id bigint, changed_at timestamp"
+
 
 class QuickCancellations(StreamingJob):
     """Every join paired with every leave of the same enrollment in the following 24 hours.
@@ -24,6 +26,11 @@ class QuickCancellations(StreamingJob):
     """
 
     feeds = ("enrollment_changes",)
+    starts_empty = {
+        "events": f"{CHANGE_SCHEMA}, is_enrolled boolean",
+        "cancellations": """join_id bigint, leave_id bigint, member_id bigint, activity_id bigint,
+                            joined_at timestamp, left_at timestamp""",
+    }
 
     def stream(self, enrollment_changes: DataFrame) -> DataFrame:
         return first_arrivals(versions.enrollment_changes(enrollment_changes))
@@ -44,6 +51,10 @@ class OrphanJoins(StreamingJob):
     """
 
     feeds = ("member_changes", "enrollment_changes")
+    starts_empty = {
+        "events": f"{CHANGE_SCHEMA}, is_member boolean",
+        "findings": f"{CHANGE_SCHEMA}, reason string",
+    }
 
     @property
     def findings(self) -> KeyedTable:
@@ -66,8 +77,6 @@ class OrphanJoins(StreamingJob):
     def _corrections(self, batch: DataFrame) -> DataFrame:
         """The verdicts that differ from the stored findings."""
         verdicts = self._verdicts(_with_history(batch, self.journal, ["member_id"]).drop("is_new"))
-        if not self.findings.exists():
-            return verdicts
         stored = self.findings.read().selectExpr("change_id", "reason AS stored_reason")
         return (
             verdicts.join(stored, "change_id", "left")
@@ -92,8 +101,6 @@ class OrphanJoins(StreamingJob):
 def _with_history(batch: DataFrame, journal: Journal, keys: list[str]) -> DataFrame:
     """A batch of events and all earlier ones with the same keys, told apart by `is_new`."""
     events = batch.withColumn("is_new", F.lit(True))
-    if "events" not in journal.latest().schemas:
-        return events
     mentioned = batch.select(*keys).distinct()
     earlier = lookup(journal.read_appended("events"), mentioned, keys, "left_semi")
     return materialize(events.unionByName(earlier.withColumn("is_new", F.lit(False))))

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import zip_longest
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,9 @@ class StreamingJob(ABC):
     entry already there and changes nothing.
     """
 
-    feeds: tuple[str, ...]
+    feeds: ClassVar[tuple[str, ...]]
+    # The schemas of the job's tables that are empty before anything has arrived.
+    starts_empty: ClassVar[dict[str, str]] = {}
 
     def __init__(self, tables: GymTables, journal: Journal, feed_dir: str | None = None):
         self.tables = tables
@@ -66,7 +69,7 @@ class StreamingJob(ABC):
         self.feed_dir = feed_dir or f"{journal.path}/feeds"
 
     def set_up(self, entry: Entry) -> None:
-        """Write the tables as they are before anything has arrived, if the job has such."""
+        """Write the tables that have rows before anything has arrived, if the job has such."""
 
     @abstractmethod
     def stream(self, *feeds: DataFrame) -> DataFrame:
@@ -83,8 +86,7 @@ class StreamingJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job with a Spark trigger, such as `processingTime="1 minute"`."""
         if not self.journal.latest():
-            with self.journal.publish() as entry:
-                self.set_up(entry)
+            self._publish_starting_tables()
         feeds = [self._follow(feed) for feed in self.feeds]
         with _defaults(self.spark, STATE_SETTINGS):
             return (
@@ -114,6 +116,12 @@ class StreamingJob(ABC):
                         start(self.deliver, feed, rows)
             self.catch_up()
 
+    def _publish_starting_tables(self) -> None:
+        with self.journal.publish() as entry, together(self.spark) as start:
+            for table, schema in self.starts_empty.items():
+                start(entry.write_empty, table, schema)
+            self.set_up(entry)
+
     def _follow(self, feed: str) -> DataFrame:
         inbox = Folder(self.spark, table_path(self.feed_dir, feed))
         inbox.create()

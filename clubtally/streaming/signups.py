@@ -1,5 +1,7 @@
 """Sign-up traffic by hour, by week and by sitting."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,7 @@ from clubtally.plans.membership.register import PAIR
 from clubtally.session import together
 from clubtally.sources.journal import Entry
 from clubtally.sources.keyed import KeyedTable
-from clubtally.sources.schemas import COLUMNS
-from clubtally.sources.workspace import materialize
+from clubtally.sources.schemas import COLUMNS, ddl
 from clubtally.streaming.job import StreamingJob, first_arrivals
 
 SIGNUP = [*PAIR, "enrolled_at"]
@@ -29,6 +30,7 @@ SITTING_GAP = 30 * MICROS_PER_MINUTE
 
 
 def new_signups(enrollments: DataFrame) -> DataFrame:
+    """Each complete sign-up when it is first seen, however often it is received."""
     return first_arrivals(enrollments.select(*SIGNUP).dropna())
 
 
@@ -40,6 +42,10 @@ class SignupsPerHour(StreamingJob):
     """
 
     feeds = ("enrollments",)
+    starts_empty = {
+        "hours": "hour_start timestamp, n_on_time bigint, n_late bigint, n_members bigint",
+        "late": ddl("enrollments"),
+    }
 
     @property
     def hours(self) -> KeyedTable:
@@ -73,14 +79,15 @@ class SignupsPerHour(StreamingJob):
 class TrendingActivities(StreamingJob):
     """The ten activities with the most sign-ups in the seven days from each UTC midnight.
 
-    Counts are kept per day, not per window, which is a seventh of the state.
+    Each batch appends its counts per day and activity, and the windows that hold one of its days
+    are summed and ranked again.
     """
 
     feeds = ("enrollments",)
-
-    @property
-    def days(self) -> KeyedTable:
-        return KeyedTable(self.journal, "daily_signups", ["day", "activity_id"])
+    starts_empty = {
+        "daily_signups": "day date, activity_id bigint, n_signups bigint",
+        "trending": "window_start timestamp, place_no int, activity_id bigint, n_signups bigint",
+    }
 
     @property
     def lists(self) -> KeyedTable:
@@ -90,38 +97,18 @@ class TrendingActivities(StreamingJob):
         return new_signups(enrollments)
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        additions = materialize(
-            batch.groupBy(utc_day("enrolled_at").alias("day"), "activity_id").agg(
-                F.count("*").alias("n_signups")
-            )
-        )
-        # Counts only grow, so a list never gets shorter and upserts need no deletes.
-        with together(self.spark) as start:
-            start(self.days.add, entry, additions)
-            start(self.lists.upsert, entry, self._affected_lists(additions))
+        by_day = batch.groupBy(utc_day("enrolled_at").alias("day"), "activity_id")
+        entry.write("daily_signups", by_day.agg(F.count("*").alias("n_signups")))
+        additions = entry.read("daily_signups")
+        touched = {day for (day,) in additions.select("day").distinct().collect()}
+        affected = {day - timedelta(back) for day in touched for back in range(WINDOW_DAYS)}
+        counts = self.journal.read_appended("daily_signups").unionByName(additions)
+        # Counts only grow, so a list never gets shorter and its upsert needs no deletes.
+        self.lists.upsert(entry, _top_activities(counts, affected))
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
-    def _affected_lists(self, additions: DataFrame) -> DataFrame:
-        reach = WINDOW_DAYS - 1
-        touched = additions.select("day").distinct()
-        counts = [additions]
-        if self.days.exists():
-            counts.append(self.days.read(among=_shifted(touched, -reach, reach).distinct()))
-        totals = (
-            _shifted(union_all(counts), -reach, 0)
-            .groupBy("day", "activity_id")
-            .agg(F.sum("n_signups").alias("n_signups"))
-        )
-        busiest_first = [F.desc("n_signups"), "activity_id"]
-        return (
-            first_rows(totals, ["day"], busiest_first, N_TRENDING, "place_no")
-            .join(_shifted(touched, -reach, 0), "day", "left_semi")
-            .withColumn("window_start", utc_midnight("day"))
-            .select("window_start", "place_no", "activity_id", "n_signups")
-        )
-
 
 class SignupSittings(StreamingJob):
     """Each member's sign-ups grouped into sittings, which a pause of over 30 minutes ends.
@@ -131,6 +118,10 @@ class SignupSittings(StreamingJob):
     """
 
     feeds = ("enrollments",)
+    starts_empty = {
+        "sessions": """member_id bigint, session_start timestamp, session_end timestamp,
+                       n_signups bigint, activity_ids array<bigint>"""
+    }
 
     @property
     def sittings(self) -> KeyedTable:
@@ -140,20 +131,28 @@ class SignupSittings(StreamingJob):
         return new_signups(enrollments)
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        pieces = _half_hours(batch)
-        if self.sittings.exists():
-            stored = self.sittings.read(among=batch.select("member_id").distinct())
-            pieces = union_all([pieces, stored.withColumn("stored_as", F.col("session_start"))])
+        stored = self.sittings.read(among=batch.select("member_id").distinct())
+        stored = stored.withColumn("stored_as", F.col("session_start"))
+        pieces = union_all([stored, _half_hours(batch)])
         self.sittings.upsert(entry, _as_changes(_merged(pieces)), deleted_if="is_swallowed")
 
     def result(self) -> DataFrame:
         return self.sittings.read()
 
 
-def _shifted(rows: DataFrame, least: int, most: int) -> DataFrame:
-    """Repeat each row with its `day` moved by every number of days from `least` to `most`."""
-    shifts = rows.withColumn("shift", F.explode(F.sequence(F.lit(least), F.lit(most))))
-    return shifts.withColumn("day", F.date_add("day", "shift")).drop("shift")
+def _top_activities(daily_counts: DataFrame, first_days: set[date]) -> DataFrame:
+    """The lists of the windows that begin on the given days."""
+    covered = {day + timedelta(ahead) for day in first_days for ahead in range(WINDOW_DAYS)}
+    totals = (
+        daily_counts.where(F.col("day").isin(sorted(covered)))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
+        .withColumn("first_day", F.date_sub("day", "back"))
+        .where(F.col("first_day").isin(sorted(first_days)))
+        .groupBy(utc_midnight("first_day").alias("window_start"), "activity_id")
+        .agg(F.sum("n_signups").alias("n_signups"))
+    )
+    busiest_first = [F.desc("n_signups"), "activity_id"]
+    return first_rows(totals, ["window_start"], busiest_first, N_TRENDING, "place_no")
 
 
 def _half_hours(signups: DataFrame) -> DataFrame:
@@ -167,7 +166,6 @@ def _half_hours(signups: DataFrame) -> DataFrame:
         F.max("enrolled_at").alias("session_end"),
         F.count("*").alias("n_signups"),
         F.collect_set("activity_id").alias("activity_ids"),
-        F.lit(None).cast("timestamp").alias("stored_as"),
     )
 
 

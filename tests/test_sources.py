@@ -80,6 +80,8 @@ def test_the_slower_of_two_writers_is_refused(journal):
 
 def test_upserts_and_deletes_survive_compaction(spark, journal):
     table = KeyedTable(journal, "things", ["key"], compact_after=2)
+    with journal.publish() as entry:
+        entry.write_empty("things", "key bigint, value string")
     expected = {}
     for batch in (
         [(1, "a", False), (2, "b", False), (9, "never there", True)],

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from clubtally import GymTables
 from clubtally.sources.journal import Entry
-from clubtally.streaming import billing, checks, headcounts, signups
+from clubtally.streaming import billing, checks, headcounts, queries, signups
 from tests import golden
 from tests.support import assert_right, tuples, utc
 
@@ -46,6 +47,15 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles(
     assert bills == [(bill[0], bill[4], *bill[-2:]) for bill in golden.BILLS]
 
 
+def test_a_live_feed_is_followed_from_before_its_first_file(spark, awkward_dir, tmp_path):
+    def catch_up():
+        return queries.stream_charge_ledger(spark, awkward_dir, f"{tmp_path}/out", str(tmp_path))
+
+    assert catch_up().isEmpty()
+    shutil.copy(f"{awkward_dir}/enrollments.parquet", tmp_path / "enrollments.parquet")
+    assert_right("stream_charge_ledger", catch_up(), awkward_dir)
+
+
 def test_the_ledger_only_grows_and_quarantines_null_ids(gym, journal, send):
     job = billing.ChargeLedger(gym(**golden.ROWS), journal)
     send(job, enrollments=[(1, 10, None, NOW), (None, 10, None, NOW), (None, 10, None, NOW)])
