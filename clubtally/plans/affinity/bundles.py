@@ -7,7 +7,7 @@ from clubtally.functions.money import money_sum
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.rows import union_all
 from clubtally.plans.affinity.pairs import taken_together
-from clubtally.plans.membership.register import PAIR, enrolled_pairs, in_activities
+from clubtally.plans.membership.register import PAIR, stored_pairs
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize, materialize_counted
 
@@ -21,9 +21,7 @@ def activity_bundles(tables: GymTables, min_members: int = 10, max_size: int = 5
     given size, and gathers all frequent activities in one process.)
     """
     fees = tables.activities.where("extra_fee >= 0").select("activity_id", "extra_fee")
-    raw = tables.enrollments
-    pairs = materialize(in_activities(enrolled_pairs(raw), fees, skewed_like=raw))
-
+    pairs = stored_pairs(tables.enrollments, among=fees)
     held = materialize(_frequent_pairs_held(pairs, min_members))
     levels = []
     for size in range(3, max_size + 1):

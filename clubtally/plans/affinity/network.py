@@ -8,7 +8,7 @@ from clubtally.operators.joins import lookup
 from clubtally.operators.linear import solve_symmetric
 from clubtally.operators.overlap import COMMON_ABOVE, union_sizes
 from clubtally.plans.affinity.pairs import activity_links
-from clubtally.plans.membership.register import class_sizes, enrolled_pairs, in_activities
+from clubtally.plans.membership.register import class_sizes, stored_pairs
 from clubtally.session import together
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
@@ -30,7 +30,7 @@ def activity_centrality(tables: GymTables, hub_above: int = COMMON_ABOVE) -> Dat
     They enter the equations as one more unknown, the mean of x over their activities, which
     gives the very same scores.
     """
-    pairs = materialize(enrolled_pairs(tables.enrollments))
+    pairs = stored_pairs(tables.enrollments)
     baskets = pairs.groupBy("member_id").agg(F.count("*").alias("n_taken")).where("n_taken > 1")
     pairs = materialize(lookup(pairs, baskets, "member_id")).withColumn(
         "is_hub", F.col("n_taken") > hub_above
@@ -59,8 +59,7 @@ def activity_communities(tables: GymTables) -> DataFrame:
     `inside_share` is the part of the activity's link weight that stays within its community.
     It is low for a chain-wide class, and null for an activity without links, which stands alone.
     """
-    raw = tables.enrollments
-    pairs = materialize(in_activities(enrolled_pairs(raw), tables.activities, skewed_like=raw))
+    pairs = stored_pairs(tables.enrollments, among=tables.activities)
     links = activity_links(pairs).toDF("node", "other", "weight")
     found = find_communities(links).withColumnRenamed("node", "activity_id")
     placed = materialize(

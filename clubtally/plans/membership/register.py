@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import fits_broadcast, spread
-from clubtally.operators.skew import heavy_keys
+from clubtally.operators.skew import gathered, heavy_keys
 from clubtally.sources.tables import GymTables
+from clubtally.sources.workspace import materialize
 
 PAIR = ["member_id", "activity_id"]
 HAS_BOTH_IDS = "member_id IS NOT NULL AND activity_id IS NOT NULL"
@@ -42,6 +43,15 @@ def enrolled_pairs(enrollments: DataFrame) -> DataFrame:
     return enrollments.where(HAS_BOTH_IDS).select(*PAIR).distinct()
 
 
+def stored_pairs(enrollments: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The enrolled pairs, optionally `among` some activities, materialized for repeated reading.
+
+    A member's pairs are stored together, so that later groupings by member shrink them early.
+    """
+    pairs = gathered(enrollments.where(HAS_BOTH_IDS).select(*PAIR), "member_id").distinct()
+    return materialize(pairs if among is None else in_activities(pairs, among, enrollments))
+
+
 def in_activities(pairs: DataFrame, activities: DataFrame, skewed_like: DataFrame) -> DataFrame:
     """Keep the pairs of the given activities."""
     return lookup(pairs, activities.select("activity_id"), "activity_id", "left_semi", skewed_like)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clubtally.functions.week import has_valid_times, slot_minutes
 from clubtally.operators.joins import fan_out
 from clubtally.operators.ordered import pair_off
-from clubtally.plans.membership.register import enrolled_pairs
+from clubtally.plans.membership.register import stored_pairs
 from clubtally.plans.planning.claims import Programme, uncontested
 from clubtally.plans.planning.placement import GRID_MINUTES, REQUEST, find_places, room_choices
 from clubtally.plans.timetable.slots import housed_slots, teaching_pairs, valid_slots
@@ -39,7 +39,7 @@ def rebuilt_timetable(tables: GymTables) -> DataFrame:
     teaching = materialize(teaching_pairs(tables))
     with together(slots.sparkSession) as start:
         choices = start(room_choices, tables, teaching)
-        programme = Programme.of(teaching, materialize(enrolled_pairs(tables.enrollments)))
+        programme = Programme.of(teaching, stored_pairs(tables.enrollments))
         safe = materialize(uncontested(housed_slots(tables), programme, COLLISION_MINUTES))
         safe = materialize(_mark_restless(safe, programme.links))
 
