@@ -39,6 +39,8 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
     probed = facts if skewed_like is None else skewed_like
     probed_keys = [key for key in keys if key in probed.columns]
+    if how in ("inner", "left_semi"):
+        probed = _matchable(probed, probed_keys)
     if heavy := heavy_keys(probed_keys, probed):
         grids = [(key.hash, key.n_pieces * FINER_FOR_LOOKUPS, 1) for key in heavy]
         facts, dimension = _salted(facts, dimension, probed_keys, grids)
@@ -71,7 +73,8 @@ def fan_out(
         return spread(left).join(F.broadcast(right), keys)
     if fits_broadcast(left):
         return F.broadcast(left).join(spread(right), keys)
-    if heavy := heavy_keys(keys, left if skewed_like is None else skewed_like, right):
+    probed = (left if skewed_like is None else skewed_like, right)
+    if heavy := heavy_keys(keys, *(_matchable(side, keys) for side in probed)):
         left, right = _salted(left, right, keys, [_square_grid(key) for key in heavy])
         keys += SALTS
     n_tasks = shuffle_partitions(left.sparkSession)
@@ -79,6 +82,11 @@ def fan_out(
     return left.join(right, keys).drop(*SALTS)
 
 
+def _matchable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows without null keys; an inner join drops the others before it shuffles."""
+    return rows.dropna(subset=keys)
+
+
 def _square_grid(key: HeavyKey) -> tuple[int, int, int]:
     """Cut both sides of a key into parts of about the same size, which copies the fewest rows."""
     n_left, n_right = key.n_rows

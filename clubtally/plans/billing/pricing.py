@@ -17,12 +17,7 @@ from clubtally.functions.money import (
     money,
     to_cents,
 )
-from clubtally.plans.membership.register import (
-    HAS_BOTH_IDS,
-    pairs_with,
-    typed_members,
-    with_typed_member,
-)
+from clubtally.plans.membership.register import pairs_with, typed_members, with_typed_member
 from clubtally.sources.tables import GymTables
 
 CHARGE_COLUMNS = ["member_id", "activity_id", "extra_fee", "discount_amount", "amount_due"]
@@ -68,7 +63,7 @@ def membership_fee(tables: GymTables) -> DataFrame:
 
 def priced_pairs(tables: GymTables, keep: Sequence[str] = ()) -> DataFrame:
     """Each enrolled pair whose activity can be charged, with that activity's `price_list` row."""
-    return pairs_with(tables.enrollments.where(HAS_BOTH_IDS), price_list(tables.activities, keep))
+    return pairs_with(tables.enrollments, price_list(tables.activities, keep))
 
 
 def charge_amounts() -> dict[str, Column]:

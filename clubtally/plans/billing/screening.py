@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.money import has_valid_price, money_sum
 from clubtally.operators.joins import lookup
+from clubtally.operators.rows import union_all
 from clubtally.plans.billing.pricing import price_columns
-from clubtally.plans.membership.register import HAS_BOTH_IDS, member_ids, pairs_with
+from clubtally.plans.membership.register import (
+    HAS_BOTH_IDS,
+    PAIR,
+    enrolled_ids,
+    member_ids,
+    pairs_with,
+)
 from clubtally.sources.tables import GymTables
 
 
@@ -29,19 +36,21 @@ def screen_enrollments(tables: GymTables, screened_members: DataFrame) -> DataFr
     )
     is_priced = has_valid_price().alias("is_priced")
     activities = tables.activities.select("activity_id", is_priced, *price_columns())
-    pairs = pairs_with(tables.enrollments, activities, "left")
+    raw = tables.enrollments
+    pairs = pairs_with(raw, activities, "left")
+    pairs = lookup(pairs, members, "member_id", "left", skewed_like=enrolled_ids(raw))
     reason = (
-        F.when(~F.expr(HAS_BOTH_IDS), "null_id")
-        .when(F.isnull("is_registered"), "unknown_member")
+        F.when(F.isnull("is_registered"), "unknown_member")
         .when(F.isnotnull("member_fault"), F.col("member_fault"))
         .when(F.isnull("is_priced"), "unknown_activity")
         .when(~F.col("is_priced"), "bad_price")
     )
-    return (
-        lookup(pairs, members, "member_id", "left", skewed_like=tables.enrollments)
-        .withColumn("reason", reason)
-        .drop("is_registered", "member_fault", "is_priced")
-    )
+    # Null ids are frequent enough to be heavy keys, so they are kept out of the large shuffles.
+    lacking = raw.where(~F.expr(HAS_BOTH_IDS)).groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
+    lacking = lookup(lacking, activities, "activity_id", "left")
+    return union_all(
+        [pairs.withColumn("reason", reason), lacking.withColumn("reason", F.lit("null_id"))]
+    ).drop("is_registered", "member_fault", "is_priced")
 
 
 def charge_reconciliation(tables: GymTables) -> DataFrame:

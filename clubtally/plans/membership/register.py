@@ -38,9 +38,14 @@ def typed_members(tables: GymTables) -> DataFrame:
     return lookup(members, tables.member_types, "type_id", skewed_like=tables.members)
 
 
+def enrolled_ids(enrollments: DataFrame) -> DataFrame:
+    """The member and activity of every row that has both."""
+    return enrollments.where(HAS_BOTH_IDS).select(*PAIR)
+
+
 def enrolled_pairs(enrollments: DataFrame) -> DataFrame:
     """Each member and activity once, however often the sign-up was recorded."""
-    return enrollments.where(HAS_BOTH_IDS).select(*PAIR).distinct()
+    return enrolled_ids(enrollments).distinct()
 
 
 def stored_pairs(enrollments: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -48,7 +53,7 @@ def stored_pairs(enrollments: DataFrame, among: DataFrame | None = None) -> Data
 
     A member's pairs are stored together, so that later groupings by member shrink them early.
     """
-    pairs = gathered(enrollments.where(HAS_BOTH_IDS).select(*PAIR), "member_id").distinct()
+    pairs = gathered(enrolled_ids(enrollments), "member_id").distinct()
     return materialize(pairs if among is None else in_activities(pairs, among, enrollments))
 
 
@@ -58,7 +63,7 @@ def in_activities(pairs: DataFrame, activities: DataFrame, skewed_like: DataFram
 
 
 def pairs_with(enrollments: DataFrame, activities: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each distinct pair of ids, with its number of rows `n_rows`, to its activity.
+    """Join each enrolled pair, with its number of rows `n_rows`, to its activity.
 
     Repeats are removed in a shuffle by member that later steps by member reuse. So a join that
     needs its own shuffle comes before that one, and a broadcast join after it. Only if a member
@@ -69,7 +74,7 @@ def pairs_with(enrollments: DataFrame, activities: DataFrame, how: str = "inner"
         others = (F.first(name).alias(name) for name in rows.columns if name not in PAIR)
         return rows.groupBy(*PAIR).agg(F.count("*").alias("n_rows"), *others)
 
-    ids = enrollments.select(*PAIR)
+    ids = enrolled_ids(enrollments)
     if heavy_keys(["member_id"], ids):
         return lookup(collapsed(ids), activities, "activity_id", how, skewed_like=ids)
     if fits_broadcast(activities):
@@ -109,7 +114,7 @@ def gold_members(tables: GymTables) -> DataFrame:
 
 def member_activities(tables: GymTables) -> DataFrame:
     """Each settled member's known activities, whatever their type and the activity's price."""
-    raw = tables.enrollments.where(HAS_BOTH_IDS)
+    raw = tables.enrollments
     members = settled_members(tables.members)
     pairs = pairs_with(raw, tables.activities.select("activity_id", "activity_name"))
     return lookup(pairs, members, "member_id", skewed_like=raw).select(

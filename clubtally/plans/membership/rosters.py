@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.ordered import numbered
-from clubtally.plans.membership.register import first_enrollments, in_activities, with_typed_member
+from clubtally.plans.membership.register import (
+    HAS_BOTH_IDS,
+    first_enrollments,
+    in_activities,
+    with_typed_member,
+)
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 
 
 def class_rosters(tables: GymTables) -> DataFrame:
     """Each known activity's members, numbered in order of sign-up with the undated ones last."""
-    raw = tables.enrollments
+    raw = tables.enrollments.where(HAS_BOTH_IDS)
     pairs = in_activities(first_enrollments(raw), tables.activities, skewed_like=raw)
     entries = with_typed_member(pairs, tables).select(
         "activity_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clubtally.operators.intervals import overlapping_pairs, without_loners
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.skew import split_heavy
-from clubtally.plans.membership.register import enrolled_pairs
+from clubtally.plans.membership.register import enrolled_ids
 from clubtally.plans.timetable.slots import TIMES, teaching_pairs, valid_slots
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
@@ -50,8 +50,8 @@ def member_clashes(tables: GymTables) -> DataFrame:
     with their number, so they don't multiply its members.
     """
     times = valid_slots(tables).groupBy("activity_id", *TIMES).agg(F.count("*").alias("n_slots"))
-    raw = tables.enrollments
-    ordinary, heavy = split_heavy(enrolled_pairs(raw), ["member_id"], skewed_like=raw)
+    raw = enrolled_ids(tables.enrollments)
+    ordinary, heavy = split_heavy(raw.distinct(), ["member_id"], skewed_like=raw)
     attendance = without_loners(fan_out(ordinary, times, "activity_id", raw), ["member_id"])
     if heavy is not None:
         attendance = attendance.unionByName(fan_out(heavy, times, "activity_id"))

@@ -11,7 +11,7 @@ from clubtally.functions.week import (
     slot_minutes,
 )
 from clubtally.operators.rows import union_all
-from clubtally.plans.membership.register import HAS_BOTH_IDS, pairs_with
+from clubtally.plans.membership.register import pairs_with
 from clubtally.plans.timetable.slots import housed_slots, valid_slots
 from clubtally.sources.tables import GymTables
 
@@ -112,7 +112,7 @@ def _members_per_hour(slots: DataFrame, enrollments: DataFrame) -> DataFrame:
         .toDF("activity_id", *days)
     )
     member_hours = (
-        pairs_with(enrollments.where(HAS_BOTH_IDS), activity_hours)
+        pairs_with(enrollments, activity_hours)
         .groupBy("member_id")
         .agg(F.array(*(F.bit_or(day) for day in days)).alias("masks"))
     )

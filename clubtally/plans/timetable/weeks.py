@@ -7,7 +7,7 @@ from clubtally.functions.week import MINUTES_PER_DAY, slot_minutes
 from clubtally.operators.joins import lookup
 from clubtally.operators.overlap import union_sizes
 from clubtally.operators.rows import union_all
-from clubtally.plans.membership.register import HAS_BOTH_IDS, enrolled_pairs, pairs_with
+from clubtally.plans.membership.register import enrolled_pairs, pairs_with
 from clubtally.plans.timetable.slots import known_teaching, valid_slots
 from clubtally.session import concurrently
 from clubtally.sources.tables import GymTables
@@ -25,7 +25,7 @@ def member_weekly_schedule(tables: GymTables) -> DataFrame:
         .agg(F.collect_list(slot).alias("slots"))
     )
     return (
-        pairs_with(tables.enrollments.where(HAS_BOTH_IDS), programmes)
+        pairs_with(tables.enrollments, programmes)
         .groupBy("member_id")
         .agg(F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"))
         .withColumns(

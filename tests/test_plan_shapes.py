@@ -7,6 +7,7 @@ import pytest
 from clubtally import GymTables
 from clubtally.plans.billing import pricing
 from clubtally.plans.timetable import occupancy
+from tests.support import settings
 
 
 @pytest.fixture
@@ -28,6 +29,14 @@ def test_bills_shuffle_members_and_enrollments_once_each(plan_of):
     assert "ReadSchema: struct<member_id:bigint,activity_id:bigint>" in plan
 
 
+def test_charges_reuse_the_shuffle_by_member_when_only_the_types_are_small(spark, plan_of):
+    """Members and activities are shuffled once, and enrollments by activity and by member."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        plan = plan_of(pricing.activity_charges)
+    assert n_shuffles(plan) == 4
+    assert "_left_salt" in plan
+
+
 def test_price_checks_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(extra_fee,0.00)" in plan_of(pricing.activity_catalog)
 
