@@ -191,7 +191,7 @@ def _by_weight(
     skewed_like: DataFrame | None,
     process: Callable[[DataFrame, bool], DataFrame],
 ) -> DataFrame:
-    """Process light and heavy groups apart. With nothing to judge by, all count as heavy."""
+    """Process light and heavy groups apart. Without `skewed_like`, all count as heavy."""
     if skewed_like is None:
         return process(rows, True)
     light, heavy = split_heavy(rows, keys, skewed_like)

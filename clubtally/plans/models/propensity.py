@@ -30,7 +30,8 @@ ENROLLMENT_FEATURES = {
     "is_undated": "age_in_days IS NULL",
     "has_gold": "is_gold",
     "is_unbilled": "is_gold IS NULL",
-    "log_activities": "log(n_activities)",
+    # Levels off, so that the trend among individuals is not extrapolated to company cards.
+    "log_activities": "log(least(n_activities, 50))",
 }
 
 

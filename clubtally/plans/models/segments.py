@@ -1,16 +1,18 @@
 """Segments of members with similar fees and habits."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.plans.billing.pricing import bills
+from clubtally.session import concurrently
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
-from clubtally.sources.workspace import materialize, materialize_measured
+from clubtally.sources.workspace import materialize_counted, materialize_measured
 
 TRAITS = ("base_fee", "n_activities", "extras_due")
+N_STARTS = 3
 
 
 def member_segments(tables: GymTables, n_segments: int = 6) -> DataFrame:
@@ -19,30 +21,22 @@ def member_segments(tables: GymTables, n_segments: int = 6) -> DataFrame:
     The traits are standardized and clustered by k-means. Members with equal traits enter as one
     weighted point, so the iterations run on far fewer rows than there are members.
     """
-    members, found = materialize_measured(
+    members, moments = materialize_measured(
         bills(tables).select("member_id", *TRAITS),
-        n_members=F.count("*"),
         **{f"mean_{trait}": F.avg(F.col(trait).cast("double")) for trait in TRAITS},
         **{f"spread_{trait}": F.stddev_pop(trait) for trait in TRAITS},
     )
-    if not found["n_members"]:
+    points, n_points = materialize_counted(members.groupBy(*TRAITS).count())
+    if n_points < 2:
         return members.withColumn("segment", F.lit(0))
+
     coordinates = [
-        (F.col(trait).cast("double") - found[f"mean_{trait}"]) / (found[f"spread_{trait}"] or 1.0)
+        (F.col(trait) - moments[f"mean_{trait}"]) / (moments[f"spread_{trait}"] or 1.0)
         for trait in TRAITS
     ]
-    points = materialize(members.groupBy(*TRAITS).count()).select(
-        array_to_vector(F.array(*coordinates)).alias("features"), "count"
-    )
-    model = KMeans(k=n_segments, weightCol="count", maxIter=50, tol=0.01, seed=1).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
-    distances = (
-        F.struct(
-            sum((x - c) ** 2 for x, c in zip(coordinates, centre)), F.lit(number).alias("segment")
-        )
-        for number, centre in enumerate(centres)
-    )
-    return members.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    points = points.withColumn("features", array_to_vector(F.array(*coordinates)))
+    centres = sorted(_centres(points, min(n_segments, n_points)), key=lambda centre: centre[::-1])
+    return members.withColumn("segment", _nearest(coordinates, centres))
 
 
 def publish_segments(tables: GymTables, journal: Journal) -> Entry:
@@ -53,3 +47,22 @@ def publish_segments(tables: GymTables, journal: Journal) -> Entry:
         segments = entry.read("member_segments").groupBy("segment")
         entry.write("segments", segments.agg(F.count("*").alias("n_members"), *centre))
     return entry
+
+
+def _centres(points: DataFrame, k: int) -> list[list[float]]:
+    """The best of several runs of k-means, since one start can waste centres on outliers."""
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=k, weightCol="count", solver="row", maxIter=50, tol=0.01, seed=seed)
+        return k_means.fit(points)
+
+    models = concurrently(points.sparkSession, fit, range(N_STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
+def _nearest(coordinates: list[Column], centres: list[list[float]]) -> Column:
+    """The number of the centre at the least Euclidean distance."""
+    distances = (sum((x - c) ** 2 for x, c in zip(coordinates, centre)) for centre in centres)
+    choices = (F.struct(distance, F.lit(n).alias("n")) for n, distance in enumerate(distances))
+    return F.array_min(F.array(*choices))["n"]

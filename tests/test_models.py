@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clubtally import GymTables
-from clubtally.plans.models import forecast, queries, recommend
+from clubtally.plans.models import forecast, queries, recommend, segments
 from clubtally.plans.models.crossfit import cross_fitted
-from tests import brute_force
+from tests import brute_force, golden
 from tests.support import ask, assert_right, tuples
 
 
@@ -99,3 +99,11 @@ def test_segments_are_published_with_size_and_centre(spark, medium_dir, journal)
     segments = tuples(journal.read("segments"))
     assert [row[:2] for row in segments] == list(enumerate(by_segment.size()))
     assert [row[-1] for row in segments] == pytest.approx(list(by_segment.extras_due.mean()))
+
+
+@pytest.mark.parametrize("type_ids", [(0, 0), (1, 0, 0, 2)])
+def test_fewer_kinds_of_members_than_segments_get_one_each(gym, type_ids):
+    members = [(member_id, None, type_id) for member_id, type_id in enumerate(type_ids)]
+    tables = gym(member_types=golden.ROWS["member_types"], members=members)
+    found = {row[-1] for row in tuples(segments.member_segments(tables))}
+    assert found == set(range(len(set(type_ids))))
