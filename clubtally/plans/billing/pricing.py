@@ -72,9 +72,9 @@ def charge_amounts() -> dict[str, Column]:
     return {"discount_amount": discount, "amount_due": money(F.col("extra_fee") - discount)}
 
 
-def charges(tables: GymTables) -> DataFrame:
-    """One row per charge, with its amounts and the columns of its member and their type."""
-    return with_typed_member(priced_pairs(tables), tables).withColumns(charge_amounts())
+def charges(tables: GymTables, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per charge, with its amounts, its member, their type and the activity's `keep`."""
+    return with_typed_member(priced_pairs(tables, keep), tables).withColumns(charge_amounts())
 
 
 def activity_charges(tables: GymTables) -> DataFrame:

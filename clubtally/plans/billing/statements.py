@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubtally.functions.money import if_gold, money
+from clubtally.functions.money import money
 from clubtally.operators.ordered import numbered
-from clubtally.plans.billing.pricing import priced_pairs
+from clubtally.plans.billing.pricing import charges
 from clubtally.plans.membership.register import typed_members
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
@@ -23,30 +23,24 @@ STATEMENTS_FOLDER = "statements.json"
 
 def statements(tables: GymTables) -> DataFrame:
     """One statement per billed member, numbered without gaps by member id."""
-    members = typed_members(tables).select("member_id", "member_name", "base_fee", "is_gold")
-    item = F.struct("activity_id", "activity_name", "extra_fee", "gold_rebate")
-    items = (
-        priced_pairs(tables, keep=["activity_name"])
+    members = typed_members(tables).select("member_id", "member_name", "base_fee")
+    line = F.struct("activity_id", "activity_name", "amount_due")
+    itemized = (
+        charges(tables, keep=["activity_name"])
         .groupBy("member_id")
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-    )
-    charge_lines = F.transform(
-        F.coalesce("items", F.array()),
-        lambda item: F.struct(
-            item["activity_id"].alias("activity_id"),
-            item["activity_name"].alias("activity_name"),
-            money(item["extra_fee"] - if_gold(item["gold_rebate"])).alias("amount_due"),
-        ),
-    )
-    total_due = F.aggregate(
-        "charge_lines", money("base_fee"), lambda total, line: money(total + line["amount_due"])
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"), F.sum("amount_due").alias("extras"))
     )
     return (
         numbered(members, [], ["member_id"], "statement_no")
-        .join(items, "member_id", "left")
-        .withColumn("charge_lines", charge_lines)
-        .select("member_id", "statement_no", "member_name", "base_fee", "charge_lines")
-        .withColumn("total_due", total_due)
+        .join(itemized, "member_id", "left")
+        .select(
+            "member_id",
+            "statement_no",
+            "member_name",
+            "base_fee",
+            F.coalesce("lines", F.array()).alias("charge_lines"),
+            money(F.col("base_fee") + money("extras")).alias("total_due"),
+        )
     )
 
 

@@ -79,7 +79,7 @@ class SignupsPerHour(StreamingJob):
 class TrendingActivities(StreamingJob):
     """The ten activities with the most sign-ups in the seven days from each UTC midnight.
 
-    Each batch appends its counts per day and activity, and the windows that hold one of its days
+    Each batch appends its counts per day and activity, and the windows within reach of its days
     are summed and ranked again.
     """
 
@@ -100,11 +100,11 @@ class TrendingActivities(StreamingJob):
         by_day = batch.groupBy(utc_day("enrolled_at").alias("day"), "activity_id")
         entry.write("daily_signups", by_day.agg(F.count("*").alias("n_signups")))
         additions = entry.read("daily_signups")
-        touched = {day for (day,) in additions.select("day").distinct().collect()}
-        affected = {day - timedelta(back) for day in touched for back in range(WINDOW_DAYS)}
-        counts = self.journal.read_appended("daily_signups").unionByName(additions)
-        # Counts only grow, so a list never gets shorter and its upsert needs no deletes.
-        self.lists.upsert(entry, _top_activities(counts, affected))
+        first, last = additions.agg(F.min("day"), F.max("day")).first()
+        if first:
+            counts = self.journal.read_appended("daily_signups").unionByName(additions)
+            # Counts only grow, so a list never gets shorter and its upsert needs no deletes.
+            self.lists.upsert(entry, _top_activities(counts, first, last))
 
     def result(self) -> DataFrame:
         return self.lists.read()
@@ -140,14 +140,14 @@ class SignupSittings(StreamingJob):
         return self.sittings.read()
 
 
-def _top_activities(daily_counts: DataFrame, first_days: set[date]) -> DataFrame:
-    """The lists of the windows that begin on the given days."""
-    covered = {day + timedelta(ahead) for day in first_days for ahead in range(WINDOW_DAYS)}
+def _top_activities(daily_counts: DataFrame, first: date, last: date) -> DataFrame:
+    """The lists of the windows that hold a day from `first` to `last`."""
+    reach = timedelta(WINDOW_DAYS - 1)
     totals = (
-        daily_counts.where(F.col("day").isin(sorted(covered)))
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
+        daily_counts.where(F.col("day").between(first - reach, last + reach))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(reach.days))))
         .withColumn("first_day", F.date_sub("day", "back"))
-        .where(F.col("first_day").isin(sorted(first_days)))
+        .where(F.col("first_day").between(first - reach, last))
         .groupBy(utc_midnight("first_day").alias("window_start"), "activity_id")
         .agg(F.sum("n_signups").alias("n_signups"))
     )

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from itertools import count
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from clubtally import GymTables, Journal, build_session
@@ -13,7 +12,7 @@ from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     """A session far from UTC, whose shuffles stay divided however few rows they carry."""
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     chosen = {
@@ -22,8 +21,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
     }
-    if not SparkConf().contains("spark.checkpoint.dir"):
-        chosen["spark.checkpoint.dir"] = str(tmp_path_factory.mktemp("shared"))
     session = build_session("local[*]", chosen)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -112,7 +112,7 @@ def test_a_scope_frees_only_its_own_intermediate_results(spark):
     outside = file_of(materialize(spark.range(3)))
     with scratch_scope(spark):
         inside = file_of(*concurrently(spark, materialize, [spark.range(3)]))
-        assert inside.exists() and inside.is_relative_to(shared_folder(spark))
+        assert inside.exists() and inside.is_relative_to(urlparse(shared_folder(spark)).path)
     assert outside.exists() and not inside.exists()
 
 
