@@ -72,7 +72,7 @@ def find_places(
 
     A booked slot that `is_restless` blocks its place, but its members are not expected there.
     """
-    requests = movers.groupBy(*REQUEST).agg(F.count("*").alias("demand"))
+    requests = materialize(movers.groupBy(*REQUEST).agg(F.count("*").alias("demand")))
     found = []
     for pass_no in count():
         taken = union_all([booked, *found])
@@ -100,6 +100,10 @@ def _spare_rooms(activities: DataFrame, rooms: DataFrame) -> DataFrame:
     return draws.withColumn("room_no", room_no).join(numbered_rooms, "room_no")
 
 
+def _of_requesters(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    return lookup(rows, requests.select("activity_id").distinct(), "activity_id", "left_semi")
+
+
 def _vacancies(
     requests: DataFrame, taken: DataFrame, choices: DataFrame, teaching: DataFrame
 ) -> DataFrame:
@@ -111,7 +115,8 @@ def _vacancies(
     taken = taken.withColumn("mask", cell_mask(GRID_MINUTES))
     running = busy(taken, "activity_id")
     diaries = materialize(busy(fan_out(teaching, running, "activity_id"), "professor_id"))
-    staff_busy = union_all([running, fan_out(teaching, diaries, "professor_id")])
+    duties = fan_out(_of_requesters(teaching, requests), diaries, "professor_id")
+    staff_busy = union_all([_of_requesters(running, requests), duties])
     staff_busy = materialize(busy(staff_busy, "activity_id", "staff_busy"))
 
     days = fan_out(choices, requests, "activity_id").select("*", each_weekday())
@@ -129,7 +134,6 @@ def _vacancies(
 
 def _absences(requests: DataFrame, taken: DataFrame, links: DataFrame) -> DataFrame:
     """Per requesting activity and weekday, how many of its members are `due_elsewhere` by cell."""
-    links = lookup(links, requests.select("activity_id").distinct(), "activity_id", "left_semi")
     rivals = taken.where("is_restless IS NOT TRUE").select(
         F.col("activity_id").alias("other"),
         "iso_weekday",
@@ -137,7 +141,7 @@ def _absences(requests: DataFrame, taken: DataFrame, links: DataFrame) -> DataFr
     )
     every_cell = f"transform(sequence(0, {CELLS_PER_DAY - 1}), cell -> coalesce(by_cell[cell], 0))"
     return materialize(
-        fan_out(links, rivals, "other")
+        fan_out(_of_requesters(links, requests), rivals, "other")
         .groupBy(*ACTIVITY_DAY, "cell")
         .agg(F.sum("n_shared").alias("n_due"))
         .groupBy(*ACTIVITY_DAY)
