@@ -1,6 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from collections.abc import Iterator
+from itertools import batched, chain
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,19 +11,25 @@ from pyspark.sql import functions as F
 from clubtally.operators.joins import lookup
 from clubtally.sources.workspace import materialize, materialize_counted
 
+EDGES_PER_TASK = 200_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For every `node` linked to another by the bigint columns `a` and `b`, its `component`.
 
     A component is named after one of its nodes. Each step merges nodes into a nearby leader
     drawn by hash, which shrinks even a single long chain by a constant share, so the number of
-    steps grows with the logarithm of the graph and each is cheaper than the one before.
+    steps grows with the logarithm of the graph and each is cheaper than the one before. No task
+    holds more than `edges_per_task` edges at a time.
     """
     steps = []
     edges, n_edges = materialize_counted(_simplified(edges))
     while n_edges:
-        leaders = materialize(_leaders(edges, seed=len(steps)))
+        shares = edges.coalesce(ceil(n_edges / edges_per_task))
+        leaders = materialize(_leaders(shares, len(steps), edges_per_task))
         steps.append(leaders)
+        if n_edges <= edges_per_task:
+            break
         merged = edges
         for end in ("a", "b"):
             merged = lookup(merged, leaders.toDF(end, "leader"), end, skewed_like=edges)
@@ -41,7 +49,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, batch_size: int) -> DataFrame:
     """Per node, the node of lowest hash that it is connected to within any one batch of edges."""
 
     def lead_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,9 +60,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
                 parents[node] = node = parents[parent]
             return node
 
-        for batch in batches:
+        links = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for batch in batched(links, batch_size):
             parents.clear()
-            for rank_a, a, rank_b, b in zip(*(column.to_pylist() for column in batch.columns)):
+            for rank_a, a, rank_b, b in batch:
                 low, high = sorted((root((rank_a, a)), root((rank_b, b))))
                 parents[high] = low
             rows = [(node[1], *root(node)) for node in parents]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, prod
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clubtally.operators.rows import spread, union_all
@@ -69,6 +69,24 @@ def split_heavy(
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None, **totals: Column
+) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, for groups of any size.
+
+    Light groups are shuffled once. Heavy ones stay where they are and get their totals by a
+    broadcast, which the number of heavy keys bounds.
+    """
+    light, heavy = split_heavy(rows, keys, rows if skewed_like is None else skewed_like)
+    group = Window.partitionBy(*keys)
+    done = light.withColumns({name: total.over(group) for name, total in totals.items()})
+    if heavy is None:
+        return done
+    heavy = heavy.withColumn("_group", F.struct(*keys))
+    summed = heavy.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    return done.unionByName(heavy.join(F.broadcast(summed), "_group").drop("_group"))
+
+
 def gathered(rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
     """Shuffle rows by a key once, for all later groupings and joins by it or by more columns.
 

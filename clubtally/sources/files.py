@@ -35,11 +35,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file that appears with all of its text or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears with all of its content or not at all."""
         draft = self._child(f"{name}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._child(name)):
