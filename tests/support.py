@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clubtally.plain_sql import plain_sql, with_common_terms
 from clubtally.sources.schemas import COLUMNS
@@ -50,6 +52,13 @@ def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame
     return spark.createDataFrame(pa.table(dict(zip(columns.split(), zip(*rows)))))
 
 
+def typed_frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of a declared schema, which may have no rows or only nulls in a column."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order with nulls first, and with timestamps in UTC."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()

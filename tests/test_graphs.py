@@ -8,7 +8,7 @@ from clubtally.operators.communities import find_communities
 from clubtally.operators.components import connected_components
 from clubtally.plans.affinity import network
 from tests import brute_force
-from tests.support import ask, frame, settings, tuples
+from tests.support import ask, frame, tuples
 
 
 def groups_of(labelled: list[tuple]) -> set[frozenset]:
@@ -20,8 +20,7 @@ def test_long_chains_are_followed_across_batches(spark):
     chain, other_chain, star = nodes[:400], nodes[400:600], nodes[600:]
     edges = [*zip(chain, chain[1:]), *zip(other_chain, other_chain[1:])]
     edges += [(star[0], node) for node in star]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
-        components = tuples(connected_components(frame(spark, "a b", edges)))
+    components = tuples(connected_components(frame(spark, "a b", edges), edges_per_task=25))
     assert groups_of(components) == {frozenset(chain), frozenset(other_chain), frozenset(star)}
 
 
