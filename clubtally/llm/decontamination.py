@@ -55,7 +55,7 @@ def flag_contamination(
 ) -> DataFrame:
     """Per row, its `doc_id`, whether it is `contaminated`, and by which `item_ids`, ascending.
 
-    `n_reparameterised` counts the items that were found only with other values in their slots.
+    `n_reparameterised` counts the items that were found with other values in their slots.
     `benchmark` has an `item_id` and a `text`; items with the same text are all named.
 
     Null and empty texts match nothing, on either side, and long ones are searched to their end.
@@ -98,20 +98,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     else:
         hits = fan_out(windows, items, "window_hash")
 
-    def covers_enough(starts: str) -> Column:
-        distinct = F.array_distinct(F.flatten(F.collect_set(starts)))
-        places = F.transform(distinct, lambda at: F.sequence(at, at + matching.window - 1))
-        needed = F.least(F.lit(matching.min_tokens), "item.n_tokens")
-        return F.size(F.array_distinct(F.flatten(places))) >= needed
-
+    starts = F.array_distinct(F.flatten(F.collect_set("accepted")))
+    covered = F.transform(starts, lambda at: F.sequence(at, at + matching.window - 1))
     return (
         _alignments(hits, matching)
         .groupBy("doc_key", "item")
         .agg(
-            covers_enough("accepted").alias("is_found"),
-            covers_enough("verbatim").alias("is_verbatim"),
+            F.size(F.array_distinct(F.flatten(covered))).alias("n_covered"),
+            F.every(F.size("accepted") == F.size("verbatim")).alias("is_verbatim"),
         )
-        .where("is_found")
+        .where(F.col("n_covered") >= F.least(F.lit(matching.min_tokens), "item.n_tokens"))
         .select("doc_key", "item.item_id", "is_verbatim")
     )
 

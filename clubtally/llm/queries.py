@@ -25,7 +25,7 @@ URL_RULES = """
            ('example.org', '/es/', 'block'),
            ('example.org', '/en/1', 'block'),
            ('com', '/fr/', 'allow'),
-           ('com', '/de/', 'block') AS rules(host, path, verdict)
+           ('com', '/de/', 'block')
 """
 TOXIC_FROM = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -61,7 +61,7 @@ def linked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; by default allow it."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    judged = filter_urls(pages, spark.sql(URL_RULES))
+    judged = filter_urls(pages, spark.sql(URL_RULES).toDF("host", "path", "verdict"))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
