@@ -4,6 +4,7 @@ import re
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
-def name_key(name: Column | str) -> Column:
+def name_key(name: str) -> Column:
     """A name in composed form (NFC) and lower case, with single spaces; null if nothing is left.
 
-    Spark has no Unicode normalization, so this runs in Python on Arrow batches. The function
-    is nested so that it travels with the task, and executors don't need the package.
+    Spark has no Unicode normalization, so names beyond ASCII go through Python on Arrow batches.
+    The function is nested so that it travels with the task, and executors don't need the package.
     """
 
     @F.arrow_udf("string")
     def normalize(names: pa.Array) -> pa.Array:
-        composed = (unicodedata.normalize("NFC", text or "") for text in names.to_pylist())
-        keys = [WHITE_SPACE.sub(" ", text.lower()).strip(" ") or None for text in composed]
-        return pa.array(keys, pa.string())
-
-    return normalize(name)
+        composed = (unicodedata.normalize("NFC", text) for text in names.drop_null().to_pylist())
+        keys = [WHITE_SPACE.sub(" ", text.lower()) for text in composed]
+        return pc.replace_with_mask(names, names.is_valid(), pa.array(keys, names.type))
+
+    is_ascii = F.octet_length(name) == F.length(name)
+    plain = F.regexp_replace(F.lower(name), r"[\t-\r ]+", " ")
+    key = F.when(is_ascii, plain).otherwise(normalize(F.when(~is_ascii, F.col(name))))
+    return F.nullif(F.trim(key), F.lit(""))

@@ -41,6 +41,18 @@ def cell_mask(cell_minutes: int) -> Column:
     return F.expr(f"shiftleft(2L, {last}) - shiftleft(1L, {first})")
 
 
+def hours_touched() -> Column:
+    """Repeat a slot for each `hour` of the week that it touches, with its `minutes` as a mask."""
+
+    def bits_before(minute: str) -> str:
+        return f"shiftleft(1L, least(greatest({minute} - 60 * cell, 0), 60))"
+
+    part = f"""named_struct('hour', (iso_weekday - 1) * 24 + cell,
+                            'minutes', {bits_before("end_minute")} - {bits_before("start_minute")})"""
+    first, last = _outer_cells(60)
+    return F.expr(f"inline(transform(sequence({first}, {last}), cell -> {part}))")
+
+
 def clock_time(minute: str) -> Column:
     """Minutes since midnight as HH:MM; the end of the day is 24:00."""
     return F.format_string("%02d:%02d", F.floor(F.col(minute) / 60), F.col(minute) % 60)

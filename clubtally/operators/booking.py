@@ -9,7 +9,7 @@ from clubtally.functions.week import periods_clash
 from clubtally.operators.joins import lookup
 from clubtally.operators.ordered import first_rows
 from clubtally.operators.rows import union_all
-from clubtally.sources.workspace import materialize, materialize_counted
+from clubtally.sources.workspace import LoopScratch, materialize, materialize_counted
 
 # How many bids a resource hears in one pass. The others stay open for the next.
 BIDS_PER_PASS = 500
@@ -27,6 +27,7 @@ def book_resources(options: DataFrame, bids_per_pass: int = BIDS_PER_PASS) -> Da
     Options that have become impossible are then struck off, until none is left.
     """
     grants = []
+    scratch = LoopScratch(options.sparkSession)
     for pass_no in count():
         bookings = materialize(_settle(_bids(options, pass_no), bids_per_pass))
         granted = bookings.select(F.explode("requests").alias("request"), "resource")
@@ -39,11 +40,12 @@ def book_resources(options: DataFrame, bids_per_pass: int = BIDS_PER_PASS) -> Da
             .where("demand > 0")
         )
         still_free = F.col("booked").isNull() | ~periods_clash("periods", "booked")
-        options, n_options = materialize_counted(
-            lookup(wanted, bookings.drop("requests"), "resource", "left", skewed_like=options)
-            .where(still_free)
-            .select("request", "resource", "periods", "demand")
-        )
+        with scratch.next_pass():
+            options, n_options = materialize_counted(
+                lookup(wanted, bookings.drop("requests"), "resource", "left", skewed_like=options)
+                .where(still_free)
+                .select("request", "resource", "periods", "demand")
+            )
         if not n_options:
             return union_all(grants)
 

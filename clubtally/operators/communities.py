@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
-from clubtally.sources.workspace import materialize, materialize_measured
+from clubtally.sources.workspace import LoopScratch, materialize, materialize_measured
 
 # The search ends when a pass raises modularity, which is at most 1, by less than this.
 MIN_GAIN = 0.002
@@ -42,12 +42,15 @@ def _move_nodes(links: DataFrame) -> tuple[DataFrame, float]:
     )
     best, best_modularity = state, -1.0
     if found["volume"]:
+        # A pass only tells the modularity of the one before, and the best may be a pass older yet.
+        scratch = LoopScratch(links.sparkSession, keep=3)
         for pass_no in count():
-            proposed, scores = materialize_measured(
-                _best_moves(links, state, found["volume"], pass_no),
-                modularity=F.sum("share"),
-                n_moved=F.count_if("moved"),
-            )
+            with scratch.next_pass():
+                proposed, scores = materialize_measured(
+                    _best_moves(links, state, found["volume"], pass_no),
+                    modularity=F.sum("share"),
+                    n_moved=F.count_if("moved"),
+                )
             gain = scores["modularity"] - best_modularity
             if gain > 0:
                 best, best_modularity = state, scores["modularity"]
@@ -75,11 +78,11 @@ def _best_moves(links: DataFrame, state: DataFrame, volume: float, pass_no: int)
     others_mass = F.col("mass") - F.when(at_home, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("loop") - F.col("degree") * others_mass / volume
     share = (F.col("pull") - F.col("degree") * F.col("mass") / volume) / volume
-    # Two nodes must not just trade places, so a community's founder moves only towards a lower
-    # hash. The hash changes with every pass, so no move is ruled out for good.
-    may_move = (F.col("node") != F.col("community")) | (
-        F.xxhash64("target", F.lit(pass_no)) <= F.xxhash64("community", F.lit(pass_no))
-    )
+    # Two nodes must not just trade places, so a community's founder moves only towards more mass
+    # than its own. Ties go by a hash that changes with every pass.
+    there = F.struct("mass", F.xxhash64("target", F.lit(pass_no)))
+    here = F.struct("degree", F.xxhash64("community", F.lit(pass_no)))
+    may_move = (F.col("node") != F.col("community")) | (there >= here)
     return (
         options.where(may_move)
         .groupBy("node", "degree", "community")

@@ -4,7 +4,8 @@ A side is broadcast only if its size is within `spark.sql.autoBroadcastJoinThres
 both sides are shuffled, with every heavy key salted into pieces of ordinary size.
 
 Finding heavy keys reads a side an extra time. Where the left side is costly to compute, pass as
-`skewed_like` a stored table whose keys are distributed like its own.
+`skewed_like` a stored table whose keys are distributed like its own, or the `KeyProfile` of one,
+which any number of joins can share.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.rows import fits_broadcast, spread
-from clubtally.operators.skew import HeavyKey, heavy_keys
+from clubtally.operators.skew import HeavyKey, Profiled, heavy_keys
 from clubtally.session import shuffle_partitions
 
 SALTS = ["_left_salt", "_right_salt"]
@@ -28,7 +29,7 @@ def lookup(
     dimension: DataFrame,
     keys: str | Sequence[str],
     how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    skewed_like: Profiled | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with at most one row per key.
 
@@ -49,7 +50,7 @@ def lookup(
 
 
 def with_children(
-    parents: DataFrame, children: DataFrame, key: str, skewed_like: DataFrame | None = None
+    parents: DataFrame, children: DataFrame, key: str, skewed_like: Profiled | None = None
 ) -> DataFrame:
     """Left join of parents, one row per key, to any number of children."""
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
@@ -61,7 +62,7 @@ def fan_out(
     left: DataFrame,
     right: DataFrame,
     keys: str | Sequence[str],
-    skewed_like: DataFrame | None = None,
+    skewed_like: Profiled | None = None,
 ) -> DataFrame:
     """Inner join where a key may have many rows on both sides.
 
@@ -82,7 +83,7 @@ def fan_out(
     return left.join(right, keys).drop(*SALTS)
 
 
-def _matchable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _matchable(rows: Profiled, keys: Sequence[str]) -> Profiled:
     """The rows without null keys; an inner join drops the others before it shuffles."""
     return rows.dropna(subset=keys)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
-from clubtally.operators.skew import split_heavy
+from clubtally.operators.skew import Profiled, split_heavy
 from clubtally.session import shuffle_partitions, together
 from clubtally.sources.workspace import materialize
 
@@ -76,13 +76,28 @@ def running(
     )
 
 
+def running_by_weight(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    skewed_like: Profiled,
+    **measures: Running,
+) -> DataFrame:
+    """Like `running`, slicing only the heavy groups."""
+
+    def scan(part: DataFrame, is_heavy: bool) -> DataFrame:
+        return (running if is_heavy else _windowed)(part, keys, order, **measures)
+
+    return _by_weight(rows, keys, skewed_like, scan)
+
+
 def numbered(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
     size: str | None = None,
-    skewed_like: DataFrame | None = None,
+    skewed_like: Profiled | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, without gaps, and count them in the column `size`."""
 
@@ -131,7 +146,7 @@ def as_of(
     keys: Sequence[str],
     time: str,
     serial: str,
-    skewed_like: DataFrame | None = None,
+    skewed_like: Profiled | None = None,
 ) -> DataFrame:
     """Give each event the values in force for its key at its time.
 
@@ -156,7 +171,7 @@ def runs(
     order: Sequence[str],
     state: str,
     time: str,
-    skewed_like: DataFrame | None = None,
+    skewed_like: Profiled | None = None,
 ) -> DataFrame:
     """Condense each group to its unbroken runs of one `state`; a null state is a gap.
 
@@ -188,7 +203,7 @@ def runs(
 def _by_weight(
     rows: DataFrame,
     keys: Sequence[str],
-    skewed_like: DataFrame | None,
+    skewed_like: Profiled | None,
     process: Callable[[DataFrame, bool], DataFrame],
 ) -> DataFrame:
     """Process light and heavy groups apart. Without `skewed_like`, all count as heavy."""

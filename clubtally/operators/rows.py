@@ -3,14 +3,20 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clubtally.session import shuffle_partitions
 
 COPIES_PER_BLOCK = 10_000
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.range(0).to(StructType.fromDDL(schema)).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -3,15 +3,18 @@
 Keys are judged from a sample. That decides only how work is divided, never what comes out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from math import ceil, prod
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clubtally.operators.rows import spread, union_all
 from clubtally.session import shuffle_partitions
+from clubtally.sources.workspace import checkpoint_measured
 
 # A key is heavy if its work exceeds an average task's, divided by this.
 PIECES_PER_TASK = 4
@@ -27,21 +30,56 @@ class HeavyKey:
     n_rows: Sequence[float]
 
 
-def heavy_keys(keys: Sequence[str], *sides: DataFrame) -> list[HeavyKey]:
+class KeyProfile:
+    """Stands in for a table's key columns wherever heavy keys are sought.
+
+    The table is read once, when the first question comes, and each answer is remembered.
+    """
+
+    def __init__(self, columns: Sequence[str], draw_sample: Callable[[], DataFrame]):
+        self.columns = list(columns)
+        self.sample = cache(draw_sample)
+        self.heavy = cache(lambda *keys: _heavy_in_samples(keys, [self.sample()]))
+        self._filled = cache(
+            lambda *keys: KeyProfile(columns, lambda: self.sample().dropna(subset=keys))
+        )
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        sampled = rows.sample(PROBE_FRACTION, seed=0)
+        return cls(rows.columns, lambda: checkpoint_measured(sampled, n_rows=F.count("*"))[0])
+
+    def dropna(self, subset: Sequence[str]) -> Self:
+        """The profile of the rows that have no null in those columns."""
+        return self._filled(*subset)
+
+
+Profiled = DataFrame | KeyProfile
+
+
+def heavy_keys(keys: Sequence[str], *sides: Profiled) -> list[HeavyKey]:
     """The heavy keys, where a key's work is the product of its rows on all `sides`.
 
     Each has more than a fixed share of all work, so their number is bounded by the number of
     tasks, whatever the data.
     """
-    probes = union_all(
-        side.sample(PROBE_FRACTION, seed=number).select(
-            F.xxhash64(*keys).alias("hash"), F.lit(number).alias("side")
-        )
+    if len(sides) == 1 and isinstance(sides[0], KeyProfile):
+        return sides[0].heavy(*keys)
+    samples = [
+        side.sample() if isinstance(side, KeyProfile) else side.sample(PROBE_FRACTION, seed=number)
         for number, side in enumerate(sides)
+    ]
+    return _heavy_in_samples(keys, samples)
+
+
+def _heavy_in_samples(keys: Sequence[str], samples: Sequence[DataFrame]) -> list[HeavyKey]:
+    probes = union_all(
+        sample.select(F.xxhash64(*keys).alias("hash"), F.lit(number).alias("side"))
+        for number, sample in enumerate(samples)
     )
     n_rows = [
         F.expr(f"greatest(count_if(side = {number}) / {PROBE_FRACTION}D, 1)")
-        for number in range(len(sides))
+        for number in range(len(samples))
     ]
     n_tasks = shuffle_partitions(probes.sparkSession)
     n_pieces = PIECES_PER_TASK * n_tasks
@@ -59,7 +97,7 @@ def heavy_keys(keys: Sequence[str], *sides: DataFrame) -> list[HeavyKey]:
 
 
 def split_heavy(
-    rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame
+    rows: DataFrame, keys: Sequence[str], skewed_like: Profiled
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the light keys, and those of the heavy keys if `skewed_like` has any."""
     heavy = heavy_keys(keys, skewed_like)
@@ -70,7 +108,7 @@ def split_heavy(
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None, **totals: Column
+    rows: DataFrame, keys: Sequence[str], skewed_like: Profiled | None = None, **totals: Column
 ) -> DataFrame:
     """Add aggregates over each row's group, as a window would, for groups of any size.
 
@@ -87,7 +125,7 @@ def with_group_totals(
     return done.unionByName(heavy.join(F.broadcast(summed), "_group").drop("_group"))
 
 
-def gathered(rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> DataFrame:
+def gathered(rows: DataFrame, key: str, skewed_like: Profiled | None = None) -> DataFrame:
     """Shuffle rows by a key once, for all later groupings and joins by it or by more columns.
 
     If the key has a heavy value, the rows are left as they are. Each later step then shuffles for

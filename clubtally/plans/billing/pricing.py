@@ -63,7 +63,7 @@ def membership_fee(tables: GymTables) -> DataFrame:
 
 def priced_pairs(tables: GymTables, keep: Sequence[str] = ()) -> DataFrame:
     """Each enrolled pair whose activity can be charged, with that activity's `price_list` row."""
-    return pairs_with(tables.enrollments, price_list(tables.activities, keep))
+    return pairs_with(tables, price_list(tables.activities, keep))
 
 
 def charge_amounts() -> dict[str, Column]:

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.money import has_valid_price, money_sum
 from clubtally.operators.joins import lookup
-from clubtally.operators.rows import union_all
+from clubtally.operators.skew import KeyProfile
 from clubtally.plans.billing.pricing import price_columns
-from clubtally.plans.membership.register import (
-    HAS_BOTH_IDS,
-    PAIR,
-    enrolled_ids,
-    member_ids,
-    pairs_with,
-)
+from clubtally.plans.membership.register import counted_with, member_ids
 from clubtally.sources.tables import GymTables
 
 
@@ -36,21 +30,28 @@ def screen_enrollments(tables: GymTables, screened_members: DataFrame) -> DataFr
     )
     is_priced = has_valid_price().alias("is_priced")
     activities = tables.activities.select("activity_id", is_priced, *price_columns())
-    raw = tables.enrollments
-    pairs = pairs_with(raw, activities, "left")
-    pairs = lookup(pairs, members, "member_id", "left", skewed_like=enrolled_ids(raw))
+    # Rows without a member are frequent enough to be a heavy key, so they travel under the id of
+    # their activity. Whatever member that matches is ignored.
+    ids = tables.enrollments.selectExpr(
+        "coalesce(member_id, activity_id) AS member_id",
+        "activity_id",
+        "member_id IS NOT NULL AS has_member",
+    )
+    profile = KeyProfile.of(ids)
+    pairs = counted_with(ids, profile, activities, "left")
+    pairs = lookup(pairs, members, "member_id", "left", profile)
+    has_member = F.col("has_member")
     reason = (
-        F.when(F.isnull("is_registered"), "unknown_member")
+        F.when(~has_member | F.isnull("activity_id"), "null_id")
+        .when(F.isnull("is_registered"), "unknown_member")
         .when(F.isnotnull("member_fault"), F.col("member_fault"))
         .when(F.isnull("is_priced"), "unknown_activity")
         .when(~F.col("is_priced"), "bad_price")
     )
-    # Null ids are frequent enough to be heavy keys, so they are kept out of the large shuffles.
-    lacking = raw.where(~F.expr(HAS_BOTH_IDS)).groupBy(*PAIR).agg(F.count("*").alias("n_rows"))
-    lacking = lookup(lacking, activities, "activity_id", "left")
-    return union_all(
-        [pairs.withColumn("reason", reason), lacking.withColumn("reason", F.lit("null_id"))]
-    ).drop("is_registered", "member_fault", "is_priced")
+    own = {name: F.when(has_member, F.col(name)) for name in ("member_id", "is_gold")}
+    return pairs.withColumns({"reason": reason, **own}).drop(
+        "has_member", "is_registered", "member_fault", "is_priced"
+    )
 
 
 def charge_reconciliation(tables: GymTables) -> DataFrame:

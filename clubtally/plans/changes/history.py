@@ -10,6 +10,7 @@ from clubtally.plans.changes import versions
 from clubtally.plans.membership.register import PAIR, first_enrollments
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
+from clubtally.sources.workspace import materialize
 
 
 def member_type_history(tables: GymTables) -> DataFrame:
@@ -79,11 +80,13 @@ def charges_at_join_time(tables: GymTables) -> DataFrame:
         ("activity_id", prices, tables.price_changes),
         ("member_id", memberships, tables.member_changes),
     ):
-        traffic = tables.enrollment_changes.select(key).union(log.select(key))
+        # Heavy and light keys are looked up apart, and each part reads the joins.
+        joins = materialize(joins)
+        traffic = joins.select(key).union(log.select(key))
         joins = as_of(joins, values, [key], *versions.ORDER, skewed_like=traffic)
     joins = joins.select("*", "membership.type_id")
     can_be_charged = F.isnotnull("is_gold") & has_valid_price()
     amount_due = F.when(can_be_charged, money(F.col("extra_fee") - if_gold(gold_rebate())))
-    return lookup(joins, tables.member_types, "type_id", "left").select(
+    return lookup(joins, tables.member_types, "type_id", "left", tables.members).select(
         "change_id", *PAIR, "type_id", *versions.PRICE_COLUMNS, amount_due.alias("amount_due")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import fits_broadcast, spread
-from clubtally.operators.skew import gathered, heavy_keys
+from clubtally.operators.skew import KeyProfile, Profiled, gathered, heavy_keys
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
 
@@ -48,6 +48,11 @@ def enrolled_pairs(enrollments: DataFrame) -> DataFrame:
     return enrolled_ids(enrollments).distinct()
 
 
+def pair_profile(tables: GymTables) -> KeyProfile:
+    """How the enrollments that have both ids are distributed."""
+    return tables.profile("enrollments").dropna(PAIR)
+
+
 def stored_pairs(enrollments: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The enrolled pairs, optionally `among` some activities, materialized for repeated reading.
 
@@ -57,13 +62,20 @@ def stored_pairs(enrollments: DataFrame, among: DataFrame | None = None) -> Data
     return materialize(pairs if among is None else in_activities(pairs, among, enrollments))
 
 
-def in_activities(pairs: DataFrame, activities: DataFrame, skewed_like: DataFrame) -> DataFrame:
+def in_activities(pairs: DataFrame, activities: DataFrame, skewed_like: Profiled) -> DataFrame:
     """Keep the pairs of the given activities."""
     return lookup(pairs, activities.select("activity_id"), "activity_id", "left_semi", skewed_like)
 
 
-def pairs_with(enrollments: DataFrame, activities: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each enrolled pair, with its number of rows `n_rows`, to its activity.
+def pairs_with(tables: GymTables, activities: DataFrame) -> DataFrame:
+    """Join each enrolled pair, with its number of rows `n_rows`, to its activity."""
+    return counted_with(enrolled_ids(tables.enrollments), pair_profile(tables), activities)
+
+
+def counted_with(
+    ids: DataFrame, profile: KeyProfile, activities: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join each distinct row of `ids`, with its number of repeats `n_rows`, to its activity.
 
     Repeats are removed in a shuffle by member that later steps by member reuse. So a join that
     needs its own shuffle comes before that one, and a broadcast join after it. Only if a member
@@ -71,15 +83,14 @@ def pairs_with(enrollments: DataFrame, activities: DataFrame, how: str = "inner"
     """
 
     def collapsed(rows: DataFrame) -> DataFrame:
-        others = (F.first(name).alias(name) for name in rows.columns if name not in PAIR)
-        return rows.groupBy(*PAIR).agg(F.count("*").alias("n_rows"), *others)
+        others = (F.first(name).alias(name) for name in rows.columns if name not in ids.columns)
+        return rows.groupBy(*ids.columns).agg(F.count("*").alias("n_rows"), *others)
 
-    ids = enrolled_ids(enrollments)
-    if heavy_keys(["member_id"], ids):
-        return lookup(collapsed(ids), activities, "activity_id", how, skewed_like=ids)
+    if heavy_keys(["member_id"], profile):
+        return lookup(collapsed(ids), activities, "activity_id", how, profile)
     if fits_broadcast(activities):
         return lookup(collapsed(spread(ids, "member_id")), activities, "activity_id", how)
-    return collapsed(spread(lookup(ids, activities, "activity_id", how), "member_id"))
+    return collapsed(spread(lookup(ids, activities, "activity_id", how, profile), "member_id"))
 
 
 def first_enrollments(enrollments: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def class_sizes(pairs: DataFrame) -> DataFrame:
 def with_typed_member(pairs: DataFrame, tables: GymTables) -> DataFrame:
     """Keep the enrollments of members who can be billed, adding their columns and their type's."""
     members = settled_members(tables.members)
-    named = lookup(pairs, members, "member_id", skewed_like=tables.enrollments)
+    named = lookup(pairs, members, "member_id", skewed_like=pair_profile(tables))
     return lookup(named, tables.member_types, "type_id", skewed_like=tables.members)
 
 
@@ -114,9 +125,8 @@ def gold_members(tables: GymTables) -> DataFrame:
 
 def member_activities(tables: GymTables) -> DataFrame:
     """Each settled member's known activities, whatever their type and the activity's price."""
-    raw = tables.enrollments
     members = settled_members(tables.members)
-    pairs = pairs_with(raw, tables.activities.select("activity_id", "activity_name"))
-    return lookup(pairs, members, "member_id", skewed_like=raw).select(
+    pairs = pairs_with(tables, tables.activities.select("activity_id", "activity_name"))
+    return lookup(pairs, members, "member_id", skewed_like=pair_profile(tables)).select(
         "member_id", "member_name", "activity_id", "activity_name"
     )

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from clubtally.operators.ordered import numbered
 from clubtally.plans.membership.register import (
-    HAS_BOTH_IDS,
     first_enrollments,
     in_activities,
+    pair_profile,
     with_typed_member,
 )
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
+from clubtally.sources.workspace import materialize
 
 
 def class_rosters(tables: GymTables) -> DataFrame:
     """Each known activity's members, numbered in order of sign-up with the undated ones last."""
-    raw = tables.enrollments.where(HAS_BOTH_IDS)
-    pairs = in_activities(first_enrollments(raw), tables.activities, skewed_like=raw)
+    profile = pair_profile(tables)
+    pairs = in_activities(first_enrollments(tables.enrollments), tables.activities, profile)
     entries = with_typed_member(pairs, tables).select(
         "activity_id",
         "member_id",
@@ -27,7 +28,9 @@ def class_rosters(tables: GymTables) -> DataFrame:
         F.isnull("first_enrolled_at").alias("is_undated"),
     )
     order = ["is_undated", "first_enrolled_at", "member_id"]
-    rosters = numbered(entries, ["activity_id"], order, "roster_no", "class_size", skewed_like=raw)
+    # Large and small classes are numbered apart, and would each compute the entries anew.
+    entries = materialize(entries)
+    rosters = numbered(entries, ["activity_id"], order, "roster_no", "class_size", profile)
     return rosters.drop("is_undated")
 
 

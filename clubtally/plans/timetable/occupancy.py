@@ -65,7 +65,7 @@ def hourly_demand(tables: GymTables) -> DataFrame:
     )
     figures = ("n_slots", "n_rooms", "n_members", "peak_slots")
     return (
-        union_all([peaks, supply, _members_per_hour(slots, tables.enrollments)])
+        union_all([peaks, supply, _members_per_hour(slots, tables)])
         .groupBy(*HOUR)
         .agg(*(F.coalesce(F.max(figure), F.lit(0)).alias(figure) for figure in figures))
     )
@@ -98,7 +98,7 @@ def _stretches(slots: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _members_per_hour(slots: DataFrame, enrollments: DataFrame) -> DataFrame:
+def _members_per_hour(slots: DataFrame, tables: GymTables) -> DataFrame:
     """The exact number of distinct members per hour, without a row per member, slot and hour.
 
     The hours of an activity are one 24-bit mask per weekday. A member's hours are the bitwise OR
@@ -112,7 +112,7 @@ def _members_per_hour(slots: DataFrame, enrollments: DataFrame) -> DataFrame:
         .toDF("activity_id", *days)
     )
     member_hours = (
-        pairs_with(enrollments, activity_hours)
+        pairs_with(tables, activity_hours)
         .groupBy("member_id")
         .agg(F.array(*(F.bit_or(day) for day in days)).alias("masks"))
     )

@@ -25,7 +25,7 @@ def member_weekly_schedule(tables: GymTables) -> DataFrame:
         .agg(F.collect_list(slot).alias("slots"))
     )
     return (
-        pairs_with(tables.enrollments, programmes)
+        pairs_with(tables, programmes)
         .groupBy("member_id")
         .agg(F.sort_array(F.flatten(F.collect_list("slots"))).alias("slots"))
         .withColumns(

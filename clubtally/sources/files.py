@@ -48,6 +48,11 @@ class Folder:
         if not self._files.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
+    def move_to(self, name: str, other: "Folder") -> None:
+        """Move a file to another folder of the same file system."""
+        if not self._files.rename(self._child(name), other._child(name)):
+            raise OSError(f"could not move {self.path}/{name} to {other.path}")
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

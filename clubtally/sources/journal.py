@@ -14,7 +14,7 @@ A journal has one writer at a time.
 
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Self
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from clubtally.session import concurrently
 from clubtally.sources.files import Folder
 from clubtally.sources.tables import table_path
-from clubtally.sources.workspace import output_folder
+from clubtally.sources.workspace import output_folder, scratch_scope
 
 MANIFEST = "_published.json"
 
@@ -66,8 +66,11 @@ class Entry:
     def read(self, table: str) -> DataFrame:
         return read_entries([self], table)
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.partitionBy(*partition_by).parquet(table_path(self.path, table))
+    def write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
+    ) -> None:
+        writer = rows.write.options(**options).partitionBy(*partition_by)
+        writer.parquet(table_path(self.path, table))
         self.schemas[table] = rows.schema.jsonValue()
 
     def write_empty(self, table: str, schema: str) -> None:
@@ -94,14 +97,15 @@ class Journal:
         self.spark = spark
         self.path = output_folder(spark, folder)
         self._folder = Folder(spark, self.path)
+        # A published entry never changes, so its manifest is looked for and opened only once.
+        self._known: dict[str, Entry] = {}
 
     def newest_first(self) -> Iterator[Entry]:
         """The published entries, by falling number."""
-        for name in reversed(self._folder.names()):
-            if name.partition("-")[0].isdigit():
-                entry = Entry(self._folder, name)
-                if entry.is_published():
-                    yield entry
+        return self._published(reversed(self._folder.names()))
+
+    def first(self) -> Entry | None:
+        return next(self._published(self._folder.names()), None)
 
     def latest(self) -> Entry | None:
         return next(self.newest_first(), None)
@@ -113,9 +117,13 @@ class Journal:
 
     @contextmanager
     def publish(self) -> Iterator[Entry]:
-        """Open the next entry, and publish it if the block ends without an error."""
+        """Open the next entry, and publish it if the block ends without an error.
+
+        Whatever the block materializes is freed at its end.
+        """
         entry = Entry.draft(self._folder, self.next_number())
-        yield entry
+        with scratch_scope(self.spark):
+            yield entry
         if self.next_number() != entry.number:
             raise RuntimeError(f"another writer has published to {self.path} in the meantime")
         entry.seal()
@@ -135,6 +143,15 @@ class Journal:
             raise LookupError(f"{self.path} has no published table {table!r}")
         return read_entries(entries, table)
 
+    def _published(self, names: Iterable[str]) -> Iterator[Entry]:
+        for name in names:
+            if name in self._known:
+                yield self._known[name]
+            elif name.partition("-")[0].isdigit():
+                entry = Entry(self._folder, name)
+                if entry.is_published():
+                    yield self._known.setdefault(name, entry)
+
 
 def read_entries(entries: Sequence[Entry], table: str) -> DataFrame:
     """The rows that the given entries hold of a table, in one scan."""

@@ -48,6 +48,7 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
     "price_changes": {"change_id": "bigint", **ACTIVITY_ID, **PRICE, **CHANGE_TIMES},
     "signup_lines": {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
+    "room_sites": {"room_id": "bigint", "site_id": "bigint", "capacity": "int"},
 }
 
 # The tables that together describe the gym at one moment; the others record what came after.

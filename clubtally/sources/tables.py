@@ -7,8 +7,9 @@ from typing import Literal, Self
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from clubtally.operators.skew import KeyProfile
 from clubtally.session import concurrently
-from clubtally.sources.schemas import COLUMNS, ddl
+from clubtally.sources.schemas import COLUMNS, PRIMARY_KEYS, ddl
 
 WriteMode = Literal["create", "append", "replace_partitions"]
 SAVE_MODES = {"create": "errorifexists", "append": "append", "replace_partitions": "overwrite"}
@@ -73,6 +74,7 @@ class GymTables:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = cache(open_table)
+        self._profiles: dict[str, KeyProfile] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, verify: bool = False) -> Self:
@@ -92,6 +94,13 @@ class GymTables:
         """Open tables now and side by side, so that a missing one stops a job before it starts."""
         concurrently(spark, self._open, names)
 
+    def profile(self, table: str) -> KeyProfile:
+        """How a table's ids are distributed. All joins that are given it share one reading."""
+        if table not in self._profiles:
+            ids = [name for name in self[table].columns if name in PRIMARY_KEYS.values()]
+            self._profiles[table] = KeyProfile.of(self[table].select(*ids))
+        return self._profiles[table]
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._open(table)
 

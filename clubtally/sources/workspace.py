@@ -1,18 +1,27 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
+import io
 import tempfile
+import zipfile
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clubtally.sources.files import TemporaryFolder
 
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +48,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Spark its true size.
     """
     spark = spark or rows.sparkSession
-    scratch = _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
-    path = f"{scratch.path}/{uuid4().hex}"
+    path = f"{_current_scratch(spark).path}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -70,12 +78,59 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized inside the block at its end, not when the application ends."""
     scratch = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with _materializing_in(scratch):
+            yield
+    finally:
+        scratch.release()
+
+
+class LoopScratch:
+    """Frees what a pass of a loop has materialized as soon as `keep` later passes are done."""
+
+    def __init__(self, spark: SparkSession, keep: int = 1):
+        self._parent = _current_scratch(spark)
+        self._keep = keep
+        self._passes: deque[TemporaryFolder] = deque()
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        self._passes.append(TemporaryFolder(self._parent.spark, self._parent.path))
+        with _materializing_in(self._passes[-1]):
+            yield
+        if len(self._passes) > self._keep:
+            self._passes.popleft().release()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let executors import this library, whether or not it is installed there."""
+    package = Path(__file__).parents[1]
+    # A package that is no folder came as an archive, which spark-submit has distributed already.
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as files:
+            for module in package.rglob("*.py"):
+                files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder = _session_scratch(spark, shared_folder(spark))
+        name = f"{package.name}-{uuid4().hex}.zip"
+        folder.write_bytes(name, archive.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        _shipped_to.add(spark.sparkContext)
+
+
+@contextmanager
+def _materializing_in(scratch: TemporaryFolder) -> Iterator[None]:
     token = _scoped_scratch.set(scratch)
     try:
         yield
     finally:
         _scoped_scratch.reset(token)
-        scratch.release()
+
+
+def _current_scratch(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
 
 
 def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:

@@ -140,4 +140,5 @@ def awkward_rows(seed: int, n_members: int = 120) -> dict[str, list[tuple]]:
             ),
         ),
         "signup_lines": [(n, f"desk-{n % 3}.csv", line) for n, line in enumerate(SIGNUP_LINES)],
+        "room_sites": [(0, 1, 30), (1, 1, 4), (2, 2, 12), (5, 2, 0)],
     }

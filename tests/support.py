@@ -72,6 +72,18 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list has the rows that each of its stages read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same table, except that computing it fails."""
     return rows.where(F.assert_true(F.xxhash64(*rows.columns) == 0, "injected fault").isNull())

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from clubtally.operators.joins import fan_out, lookup, with_children
 from clubtally.operators.rows import fits_broadcast, repeat_rows
 from clubtally.operators.skew import heavy_keys
+from clubtally.operators.sieve import sieve
 from tests.support import largest_task_share, settings, tuples
 
 
@@ -73,3 +74,9 @@ def test_repeat_rows_spreads_a_huge_count(spark, no_broadcast):
     summary = copies.groupBy("id").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
     assert tuples(summary) == [(1, 2, 2, 2), (2, 500_001, 500_001, 500_001)]
     assert largest_task_share(copies) < 1 / 5
+
+
+def test_a_sieve_passes_every_wanted_key_and_few_others(spark):
+    passed, rest = map(tuples, sieve(spark.range(20_000), spark.range(0, 20_000, 10), "id"))
+    assert sorted(passed + rest) == [(key,) for key in range(20_000)]
+    assert not any(key % 10 == 0 for (key,) in rest) and len(passed) < 2_300

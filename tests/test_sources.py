@@ -9,9 +9,10 @@ import pytest
 from clubtally import GymTables, Journal
 from clubtally.session import concurrently
 from clubtally.sources.batches import batches_by_receipt
+from clubtally.sources.files import Folder
 from clubtally.sources.keyed import KeyedTable
 from clubtally.sources.tables import SchemaMismatch, TableExists, read_table, write_table
-from clubtally.sources.workspace import materialize, scratch_scope, shared_folder
+from clubtally.sources.workspace import LoopScratch, materialize, scratch_scope, shared_folder
 from tests.support import failing, frame, tuples
 
 
@@ -105,10 +106,29 @@ def test_batches_divide_a_log_in_order_of_receipt(spark, awkward_dir):
     assert sum(batches, []) == tuples(log)
 
 
-def test_a_scope_frees_only_its_own_intermediate_results(spark):
-    def file_of(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def test_no_manifest_is_opened_twice(journal, monkeypatch):
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda *file: opened.append(file) or read_text(*file))
+    for n_entries in range(1, 8):
+        with journal.publish():
+            pass
+        assert [entry.notes for entry in journal.newest_first()] == [{}] * n_entries
+        assert len(opened) == n_entries
+
+
+def file_of(rows) -> Path:
+    return Path(urlparse(rows.inputFiles()[0]).path)
 
+
+def test_a_loop_keeps_only_its_latest_passes(spark):
+    scratch, files = LoopScratch(spark, keep=2), []
+    for _ in range(4):
+        with scratch.next_pass():
+            files.append(file_of(materialize(spark.range(3))))
+    assert [file.exists() for file in files] == [False, False, True, True]
+
+
+def test_a_scope_frees_only_its_own_intermediate_results(spark):
     outside = file_of(materialize(spark.range(3)))
     with scratch_scope(spark):
         inside = file_of(*concurrently(spark, materialize, [spark.range(3)]))
