@@ -1,23 +1,17 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clubtally.llm.corpus import whole_text
-from clubtally.sources.files import TemporaryFolder
-from clubtally.sources.workspace import shared_folder
+from clubtally.sources.workspace import ship_library
 
 # Arrays derived from this much text still fit a processor's cache.
 PIECE_BYTES = 1 << 20
@@ -72,23 +66,3 @@ def pieces(
         starts = np.flatnonzero(np.diff(piece_of_row, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, whether or not it is installed there."""
-    _ship(spark.sparkContext, shared_folder(spark))
-
-
-@cache
-def _ship(context: SparkContext, parent: str) -> None:
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # Imported from an archive, which spark-submit has already distributed.
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = TemporaryFolder(SparkSession.active(), parent)
-    name = f"{package.name}-{Path(folder.path).name}.zip"
-    folder.write_bytes(name, archive.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")

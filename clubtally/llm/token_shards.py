@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubtally.llm.corpus import whole_text
-from clubtally.llm.tasks import Columns, map_batches, pieces, ship_library
+from clubtally.llm.tasks import Columns, map_batches, pieces
 from clubtally.llm.tokenizing import Vocabulary
 from clubtally.llm.wavelet import WaveletMatrix
 from clubtally.llm.words import offsets_of
@@ -60,7 +60,6 @@ class TokenShards:
         texts, and a repeated row is written each time. An empty table gives no shards.
         """
         spark = docs.sparkSession
-        ship_library(spark)
         shared = spark.sparkContext.broadcast(vocabulary)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

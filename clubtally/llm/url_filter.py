@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.llm.bloom import MAX_BYTES, BloomCascade
-from clubtally.llm.tasks import ship_library
 from clubtally.llm.words import as_lists, offsets_of
+from clubtally.sources.workspace import ship_library
 
 URL = "://([^/?#]*)([^?#]*)"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -1,4 +1,3 @@
-import os
 import zlib
 from math import copysign, exp, sqrt
 
@@ -62,8 +61,8 @@ def test_without_examples_everything_is_even(spark):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
-def test_held_out_documents_are_classified_well(spark, medium_dir):
-    data_dir = os.path.join(os.path.dirname(medium_dir), "sf0.1")
+def test_held_out_documents_are_classified_well(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, data_dir).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 4 == 2) for key, row in rows.items())
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
