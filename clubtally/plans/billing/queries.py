@@ -18,26 +18,31 @@ def member_bill(
     return run.run_billing(tables, Journal(spark, output_dir), strict).read("bills")
 
 
-def billing_run_restart(
+def billing_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
-    drill: bool = True,
 ) -> DataFrame:
-    """Start or resume a billing run in batches, and total the published bills per type.
+    """Start or resume a billing run in batches, and total the published bills per type."""
+    journal = Journal(spark, output_dir)
+    run.bill_in_batches(GymTables.read(spark, data_dir, verify=True), journal, n_batches)
+    return run.control_totals(journal.read_appended("bills"))
 
-    As a `drill`, the run is first stopped with its second batch written but not published, and
-    is started once more after it has finished. The totals then show that recovery works.
+
+def billing_run_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rehearse the recovery of `billing_run`: stop it partway, resume it, and start it once more.
+
+    The stop comes with the second batch written but not published.
     """
     tables = GymTables.read(spark, data_dir, verify=True)
     journal = Journal(spark, output_dir)
-    if drill:
-        with suppress(run.RunStopped):
-            run.bill_in_batches(tables, journal, n_batches, lambda batch_no: batch_no == 1)
-        run.bill_in_batches(tables, journal, n_batches)
-    run.bill_in_batches(tables, journal, n_batches)
-    return run.control_totals(journal.read_appended("bills"))
+    with suppress(run.RunStopped):
+        run.bill_in_batches(tables, journal, DEFAULT_BATCHES, lambda batch_no: batch_no == 1)
+    run.bill_in_batches(tables, journal, DEFAULT_BATCHES)
+    return billing_run(spark, data_dir, journal.path)
 
 
 def member_statements(

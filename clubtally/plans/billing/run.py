@@ -9,11 +9,14 @@ from clubtally.functions.money import money_sum
 from clubtally.plans.billing import pricing
 from clubtally.plans.billing.screening import screen_enrollments, screen_members
 from clubtally.plans.loading.audit import require_integrity
+from clubtally.plans.membership.register import enrolled_ids
+from clubtally.session import together
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
 
 BILLING_TABLES = ("member_types", "members", "activities", "enrollments")
+DIVIDED_TABLES = ("members", "enrollments")
 # A missing name or time changes no amount, so it doesn't stop even a strict run.
 DESCRIPTIVE_COLUMNS = ("type_name", "member_name", "activity_name", "enrolled_at", "received_at")
 
@@ -58,15 +61,17 @@ def bill_in_batches(
 
     Members are divided by a hash of their id, and batch n is the journal's entry n, so the
     journal itself records how far the run has come. A restart does only the missing batches.
-    `should_stop` is asked just before each batch is published.
+    The inputs are copied once, divided by batch, so a batch reads only its own share and a
+    restart bills the tables as they were at the start. `should_stop` is asked just before each
+    batch is published.
     """
     _require_same_division(journal, n_batches)
     pending = list(range(journal.next_number(), n_batches))
+    inputs = _staged_inputs(tables, Journal(journal.spark, f"{journal.path}/inputs"), n_batches)
+    staged = GymTables(inputs.read)
     for batch_no in pending:
-        in_batch = F.pmod(F.xxhash64("member_id"), F.lit(n_batches)) == batch_no
-        batch = tables.replace(
-            members=tables.members.where(in_batch), enrollments=tables.enrollments.where(in_batch)
-        )
+        in_batch = F.col("batch_no") == batch_no
+        batch = staged.replace(**{name: staged[name].where(in_batch) for name in DIVIDED_TABLES})
         with journal.publish() as entry:
             entry.notes["n_batches"] = n_batches
             entry.write("bills", pricing.bills(batch).select(*pricing.BILL_COLUMNS, "type_id"))
@@ -84,6 +89,23 @@ def control_totals(bills: DataFrame) -> DataFrame:
     )
 
 
+def _staged_inputs(tables: GymTables, journal: Journal, n_batches: int) -> Entry:
+    """The run's copy of its tables, which is made if there is none yet."""
+    _require_same_division(journal, n_batches)
+    if not journal.latest():
+        needed = tables.replace(enrollments=enrolled_ids(tables.enrollments))
+        batch_no = F.pmod(F.xxhash64("member_id"), F.lit(n_batches))
+        with journal.publish() as entry, together(journal.spark) as start:
+            entry.notes["n_batches"] = n_batches
+            for name in BILLING_TABLES:
+                if name in DIVIDED_TABLES:
+                    divided = needed[name].withColumn("batch_no", batch_no)
+                    start(entry.write, name, divided, ["batch_no"])
+                else:
+                    start(entry.write, name, needed[name])
+    return journal.latest()
+
+
 def _require_same_division(journal: Journal, n_batches: int) -> None:
     latest = journal.latest()
     if latest and latest.notes.get("n_batches") != n_batches:
