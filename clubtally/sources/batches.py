@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 DEFAULT_BATCHES = 3
 
 
-def batches_by_receipt(log: DataFrame, n_batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
+def batches_by_receipt(
+    log: DataFrame, n_batches: int = DEFAULT_BATCHES, after_micros: int | None = None
+) -> list[DataFrame]:
     """Divide all rows among equally long periods of `received_at`, the earliest first.
 
     Logs are stored roughly in order of receipt, so a batch reads little more than its own files.
+    With `after_micros`, only later rows count, and there is no batch if there is no such row.
     """
+    if after_micros is not None:
+        log = log.where(F.col("received_at") > F.timestamp_micros(F.lit(after_micros)))
     received = F.unix_micros("received_at")
     first, last = log.agg(F.min(received), F.max(received)).first()
     if first is None:
-        return [log]
+        return [log] if after_micros is None else []
     length = (last - first) // n_batches + 1
     return [
         log.where(

@@ -1,12 +1,23 @@
-"""Upserts and deletes on a published table, without rewriting it for every batch."""
+"""Upserts and deletes on a published table, without rewriting it for every batch.
+
+Rows are stored in order of a hash bucket of their first key, in small Parquet pages. A read for
+some keys names their buckets, and Parquet's page index skips all other pages.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubtally.sources.journal import Entry, Journal, read_entries
+from clubtally.sources.workspace import materialize
+
+N_BUCKETS = 1 << 16
+# Keys that fall in more buckets than this would skip too few pages to be worth a filter.
+MAX_BUCKETS_NAMED = 1_000
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -24,7 +35,7 @@ class KeyedTable:
 
     def create(self, entry: Entry, rows: DataFrame) -> None:
         """Write a full copy."""
-        entry.write(self.name, rows)
+        self._write(entry, self.name, rows)
 
     def upsert(self, entry: Entry, rows: DataFrame, deleted_if: str | None = None) -> None:
         """Store `rows` under their keys; where their flag `deleted_if` is set, remove the key."""
@@ -33,14 +44,14 @@ class KeyedTable:
             versions = versions.withColumnRenamed(deleted_if, "_deleted")
         else:
             versions = versions.withColumn("_deleted", F.lit(False))
-        _, upserts = self._entries()
-        if len(upserts) < self.compact_after:
-            entry.write(self._upserts_name, versions)
+        if len(self._entries()[1]) < self.compact_after:
+            self._write(entry, self._upserts_name, versions)
         else:
-            self.create(entry, self._current(self._versions().unionByName(versions)))
+            self.create(entry, self._overlaid(self.read(), versions))
 
     def add(self, entry: Entry, amounts: DataFrame) -> None:
         """Add the other columns of `amounts`, one row per key, to what is stored under it."""
+        amounts = materialize(amounts)
         stored = self.read(among=amounts.select(*self.keys))
         sums = (
             F.sum(column).cast(kind).alias(column)
@@ -50,11 +61,18 @@ class KeyedTable:
         self.upsert(entry, stored.unionByName(amounts).groupBy(*self.keys).agg(*sums))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The published rows, or just those that match `among` on the key columns it has."""
-        versions = self._versions()
+        """The published rows, or those that match `among` on its columns: the first keys."""
+        full_copy, upserts = self._entries()
+        parts = [full_copy.read(self.name)]
+        if upserts:
+            parts.append(read_entries(upserts, self._upserts_name))
         if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
-        return self._current(versions)
+            named = among.select(self._bucket()).distinct().take(MAX_BUCKETS_NAMED + 1)
+            if len(named) <= MAX_BUCKETS_NAMED:
+                is_named = F.expr(f"_bucket IN ({', '.join(str(row[0]) for row in named) or -1})")
+                parts = [own.where(is_named) if "_bucket" in own.columns else own for own in parts]
+            parts = [own.join(among, among.columns, "left_semi") for own in parts]
+        return reduce(self._overlaid, (own.drop("_bucket") for own in parts))
 
     @property
     def _upserts_name(self) -> str:
@@ -70,19 +88,23 @@ class KeyedTable:
                 upserts.append(entry)
         raise LookupError(f"{self.journal.path} has no published table {self.name!r}")
 
-    def _versions(self) -> DataFrame:
-        full_copy, upserts = self._entries()
-        versions = full_copy.read(self.name).withColumns(
-            {"_entry": F.lit(full_copy.number), "_deleted": F.lit(False)}
-        )
-        if upserts:
-            versions = versions.unionByName(read_entries(upserts, self._upserts_name))
-        return versions
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(N_BUCKETS)).cast("int").alias("_bucket")
 
-    def _current(self, versions: DataFrame) -> DataFrame:
+    def _write(self, entry: Entry, name: str, rows: DataFrame) -> None:
+        ordered = rows.select("*", self._bucket()).sortWithinPartitions("_bucket")
+        entry.write(name, ordered, **SMALL_PAGES)
+
+    def _overlaid(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        """The rows after upserts. Only those are sorted; the others just pass an anti join."""
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_entry"))
-        return (
-            versions.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _deleted")
-            .drop("_age", "_entry", "_deleted")
-        )
+        aged = versions.withColumn("_age", F.row_number().over(newest_first))
+        untouched = rows.join(versions, list(self.keys), "left_anti").select(*rows.columns)
+        return untouched.union(aged.where("_age = 1 AND NOT _deleted").select(*rows.columns))
+
+
+class FixedTable(KeyedTable):
+    """A keyed table that a journal's first entry creates and no later one changes."""
+
+    def _entries(self) -> tuple[Entry, list[Entry]]:
+        return self.journal.first(), []

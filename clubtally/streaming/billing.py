@@ -7,10 +7,9 @@ from clubtally.functions.money import from_cents, if_gold, money
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
 from clubtally.plans.billing.pricing import charge_amounts, price_list
-from clubtally.plans.billing.screening import screen_enrollments, screen_members
 from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR, typed_members
 from clubtally.sources.journal import Entry
-from clubtally.sources.keyed import KeyedTable
+from clubtally.sources.keyed import FixedTable, KeyedTable
 from clubtally.sources.schemas import ddl
 from clubtally.streaming.job import StreamingJob, first_arrivals
 
@@ -79,20 +78,26 @@ class ChargeLedger(StreamingJob):
         "quarantine": ddl("enrollments"),
     }
 
+    @property
+    def members(self) -> FixedTable:
+        return FixedTable(self.journal, "members", ["member_id"])
+
     def set_up(self, entry: Entry) -> None:
-        entry.write("members", screen_members(self.tables).select("member_id", "is_gold", "reason"))
+        self.members.create(entry, typed_members(self.tables).select("member_id", "is_gold"))
 
     def stream(self, enrollments: DataFrame) -> DataFrame:
         return union_all([enrollments.where(~F.expr(HAS_BOTH_IDS)), new_pairs(enrollments)])
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        arrived = self.tables.replace(enrollments=batch.where(HAS_BOTH_IDS))
-        screened = screen_enrollments(arrived, self.journal.read("members"))
-        is_charged = F.isnull("reason")
+        pairs = batch.where(HAS_BOTH_IDS).select(*PAIR)
+        members = self.members.read(among=pairs.select("member_id").distinct())
+        priced = lookup(pairs, price_list(self.tables.activities), "activity_id", "left")
+        screened = lookup(priced, members, "member_id", "left", skewed_like=pairs)
+        is_charged = F.isnotnull("is_gold") & F.isnotnull("extra_fee")
         status = (
             F.when(is_charged, "charged")
-            .when(F.col("reason").isin("unknown_activity", "bad_price"), "bad_activity")
-            .otherwise("bad_member")
+            .when(F.isnull("is_gold"), "bad_member")
+            .otherwise("bad_activity")
         )
         amount_due = F.when(is_charged, charge_amounts()["amount_due"])
         entry.write_all(

@@ -10,8 +10,8 @@ from clubtally.operators.rows import union_all
 from clubtally.plans.changes import versions
 from clubtally.plans.membership.register import PAIR
 from clubtally.session import together
-from clubtally.sources.journal import Entry, Journal
-from clubtally.sources.keyed import KeyedTable
+from clubtally.sources.journal import Entry
+from clubtally.sources.keyed import FixedTable, KeyedTable
 from clubtally.sources.workspace import materialize
 from clubtally.streaming.job import StreamingJob, first_arrivals
 
@@ -32,12 +32,18 @@ class QuickCancellations(StreamingJob):
                             joined_at timestamp, left_at timestamp""",
     }
 
+    @property
+    def events(self) -> KeyedTable:
+        return KeyedTable(self.journal, "events", [*PAIR, "change_id"])
+
     def stream(self, enrollment_changes: DataFrame) -> DataFrame:
         return first_arrivals(versions.enrollment_changes(enrollment_changes))
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        events = _with_history(batch, self.journal, PAIR)
-        entry.write_all(events=batch, cancellations=_new_cancellations(events))
+        with together(self.spark) as start:
+            start(self.events.upsert, entry, batch)
+            events = _with_history(batch, self.events, PAIR)
+            entry.write("cancellations", _new_cancellations(events))
 
     def result(self) -> DataFrame:
         return self.journal.read_appended("cancellations")
@@ -52,23 +58,36 @@ class OrphanJoins(StreamingJob):
 
     feeds = ("member_changes", "enrollment_changes")
     starts_empty = {
-        "events": f"{CHANGE_SCHEMA}, is_member boolean",
+        "events": f"{CHANGE_SCHEMA}, is_member boolean, is_join boolean",
         "findings": f"{CHANGE_SCHEMA}, reason string",
     }
 
     @property
     def findings(self) -> KeyedTable:
-        return KeyedTable(self.journal, "findings", ["change_id"])
+        return KeyedTable(self.journal, "findings", ["member_id", "change_id"])
+
+    @property
+    def events(self) -> KeyedTable:
+        return KeyedTable(self.journal, "events", ["member_id", "is_join", "change_id"])
+
+    @property
+    def registered(self) -> FixedTable:
+        return FixedTable(self.journal, "registered", ["member_id"])
+
+    def set_up(self, entry: Entry) -> None:
+        ids = self.tables.members.selectExpr("member_id", "true AS in_snapshot").distinct()
+        self.registered.create(entry, ids)
 
     def stream(self, member_changes: DataFrame, enrollment_changes: DataFrame) -> DataFrame:
         """The new events of both feeds; `is_member` is null for a join."""
         presence = versions.member_changes(member_changes).drop("member_name", "type_id")
         joins = enrollment_changes.where("kind = 'join'").select(*PAIR, *versions.ORDER)
-        return first_arrivals(union_all([joins, presence]))
+        events = first_arrivals(union_all([joins, presence]))
+        return events.withColumn("is_join", F.isnull("is_member"))
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         with together(self.spark) as start:
-            start(entry.write, "events", batch)
+            start(self.events.upsert, entry, batch)
             self.findings.upsert(entry, self._corrections(batch), deleted_if="is_sound")
 
     def result(self) -> DataFrame:
@@ -76,18 +95,19 @@ class OrphanJoins(StreamingJob):
 
     def _corrections(self, batch: DataFrame) -> DataFrame:
         """The verdicts that differ from the stored findings."""
-        verdicts = self._verdicts(_with_history(batch, self.journal, ["member_id"]).drop("is_new"))
-        stored = self.findings.read().selectExpr("change_id", "reason AS stored_reason")
+        mentioned = batch.select("member_id").distinct()
+        events = _with_history(batch, self.events, ["member_id"]).drop("is_new", "is_join")
+        verdicts = self._verdicts(events, self.registered.read(mentioned))
+        stored = self.findings.read(mentioned).selectExpr("change_id", "reason AS stored_reason")
         return (
             verdicts.join(stored, "change_id", "left")
             .where("reason IS DISTINCT FROM stored_reason")
             .drop("stored_reason")
         )
 
-    def _verdicts(self, events: DataFrame) -> DataFrame:
+    def _verdicts(self, events: DataFrame, registered: DataFrame) -> DataFrame:
         joins = events.where("is_member IS NULL").drop("is_member")
         presence = events.where("is_member IS NOT NULL").drop("activity_id")
-        registered = self.tables.members.selectExpr("member_id", "true AS in_snapshot").distinct()
         joins = as_of(joins, presence, ["member_id"], *versions.ORDER, skewed_like=events)
         was_member = F.coalesce("is_member", "in_snapshot")
         reason = F.when(was_member.isNull(), "unknown").when(~was_member, "deleted")
@@ -98,11 +118,10 @@ class OrphanJoins(StreamingJob):
         )
 
 
-def _with_history(batch: DataFrame, journal: Journal, keys: list[str]) -> DataFrame:
+def _with_history(batch: DataFrame, stored: KeyedTable, keys: list[str]) -> DataFrame:
     """A batch of events and all earlier ones with the same keys, told apart by `is_new`."""
     events = batch.withColumn("is_new", F.lit(True))
-    mentioned = batch.select(*keys).distinct()
-    earlier = lookup(journal.read_appended("events"), mentioned, keys, "left_semi")
+    earlier = stored.read(among=batch.select(*keys).distinct())
     return materialize(events.unionByName(earlier.withColumn("is_new", F.lit(False))))
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from itertools import zip_longest
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -107,14 +107,44 @@ class StreamingJob(ABC):
         write_table(rows, table_path(self.feed_dir, feed), "append")
 
     def replay(self, n_batches: int = DEFAULT_BATCHES) -> None:
-        """Feed the stored tables to the job in order of receipt, restarting it for every batch."""
-        schedules = [batches_by_receipt(self.tables[feed], n_batches) for feed in self.feeds]
-        for deliveries in zip_longest(*schedules):
-            with together(self.spark) as start:
-                for feed, rows in zip(self.feeds, deliveries):
-                    if rows is not None:
-                        start(self.deliver, feed, rows)
-            self.catch_up()
+        """Feed the stored tables to the job in order of receipt, restarting it for every batch.
+
+        Each delivery is published to an outbox before its files move on to the feed. So a replay
+        that is stopped, or run again, sends only the rows received after those it has sent.
+        """
+        outbox = Journal(self.spark, f"{self.journal.path}/outbox")
+        sent_until = {}
+        if unconfirmed := outbox.latest():
+            sent_until |= unconfirmed.notes
+            self._hand_over(unconfirmed)
+        schedules = [
+            batches_by_receipt(self.tables[feed], n_batches, sent_until.get(feed))
+            for feed in self.feeds
+        ]
+        for batches in zip_longest(*schedules):
+            due = {feed: rows for feed, rows in zip(self.feeds, batches) if rows is not None}
+            latest = {feed: Observation() for feed in due}
+            until = F.max(F.unix_micros("received_at")).alias("until")
+            with outbox.publish() as entry:
+                entry.write_all(**{feed: due[feed].observe(latest[feed], until) for feed in due})
+                sent = {feed: latest[feed].get["until"] for feed in due}
+                sent_until |= {feed: micros for feed, micros in sent.items() if micros is not None}
+                entry.notes.update(sent_until)
+            self._hand_over(entry)
+
+    def _hand_over(self, delivery: Entry) -> None:
+        """Move whichever files a delivery still has to the feeds, and process them."""
+        for feed in delivery.schemas:
+            parcel = Folder(self.spark, table_path(delivery.path, feed))
+            for name in parcel.names():
+                if name.startswith("part-"):
+                    parcel.move_to(name, self._inbox(feed))
+        self.catch_up()
+
+    def _inbox(self, feed: str) -> Folder:
+        inbox = Folder(self.spark, table_path(self.feed_dir, feed))
+        inbox.create()
+        return inbox
 
     def _publish_starting_tables(self) -> None:
         with self.journal.publish() as entry, together(self.spark) as start:
@@ -123,11 +153,9 @@ class StreamingJob(ABC):
             self.set_up(entry)
 
     def _follow(self, feed: str) -> DataFrame:
-        inbox = Folder(self.spark, table_path(self.feed_dir, feed))
-        inbox.create()
         batch_size = BYTES_PER_TASK * shuffle_partitions(self.spark)
         reader = self.spark.readStream.schema(ddl(feed)).option("maxBytesPerTrigger", batch_size)
-        return reader.parquet(inbox.path)
+        return reader.parquet(self._inbox(feed).path)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -1,7 +1,5 @@
 """Sign-up traffic by hour, by week and by sitting."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from clubtally.session import together
 from clubtally.sources.journal import Entry
 from clubtally.sources.keyed import KeyedTable
 from clubtally.sources.schemas import COLUMNS, ddl
+from clubtally.sources.workspace import materialize
 from clubtally.streaming.job import StreamingJob, first_arrivals
 
 SIGNUP = [*PAIR, "enrolled_at"]
@@ -79,7 +78,7 @@ class SignupsPerHour(StreamingJob):
 class TrendingActivities(StreamingJob):
     """The ten activities with the most sign-ups in the seven days from each UTC midnight.
 
-    Each batch appends its counts per day and activity, and the windows within reach of its days
+    Each batch adds to the counts per day and activity, and the windows that hold one of its days
     are summed and ranked again.
     """
 
@@ -89,6 +88,10 @@ class TrendingActivities(StreamingJob):
         "trending": "window_start timestamp, place_no int, activity_id bigint, n_signups bigint",
     }
 
+    @property
+    def daily(self) -> KeyedTable:
+        return KeyedTable(self.journal, "daily_signups", ["day", "activity_id"])
+
     @property
     def lists(self) -> KeyedTable:
         return KeyedTable(self.journal, "trending", ["window_start", "place_no"])
@@ -98,13 +101,15 @@ class TrendingActivities(StreamingJob):
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         by_day = batch.groupBy(utc_day("enrolled_at").alias("day"), "activity_id")
-        entry.write("daily_signups", by_day.agg(F.count("*").alias("n_signups")))
-        additions = entry.read("daily_signups")
-        first, last = additions.agg(F.min("day"), F.max("day")).first()
-        if first:
-            counts = self.journal.read_appended("daily_signups").unionByName(additions)
+        additions = materialize(by_day.agg(F.count("*").alias("n_signups")))
+        windows = _in_windows(additions.select("day").distinct()).select("first_day").distinct()
+        last_day = F.date_add("first_day", WINDOW_DAYS - 1)
+        days = windows.select(F.explode(F.sequence("first_day", last_day)).alias("day")).distinct()
+        with together(self.spark) as start:
+            start(self.daily.add, entry, additions)
+            counts = self.daily.read(among=materialize(days)).unionByName(additions)
             # Counts only grow, so a list never gets shorter and its upsert needs no deletes.
-            self.lists.upsert(entry, _top_activities(counts, first, last))
+            self.lists.upsert(entry, _top_activities(counts, windows))
 
     def result(self) -> DataFrame:
         return self.lists.read()
@@ -140,14 +145,17 @@ class SignupSittings(StreamingJob):
         return self.sittings.read()
 
 
-def _top_activities(daily_counts: DataFrame, first: date, last: date) -> DataFrame:
-    """The lists of the windows that hold a day from `first` to `last`."""
-    reach = timedelta(WINDOW_DAYS - 1)
+def _in_windows(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the `first_day` of every window that holds its `day`."""
+    first_days = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
+    return rows.withColumn("first_day", F.explode(first_days))
+
+
+def _top_activities(daily_counts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The lists of the given windows, of which there is at most one per calendar day."""
     totals = (
-        daily_counts.where(F.col("day").between(first - reach, last + reach))
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(reach.days))))
-        .withColumn("first_day", F.date_sub("day", "back"))
-        .where(F.col("first_day").between(first - reach, last))
+        _in_windows(daily_counts)
+        .join(F.broadcast(windows), "first_day", "left_semi")
         .groupBy(utc_midnight("first_day").alias("window_start"), "activity_id")
         .agg(F.sum("n_signups").alias("n_signups"))
     )

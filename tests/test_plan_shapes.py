@@ -5,9 +5,14 @@ import re
 import pytest
 
 from clubtally import GymTables
-from clubtally.plans.billing import pricing
+from clubtally.catalog import all_queries
+from clubtally.plans.billing import pricing, run
 from clubtally.plans.timetable import occupancy
-from tests.support import settings
+from clubtally.sources.keyed import KeyedTable
+from tests import golden
+from tests.support import rows_read, settings, tuples, write_tables
+
+N_COPIES = 5_000
 
 
 @pytest.fixture
@@ -43,3 +48,48 @@ def test_price_checks_reach_the_scan(plan_of):
 
 def test_time_checks_reach_the_scan(plan_of):
     assert "LessThanOrEqual(end_minute,1440)" in plan_of(occupancy.room_utilization)
+
+
+@pytest.fixture(scope="module")
+def repetitive_dir(tmp_path_factory) -> str:
+    """A gym whose two largest tables shrink to a few rows, so that only scans of them count."""
+    enrollments = golden.ROWS["enrollments"]
+    joins = [(n, *row[:2], "join", *row[2:]) for n, row in enumerate(enrollments)]
+    rows = {"enrollments": enrollments * N_COPIES, "enrollment_changes": joins * N_COPIES}
+    return write_tables(tmp_path_factory.mktemp("repetitive"), golden.ROWS | rows)
+
+
+def n_scans(counts: list[int]) -> int:
+    return round(sum(counts) / (len(golden.ROWS["enrollments"]) * N_COPIES))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "member_bill",
+        "activity_charges",
+        "member_activities",
+        "publish_class_rosters",
+        "charges_at_join_time",
+    ],
+)
+def test_the_largest_table_is_scanned_at_most_twice(spark, repetitive_dir, no_broadcast, name):
+    with rows_read(spark) as counts:
+        all_queries()[name](spark, repetitive_dir).collect()
+    assert 1 <= n_scans(counts) <= 2
+
+
+def test_scans_do_not_grow_with_the_batches_of_a_billing_run(spark, repetitive_dir, journal):
+    """One scan stages the enrollments, and each batch profiles and reads its own share."""
+    with rows_read(spark) as counts:
+        run.bill_in_batches(GymTables.read(spark, repetitive_dir), journal, n_batches=6)
+    assert n_scans(counts) == 3
+
+
+def test_a_read_of_one_key_skips_nearly_all_of_a_stored_table(spark, journal):
+    table = KeyedTable(journal, "squares", ["id"])
+    with journal.publish() as entry:
+        table.create(entry, spark.range(0, 300_000, 1, 4).selectExpr("id", "id * id AS square"))
+    with rows_read(spark) as counts:
+        assert tuples(table.read(among=spark.range(12, 13))) == [(12, 144)]
+    assert sum(counts) < 0.05 * 300_000

@@ -1,12 +1,15 @@
 import shutil
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from clubtally import GymTables
+from clubtally.sources.files import Folder
 from clubtally.sources.journal import Entry
 from clubtally.streaming import billing, checks, headcounts, queries, signups
+from clubtally.streaming.job import StreamingJob
 from tests import golden
 from tests.support import assert_right, tuples, utc
 
@@ -47,6 +50,34 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles(
     assert bills == [(bill[0], bill[4], *bill[-2:]) for bill in golden.BILLS]
 
 
+@pytest.mark.parametrize("step", [(Folder, "move_to"), (StreamingJob, "catch_up")])
+def test_a_replay_that_is_stopped_or_repeated_sends_each_row_once(
+    spark, awkward_dir, journal, monkeypatch, step
+):
+    original, calls = getattr(*step), count()
+
+    def fail_the_second_time(*arguments):
+        if next(calls) == 1:
+            raise OSError("injected fault")
+        original(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="injected fault"):
+        patch.setattr(*step, fail_the_second_time)
+        queries.stream_charge_ledger(spark, awkward_dir, journal.path)
+    rows = tuples(GymTables.read(spark, awkward_dir).enrollments)
+    for _ in range(2):
+        ledger = queries.stream_charge_ledger(spark, awkward_dir, journal.path)
+        assert_right("stream_charge_ledger", ledger, awkward_dir)
+        assert tuples(journal.read_appended("quarantine")) == [r for r in rows if None in r[:2]]
+
+
+def test_trending_refreshes_only_the_windows_of_delivered_days(gym, journal, send):
+    job = signups.TrendingActivities(gym(), journal)
+    send(job, enrollments=[(1, 10, "2026-03-01", NOW)])
+    lists = send(job, enrollments=[(1, 11, "2026-01-01", NOW), (1, 12, "2026-05-01", NOW)])
+    assert len(lists) == 21 and journal.latest().read("trending_upserts").count() == 14
+
+
 def test_a_live_feed_is_followed_from_before_its_first_file(spark, awkward_dir, tmp_path):
     def catch_up():
         return queries.stream_charge_ledger(spark, awkward_dir, f"{tmp_path}/out", str(tmp_path))
