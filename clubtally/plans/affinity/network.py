@@ -1,13 +1,14 @@
 """Activities as a network, in which shared members are the links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.communities import find_communities
-from clubtally.operators.joins import lookup
+from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.linear import solve_symmetric
-from clubtally.operators.overlap import COMMON_ABOVE, union_sizes
-from clubtally.plans.affinity.pairs import activity_links
+from clubtally.operators.overlap import COMMON_ABOVE
+from clubtally.operators.skew import with_group_totals
+from clubtally.plans.affinity.pairs import activity_links, with_basket_sizes
 from clubtally.plans.membership.register import class_sizes, stored_pairs
 from clubtally.session import together
 from clubtally.sources.tables import GymTables
@@ -16,7 +17,7 @@ from clubtally.sources.workspace import materialize
 DAMPING = 0.85
 # No score is off by more than this share of itself.
 SCORE_TOLERANCE = 1e-7
-# The two kinds of unknowns in the PageRank equations.
+# The two kinds of nodes. A hub is a member with too many activities to link them pair by pair.
 ACTIVITY, HUB = 0, 1
 
 
@@ -30,71 +31,106 @@ def activity_centrality(tables: GymTables, hub_above: int = COMMON_ABOVE) -> Dat
     They enter the equations as one more unknown, the mean of x over their activities, which
     gives the very same scores.
     """
-    pairs = stored_pairs(tables.enrollments)
-    baskets = pairs.groupBy("member_id").agg(F.count("*").alias("n_taken")).where("n_taken > 1")
-    pairs = materialize(lookup(pairs, baskets, "member_id")).withColumn(
-        "is_hub", F.col("n_taken") > hub_above
-    )
+    pairs = with_basket_sizes(stored_pairs(tables.enrollments))
+    pairs = pairs.withColumn("is_hub", F.col("n_taken") > hub_above)
+    direct, spokes = activity_links(pairs.where("NOT is_hub")), pairs.where("is_hub")
     activities = pairs.groupBy("activity_id").agg(
         F.sum(F.col("n_taken") - 1).alias("total_weight"), F.count_if("is_hub").alias("n_hubs")
     )
     with together(pairs.sparkSession) as start:
-        solved = start(_solve_page_rank, pairs, activities)
-        reached = start(_reach, pairs)
+        solved = start(_solve_page_rank, direct, spokes, activities)
+        counted = start(_count_neighbours, direct, spokes)
     return (
         activities.join(solved.result(), "activity_id")
-        .join(reached.result(), "activity_id")
+        .join(counted.result(), "activity_id")
         .selectExpr(
-            "activity_id",
-            "n_reached - 1 AS n_neighbours",
-            "total_weight",
-            "solution * total_weight AS score",
+            "activity_id", "n_neighbours", "total_weight", "solution * total_weight AS score"
         )
     )
 
 
-def activity_communities(tables: GymTables) -> DataFrame:
+def activity_communities(tables: GymTables, hub_above: int = COMMON_ABOVE) -> DataFrame:
     """Every known activity's community, named after the lowest activity id in it.
 
-    `inside_share` is the part of the activity's link weight that stays within its community.
-    It is low for a chain-wide class, and null for an activity without links, which stands alone.
+    One shared member is enough to link two activities. A member with more than `hub_above` of
+    them is a node of their own, tied once to each, which draws them together without the pairs.
+
+    `inside_share` is the part of the activity's link weight that stays within its community,
+    over all members. It is low for a chain-wide class, and null for an activity without links,
+    which stands alone.
     """
     pairs = stored_pairs(tables.enrollments, among=tables.activities)
-    links = activity_links(pairs).toDF("node", "other", "weight")
-    found = find_communities(links).withColumnRenamed("node", "activity_id")
+    linking = with_basket_sizes(pairs)
+    is_hub = F.col("n_taken") > hub_above
+
+    def node(kind: int, column: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+
+    activity, hub = node(ACTIVITY, "activity_id"), node(HUB, "member_id")
+    links = (
+        activity_links(linking.where(~is_hub))
+        .select(activity, node(ACTIVITY, "other"), "n_shared")
+        .union(linking.where(is_hub).select(activity, hub, F.lit(1)))
+        .union(linking.where(is_hub).select(hub, activity, F.lit(1)))
+    )
+    found = (
+        find_communities(materialize(links.toDF("node", "other", "weight")))
+        .where(F.col("node.kind") == ACTIVITY)
+        .selectExpr("node.id AS activity_id", "community")
+    )
     placed = materialize(
         tables.activities.join(found, "activity_id", "left")
         .join(class_sizes(pairs), "activity_id", "left")
-        .selectExpr(
+        .select(
             "activity_id",
             "activity_name",
-            "coalesce(n_members, 0) AS n_members",
-            "coalesce(community, activity_id) AS community",
+            F.coalesce("n_members", F.lit(0)).alias("n_members"),
+            F.coalesce("community", activity).alias("community"),
         )
     )
     communities = placed.groupBy("community").agg(
         F.min("activity_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    ends = lookup(links, found.toDF("other", "far_end"), "other")
-    ends = lookup(ends, found.toDF("node", "near_end"), "node", skewed_like=links)
-    shares = ends.groupBy(F.col("node").alias("activity_id")).agg(
-        F.expr("sum(if(near_end = far_end, weight, 0)) / sum(weight)").alias("inside_share")
+    located = materialize(lookup(linking, found, "activity_id"))
+    shares = (
+        with_group_totals(located, ["member_id", "community"], n_inside=F.count("*"))
+        .groupBy("activity_id")
+        .agg(F.expr("sum(n_inside - 1) / sum(n_taken - 1)").alias("inside_share"))
     )
     named = lookup(placed, communities, "community").drop("community")
     return named.join(shares, "activity_id", "left")
 
 
-def _reach(pairs: DataFrame) -> DataFrame:
-    """How many activities, itself included, the members of each activity take."""
-    holdings = pairs.select("activity_id", "member_id")
-    contents = holdings.withColumnRenamed("activity_id", "taken")
-    return materialize(union_sizes(holdings, contents, "activity_id", "member_id", "taken"))
+def _count_neighbours(direct: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Each activity's `n_neighbours`: those it shares a hub with, and its other direct links.
+
+    Activities with the same hubs form a circle, and whom they reach is worked out once for all.
+    """
+    hubs = spokes.groupBy("activity_id").agg(F.sort_array(F.collect_list("member_id")).alias("hubs"))
+    hubs = materialize(hubs)
+    circles = with_group_totals(hubs, ["hubs"], circle=F.min("activity_id"), size=F.count("*"))
+    circles = materialize(circles)
+    seats = circles.where("activity_id = circle").selectExpr("explode(hubs) hub", "circle", "size")
+    reach = (
+        fan_out(seats.drop("size"), seats.withColumnRenamed("circle", "other"), "hub")
+        .drop("hub")
+        .distinct()
+        .groupBy("circle")
+        .agg((F.sum("size") - 1).alias("n"))
+    )
+    ends = lookup(direct, hubs, "activity_id", "left")
+    ends = lookup(ends, hubs.toDF("other", "other_hubs"), "other", "left", skewed_like=direct)
+    return materialize(
+        ends.where("arrays_overlap(hubs, other_hubs) IS NOT TRUE")
+        .selectExpr("activity_id", "1L AS n")
+        .union(lookup(circles, materialize(reach), "circle").select("activity_id", "n"))
+        .groupBy("activity_id")
+        .agg(F.sum("n").alias("n_neighbours"))
+    )
 
 
-def _solve_page_rank(pairs: DataFrame, activities: DataFrame) -> DataFrame:
+def _solve_page_rank(direct: DataFrame, spokes: DataFrame, activities: DataFrame) -> DataFrame:
     """Solve for x. Every equation is divided by the damping, so the matrix holds plain counts."""
-    spokes = pairs.where("is_hub")
-    direct = activity_links(pairs.where("NOT is_hub"), min_shared=1)
     activity, hub = (F.lit(ACTIVITY), "activity_id"), (F.lit(HUB), "member_id")
     entries = (
         direct.select(*activity, F.lit(ACTIVITY), "other", -F.col("n_shared"))

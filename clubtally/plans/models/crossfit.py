@@ -7,34 +7,42 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubtally.operators.ordered import running, sum_before
 from clubtally.session import concurrently
-from clubtally.sources.workspace import materialize
+from clubtally.sources.workspace import materialize, materialize_counted
 
 N_FOLDS = 3
-# Scores are compared to this many decimals when they are evaluated.
-SCORE_DECIMALS = 4
+MAX_EXAMPLES = 2_000_000
 
 
-def cross_fitted(examples: DataFrame, label: str, features: Sequence[str], name: str) -> DataFrame:
+def cross_fitted(
+    examples: DataFrame,
+    label: str,
+    features: Sequence[str],
+    name: str,
+    max_examples: int = MAX_EXAMPLES,
+) -> DataFrame:
     """Add the estimated chance of the boolean `label` as the column `name`.
 
     Members are dealt into folds by a hash of `member_id`, with all their rows, and each fold is
     scored by a model of the others. A null feature counts as 0.
 
-    Features should be of the order of 1, and are kept to one decimal. Equal examples then train
-    as one weighted row, so all of them count, but the iterations don't grow with the data.
+    The models are fitted on a uniform sample of about `max_examples` rows, or on all if there are
+    fewer. Every row is scored.
     """
-    coarse = {x: F.expr(f"coalesce(rint(double({x}) * 10) / 10, 0)") for x in features}
-    examples = materialize(
-        examples.withColumns({"fold": F.pmod(F.xxhash64("member_id"), F.lit(N_FOLDS)), **coarse})
+    filled = {x: F.expr(f"coalesce(double({x}), 0)") for x in features}
+    examples, n_examples = materialize_counted(
+        examples.withColumns({"fold": F.pmod(F.xxhash64("member_id"), F.lit(N_FOLDS)), **filled})
     )
-    weighted = materialize(examples.groupBy("fold", label, *features).count())
-    tally = weighted.groupBy("fold", label).agg(F.sum("count").alias("n")).collect()
+    sample = examples
+    if n_examples > max_examples:
+        sample = materialize(examples.sample(max_examples / n_examples, seed=0).hint("rebalance"))
+    tally = sample.groupBy("fold", label).agg(F.count("*").alias("n")).collect()
 
     def chance(fold: int) -> str:
         seen = [row for row in tally if row.fold != fold]
         if len({row[label] for row in seen}) == 2:
-            return _fitted_chance(weighted.where(F.col("fold") != fold), label, features)
+            return _fitted_chance(sample.where(F.col("fold") != fold), label, features)
         # With one outcome or none there is nothing to fit, so use Laplace's rule of succession.
         n_true = sum(row.n for row in seen if row[label])
         return f"{(n_true + 1) / (sum(row.n for row in seen) + 2)!r}D"
@@ -47,18 +55,14 @@ def cross_fitted(examples: DataFrame, label: str, features: Sequence[str], name:
 def area_under_roc(scored: DataFrame, label: str, score: str) -> float | None:
     """The chance that a true row outscores a false one, ties counting half.
 
-    Scores lie between 0 and 1, so their rounded values make a histogram of bounded size. The
-    area is None unless both labels occur.
+    The area is None unless both labels occur.
     """
-    histogram = scored.groupBy(F.round(score, SCORE_DECIMALS)).agg(
-        F.count_if(label), F.count_if(~F.col(label))
+    ties = scored.groupBy(score).agg(
+        F.count_if(label).alias("n_true"), F.count_if(~F.col(label)).alias("n_false")
     )
-    wins = n_true = n_false = 0
-    for _, true_here, false_here in sorted(histogram.collect()):
-        wins += true_here * (n_false + false_here / 2)
-        n_true += true_here
-        n_false += false_here
-    return wins / (n_true * n_false) if n_true and n_false else None
+    ranked = running(ties, [], [score], n_beaten=sum_before(F.col("n_false")))
+    wins = "sum(n_true * (coalesce(n_beaten, 0) + n_false / 2))"
+    return ranked.selectExpr(f"try_divide({wins}, double(sum(n_true)) * sum(n_false))").first()[0]
 
 
 def _fitted_chance(examples: DataFrame, label: str, features: Sequence[str]) -> str:
@@ -66,8 +70,7 @@ def _fitted_chance(examples: DataFrame, label: str, features: Sequence[str]) ->
     training = examples.select(
         F.col(label).cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
-        "count",
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
     terms = (f"{float(weight)!r}D * {name}" for weight, name in zip(model.coefficients, features))
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"

@@ -28,10 +28,8 @@ ENROLLMENT_FEATURES = {
     "is_unpriced": "extra_fee IS NULL",
     "years_enrolled": "age_in_days / 365",
     "is_undated": "age_in_days IS NULL",
-    "has_gold": "is_gold",
-    "is_unbilled": "is_gold IS NULL",
-    # Levels off, so that the trend among individuals is not extrapolated to company cards.
-    "log_activities": "log(least(n_activities, 50))",
+    # A member of unknown type counts as an average one. Too few are to learn anything about them.
+    "has_gold": "coalesce(int(is_gold), gold_share)",
 }
 
 
@@ -50,18 +48,15 @@ def gold_propensity(tables: GymTables) -> DataFrame:
 def dropout_risk(tables: GymTables) -> DataFrame:
     """Each enrolled pair's `risk` of ever being left, judged by the snapshot alone."""
     pairs = materialize(first_enrollments(tables.enrollments))
-    members = materialize(
-        pairs.groupBy("member_id")
-        .agg(F.count("*").alias("n_activities"))
-        .join(typed_members(tables).select("member_id", "is_gold"), "member_id", "left")
-    )
+    members = materialize(typed_members(tables).select("member_id", "is_gold"))
     left = tables.enrollment_changes.where("kind = 'leave'").select(*PAIR, "kind").distinct()
     age = micros_between("first_enrolled_at", tables.enrollments.agg(F.max("received_at")).scalar())
     described = lookup(pairs, price_list(tables.activities), "activity_id", "left")
     examples = (
-        lookup(described, members, "member_id", skewed_like=pairs)
+        lookup(described, members, "member_id", "left", skewed_like=pairs)
         .join(left, PAIR, "left")
         .withColumn("age_in_days", age / MICROS_PER_DAY)
+        .withColumn("gold_share", members.selectExpr("avg(int(is_gold))").scalar())
         .selectExpr(
             *PAIR,
             "kind IS NOT NULL AS dropped",

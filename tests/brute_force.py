@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from datetime import timedelta
 from functools import cache
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -32,6 +32,11 @@ def valid_slots(ask: Ask) -> list[tuple]:
     return ask(f"SELECT slot_id, activity_id, room_id, {when} FROM valid_slots")
 
 
+def billing_run(rows: list[tuple], ask: Ask) -> None:
+    totals = "SELECT type_id, count(*), count(*), sum(total_due) FROM bills GROUP BY 1 ORDER BY 1"
+    assert rows == ask(totals)
+
+
 def resolve_room_clashes(rows: list[tuple], ask: Ask) -> None:
     sizes = dict(ask("SELECT activity_id, count(*) FROM pairs GROUP BY 1"))
     slots = [slot for slot in valid_slots(ask) if slot[2] is not None]
@@ -80,6 +85,11 @@ def rebuild_timetable(rows: list[tuple], ask: Ask) -> None:
     staff = grouped(ask("SELECT activity_id, professor_id FROM teaching"))
     diaries = defaultdict(list)
     assert [row[0] for row in rows] == sorted(before)
+
+    def people(activity: int | None) -> list[tuple]:
+        professors = [("professor", professor) for professor in staff[activity]]
+        return professors + [("activity", activity)] * (activity is not None)
+
     for slot_id, activity, room, day, start, end, status, *former in rows:
         assert (activity, *former) == before[slot_id]
         assert (status == "invalid") == (slot_id not in valid)
@@ -89,12 +99,36 @@ def rebuild_timetable(rows: list[tuple], ask: Ask) -> None:
         assert (status == "kept") == ([room, day, start, end] == former)
         assert room in rooms and 1 <= day <= 7 and 0 <= start < end <= 1440
         assert end - start == former[3] - former[2]
-        resources = [("room", room), *(("professor", professor) for professor in staff[activity])]
-        for resource in resources + [("activity", activity)] * (activity is not None):
+        for resource in [("room", room), *people(activity)]:
             diaries[resource].append((day, start, end))
     for diary in diaries.values():
         assert not any(overlap(a, b) for a, b in combinations(diary, 2))
 
+    for activity, length in {(row[1], row[-1] - row[-2]) for row in rows if row[6] == "unplaced"}:
+        for room, day in product(rooms, range(1, 8)):
+            booked = [when for own in [("room", room), *people(activity)] for when in diaries[own]]
+            for start in {0, *(end for _, _, end in booked if end + length <= 1440)}:
+                assert any(overlap((day, start, start + length), when) for when in booked)
+
+
+def allocate_class_places(rows: list[tuple], ask: Ask) -> None:
+    times = grouped((activity, when) for _, activity, _, when in valid_slots(ask))
+    places = dict(
+        ask("SELECT activity_id, min(capacity) FROM valid_slots NATURAL JOIN room_sites GROUP BY 1")
+    )
+    busy, n_eligible, expected = defaultdict(set), Counter(), []
+    for member, activity, _ in ask("FROM pairs ORDER BY first_enrolled_at NULLS LAST, 1, 2"):
+        if any(overlap(a, b) for a, b in product(times[activity], busy[member])):
+            expected.append((member, activity, "clash", None))
+            continue
+        n_eligible[activity] += 1
+        if n_eligible[activity] > places.get(activity, np.inf):
+            expected.append((member, activity, "waiting", n_eligible[activity] - places[activity]))
+        else:
+            expected.append((member, activity, "admitted", None))
+            busy[member] |= times[activity]
+    assert rows == sorted(expected)
+
 
 def activity_centrality(rows: list[tuple], ask: Ask) -> None:
     links = ask(
@@ -120,7 +154,7 @@ def activity_communities(rows: list[tuple], ask: Ask) -> None:
     home = {row[0]: row[3] for row in rows}
     communities = grouped((community, activity) for activity, community in home.items())
     inside, total = Counter(), Counter()
-    for a, b, weight in strong_links(ask):
+    for a, b, weight in activity_links(ask):
         inside[a] += weight * (home[a] == home[b])
         total[a] += weight
     for activity, _, _, community, size, inside_share in rows:
@@ -128,11 +162,11 @@ def activity_communities(rows: list[tuple], ask: Ask) -> None:
         assert inside_share == (inside[activity] / total[activity] if total[activity] else None)
 
 
-def strong_links(ask: Ask) -> list[tuple]:
+def activity_links(ask: Ask) -> list[tuple]:
     return ask(
         """WITH known AS (FROM pairs SEMI JOIN activities USING (activity_id))
            SELECT a.activity_id, b.activity_id, count(*) FROM known a JOIN known b USING (member_id)
-           WHERE a.activity_id <> b.activity_id GROUP BY ALL HAVING count(*) >= 3"""
+           WHERE a.activity_id <> b.activity_id GROUP BY ALL"""
     )
 
 

@@ -3,11 +3,13 @@ from collections import Counter
 from functools import partial
 from itertools import permutations
 
+import pytest
+
 from clubtally import GymTables
 from clubtally.operators.communities import find_communities
 from clubtally.operators.components import connected_components
 from clubtally.plans.affinity import network
-from tests import brute_force
+from tests import brute_force, golden
 from tests.support import ask, frame, tuples
 
 
@@ -36,7 +38,7 @@ def test_communities_of_real_activities_have_high_modularity(spark, medium_dir):
     rows = tuples(network.activity_communities(GymTables.read(spark, medium_dir)))
     home = {row[0]: row[3] for row in rows}
     inside, volumes = 0, Counter()
-    for a, b, weight in brute_force.strong_links(partial(ask, medium_dir)):
+    for a, b, weight in brute_force.activity_links(partial(ask, medium_dir)):
         inside += weight * (home[a] == home[b])
         volumes[home[a]] += weight
     total = volumes.total()
@@ -46,3 +48,28 @@ def test_communities_of_real_activities_have_high_modularity(spark, medium_dir):
 def test_treating_members_as_hubs_leaves_the_scores_unchanged(spark, awkward_dir):
     rows = network.activity_centrality(GymTables.read(spark, awkward_dir), hub_above=5)
     brute_force.activity_centrality(tuples(rows), partial(ask, awkward_dir))
+
+
+def test_one_shared_member_links_two_activities(gym):
+    rows = tuples(network.activity_communities(gym(**golden.ROWS)))
+    assert [(row[0], row[3], row[5]) for row in rows] == [
+        (10, 10, 0.5),
+        (11, 10, 1.0),
+        (12, 12, None),
+        (13, 13, 0.5),
+        (14, 13, 1.0),
+        (15, 15, None),
+    ]
+
+
+def test_members_with_very_many_activities_are_not_expanded_into_pairs(spark):
+    signups = spark.range(200_000).selectExpr("id % 2 member_id", "id div 2 + id % 2 activity_id")
+    names = spark.range(100_001).selectExpr("id AS activity_id", "'' AS activity_name")
+    tables = GymTables.of(enrollments=signups, activities=names)
+
+    scores = network.activity_centrality(tables).toPandas()
+    assert Counter(scores.n_neighbours) == {100_000: 99_999, 99_999: 2}
+    assert scores.score.mean() == pytest.approx(1)
+    one_member = tables.replace(enrollments=signups.where("member_id = 0"))
+    sizes = network.activity_communities(one_member).select("community_size").distinct()
+    assert tuples(sizes) == [(1,), (100_000,)]

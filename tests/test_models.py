@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clubtally import GymTables
-from clubtally.plans.models import forecast, queries, recommend, segments
+from clubtally.plans.membership.register import PAIR
+from clubtally.plans.models import forecast, propensity, queries, recommend, segments
 from clubtally.plans.models.crossfit import cross_fitted
 from tests import brute_force, golden
 from tests.support import ask, assert_right, tuples
@@ -26,10 +27,37 @@ def test_scores_discriminate_and_are_calibrated(spark, medium_dir, journal, name
     labels, scores = scored.iloc[:, -2], scored.iloc[:, -1]
     area = area_under_roc(labels, scores)
     assert area >= least
-    assert journal.latest().notes["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert journal.latest().notes["area_under_roc"] == pytest.approx(area, abs=1e-9)
     assert scores.mean() == pytest.approx(labels.mean(), abs=0.01)
 
 
+def test_a_member_with_a_quarter_of_all_pairs_leaves_the_risks_calibrated(spark, medium_dir):
+    tables = GymTables.read(spark, medium_dir)
+    # Every fourth member's rows move to one card, under activities of its own at the same prices.
+    on_card = F.expr("pmod(hash(member_id), 4) = 0")
+    moved = {
+        "member_id": F.when(on_card, -1).otherwise(F.col("member_id")),
+        "activity_id": F.when(on_card, F.xxhash64(*PAIR)).otherwise(F.col("activity_id")),
+    }
+    copies = tables.enrollments.where(on_card).join(tables.activities, "activity_id")
+    copies = copies.withColumns(moved).select(*tables.activities.columns).distinct()
+    skewed = tables.replace(
+        enrollments=tables.enrollments.withColumns(moved),
+        enrollment_changes=tables.enrollment_changes.withColumns(moved),
+        activities=tables.activities.union(copies),
+    )
+    scored = propensity.dropout_risk(skewed).toPandas()
+    assert (scored.member_id == -1).mean() == pytest.approx(0.25, abs=0.03)
+    assert scored.risk.mean() == pytest.approx(scored.dropped.mean(), abs=0.02)
+
+
+def test_a_bounded_sample_fits_the_model_and_every_row_is_scored(spark):
+    examples = spark.range(20_000).selectExpr("id member_id", "id / 2e4 x", "id % 100 < 100 * x y")
+    scored = cross_fitted(examples, "y", ["x"], "score", max_examples=2_000).toPandas()
+    assert scored.score.nunique() == 20_000
+    assert area_under_roc(scored.y, scored.score) > 0.8
+
+
 def test_a_members_labels_do_not_reach_their_own_scores(spark):
     examples = spark.range(600).selectExpr("id div 2 AS member_id", "id % 7 / 7 AS x", "id")
     label = F.expr("id % 7 + id % 5 > 5")
