@@ -1,63 +1,152 @@
-"""Deciding between slots that claim the same room, professor or activity at the same time."""
+"""Deciding between slots that claim the same room, professor or activity at the same time.
+
+Time is exact to the minute. A slot is a row for each `hour` of the week that it touches, with
+the `minutes` it takes there as a 60-bit mask, so that overlaps are found by bitwise aggregates.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubtally.functions.week import cells_touched
+from clubtally.functions.week import hours_touched
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.rows import spread, union_all
-from clubtally.plans.affinity.pairs import activity_links
+from clubtally.operators.skew import KeyProfile
 from clubtally.sources.workspace import materialize
 
+RESOURCES = ["room_id", "activity_id", "professor_id"]
+
 
 @dataclass(frozen=True)
 class Programme:
-    """What ties activities together, wherever their slots lie."""
+    """What ties activities together, wherever their slots lie, and how its ids are distributed."""
 
     teaching: DataFrame
+    pairs: DataFrame
     headcounts: DataFrame
-    links: DataFrame
+    slot_profile: KeyProfile
+    pair_profile: KeyProfile
 
     @classmethod
-    def of(cls, teaching: DataFrame, pairs: DataFrame) -> Self:
+    def of(cls, teaching: DataFrame, pairs: DataFrame, slot_profile: KeyProfile) -> Self:
         """From the distinct teaching pairs and enrolled pairs, which are read several times."""
         people = union_all([teaching, pairs]).groupBy("activity_id")
         headcounts = people.agg(
             F.count("member_id").alias("n_members"), F.count("professor_id").alias("n_professors")
         )
-        return cls(teaching, materialize(headcounts), activity_links(pairs))
+        return cls(teaching, pairs, materialize(headcounts), slot_profile, KeyProfile.of(pairs))
+
+    def per_professor(self, hours: DataFrame) -> DataFrame:
+        """Turn the rows of activities into rows of each of their professors."""
+        return fan_out(hours, self.teaching, "activity_id", self.slot_profile).drop("activity_id")
+
+
+@dataclass(frozen=True)
+class Diaries:
+    """The booked `minutes` per `hour`. Each row is for one of the `RESOURCES`; the rest are null."""
+
+    programme: Programme
+    rows: DataFrame | None = None
 
+    def after(self, slots: DataFrame) -> Self:
+        """The diaries once these slots are booked too."""
+
+        def merged(rows: DataFrame, *owner: str) -> DataFrame:
+            return rows.groupBy(*owner, "hour").agg(F.bit_or("minutes").alias("minutes"))
+
+        hours = slots.select("room_id", "activity_id", hours_touched())
+        taught = merged(hours.dropna(subset="activity_id"), "activity_id")
+        entries = [hours.drop("activity_id"), taught, self.programme.per_professor(taught)]
+        entries += [] if self.rows is None else [self.rows]
+        return type(self)(self.programme, materialize(merged(union_all(entries), *RESOURCES)))
+
+    def of(self, resource: str) -> DataFrame:
+        return self.rows.dropna(subset=resource).select(resource, "hour", "minutes")
+
+    def of_staff(self, seekers: DataFrame) -> DataFrame:
+        """For each activity among `seekers`, when it or any of its professors is booked."""
+        wanted = seekers.select("activity_id").distinct()
+        teaching = lookup(self.programme.teaching, wanted, "activity_id", "left_semi")
+        duties = fan_out(teaching, self.of("professor_id"), "professor_id")
+        own = self.of("activity_id").join(wanted, "activity_id", "left_semi")
+        booked = union_all([own, duties]).groupBy("activity_id", "hour")
+        return booked.agg(F.bit_or("minutes").alias("minutes"))
+
+    def still_free(self, slots: DataFrame) -> DataFrame:
+        """The slots that share no minute with a booking of their room or staff."""
+        hours = slots.select("slot_id", "room_id", "activity_id", hours_touched())
+        blocked = union_all(
+            lookup(hours, diary.withColumnRenamed("minutes", "booked"), keys, "inner", slots)
+            for keys, diary in (
+                (["room_id", "hour"], self.of("room_id")),
+                (["activity_id", "hour"], self.of_staff(slots)),
+            )
+        )
+        return slots.join(blocked.where("minutes & booked != 0"), "slot_id", "left_anti")
 
-def uncontested(claims: DataFrame, programme: Programme, cell_minutes: int) -> DataFrame:
-    """The claims that outrank all others on their room, activity and professors, throughout.
 
-    Time is cut into cells. Each cell of each resource goes to the claim with the most members,
-    and a claim stands if it has won as many cells as it needs. So no two claims are ever
-    compared directly. The result has the claims' columns and `n_members`.
+def uncontested(claims: DataFrame, programme: Programme) -> DataFrame:
+    """The claims that outrank all they overlap on their room, activity and professors.
+
+    More members outrank fewer. A claim stands if it has won as many hours of resources as it
+    needs, so no two claims are ever compared directly. The result has the claims' columns and
+    `n_members`.
     """
-    cells = cells_touched(cell_minutes)
     n_resources = F.expr("1 + int(activity_id IS NOT NULL) + coalesce(n_professors, 0)")
+    # Ties go by hash: going by time would settle a chain of overlapping slots one link per pass.
+    claim = F.struct(
+        "n_members", F.xxhash64(*claims.columns).alias("luck"), *claims.columns, "n_needed"
+    )
     wanted = (
-        spread(lookup(claims, programme.headcounts, "activity_id", "left"))
-        .withColumn("n_needed", F.size(cells) * n_resources)
-        .withColumn("claim", F.struct("n_members", *claims.columns, "n_needed"))
-        .select("activity_id", "room_id", "iso_weekday", F.explode(cells).alias("cell"), "claim")
+        spread(lookup(claims, programme.headcounts, "activity_id", "left", programme.slot_profile))
+        .withColumn("n_needed", _n_hours() * n_resources)
+        .select("activity_id", "room_id", hours_touched(), claim.alias("claim"))
     )
-    of_rooms = _winners(wanted, "room_id")
-    of_activities = _winners(wanted.dropna(subset="activity_id"), "activity_id")
-    duties = fan_out(of_activities, programme.teaching, "activity_id", skewed_like=claims)
+    of_activities = _unbeaten(wanted.dropna(subset="activity_id"), "activity_id")
+    of_professors = _unbeaten(programme.per_professor(of_activities), "professor_id")
     return (
-        union_all([of_rooms, of_activities, _winners(duties, "professor_id")])
+        union_all([_unbeaten(wanted, "room_id"), of_activities, of_professors])
         .groupBy("claim")
         .count()
         .where("count = claim.n_needed")
         .select("claim.*")
-        .drop("n_needed")
+        .drop("luck", "n_needed")
+    )
+
+
+def with_torn_members(slots: DataFrame, programme: Programme) -> DataFrame:
+    """Add `n_torn`: the most of a slot's `n_members` due in a larger class during any one hour."""
+    claim = F.struct("n_members", "activity_id", "slot_id").alias("claim")
+    hours = slots.select("activity_id", hours_touched(), claim)
+    visits = fan_out(programme.pairs, materialize(hours), "activity_id", programme.pair_profile)
+    turnout = (
+        _unbeaten(visits, "member_id")
+        .groupBy("claim.slot_id", "hour")
+        .count()
+        .groupBy("slot_id")
+        .agg(F.min("count").alias("n_present"), F.count("*").alias("n_hours_won"))
+    )
+    n_present = F.when(F.col("n_hours_won") == _n_hours(), F.col("n_present")).otherwise(0)
+    n_torn = F.coalesce("n_members", F.lit(0)) - n_present
+    return slots.join(turnout, "slot_id", "left").select(*slots.columns, n_torn.alias("n_torn"))
+
+
+def _unbeaten(wanted: DataFrame, resource: str) -> DataFrame:
+    """Per resource and hour, each `claim` that shares no minute with a higher one.
+
+    Claims for the same minutes are cut to one first, which leaves at most 1,830 to sort.
+    """
+    higher = Window.partitionBy(resource, "hour").orderBy(F.desc("claim"))
+    gone = F.bit_or("minutes").over(higher.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        wanted.groupBy(resource, "hour", "minutes")
+        .agg(F.max("claim").alias("claim"))
+        .withColumn("gone", gone)
+        .where("coalesce(gone, 0) & minutes = 0")
     )
 
 
-def _winners(wanted: DataFrame, resource: str) -> DataFrame:
-    return wanted.groupBy(resource, "iso_weekday", "cell").agg(F.max("claim").alias("claim"))
+def _n_hours() -> Column:
+    return F.expr("(end_minute - 1) div 60 - start_minute div 60 + 1")

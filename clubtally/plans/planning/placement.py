@@ -4,199 +4,192 @@ The slots of one activity and length make one request, with their number as its
 requests bid at once for the free places where the fewest of their members are due elsewhere.
 Where bids collide one wins, and the others bid again in the next pass.
 
-New places lie on a half-hour grid, so that one day of a room or a person is a 48-bit mask.
+A request looks at the rooms near it and at a `circle` of spare ones. The circle widens whenever
+it has nothing free, so a request is given up only when no room has a place for it.
 """
 
+from dataclasses import dataclass
 from itertools import count
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubtally.functions.week import MINUTES_PER_DAY, cell_mask, cells_touched, each_weekday
+from clubtally.functions.week import MINUTES_PER_DAY, cell_mask, slot_minutes
 from clubtally.operators.joins import fan_out, lookup
-from clubtally.operators.ordered import numbered
-from clubtally.operators.rows import spread, union_all
-from clubtally.plans.planning.claims import Programme, uncontested
+from clubtally.operators.ordered import numbered, pair_off
+from clubtally.operators.rows import repeat_rows, spread, union_all
+from clubtally.plans.planning.bidding import CELL_MINUTES, COST_OF_CLOSED_HOURS, offers
+from clubtally.plans.planning.claims import Diaries, Programme, uncontested
 from clubtally.plans.timetable.slots import TIMES, housed_slots
-from clubtally.session import together
 from clubtally.sources.tables import GymTables
-from clubtally.sources.workspace import materialize, materialize_counted
+from clubtally.sources.workspace import LoopScratch, materialize, materialize_counted
 
-GRID_MINUTES = 30
-CELLS_PER_DAY = MINUTES_PER_DAY // GRID_MINUTES
-OPENING_MINUTES = (6 * 60, 22 * 60 + 30)
-# Rooms drawn from the whole chain for each activity, as a last resort.
-SPARE_ROOMS = 2
+FIRST_CIRCLE = 2
+CIRCLE_GROWTH = 8
 # With each pass, a request that is still open makes this many more bids than it needs.
 SPARE_BIDS = 3
 
-# Costs are counted in members who would be due elsewhere for half an hour.
-ROOM_COSTS = {"own_room": 0, "professors_room": 1, "spare_room": 10**6}
-COST_OF_CLOSED_HOURS = 10**12
+# In the same unit as the costs of times.
+COST_OF_PROFESSORS_ROOM = 1
+COST_OF_SPARE_ROOM = 10**6
 
-REQUEST = ["activity_id", "n_cells"]
-REQUEST_DAY = [*REQUEST, "iso_weekday"]
-ACTIVITY_DAY = ["activity_id", "iso_weekday"]
+PLACE = ["room_id", "iso_weekday", "start_minute"]
 
 
-def room_choices(tables: GymTables, teaching: DataFrame) -> DataFrame:
-    """The rooms that each activity may move to, with their `tier` in `ROOM_COSTS`.
+@dataclass(frozen=True)
+class Rooms:
+    """The rooms `nearby` each activity, with their `room_cost`, and all rooms by `room_no`."""
 
-    The tables name no sites, so nearness is inferred: first come the activity's own rooms, then
-    the room in which each of its professors teaches most.
-    """
-    own = materialize(housed_slots(tables).groupBy("activity_id", "room_id").count())
-    homes = materialize(
-        fan_out(own, teaching, "activity_id")
-        .groupBy("professor_id", "room_id")
-        .agg(F.sum("count").alias("n_slots"))
-        .groupBy("professor_id")
-        .agg(F.max_by("room_id", F.struct("n_slots", "room_id")).alias("room_id"))
-    )
-    tiers = {
-        "own_room": own,
-        "professors_room": lookup(teaching, homes, "professor_id"),
-        "spare_room": _spare_rooms(tables.timetable.select("activity_id").distinct(), tables.rooms),
-    }
-    choices = union_all(
-        rows.select("activity_id", "room_id", F.lit(tier).alias("tier"))
-        for tier, rows in tiers.items()
-    )
-    return materialize(choices.distinct())
+    nearby: DataFrame
+    numbered: DataFrame
+    n_rooms: int
+
+    @classmethod
+    def of(cls, tables: GymTables, teaching: DataFrame) -> Self:
+        """Near an activity are its own rooms, and that in which each professor teaches most."""
+        own = materialize(housed_slots(tables).groupBy("activity_id", "room_id").count())
+        homes = materialize(
+            fan_out(own, teaching, "activity_id")
+            .groupBy("professor_id", "room_id")
+            .agg(F.sum("count").alias("n_slots"))
+            .groupBy("professor_id")
+            .agg(F.max_by("room_id", F.struct("n_slots", "room_id")).alias("room_id"))
+        )
+        room_cost = F.when(F.count("count") > 0, 0).otherwise(COST_OF_PROFESSORS_ROOM)
+        nearby = (
+            union_all([own, lookup(teaching, homes, "professor_id")])
+            .groupBy("activity_id", "room_id")
+            .agg(room_cost.alias("room_cost"))
+        )
+        every_room = numbered(tables.rooms.select("room_id"), [], ["room_id"], "room_no")
+        return cls(materialize(nearby), *materialize_counted(every_room))
 
 
-def find_places(
-    movers: DataFrame, booked: DataFrame, choices: DataFrame, programme: Programme
-) -> DataFrame:
-    """Places that are free beside the `booked` slots, as many per request as it needs or can get.
+def new_places(movers: DataFrame, staying: DataFrame, diaries: Diaries, rooms: Rooms) -> DataFrame:
+    """Each mover's `slot_id` and its `new` place, which is null if none is free in the `diaries`.
 
-    A booked slot that `is_restless` blocks its place, but its members are not expected there.
+    Members are expected in the `staying` slots. A mover that `is_restless` has a place to fall
+    back on, and so takes neither a spare room nor a time at which the gym is closed.
     """
-    requests = materialize(movers.groupBy(*REQUEST).agg(F.count("*").alias("demand")))
-    found = []
+    request = F.struct(
+        "activity_id",
+        slot_minutes().alias("length"),
+        "is_restless",
+        F.when(F.isnull("activity_id"), F.col("slot_id")).alias("lone_slot"),
+    )
+    movers = materialize(movers.select("slot_id", request.alias("request")))
+    requests = movers.groupBy("request", "request.activity_id").agg(
+        F.count("*").alias("demand"),
+        F.when(F.col("request.is_restless"), 0).otherwise(FIRST_CIRCLE).alias("circle"),
+    )
+    requests, found, scratch = materialize(requests), [], LoopScratch(movers.sparkSession)
     for pass_no in count():
-        taken = union_all([booked, *found])
-        with together(movers.sparkSession) as start:
-            vacancies = start(_vacancies, requests, taken, choices, programme.teaching)
-            absences = start(_absences, requests, taken, programme.links)
-        times = materialize(_cheapest_times(vacancies.result(), absences.result(), pass_no))
-        bids = materialize(_with_rooms(times, vacancies.result()))
-        found.append(materialize(_within_demand(uncontested(bids, programme, GRID_MINUTES))))
-        # A request that found nothing to bid for drops out here, as nothing ever becomes free.
-        requests, n_requests = materialize_counted(
-            union_all([bids, found[-1].withColumn("won", F.lit(True))])
-            .groupBy(*REQUEST)
-            .agg((F.max("demand") - F.count("won")).alias("demand"))
-            .where("demand > 0")
-        )
+        with scratch.next_pass():
+            diaries = diaries.after(found[-1]) if found else diaries
+            due = _due_elsewhere(requests, union_all([staying, *found]), diaries.programme)
+            bids = materialize(_bids(_options(requests, rooms, diaries, due, pass_no)))
+        won = uncontested(bids.dropna(subset="cost"), diaries.programme)
+        found.append(materialize(_within_demand(won)))
+        requests, n_requests = materialize_counted(_still_open(bids, found[-1], rooms.n_rooms))
         if not n_requests:
-            return union_all(found)
-
-
-def _spare_rooms(activities: DataFrame, rooms: DataFrame) -> DataFrame:
-    room_no = F.pmod(F.xxhash64("activity_id", "draw"), F.lit(max(rooms.count(), 1))) + 1
-    draws = activities.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(SPARE_ROOMS))))
-    numbered_rooms = numbered(rooms.select("room_id"), [], ["room_id"], "room_no")
-    return draws.withColumn("room_no", room_no).join(numbered_rooms, "room_no")
+            places = union_all(found).select("request", F.struct(*PLACE).alias("new"))
+            return pair_off(movers, places, ["request"], ["slot_id"], ["new"]).drop("request")
 
 
-def _of_requesters(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    return lookup(rows, requests.select("activity_id").distinct(), "activity_id", "left_semi")
+def _due_elsewhere(requests: DataFrame, attended: DataFrame, programme: Programme) -> DataFrame:
+    """Per requesting activity, the cells in which any of its members are `due`, and how many.
 
+    A week is seven masks of cells, and a member's week is the bitwise OR of their activities'.
+    """
+    days, cells_per_day = range(7), MINUTES_PER_DAY // CELL_MINUTES
 
-def _vacancies(
-    requests: DataFrame, taken: DataFrame, choices: DataFrame, teaching: DataFrame
-) -> DataFrame:
-    """Per request, room and weekday, the mask of cells at which a long enough gap `starts`."""
-
-    def busy(rows: DataFrame, resource: str, name: str = "mask") -> DataFrame:
-        return rows.groupBy(resource, "iso_weekday").agg(F.bit_or("mask").alias(name))
-
-    taken = taken.withColumn("mask", cell_mask(GRID_MINUTES))
-    running = busy(taken, "activity_id")
-    diaries = materialize(busy(fan_out(teaching, running, "activity_id"), "professor_id"))
-    duties = fan_out(_of_requesters(teaching, requests), diaries, "professor_id")
-    staff_busy = union_all([_of_requesters(running, requests), duties])
-    staff_busy = materialize(busy(staff_busy, "activity_id", "staff_busy"))
-
-    days = fan_out(choices, requests, "activity_id").select("*", each_weekday())
-    for resource, masks in (
-        ("room_id", busy(taken, "room_id", "room_busy")),
-        ("activity_id", staff_busy),
-    ):
-        days = lookup(days, masks, [resource, "iso_weekday"], "left", skewed_like=choices)
-    free = f"{2**CELLS_PER_DAY - 1}L & ~(coalesce(room_busy, 0) | coalesce(staff_busy, 0))"
-    starts = f"aggregate(sequence(0, n_cells - 1), -1L, (fits, n) -> fits & shiftright({free}, n))"
-    return materialize(
-        days.select(*REQUEST_DAY, "demand", "room_id", "tier", F.expr(starts).alias("starts"))
-    )
+    def week(*masks: Column) -> Column:
+        return F.array(*map(F.bit_or, masks)).alias("week")
 
+    def with_members(activities: DataFrame) -> DataFrame:
+        return lookup(programme.pairs, activities, "activity_id", "inner", programme.pair_profile)
 
-def _absences(requests: DataFrame, taken: DataFrame, links: DataFrame) -> DataFrame:
-    """Per requesting activity and weekday, how many of its members are `due_elsewhere` by cell."""
-    rivals = taken.where("is_restless IS NOT TRUE").select(
-        F.col("activity_id").alias("other"),
-        "iso_weekday",
-        F.explode(cells_touched(GRID_MINUTES)).alias("cell"),
+    on_day = (F.when(F.col("iso_weekday") == day + 1, cell_mask(CELL_MINUTES)) for day in days)
+    members = (
+        with_members(attended.groupBy("activity_id").agg(week(*on_day)))
+        .groupBy("member_id")
+        .agg(week(*(F.col("week")[day] for day in days)))
     )
-    every_cell = f"transform(sequence(0, {CELLS_PER_DAY - 1}), cell -> coalesce(by_cell[cell], 0))"
-    return materialize(
-        fan_out(_of_requesters(links, requests), rivals, "other")
-        .groupBy(*ACTIVITY_DAY, "cell")
-        .agg(F.sum("n_shared").alias("n_due"))
-        .groupBy(*ACTIVITY_DAY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "n_due"))).alias("by_cell"))
-        .select(*ACTIVITY_DAY, F.expr(every_cell).alias("due_elsewhere"))
+    enrolled = with_members(requests.select("activity_id").distinct())
+    return (
+        lookup(enrolled, members, "member_id", skewed_like=programme.pair_profile)
+        .select("activity_id", F.posexplode("week").alias("day", "mask"))
+        .dropna()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(cells_per_day - 1))))
+        .where("bit_get(mask, bit) = 1")
+        .groupBy("activity_id", (F.col("day") * cells_per_day + F.col("bit")).alias("cell"))
+        .count()
+        .groupBy("activity_id")
+        .agg(F.collect_list(F.struct("cell", "count")).alias("due"))
     )
 
 
-def _cheapest_times(vacancies: DataFrame, absences: DataFrame, pass_no: int) -> DataFrame:
-    """Deal each request's free times into lots by hash, and take the cheapest of each."""
-    offers = (
-        vacancies.groupBy(*REQUEST_DAY, "demand")
-        .pivot("tier", list(ROOM_COSTS))
-        .agg(F.bit_or("starts"))
-    )
-    best_tier = F.coalesce(*(F.when(F.bit_get(tier, "cell") == 1, tier) for tier in ROOM_COSTS))
-    times = (
-        spread(offers.join(absences, ACTIVITY_DAY, "left"), *REQUEST)
-        .withColumn("cell", F.explode(F.sequence(F.lit(0), CELLS_PER_DAY - F.col("n_cells"))))
-        .withColumns(
-            {
-                "tier": best_tier,
-                "start_minute": F.col("cell") * GRID_MINUTES,
-                "end_minute": (F.col("cell") + F.col("n_cells")) * GRID_MINUTES,
-                "draw": F.xxhash64(*REQUEST_DAY, "cell", F.lit(pass_no)),
-            }
-        )
-        .dropna(subset="tier")
-    )
-    return (
-        times.groupBy(*REQUEST, F.pmod("draw", F.col("demand") + SPARE_BIDS * pass_no))
-        .agg(F.min(F.struct(_cost().alias("cost"), "draw", "tier", "cell", *TIMES)).alias("best"))
-        .select(*REQUEST, "best.*")
-    )
+def _options(
+    requests: DataFrame, rooms: Rooms, diaries: Diaries, due: DataFrame, pass_no: int
+) -> DataFrame:
+    """Each request with each room that it looks at, and all that decides when it could start."""
 
+    def listed(diary: DataFrame, owner: str, name: str) -> DataFrame:
+        return diary.groupBy(owner).agg(F.collect_list(F.struct("hour", "minutes")).alias(name))
 
-def _cost() -> Column:
-    room = F.coalesce(*(F.when(F.col("tier") == tier, cost) for tier, cost in ROOM_COSTS.items()))
-    absent = F.expr("aggregate(slice(due_elsewhere, cell + 1, n_cells), 0L, (sum, n) -> sum + n)")
-    opens, closes = OPENING_MINUTES
-    is_closed = (F.col("start_minute") < opens) | (F.col("end_minute") > closes)
-    return room + F.coalesce(absent, F.lit(0)) + is_closed.cast("int") * COST_OF_CLOSED_HOURS
+    n_rooms, profile = max(rooms.n_rooms, 1), diaries.programme.slot_profile
+    draws = repeat_rows(requests.withColumn("n", F.least("circle", F.lit(n_rooms))), "n", "draw")
+    room_no = (F.pmod(F.xxhash64("request"), n_rooms) + F.col("draw")) % n_rooms + 1
+    spare = draws.withColumn("room_no", room_no).join(rooms.numbered, "room_no")
+    options = union_all([fan_out(requests, rooms.nearby, "activity_id"), spare])
+
+    staff = listed(diaries.of_staff(requests), "activity_id", "staff_booked")
+    for key, facts in (
+        ("room_id", listed(diaries.of("room_id"), "room_id", "room_booked")),
+        ("activity_id", staff.join(due, "activity_id", "full")),
+    ):
+        options = lookup(options, facts, key, "left", profile)
+    return spread(options, "request", "room_id").select(
+        *requests.columns,
+        *("room_id", "request.length", "room_booked", "staff_booked", "due"),
+        F.coalesce("room_cost", F.lit(COST_OF_SPARE_ROOM)).alias("room_cost"),
+        (F.col("demand") + SPARE_BIDS * pass_no).alias("n_lots"),
+        F.hash("request", F.lit(pass_no)).alias("seed"),
+    )
 
 
-def _with_rooms(times: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """Draw for each chosen time one of the rooms of its tier that are free then."""
+def _bids(options: DataFrame) -> DataFrame:
+    """Each request's cheapest place per lot, and a row without `cost` if it found a room full."""
+    cost = (F.col("cost") + F.col("room_cost")).alias("cost")
+    offer = F.struct(cost, F.xxhash64("request", "room_id", "start"), "room_id", "start")
     return (
-        fan_out(vacancies, times, [*REQUEST_DAY, "tier"])
-        .where(F.bit_get("starts", "cell") == 1)
-        .groupBy(*REQUEST, "demand", "cost", *TIMES)
-        .agg(F.min_by("room_id", F.xxhash64("room_id", "draw")).alias("room_id"))
+        offers(options)
+        .where(~F.col("request.is_restless") | (F.col("cost") < COST_OF_CLOSED_HOURS))
+        .groupBy("request", "activity_id", "demand", "circle", "lot")
+        .agg(F.min(offer).alias("best"))
+        .selectExpr(
+            *("request", "activity_id", "demand", "circle", "best.cost", "best.room_id"),
+            f"int(best.start div {MINUTES_PER_DAY}) + 1 AS iso_weekday",
+            f"int(best.start % {MINUTES_PER_DAY}) AS start_minute",
+            "start_minute + request.length AS end_minute",
+        )
     )
 
 
 def _within_demand(won: DataFrame) -> DataFrame:
     """Keep each request's cheapest places. It cannot have won more than a week has cells."""
-    cheapest_first = Window.partitionBy(*REQUEST).orderBy("cost", *TIMES)
+    cheapest_first = Window.partitionBy("request").orderBy("cost", *TIMES)
     return won.withColumn("place", F.row_number().over(cheapest_first)).where("place <= demand")
+
+
+def _still_open(bids: DataFrame, won: DataFrame, n_rooms: int) -> DataFrame:
+    """The requests that need more places, unless they have searched all rooms in vain."""
+    widened = F.when(F.col("has_bid"), F.col("circle")).otherwise(F.col("circle") * CIRCLE_GROWTH)
+    return (
+        union_all([bids, won])
+        .groupBy("request", "activity_id", "circle")
+        .agg(F.expr("max(demand) - count(place) AS demand"), F.expr("count(cost) > 0 AS has_bid"))
+        .where(f"demand > 0 AND (has_bid OR circle < {n_rooms})")
+        .select("request", "activity_id", "demand", widened.cast("bigint").alias("circle"))
+    )

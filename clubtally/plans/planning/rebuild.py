@@ -9,55 +9,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.functions.week import has_valid_times, slot_minutes
-from clubtally.operators.joins import fan_out
-from clubtally.operators.ordered import pair_off
+from clubtally.operators.rows import union_all
 from clubtally.plans.membership.register import stored_pairs
-from clubtally.plans.planning.claims import Programme, uncontested
-from clubtally.plans.planning.placement import GRID_MINUTES, REQUEST, find_places, room_choices
-from clubtally.plans.timetable.slots import housed_slots, teaching_pairs, valid_slots
+from clubtally.plans.planning.claims import Diaries, Programme, uncontested, with_torn_members
+from clubtally.plans.planning.placement import PLACE, Rooms, new_places
+from clubtally.plans.timetable.slots import housed_slots, teaching_pairs
 from clubtally.session import together
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
-from clubtally.sources.workspace import materialize
+from clubtally.sources.workspace import (
+    LoopScratch,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
-# Existing slots collide if they touch the same period of this many minutes.
-COLLISION_MINUTES = 5
 # A slot is restless if this share of its members is due in a larger class at the same time.
 CLASH_TOLERANCE = 0.05
 
-PLACE = ["room_id", "iso_weekday", "start_minute"]
-
 
 def rebuilt_timetable(tables: GymTables) -> DataFrame:
     """Every slot with its new place, its `status` and its former place.
 
-    The status is 'kept' or 'moved', or else the new place is null: 'unplaced' if no free place
-    was found, and 'invalid' if the slot has no usable times and so no length. No new place is
-    sought for a slot without an activity.
+    The status is 'kept' or 'moved', or else the new place is null: 'invalid' if the slot has no
+    usable times and so no length, and 'unplaced' if no room has a gap that it and its professors
+    could take, at any minute of the week.
     """
-    slots = valid_slots(tables)
     teaching = materialize(teaching_pairs(tables))
-    with together(slots.sparkSession) as start:
-        choices = start(room_choices, tables, teaching)
-        programme = Programme.of(teaching, stored_pairs(tables.enrollments))
-        safe = materialize(uncontested(housed_slots(tables), programme, COLLISION_MINUTES))
-        safe = materialize(_mark_restless(safe, programme.links))
-
-    standing = safe.selectExpr("slot_id", "is_restless", "true AS is_safe")
-    movers = (
-        slots.join(standing, "slot_id", "left")
-        .where("activity_id IS NOT NULL AND (is_safe IS NULL OR is_restless)")
-        .withColumn("n_cells", F.ceil(slot_minutes() / GRID_MINUTES).cast("int"))
-        .select(*REQUEST, "is_safe", "slot_id")
-    )
-    places = find_places(movers, safe, choices.result(), programme)
-    places = places.select(*REQUEST, F.struct(*PLACE).alias("new"))
-    moves = pair_off(movers, places, REQUEST, ["is_safe", "slot_id"], ["new"])
-    return _outcomes(
-        tables.timetable.join(standing, "slot_id", "left").join(
-            moves.select("slot_id", "new"), "slot_id", "left"
-        )
+    with together(teaching.sparkSession) as start:
+        rooms = start(Rooms.of, tables, teaching)
+        pairs = stored_pairs(tables.enrollments)
+        programme = Programme.of(teaching, pairs, tables.profile("timetable"))
+        safe, diaries = _safe_slots(housed_slots(tables), programme)
+        is_restless = F.expr(f"n_torn > 0 AND n_torn >= n_members * {CLASH_TOLERANCE}")
+        safe = materialize(with_torn_members(safe, programme).withColumn("is_restless", is_restless))
+
+    def moved(slots: DataFrame, diaries: Diaries) -> DataFrame:
+        movers = slots.where(has_valid_times() & (F.isnull("place") | F.col("is_restless")))
+        staying = _as_placed(slots.where("NOT is_restless"))
+        return slots.join(new_places(movers, staying, diaries, rooms.result()), "slot_id", "left")
+
+    standing = safe.select("slot_id", "is_restless", F.struct(*PLACE).alias("place"))
+    slots = tables.timetable.join(standing, "slot_id", "left").fillna({"is_restless": False})
+    settled = {"place": F.coalesce("new", "place"), "is_restless": F.lit(False)}
+    slots, found = materialize_measured(
+        moved(slots, diaries).withColumns(settled).drop("new"),
+        n_unplaced=F.count_if(has_valid_times() & F.isnull("place")),
     )
+    if found["n_unplaced"]:
+        # The places that restless slots have left are free only now.
+        slots = moved(slots, Diaries(programme).after(_as_placed(slots))).withColumns(settled)
+    return _outcomes(slots)
 
 
 def publish_rebuilt_timetable(tables: GymTables, journal: Journal) -> Entry:
@@ -67,23 +69,26 @@ def publish_rebuilt_timetable(tables: GymTables, journal: Journal) -> Entry:
     return entry
 
 
-def _mark_restless(safe: DataFrame, links: DataFrame) -> DataFrame:
-    rival = F.struct("n_members", "start_minute", "end_minute").alias("rival")
-    rivals = safe.select(F.col("activity_id").alias("other"), "iso_weekday", rival)
-    torn = (
-        fan_out(fan_out(links, safe, "activity_id"), rivals, ["other", "iso_weekday"])
-        .where("start_minute < rival.end_minute AND rival.start_minute < end_minute")
-        .where("array(n_members, activity_id) < array(rival.n_members, other)")
-        .groupBy("slot_id")
-        .agg(F.sum("n_shared").alias("n_torn"))
-    )
-    is_restless = F.coalesce(F.col("n_torn") >= F.col("n_members") * CLASH_TOLERANCE, F.lit(False))
-    return safe.join(torn, "slot_id", "left").withColumn("is_restless", is_restless)
+def _safe_slots(slots: DataFrame, programme: Programme) -> tuple[DataFrame, Diaries]:
+    """The slots that keep their places, and those bookings. Each other one collides with them."""
+    safe, diaries, scratch = [], Diaries(programme), LoopScratch(slots.sparkSession)
+    while True:
+        safe.append(materialize(uncontested(slots, programme)))
+        with scratch.next_pass():
+            diaries = diaries.after(safe[-1])
+            slots, n_left = materialize_counted(diaries.still_free(slots))
+        if not n_left:
+            return union_all(safe), diaries
+
+
+def _as_placed(slots: DataFrame) -> DataFrame:
+    """The slots that have a `place`, as they lie there."""
+    end = (F.col("place.start_minute") + slot_minutes()).alias("end_minute")
+    return slots.dropna(subset="place").select("activity_id", "place.*", end)
 
 
 def _outcomes(slots: DataFrame) -> DataFrame:
-    former = F.struct(*PLACE)
-    place = F.coalesce("new", F.when(F.col("is_safe"), former))
+    former, place = F.struct(*PLACE), F.col("place")
     status = (
         F.when(~has_valid_times(), "invalid")
         .when(place.isNull(), "unplaced")
