@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from clubtally.catalog import all_queries
 from clubtally.plans.loading.audit import IntegrityError
+from clubtally.plans.loading.dumps import BrokenDump
 from clubtally.session import build_session
 from clubtally.sources.journal import Journal
 from clubtally.sources.tables import SchemaMismatch, TableExists
@@ -21,7 +22,6 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on any fault in the tables"},
     "feed_dir": {"help": "follow the files landing here, instead of replaying the stored tables"},
     "n_batches": {"type": int, "help": "the number of batches to work in"},
-    "drill": {"action": argparse.BooleanOptionalAction, "help": "stop the run on purpose first"},
     "redo": {"type": date.fromisoformat, "nargs": "+", "help": "first days of months to redo"},
 }
 
@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         _run(**arguments)
-    except (AnalysisException, IntegrityError, SchemaMismatch, TableExists) as error:
+    except (AnalysisException, BrokenDump, IntegrityError, SchemaMismatch, TableExists) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     return 0

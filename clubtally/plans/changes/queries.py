@@ -5,7 +5,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubtally.plans.changes import erasure, history, lateness, merges, movement, rebilling
+from clubtally.plans.changes import (
+    erasure,
+    history,
+    lateness,
+    merges,
+    movement,
+    prorating,
+    rebilling,
+    turnover,
+)
 from clubtally.sources.batches import batches_by_receipt
 from clubtally.sources.journal import Journal
 from clubtally.sources.tables import GymTables
@@ -80,6 +89,22 @@ def month_end_billing(
     return rebilling.monthly_totals(journal)
 
 
+def prorated_bills(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: Sequence[date] = ()
+) -> DataFrame:
+    """Bill the past months that lack bills or are in `redo` by what was in force on each day."""
+    tables, journal = GymTables.read(spark, data_dir, verify=True), Journal(spark, output_dir)
+    rebilling.backfill_months(
+        tables, journal, redo, months_per_pass=12, bill=prorating.prorated_bills
+    )
+    return prorating.published_bills(journal)
+
+
+def fee_change_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each activity's joins and leaves after a change of its fee against those before it."""
+    return turnover.fee_change_response(GymTables.read(spark, data_dir))
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the move in billed revenue since the snapshot by its six causes, to the cent."""
     return movement.revenue_bridge(GymTables.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """Billing again after changes: adjustments to stored bills, and the runs of past months."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from clubtally.operators.rows import union_all
 from clubtally.operators.skew import gathered
 from clubtally.plans.billing import pricing
 from clubtally.plans.changes import versions
-from clubtally.plans.membership.register import PAIR
+from clubtally.plans.membership.register import PAIR, pair_profile
 from clubtally.session import together
 from clubtally.sources.journal import Journal
 from clubtally.sources.keyed import KeyedTable
@@ -38,10 +38,11 @@ def stored_bills(journal: Journal) -> KeyedTable:
 
 
 def refresh_bills(tables: GymTables, journal: Journal) -> DataFrame:
-    """Bring the stored bills up to date, and return all `adjustments` made to them so far.
+    """Bring the stored bills up to date, and return how each has moved since the snapshot.
 
     A new journal starts from the snapshot's bills. Changed bills and their adjustments are
-    published together and measured against what is stored, so a rerun finds nothing to add.
+    published together and measured against what is stored, so a rerun finds nothing to add. The
+    table `adjustments` keeps every step; the result nets them to one row per member.
     """
     bills = stored_bills(journal)
     if not journal.latest():
@@ -56,17 +57,13 @@ def refresh_bills(tables: GymTables, journal: Journal) -> DataFrame:
         .where("old IS DISTINCT FROM new")
     )
     if n_moved or "adjustments" not in journal.latest().schemas:
-        adjustments = (
-            moved.select("member_id", "old.total_due", "new.total_due")
-            .toDF("member_id", "old_total", "new_total")
-            .where("old_total IS DISTINCT FROM new_total")
-            .withColumn("adjustment", money(money("new_total") - money("old_total")))
-        )
+        adjustments = _adjusted(moved.select("member_id", "old.total_due", "new.total_due"))
         new_bills = moved.selectExpr("member_id", "new.*", "new IS NULL AS is_unbilled")
         with journal.publish() as entry, together(journal.spark) as start:
-            start(entry.write, "adjustments", adjustments)
+            start(entry.write, "adjustments", adjustments.withColumn("run_no", F.lit(entry.number)))
             start(bills.upsert, entry, new_bills, "is_unbilled")
-    return journal.read_appended("adjustments")
+    steps = journal.read_appended("adjustments").groupBy("member_id")
+    return _adjusted(steps.agg(F.min_by("old_total", "run_no"), F.max_by("new_total", "run_no")))
 
 
 def months_with_changes(tables: GymTables) -> list[date]:
@@ -100,40 +97,56 @@ def backfill_months(
     journal: Journal,
     redo: Sequence[date] = (),
     months_per_pass: int = MONTHS_PER_PASS,
+    bill: Callable[[GymTables, Sequence[date]], DataFrame] | None = None,
 ) -> list[date]:
     """Bill the months with changes that are not yet published, and those in `redo` again.
 
-    Each entry has a table `bills` divided by month. Returns the months that were billed now.
+    Each entry has a table `bills` divided by month, worked out by `bill` or else as at each
+    month's end. Returns the months that were billed now.
     """
+    bill = bill or month_end_bills
     published = {month for entry in journal.newest_first() for month in entry.notes["months"]}
     pending = [m for m in months_with_changes(tables) if m in redo or str(m) not in published]
     for first in range(0, len(pending), months_per_pass):
         months = pending[first : first + months_per_pass]
         with journal.publish() as entry:
             entry.notes["months"] = [str(month) for month in months]
-            entry.write("bills", month_end_bills(tables, months), partition_by=["month_start"])
+            entry.write("bills", bill(tables, months), partition_by=["month_start"])
     return pending
 
 
+def latest_monthly_bills(journal: Journal) -> Iterator[DataFrame]:
+    """From each entry, the bills of the months that no later entry has billed again."""
+    replaced: set[str] = set()
+    for entry in journal.newest_first():
+        own_months = sorted(set(entry.notes["months"]) - replaced)
+        yield entry.read("bills").where(F.col("month_start").isin(own_months))
+        replaced.update(own_months)
+
+
 def monthly_totals(journal: Journal) -> DataFrame:
     """The number and sum of the bills of each backfilled month, from its latest run."""
-    months: list[str] = []
-    bills = []
-    for entry in journal.newest_first():
-        own_months = [month for month in entry.notes["months"] if month not in months]
-        bills.append(entry.read("bills").where(F.col("month_start").isin(own_months)))
-        months += own_months
+    months = sorted({month for entry in journal.newest_first() for month in entry.notes["months"]})
     calendar = journal.spark.range(1).select(
         F.explode(F.lit(months).cast("array<date>")).alias("month_start"),
         F.lit(None).cast(MONEY).alias("total_due"),
     )
     return (
-        union_all([calendar, *bills])
+        union_all([calendar, *latest_monthly_bills(journal)])
         .groupBy("month_start")
         .agg(F.count("total_due").alias("n_bills"), money_sum("total_due").alias("total_due"))
     )
 
 
+def _adjusted(totals: DataFrame) -> DataFrame:
+    """Of members with an old and a new total, those for whom they differ."""
+    return (
+        totals.toDF("member_id", "old_total", "new_total")
+        .where("old_total IS DISTINCT FROM new_total")
+        .withColumn("adjustment", money(money("new_total") - money("old_total")))
+    )
+
+
 def _at_month_ends(
     rows: DataFrame, keys: Sequence[str], months: Sequence[date], state: Callable[[Column], Column]
 ) -> DataFrame:
@@ -168,5 +181,5 @@ def _bill(
     prices = materialize(pricing.price_list(activities, keep=by))
     typed = lookup(members, tables.member_types, "type_id", skewed_like=tables.members)
     enrolled = pairs.where("is_enrolled").select(*by, *PAIR)
-    priced = lookup(enrolled, prices, [*by, "activity_id"], skewed_like=tables.enrollments)
+    priced = lookup(enrolled, prices, [*by, "activity_id"], skewed_like=pair_profile(tables))
     return pricing.total_up(typed, priced, by).select(*pricing.BILL_COLUMNS, *by)

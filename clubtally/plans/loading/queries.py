@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubtally.functions.utc import utc_midnight, utc_month
-from clubtally.plans.loading import archive, audit, load, signups
+from clubtally.plans.loading import archive, audit, dumps, load, signups
 from clubtally.sources.journal import Journal
 from clubtally.sources.tables import GymTables, TableExists, table_path
 from clubtally.sources.workspace import output_folder
@@ -65,6 +65,14 @@ def write_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     raise RuntimeError(f"the archive in {path} was not protected from being written over")
 
 
+def dump_and_restore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the snapshot as text for a database to load, prove it restores, and count its lines."""
+    tables = GymTables.read(spark, data_dir, verify=True)
+    return dumps.line_counts(dumps.dump_and_restore(tables, Journal(spark, output_dir)))
+
+
 def import_signup_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,14 +1,22 @@
-"""People who seem to be registered twice."""
+"""People who seem to be registered twice, and folding them into one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clubtally.functions.text import name_key
-from clubtally.operators.joins import lookup
+from clubtally.operators.components import connected_components
+from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.overlap import shared_counts
-from clubtally.plans.membership.register import enrolled_pairs, settled_members
+from clubtally.operators.rows import union_all
+from clubtally.operators.skew import with_group_totals
+from clubtally.plans.membership.register import PAIR, enrolled_pairs, pair_profile, settled_members
+from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
 
+# A member who shares more activities than this with namesakes is compared with them directly.
+PAIRED_UP_TO = 50
+
 
 def double_registrations(tables: GymTables, min_shared: int = 2) -> DataFrame:
     """Pairs of members with the same normalized name and at least `min_shared` same activities.
@@ -16,6 +24,59 @@ def double_registrations(tables: GymTables, min_shared: int = 2) -> DataFrame:
     Namesakes are not paired as such, since a placeholder name may cover much of the register.
     They meet only through a name and an activity together.
     """
+    signups = _namesakes_signups(tables)
+    doubles = shared_counts(signups, "member_id", "activity_id", min_shared, within=["name_key"])
+    return doubles.selectExpr("a AS member_a", "b AS member_b", "name_key", "n_shared")
+
+
+def surviving_ids(tables: GymTables, paired_up_to: int = PAIRED_UP_TO) -> DataFrame:
+    """For each `member_id` in a chain of double registrations, the lowest id of the chain.
+
+    Matching members are not paired. Everyone with the same name and the same two activities is
+    linked to the first of them, which connects the same people with one link each.
+    """
+    meeting = ["name_key", "activity_id"]
+    signups = with_group_totals(_namesakes_signups(tables), meeting, n_namesakes=F.count("*"))
+    signups = materialize(signups.where("n_namesakes > 1").select("member_id", *meeting))
+    signups = materialize(with_group_totals(signups, ["member_id"], n_taken=F.count("*")))
+    is_busy = F.col("n_taken") > paired_up_to
+
+    few = signups.where(~is_busy)
+    twos = fan_out(few, few.selectExpr("member_id", "activity_id AS second"), "member_id")
+    twos = materialize(twos.where("activity_id < second"))
+    stars = with_group_totals(twos, [*meeting, "second"], other=F.min("member_id"))
+    others = signups.selectExpr(*meeting, "member_id AS other")
+    direct = fan_out(signups.where(is_busy), others, meeting).groupBy("member_id", "other").count()
+    links = union_all([stars, direct.where("count > 1")]).selectExpr("member_id a", "other b")
+    people = with_group_totals(connected_components(links), ["component"], survivor=F.min("node"))
+    return materialize(people.selectExpr("node AS member_id", "survivor"))
+
+
+def merge_duplicates(tables: GymTables, journal: Journal) -> Entry:
+    """Publish `members` and `enrollments` with each person under their lowest id, or nothing.
+
+    `id_map` has the `survivor` of every removed id, and `mergers` what each survivor took over.
+    """
+    with journal.publish() as entry:
+        people, profile = surviving_ids(tables), tables.profile("enrollments")
+        removed = people.where("member_id != survivor")
+        enrollments = lookup(tables.enrollments, people, "member_id", "left", profile)
+        moved = enrollments.withColumn("member_id", F.coalesce("survivor", "member_id"))
+        entry.write_all(
+            members=lookup(tables.members, removed, "member_id", "left_anti"),
+            enrollments=moved.drop("survivor"),
+            id_map=removed,
+            mergers=_mergers(enrollments.dropna(subset="survivor"), removed),
+        )
+        for table in ("members", "enrollments"):
+            ids = entry.read(table).select("member_id").distinct()
+            if not ids.join(removed, "member_id", "left_semi").isEmpty():
+                raise RuntimeError(f"the merged {table} still refer to a removed member")
+    return entry
+
+
+def _namesakes_signups(tables: GymTables) -> DataFrame:
+    """The enrolled pairs of the settled members who share their `name_key` with another."""
     names = materialize(
         settled_members(tables.members).select(
             "member_id", name_key("member_name").alias("name_key")
@@ -24,6 +85,22 @@ def double_registrations(tables: GymTables, min_shared: int = 2) -> DataFrame:
     shared_names = names.groupBy("name_key").count().where("count > 1")
     namesakes = lookup(names, shared_names, "name_key", "left_semi")
     pairs = enrolled_pairs(tables.enrollments)
-    signups = materialize(lookup(pairs, namesakes, "member_id", skewed_like=tables.enrollments))
-    doubles = shared_counts(signups, "member_id", "activity_id", min_shared, within=["name_key"])
-    return doubles.selectExpr("a AS member_a", "b AS member_b", "name_key", "n_shared")
+    return materialize(lookup(pairs, namesakes, "member_id", skewed_like=pair_profile(tables)))
+
+
+def _mergers(enrollments: DataFrame, removed: DataFrame) -> DataFrame:
+    ids = removed.groupBy("survivor").agg(F.sort_array(F.collect_list("member_id")).alias("ids"))
+    totals = (
+        enrollments.groupBy("survivor", *PAIR)
+        .count()
+        .groupBy("survivor", "activity_id")
+        .agg(F.expr("sum(if(member_id = survivor, 0, count)) n_moved"), F.expr("count(*) n_ids"))
+        .groupBy("survivor")
+        .agg(
+            F.sum("n_moved").alias("n_rows_moved"),
+            F.count("activity_id").alias("n_activities"),
+            F.expr("count_if(activity_id IS NOT NULL AND n_ids > 1) AS n_doubled"),
+        )
+    )
+    merged = ids.join(totals, "survivor")
+    return merged.withColumnsRenamed({"survivor": "member_id", "ids": "merged_ids"})

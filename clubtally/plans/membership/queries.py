@@ -35,6 +35,14 @@ def double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.double_registrations(GymTables.read(spark, data_dir))
 
 
+def merge_duplicate_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the register with everyone under one id, and list what each survivor took over."""
+    tables = GymTables.read(spark, data_dir, verify=True)
+    return duplicates.merge_duplicates(tables, Journal(spark, output_dir)).read("mergers")
+
+
 def signup_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each activity's new and accumulated members for every month, quiet ones too."""
     return growth.signup_growth(GymTables.read(spark, data_dir))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubtally.plans.planning import rebuild, rooms, staffing
+from clubtally.operators.rows import union_all
+from clubtally.plans.planning import admissions, rebuild, rooms, staffing
 from clubtally.sources.journal import Journal
 from clubtally.sources.tables import GymTables
 
@@ -41,3 +42,12 @@ def rebuild_timetable(
     """Publish a timetable without double bookings, in which fewer members' activities clash."""
     tables = GymTables.read(spark, data_dir, verify=True)
     return rebuild.publish_rebuilt_timetable(tables, Journal(spark, output_dir)).read("timetable")
+
+
+def allocate_class_places(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give out the places in each class in order of sign-up, and publish who waits or clashes."""
+    tables = GymTables.read(spark, data_dir, verify=True)
+    entry = admissions.publish_allocation(tables, Journal(spark, output_dir))
+    return union_all(map(entry.read, admissions.OUTCOMES.values()))

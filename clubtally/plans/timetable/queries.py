@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubtally.plans.timetable import clashes, occupancy, publishing, slots, weeks
+from clubtally.plans.timetable import clashes, occupancy, publishing, sessions, slots, weeks
 from clubtally.sources.journal import Journal
 from clubtally.sources.tables import GymTables
 
@@ -30,6 +30,14 @@ def publish_timetable(
     return publishing.publish_timetable(tables, Journal(spark, output_dir)).read("timetable")
 
 
+def publish_session_calendar(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every dated session, with its members and how many of them the room cannot hold."""
+    tables = GymTables.read(spark, data_dir, verify=True)
+    return sessions.publish_calendar(tables, Journal(spark, output_dir)).read("calendar")
+
+
 def room_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of slots that double-book a room."""
     return clashes.room_clashes(GymTables.read(spark, data_dir))

@@ -4,9 +4,17 @@ from decimal import Decimal
 import pytest
 
 from clubtally import GymTables
-from clubtally.plans.changes import erasure, merges, rebilling
+from clubtally.plans.changes import (
+    erasure,
+    merges,
+    movement,
+    prorating,
+    queries,
+    rebilling,
+    turnover,
+)
 from tests import golden
-from tests.support import assert_right, failing, tuples
+from tests.support import assert_right, failing, tuples, utc, write_tables
 
 JANUARY, FEBRUARY, MARCH = "2026-01-15", "2026-02-01", "2026-03-15"
 
@@ -122,3 +130,86 @@ def test_a_backfill_resumes_and_redoes_single_months(gym, journal, monkeypatch):
         (february, 5, Decimal("165.00")),
         (march, 5, Decimal("227.16")),
     ]
+
+
+def test_adjustments_of_several_runs_are_netted_per_member(gym, journal):
+    def adjusted(*fees: str) -> list[tuple]:
+        log = [(serial, 14, fee, None, MARCH, MARCH) for serial, fee in enumerate(fees)]
+        return tuples(rebilling.refresh_bills(gym(**golden.plus(price_changes=log)), journal))
+
+    assert adjusted("13.00") == [(5, *golden.amounts("57.00 58.00 1.00"))]
+    assert adjusted("13.00", "20.00") == [(5, *golden.amounts("57.00 65.00 8.00"))]
+    assert adjusted("13.00", "20.00", "12.00") == []
+
+
+def test_a_month_is_prorated_as_by_hand(gym):
+    """Member 2 pays 55.05 for 9 days, 54.04 as gold for 10, 54.90 for 5, and 45.00 for the last 4."""
+    tables = gym(
+        **golden.plus(
+            member_changes=[
+                (1, 2, "update", "M2", 2, "2026-02-10 23:59:59", MARCH),
+                (2, 4, "delete", None, None, "2026-02-08", MARCH),
+            ],
+            price_changes=[(1, 10, "11.00", None, "2026-02-20", MARCH)],
+            enrollment_changes=[(1, 2, 10, "leave", "2026-02-25", MARCH)],
+        )
+    )
+    bills = tuples(prorating.prorated_bills(tables, [date(2026, 2, 1)]).drop("month_start"))
+    assert bills == [
+        (1, 28, Decimal("69.39")),
+        (2, 28, Decimal("53.23")),
+        (3, 28, Decimal("45.00")),
+        (4, 7, Decimal("5.63")),
+        (5, 28, Decimal("57.00")),
+    ]
+
+
+def test_a_month_without_changes_costs_what_its_end_says(tables):
+    prorated, whole = (
+        tuples(bill(tables, [date(2026, 6, 1)]).select("member_id", "total_due"))
+        for bill in (prorating.prorated_bills, rebilling.month_end_bills)
+    )
+    assert prorated == whole != []
+
+
+def test_prorating_a_month_again_replaces_only_that_month(spark, tmp_path, journal):
+    queries.prorated_bills(spark, write_tables(tmp_path / "old", CHANGED), journal.path)
+    corrected = write_tables(tmp_path / "new", CHANGED | {"enrollments": []})
+    bills = queries.prorated_bills(spark, corrected, journal.path, redo=[date(2026, 2, 1)])
+    totals = tuple(row[-1] for row in tuples(bills.where("member_id = 2")))
+    assert totals == golden.amounts("55.05 30.00 55.05")
+
+
+def test_the_revenue_bridge_adds_up_as_by_hand(gym):
+    changes = {
+        "member_changes": [*CHANGED["member_changes"], (4, 2, "update", "M2", 2, MARCH, MARCH)],
+        "enrollment_changes": [(1, 1, 11, "leave", MARCH, MARCH), (2, 4, 15, "join", MARCH, MARCH)],
+    }
+    steps = tuples(movement.revenue_bridge(gym(**CHANGED | changes)))
+    amounts = tuple(row[-1] for row in steps)
+    assert amounts == golden.amounts("248.66 -45.00 -15.07 -1.01 1.00 18.00 22.50 229.08")
+    assert sum(amounts[:-1]) == amounts[-1]
+
+
+def test_retention_follows_each_months_joins_as_by_hand(gym):
+    events = [(3, 10, "join", JANUARY), (4, 10, "join", JANUARY), (1, 10, "join", JANUARY)]
+    events += [(3, 10, "leave", FEBRUARY), (3, 10, "join", MARCH), (2, 10, "leave", MARCH)]
+    log = [(serial, *event, MARCH) for serial, event in enumerate(events)]
+    assert tuples(movement.enrollment_retention(gym(**golden.plus(enrollment_changes=log)))) == [
+        (date(2026, 1, 1), 0, 2, 2, 1.0),
+        (date(2026, 1, 1), 1, 2, 1, 0.5),
+        (date(2026, 1, 1), 2, 2, 1, 0.5),
+        (date(2026, 3, 1), 0, 1, 1, 1.0),
+    ]
+
+
+def test_the_periods_around_a_fee_change_include_only_their_start(gym):
+    events = [(3, "join", "2026-01-18"), (1, "join", "2026-01-20"), (1, "leave", FEBRUARY)]
+    events += [(4, "leave", FEBRUARY), (2, "leave", "2026-02-15")]
+    log = [(serial, who, 10, kind, at, MARCH) for serial, (who, kind, at) in enumerate(events)]
+    fees = [("10.05", JANUARY), ("50.00", FEBRUARY), ("12.00", FEBRUARY)]
+    prices = [(serial, 10, fee, None, at, MARCH) for serial, (fee, at) in enumerate(fees)]
+    tables = gym(**golden.plus(enrollment_changes=log, price_changes=prices))
+    assert tuples(turnover.fee_change_response(tables)) == [
+        (2, 10, utc(FEBRUARY), *golden.amounts("10.05 12.00"), 3, 1, 0, 0, 1)
+    ]

@@ -1,7 +1,10 @@
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from clubtally import GymTables
-from clubtally.plans.loading import audit, load, signups
+from clubtally.plans.loading import audit, dumps, load, signups
 from clubtally.sources.schemas import SNAPSHOT_TABLES
 from tests import golden
 from tests.support import tuples, utc
@@ -62,3 +65,21 @@ def test_importing_again_adds_only_new_lines(spark, awkward_dir, journal):
     assert statuses == {"blank": 2, "header": 1, "accepted": 8, "bad_value": 13, "bad_shape": 8}
     quarantined = tuples(journal.read_appended("quarantine").select(*lines.columns))
     assert len(quarantined) == 21 and set(quarantined) <= set(tuples(lines))
+
+
+def test_a_dump_escapes_text_and_restores_it(gym, journal):
+    names = [None, "", r"\N", "\\\\t\\", "a\tb\r\n\0", " é "]
+    entry = dumps.dump_and_restore(gym(rooms=list(enumerate(names))), journal)
+    (part,) = Path(entry.path, "rooms.tsv").glob("part-*")
+    fields = [r"\N", "", r"\\N", r"\\\\t\\", r"a\tb\r\n\0", " é "]
+    assert part.read_bytes().decode() == "".join(f"{n}\t{own}\n" for n, own in enumerate(fields))
+    assert tuples(entry.read("rooms")) == list(enumerate(names))
+
+
+# Lines damaged on purpose for the test.
+@pytest.mark.parametrize("line", ["1", "1\tHall\t2", "one\tHall", "1\tHall\\x"])
+def test_an_unreadable_line_stops_a_restore(tmp_path, journal, line):
+    (tmp_path / "rooms.tsv").write_text(f"2\tPool\n{line}\n")
+    with pytest.raises(dumps.BrokenDump, match="rooms has a line"), journal.publish() as entry:
+        dumps.restore_table(str(tmp_path), "rooms", entry)
+    assert journal.latest() is None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clubtally import GymTables
 from clubtally.operators.booking import book_resources
-from clubtally.plans.planning import rebuild, rooms, staffing
+from clubtally.plans.planning import admissions, rebuild, rooms, staffing
 from clubtally.plans.timetable import clashes, publishing
 from tests import brute_force, golden
 from tests.support import ask, assert_right, tuples
@@ -62,12 +62,48 @@ def test_a_sound_timetable_is_left_alone(gym):
     assert [row[:7] for row in rebuilt] == [(*slot, "kept") for slot in golden.ROWS["timetable"]]
 
 
+def statuses_after_rebuilding(gym, slots: list[tuple], **more: list[tuple]) -> list[str]:
+    tables = gym(**{"rooms": golden.ROWS["rooms"], "timetable": slots} | more)
+    return [row[6] for row in tuples(rebuild.rebuilt_timetable(tables))]
+
+
+def test_only_slots_that_must_move_do(gym):
+    """Slots 1 and 2 touch, 4 loses to 3 and so spares 5, and 6 and 7 share one member."""
+    slots = [(1, 1, 1, 1, 600, 632), (2, 2, 1, 1, 632, 660)]
+    slots += [(3, 3, 1, 2, 600, 660), (4, 4, 1, 2, 650, 720), (5, 5, 1, 2, 710, 780)]
+    slots += [(6, 6, 1, 3, 600, 660), (7, 7, 2, 3, 659, 720), (8, None, None, 4, 600, 660)]
+    pairs = [(1, 1), (1, 2), (2, 3), (3, 3), (4, 4), (5, 6), (5, 7), (6, 6)]
+    enrollments = [(*pair, None, golden.SIGNED_UP) for pair in pairs]
+    statuses = statuses_after_rebuilding(gym, slots, enrollments=enrollments)
+    assert statuses == "kept kept kept moved kept kept moved moved".split()
+
+
+def test_the_search_widens_to_every_room(gym):
+    slots = [(7 * a + day, a, 1, day, 360, 1320) for a in range(18) for day in range(1, 8)]
+    statuses = statuses_after_rebuilding(gym, slots, rooms=[(n, None) for n in range(20)])
+    assert Counter(statuses) == {"kept": 7, "moved": 119}
+
+
+def test_the_last_gap_is_found_to_the_minute(gym):
+    full_days = [(day, day, 1, day, 0, 1440) for day in range(2, 8)]
+    slots = [(0, 0, 1, 1, 0, 607), (1, 1, 1, 1, 618, 1440), *full_days]
+    slots += [(8, 8, None, 3, 0, 11), (9, 9, None, 3, 0, 12)]
+    statuses = statuses_after_rebuilding(gym, slots, rooms=[(1, None)])
+    assert statuses == ["kept"] * 8 + ["moved", "unplaced"]
+
+
+def test_a_members_sign_ups_may_be_decided_in_short_runs(spark, awkward_dir, no_broadcast):
+    decided = admissions.allocate_places(GymTables.read(spark, awkward_dir), run_length=4)
+    rows = assert_right("allocate_class_places", decided, awkward_dir)
+    assert set(rows["status"].to_pylist()) == set(admissions.OUTCOMES)
+
+
 def test_rebuilding_places_every_slot_and_halves_the_members_clashes(spark, medium_dir, journal):
     before = GymTables.read(spark, medium_dir)
     entry = rebuild.publish_rebuilt_timetable(before, journal)
     rows = tuples(entry.read("timetable"))
     brute_force.rebuild_timetable(rows, partial(ask, medium_dir))
-    statuses = Counter(row[6] for row in rows if row[1] is not None)
+    statuses = Counter(row[6] for row in rows)
     assert statuses["unplaced"] == 0 and statuses["kept"] > statuses["moved"]
 
     after = before.replace(timetable=GymTables.read(spark, entry.path).timetable)

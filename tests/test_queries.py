@@ -1,9 +1,14 @@
 """Entry points against their plain SQL, or against brute force where they have none."""
 
+import inspect
+
 import pytest
 
+from clubtally import Journal
 from clubtally.catalog import all_queries
-from tests.support import assert_right, write_tables
+from clubtally.sources.keyed import KeyedTable
+from clubtally.sources.tables import TableExists
+from tests.support import assert_right, tuples, write_tables
 
 # Between them, these use every kind of join and scan that has a second way for large tables.
 SHUFFLING = [
@@ -16,6 +21,10 @@ SHUFFLING = [
     "charges_at_join_time",
     "revenue_bridge",
     "activity_pairs",
+    "charge_reconciliation",
+    "prorated_bills",
+    "fee_change_response",
+    "merge_duplicate_members",
 ]
 
 # These derive a total, a range or a model from their input, which an empty table doesn't have.
@@ -35,13 +44,49 @@ MEASURING = [
     "gold_propensity",
     "member_segments",
     "signup_forecast",
+    "prorated_bills",
+    "publish_session_calendar",
+    "dump_and_restore",
+    "allocate_class_places",
+    "rebuild_timetable",
 ]
 
+# Queries that add to their tables instead of replacing them, apart from the streams.
+APPENDING = {"billing_run", "billing_run_restart", "bill_adjustments", "import_signup_lines"}
+# The keys of the tables that the merges upsert into on every run.
+MERGE_KEYS = {
+    "members": ["member_id"],
+    "enrollments": ["member_id", "activity_id"],
+    "unknown_kinds": ["change_id"],
+}
+
+
+def published(name: str, journal: Journal) -> dict[str, list[tuple]]:
+    """Every table of a query's journal, side tables included, as its readers see it."""
+    tables = {table for entry in journal.newest_first() for table in entry.schemas}
+    if name.startswith("stream_") or name in APPENDING:
+        frames = {table: journal.read_appended(table) for table in tables}
+    else:
+        frames = {table: journal.read(table) for table in tables}
+        for table, keys in MERGE_KEYS.items():
+            if f"{table}_upserts" in tables:
+                frames[f"{table}_upserts"] = KeyedTable(journal, table, keys).read()
+    return {table: sorted(rows.toArrow().to_pylist(), key=str) for table, rows in frames.items()}
+
 
 @pytest.mark.parametrize("name", all_queries())
-def test_on_awkward_rows(spark, awkward_dir, name):
-    rows = assert_right(name, all_queries()[name](spark, awkward_dir), awkward_dir)
-    assert rows.num_rows > 0
+def test_on_awkward_rows(spark, awkward_dir, journal, name):
+    """A query that publishes is run twice on one folder, and must change nothing the second time."""
+    query = all_queries()[name]
+    output = [journal.path] if "output_dir" in inspect.signature(query).parameters else []
+    assert assert_right(name, query(spark, awkward_dir, *output), awkward_dir).num_rows > 0
+    if name == "write_table":
+        with pytest.raises(TableExists):
+            query(spark, awkward_dir, *output)
+    elif output:
+        before = published(name, journal)
+        assert_right(name, query(spark, awkward_dir, *output), awkward_dir)
+        assert published(name, journal) == before
 
 
 @pytest.mark.parametrize("name", SHUFFLING)
