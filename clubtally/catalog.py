@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,19 @@ SUBJECTS = (
     "streaming",
 )
 
+Queries = dict[str, Callable[..., DataFrame]]
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every subject's `queries` module."""
+
+def all_queries() -> Queries:
+    """The entry points of every subject's `queries` module."""
     modules = (import_module(f"clubtally.{subject}.queries") for subject in SUBJECTS)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> Queries:
+    """The public functions that a module defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 
-from clubtally.catalog import all_queries
+from clubtally.catalog import Queries, all_queries
 from clubtally.plans.loading.audit import IntegrityError
 from clubtally.plans.loading.dumps import BrokenDump
 from clubtally.session import build_session
@@ -26,9 +26,9 @@ OPTIONS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one query. The exit status is 1 if the data stopped it."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, queries: Queries | None = None) -> int:
+    """Run one query, by default of the gym's. The exit status is 1 if the data stopped it."""
+    arguments = vars(_parser(queries or all_queries()).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
@@ -39,9 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(name: str, data_dir: str, output_dir: str | None, **options) -> None:
+def _run(name: str, query: Callable, data_dir: str, output_dir: str | None, **options) -> None:
     spark = build_session()
-    query = all_queries()[name]
     if "output_dir" in inspect.signature(query).parameters:
         rows = query(spark, data_dir, output_dir, **options)
     else:
@@ -53,13 +52,14 @@ def _run(name: str, data_dir: str, output_dir: str | None, **options) -> None:
         rows.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clubtally", description="Run a gym report or job.")
+def _parser(queries: Queries) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clubtally", description="Run a report or job.")
     commands = parser.add_subparsers(dest="name", metavar="query", required=True)
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder with the tables")
         command.add_argument("output_dir", nargs="?", help="where to publish; else rows are shown")
         for option, parameter in inspect.signature(query).parameters.items():
