@@ -1,7 +1,5 @@
 """Each operator with its production settings, applied to the tables of a corpus folder."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from clubtally.llm.mixing import mix_sources
 from clubtally.llm.near_duplicates import group_near_duplicates
 from clubtally.llm.quality import MINIMAL, apply_policy, rule_ledger
 from clubtally.llm.substrings import remove_repeats
-from clubtally.llm.token_shards import TokenShards
-from clubtally.llm.tokenizing import Vocabulary
+from clubtally.llm.token_export import written_tokens
 from clubtally.llm.toxicity import fit_toxicity, score_toxicity
 from clubtally.llm.url_filter import filter_urls
 from clubtally.sources.tables import table_path, write_table
@@ -28,8 +25,6 @@ URL_RULES = """
            ('com', '/de/', 'block')
 """
 TOXIC_FROM = 0.3
-TOKENIZER_FILE = "word_bpe_49k.json"
-END_ID = 2
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +75,6 @@ def token_output(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return written_tokens(read_corpus_table(spark, data_dir, "documents"), output_dir)
 
 
-def written_tokens(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
-) -> DataFrame:
-    """Write shards to `token_shards` in the output folder, and list the documents they hold.
-
-    The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = f"{output_folder(docs.sparkSession, output_dir)}/token_shards"
-    shards = TokenShards.write(docs, folder, Vocabulary.load(path, END_ID, drops_spaces=True))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return shards.documents().select("doc_id", "start", "n_tokens", checksum)
-
-
 def quality_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every document's measurements and failed rules, and judge it by the current policy."""
     ledger = rule_ledger(read_documents(spark, data_dir))

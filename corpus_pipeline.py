@@ -14,7 +14,7 @@ from clubtally.llm.decontamination import drop_contaminated
 from clubtally.llm.mixing import mix_sources
 from clubtally.llm.near_duplicates import drop_near_duplicates
 from clubtally.llm.quality import apply_policy, rule_ledger
-from clubtally.llm.queries import written_tokens
+from clubtally.llm.token_export import written_tokens
 from clubtally.sources.tables import table_path, write_table
 from clubtally.sources.workspace import output_folder, scratch_scope
 

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from clubtally.llm import queries, tokenizing
+from clubtally.llm.token_export import written_tokens
 from clubtally.llm.token_shards import TokenShards
 from clubtally.llm.tokenizing import Vocabulary
 from tests.llm.support import documents, prose
@@ -76,4 +77,4 @@ def test_the_corpus_makes_the_round_trip(spark, medium_dir, corpus_texts, tokeni
 
 
 def test_an_empty_table_gives_no_shards(spark):
-    assert queries.written_tokens(documents(spark, [])).count() == 0
+    assert written_tokens(documents(spark, [])).count() == 0
