@@ -56,7 +56,7 @@ def neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
     `closeness` adds up the lengths of their common prefixes in the trees that pair them.
     """
     piece = F.pmod(F.xxhash64("node", "tree"), F.ceil(F.col("n_nodes") / forest.piece_size))
-    digits = {f"digit_{at}": _digit(at) for at in range(DIGITS_PER_LABEL)}
+    digits = {f"digit_{at}": _digit(F.col("tail"), at) for at in range(DIGITS_PER_LABEL)}
     entries = entries.withColumns({"piece": piece, **digits})
 
     def at_depth(extra_digits: int, ranks: Column) -> Column:
@@ -84,5 +84,16 @@ def neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _digit(at: int) -> Column:
-    return F.shiftrightunsigned("tail", at * DIGIT_BITS).bitwiseAND((1 << DIGIT_BITS) - 1)
+def n_equal_digits(labels: str, other_labels: str) -> Column:
+    """In how many places two signatures agree."""
+
+    def add(total: Column, difference: Column) -> Column:
+        is_equal = (_digit(difference, at) == 0 for at in range(DIGITS_PER_LABEL))
+        return sum((own.cast("int") for own in is_equal), total)
+
+    differences = F.zip_with(labels, other_labels, lambda one, other: one.bitwiseXOR(other))
+    return F.aggregate(differences, F.lit(0), add)
+
+
+def _digit(label: Column, at: int) -> Column:
+    return F.shiftrightunsigned(label, at * DIGIT_BITS).bitwiseAND((1 << DIGIT_BITS) - 1)

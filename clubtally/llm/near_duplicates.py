@@ -10,20 +10,27 @@ nodes are connected. Links are sought in three steps, each among what the last o
 """
 
 from dataclasses import dataclass
+from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubtally.llm.corpus import doc_key, whole_text
-from clubtally.llm.forest import ROOT, Forest, neighbours, shared_roots
-from clubtally.llm.shingles import ShingleSets
+from clubtally.llm.forest import ROOT, Forest, n_equal_digits, neighbours, shared_roots
+from clubtally.llm.shingles import DIGITS_PER_LABEL, ShingleSets
 from clubtally.llm.tasks import Columns, map_texts
 from clubtally.operators.components import connected_components
 from clubtally.operators.joins import fan_out, lookup
-from clubtally.operators.skew import with_group_totals
+from clubtally.operators.sieve import sieve
+from clubtally.operators.skew import KeyProfile, with_group_totals
+from clubtally.session import together
 from clubtally.sources.workspace import materialize, materialize_counted
 
+# Neighbours are dropped unseen if their signatures agree this many standard deviations less than
+# those of a pair at the threshold would. That happens to one such pair in millions.
+SIGNATURE_SLACK = 5.5
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -33,7 +40,11 @@ class Likeness:
     percent: int = 75
 
     def is_enough(self, n_shared: Column, a_size: Column, b_size: Column) -> Column:
-        return 100 * n_shared >= self.percent * (a_size + b_size - n_shared)
+        return (100 + self.percent) * n_shared >= self.percent * (a_size + b_size)
+
+    def least_equal_digits(self, n_digits: int) -> float:
+        share = self.percent / 100
+        return n_digits * share - SIGNATURE_SLACK * sqrt(n_digits * share * (1 - share))
 
 
 def group_near_duplicates(
@@ -58,10 +69,12 @@ def drop_near_duplicates(
     It is the row of least id, if any has one, and then of least text hash. Of rows that agree in
     both, one stays.
     """
-    groups = _groups(docs, likeness, forest)
-    staying = materialize(groups.where("doc_key = first_key").select("doc_key").distinct())
-    rows = docs.select(doc_key(), F.struct("*").alias("row")).dropDuplicates(["doc_key"])
-    return rows.join(staying, "doc_key", "left_semi").select("row.*")
+    copies = _groups(docs, likeness, forest).groupBy("doc_key", "first_key").count()
+    copies = materialize(copies.where("count > 1 OR doc_key != first_key"))
+    suspects, others = sieve(docs.select(doc_key(), F.struct("*").alias("row")), copies, "doc_key")
+    going = copies.where("doc_key != first_key")
+    staying = suspects.dropDuplicates(["doc_key"]).join(going, "doc_key", "left_anti")
+    return others.union(staying).select("row.*")
 
 
 def _groups(docs: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
@@ -82,7 +95,7 @@ def _groups(docs: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    components = _components(nodes, texts, signed, likeness, forest)
+    components = _components(nodes, texts, likeness, forest)
     members = _with_component(nodes.select("node", "digest", "first"), components, "node")
     firsts = with_group_totals(materialize(members), ["node_group"], head=F.min("first"))
     first_key = F.coalesce("head.doc_key", "doc_key")
@@ -94,37 +107,32 @@ def _groups(docs: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     )
 
 
-def _components(
-    nodes: DataFrame, texts: DataFrame, signed: DataFrame, likeness: Likeness, forest: Forest
-) -> DataFrame:
+def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     """The `component` of every `node` that has a link."""
     entries = shared_roots(nodes, forest)
-    a_size, b_size = F.col("a_size"), F.col("b_size")
-    may_link = likeness.is_enough(F.least(a_size, b_size), a_size, b_size)
-    candidates = materialize(neighbours(entries, forest).where(may_link))
-
-    def shingle(own: pa.Array) -> Columns:
-        return {"shingles": ShingleSets.of(own, likeness.width).as_lists()}
-
-    involved = nodes.join(entries.select("node").distinct(), "node", "left_semi")
-    involved = materialize(involved.select("node", "first.doc_key"))
-    own_texts = lookup(texts, involved, "doc_key", skewed_like=signed).dropDuplicates(["doc_key"])
-    sets = materialize(map_texts(own_texts, shingle, "shingles array<bigint>", ["node"]))
+    involved = materialize(_crowds_by_node(entries, forest))
+    involved = materialize(sieve(nodes, involved, "node")[0].join(involved, "node"))
+    with together(nodes.sparkSession) as start:
+        fetching = start(_shingle_sets, involved.select("node", "first.doc_key"), texts, likeness)
+        candidates = _plausible(materialize(neighbours(entries, forest)), involved, likeness, forest)
+    sets, profile = fetching.result(), KeyProfile.of(candidates.select("a", "b"))
 
     def other_neighbours(components: DataFrame) -> DataFrame:
-        labelled = _with_component(_with_component(candidates, components, "a"), components, "b")
-        return labelled.where("a_group != b_group").select("a", "b")
+        others = candidates.where("NOT is_closest")
+        for end in ("a", "b"):
+            others = _with_component(others, components, end, profile)
+        return others.where("a_group != b_group").select("a", "b")
 
     def rest_of_crowds(components: DataFrame) -> DataFrame:
-        crowds = entries.where(F.col("n_nodes") > forest.crowded_above).select(*ROOT, "node")
-        divided = _in_several_groups(_with_component(crowds, components, "node"), ROOT, crowds)
-        divided, n_nodes = materialize_counted(divided.select("node", "node_group").distinct())
+        crowds = _with_component(involved.select("node", "crowds"), components, "node")
+        crowds = crowds.select("node", "node_group", F.inline("crowds"))
+        divided = _in_several_groups(crowds, ROOT, entries).select("node", "node_group")
+        divided, n_nodes = materialize_counted(divided.distinct())
         if not n_nodes:
             return candidates.select("a", "b").limit(0)
         return _prefix_candidates(sets.join(divided, "node"), likeness)
 
-    closest = candidates.groupBy("a").agg(F.max_by("b", F.struct("closeness", "b")).alias("b"))
-    links = materialize(_confirmed(materialize(closest), sets, likeness))
+    links = materialize(_confirmed(materialize(candidates.where("is_closest")), sets, likeness))
     components = connected_components(links)
     for propose in (other_neighbours, rest_of_crowds):
         pairs, n_pairs = materialize_counted(propose(components))
@@ -137,9 +145,50 @@ def _components(
     return components
 
 
-def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
-    """Add `<node>_group`: the component of the node in that column, or else the node itself."""
-    labelled = lookup(rows, components.toDF(node, "component"), node, "left")
+def _crowds_by_node(entries: DataFrame, forest: Forest) -> DataFrame:
+    """Each node that shares a root, with the crowded ones among its roots."""
+    crowd = F.when(F.col("n_nodes") > forest.crowded_above, F.struct(*ROOT))
+    return entries.groupBy("node").agg(F.collect_list(crowd).alias("crowds"))
+
+
+def _shingle_sets(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `shingles` of some nodes. Reading their texts again is cheaper than storing all sets."""
+
+    def shingle(own: pa.Array) -> Columns:
+        return {"shingles": ShingleSets.of(own, likeness.width).as_lists()}
+
+    wanted = sieve(texts, nodes, "doc_key")[0].dropDuplicates(["doc_key"]).join(nodes, "doc_key")
+    return materialize(map_texts(wanted, shingle, "shingles array<bigint>", ["node"]))
+
+
+def _plausible(pairs: DataFrame, nodes: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
+    """The neighbours that sizes and signatures don't rule out, and which `is_closest` to `a`."""
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    signed = pairs.where(likeness.is_enough(F.least(a_size, b_size), a_size, b_size))
+    for end in ("b", "a"):
+        labels = nodes.selectExpr(f"node AS {end}", f"labels AS {end}_labels")
+        signed = lookup(signed, labels, end, skewed_like=pairs)
+    closest_first = Window.partitionBy("a").orderBy(F.desc("closeness"), "b")
+    least = likeness.least_equal_digits(forest.n_trees * DIGITS_PER_LABEL)
+    return materialize(
+        signed.where(n_equal_digits("a_labels", "b_labels") >= least).select(
+            "a", "b", (F.row_number().over(closest_first) == 1).alias("is_closest")
+        )
+    )
+
+
+def _with_component(
+    rows: DataFrame, components: DataFrame, node: str, profile: KeyProfile | None = None
+) -> DataFrame:
+    """Add `<node>_group`: the component of the node in that column, or else the node itself.
+
+    Rows in which a node can recur need their `profile`.
+    """
+    components = components.toDF(node, "component")
+    if profile:
+        labelled = lookup(rows, components, node, "left", profile)
+    else:
+        labelled = rows.join(components, node, "left")
     return labelled.withColumn(f"{node}_group", F.coalesce("component", node)).drop("component")
 
 
@@ -151,10 +200,10 @@ def _in_several_groups(rows: DataFrame, keys: tuple[str, ...], skewed_like: Data
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of `a` and `b` whose full sets are alike enough."""
+    """The stored pairs of `a` and `b` whose full sets are alike enough."""
     with_sets = pairs
     for end in ("a", "b"):
-        needed = sets.toDF(end, f"{end}_set").join(pairs.select(end).distinct(), end, "left_semi")
+        needed, _ = sieve(sets.toDF(end, f"{end}_set"), pairs, end)
         with_sets = lookup(with_sets, needed, end, skewed_like=pairs)
     shared = F.array_intersect("a_set", "b_set")
     sizes = (F.size(shingles).cast("bigint") for shingles in (shared, "a_set", "b_set"))
