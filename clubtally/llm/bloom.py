@@ -36,7 +36,8 @@ class Probes:
     def of(self, keys: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each probe, the word that every key falls in and its bit there."""
         encoded = keys.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        state = np.fromiter((xxhash.xxh3_64_intdigest(key, self.seed) for key in encoded), np.uint64)
+        hashes = (xxhash.xxh3_64_intdigest(key, self.seed) for key in encoded)
+        state = np.fromiter(hashes, np.uint64)
         for _ in range(self.n_probes):
             state = chained(state, GOLDEN)
             word = (state >> np.uint64(6)) % np.uint64(self.n_words)

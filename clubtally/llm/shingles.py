@@ -32,7 +32,8 @@ class ShingleSets:
         word_hashes = words.hashes()
         hashes = word_hashes[starts]
         for step in range(1, width):
-            hashes = chained(hashes, word_hashes.take(starts + step, mode="clip") * (step < n_words))
+            following = word_hashes.take(starts + step, mode="clip")
+            hashes = chained(hashes, following * (step < n_words))
 
         offsets = offsets_of(sizes)
         for start, end in pairwise(offsets.tolist()):

@@ -50,7 +50,8 @@ def test_items_are_found_under_consistent_substitutions(
 
 def test_odd_rows(spark, no_broadcast):
     clean = [(None, "harmless"), (1, None), (2, ""), (3, "same id"), (3, "same id")]
-    leaking = [(None, ORIGINAL), (3, ORIGINAL), (3, ORIGINAL), (4, f"{prose(5, 100_000)} {ORIGINAL}")]
+    leaking = [(None, ORIGINAL), (3, ORIGINAL), (3, ORIGINAL)]
+    leaking.append((4, f"{prose(5, 100_000)} {ORIGINAL}"))
     docs = documents(spark, clean + leaking)
     flags = flag_contamination(docs, benchmark(spark)).select("contaminated", "doc_id")
     assert tuples(flags) == [(row in leaking, row[0]) for row in clean + leaking]

@@ -14,7 +14,8 @@ ONE, TWO = prose(1, 70), prose(2, 70)
 def answers(spark, model: LanguageModel, texts: list[str | None]) -> list[tuple]:
     docs = documents(spark, enumerate(texts))
     judged = identify_languages(docs, model, carry=["doc_id", "score", "margin"])
-    return [row[1:] for row in tuples(judged.select("doc_id", "best_lang", "accepted_lang", "score"))]
+    rows = tuples(judged.select("doc_id", "best_lang", "accepted_lang", "score"))
+    return [row[1:] for row in rows]
 
 
 def test_odd_rows_teach_nothing_and_get_defined_answers(spark):

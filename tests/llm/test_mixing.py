@@ -48,10 +48,8 @@ def test_quotas_are_filled_from_permuted_blocks(spark, no_broadcast):
         assert max(times) - min(times) <= 1
         turns = {(row.epoch, row.block, row.position) for row in own}
         assert len(turns) == len({turn[:2] for turn in turns}) == len({turn[2] for turn in turns})
-    first, second = (
-        [row.block for row in sorted(by_source[None], key=lambda r: r.position) if row.epoch == epoch]
-        for epoch in (0, 1)
-    )
+    in_order = sorted(by_source[None], key=lambda row: row.position)
+    first, second = ([row.block for row in in_order if row.epoch == epoch] for epoch in (0, 1))
     assert first != second and sorted(first) == sorted(second)
 
     shuffled = mix_sources(documents(spark, rows[::-1], SCHEMA).repartition(5), recipe)

@@ -92,6 +92,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_corpus_is_grouped_as_by_brute_force(spark, medium_dir, corpus_texts):
+    groups = grouped_by_brute_force(corpus_texts)
     assert tuples(queries.near_duplicates(spark, medium_dir)) == [
-        (key, size, first, key == first) for key, size, first in grouped_by_brute_force(corpus_texts)
+        (key, size, first, key == first) for key, size, first in groups
     ]

@@ -50,7 +50,8 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, data_dir):
 )
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, staying):
     stage = dict(corpus_pipeline.STAGES)[name]
-    texts = [(None, prose(5, 60)), (1, None), (2, ""), *[(3, prose(3, 60))] * 2, (4, prose(4, 50_000))]
+    texts = [(None, prose(5, 60)), (1, None), (2, ""), *[(3, prose(3, 60))] * 2]
+    texts.append((4, prose(4, 50_000)))
     docs = documents(spark, [(*row, None, None, None) for row in texts], SCHEMAS["documents"])
     assert [row[0] for row in tuples(stage(spark, docs, data_dir))] == staying
     assert stage(spark, documents(spark, [], SCHEMAS["documents"]), data_dir).count() == 0

@@ -72,7 +72,8 @@ def test_ablation_predicts_what_changing_one_rule_does(spark, medium_dir):
     for row in report:
         assert row.n_failing == sum(bits >> row.bit & 1 for bits in patterns)
         assert row.n_decided == abs(n_kept(Policy(0, CURRENT.rules ^ {row.rule})) - n_kept(CURRENT))
-    moves = {row[:2]: row.n_docs for row in quality.policy_change(ledger, MINIMAL, CURRENT).collect()}
+    change = quality.policy_change(ledger, MINIMAL, CURRENT)
+    moves = {row[:2]: row.n_docs for row in change.collect()}
     assert moves[True, False] == n_kept(MINIMAL) - n_kept(CURRENT) > 0
 
 
@@ -85,7 +86,8 @@ def test_the_corpus_is_measured_exactly_and_judged_like_its_labels(spark, medium
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert not (row.base_failed and row.kept)
     labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()
-    agree = [rows[x["doc_id"]].kept == x["quality"] for x in labels if rows[x["doc_id"]].n_words > 49]
+    labelled = [(rows[label["doc_id"]], label["quality"]) for label in labels]
+    agree = [row.kept == is_good for row, is_good in labelled if row.n_words >= 50]
     assert sum(agree) >= 0.98 * len(agree)
 
 

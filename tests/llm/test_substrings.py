@@ -30,7 +30,8 @@ def test_removals_are_those_of_brute_force(spark, no_broadcast, width, sharding)
         start, size = draw.randrange(300), draw.randrange(45)
         periodic = draw.choice([["x"], ["x", "y"], ["x", "y", "Y"]]) * (size // 2)
         fresh = split(prose(draw.random(), size))
-        return draw.choice([source[start : start + size], periodic, draw.choices("xy", k=size), fresh])
+        quoted = source[start : start + size]
+        return draw.choice([quoted, periodic, draw.choices("xy", k=size), fresh])
 
     texts = [" ".join(piece() + piece() + piece()) for _ in range(120)]
     result = tuples(remove_repeats(documents(spark, list(enumerate(texts))[::-1]), width, sharding))

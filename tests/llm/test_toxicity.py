@@ -66,7 +66,7 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     rows = {row.doc_id: row for row in queries.toxicity_scores(spark, data_dir).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 4 == 2) for key, row in rows.items())
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
-    held_out = {label["doc_id"]: label["toxic"] for label in labels if rows[label["doc_id"]].held_out}
+    held_out = {own["doc_id"]: own["toxic"] for own in labels if rows[own["doc_id"]].held_out}
     flagged = [key for key in held_out if rows[key].predicted]
     n_caught = sum(held_out[key] for key in flagged)
     assert n_caught >= 0.9 * len(flagged) and n_caught >= 0.75 * sum(held_out.values())
