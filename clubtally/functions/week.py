@@ -47,8 +47,8 @@ def hours_touched() -> Column:
     def bits_before(minute: str) -> str:
         return f"shiftleft(1L, least(greatest({minute} - 60 * cell, 0), 60))"
 
-    part = f"""named_struct('hour', (iso_weekday - 1) * 24 + cell,
-                            'minutes', {bits_before("end_minute")} - {bits_before("start_minute")})"""
+    minutes = f"{bits_before('end_minute')} - {bits_before('start_minute')}"
+    part = f"named_struct('hour', (iso_weekday - 1) * 24 + cell, 'minutes', {minutes})"
     first, last = _outer_cells(60)
     return F.expr(f"inline(transform(sequence({first}, {last}), cell -> {part}))")
 

@@ -106,8 +106,8 @@ def _count_neighbours(direct: DataFrame, spokes: DataFrame) -> DataFrame:
 
     Activities with the same hubs form a circle, and whom they reach is worked out once for all.
     """
-    hubs = spokes.groupBy("activity_id").agg(F.sort_array(F.collect_list("member_id")).alias("hubs"))
-    hubs = materialize(hubs)
+    own_hubs = F.sort_array(F.collect_list("member_id")).alias("hubs")
+    hubs = materialize(spokes.groupBy("activity_id").agg(own_hubs))
     circles = with_group_totals(hubs, ["hubs"], circle=F.min("activity_id"), size=F.count("*"))
     circles = materialize(circles)
     seats = circles.where("activity_id = circle").selectExpr("explode(hubs) hub", "circle", "size")

@@ -27,10 +27,11 @@ def with_turnover(moments: DataFrame, tables: GymTables) -> DataFrame:
         tables.enrollment_changes,
         was_enrolled=last_before(F.col("is_enrolled")),
     )
+    is_join = F.col("is_enrolled")
     turns = (
         states.where("is_enrolled != (was_enrolled IS TRUE)")
         .groupBy("activity_id", F.unix_micros("changed_at").alias("micros"))
-        .agg(F.expr("count_if(is_enrolled) AS joins"), F.expr("count_if(NOT is_enrolled) AS leaves"))
+        .agg(F.count_if(is_join).alias("joins"), F.count_if(~is_join).alias("leaves"))
     )
     timeline = materialize(union_all([moments, turns]))
     # A moment has no `joins`, and so sorts before the turns of the same instant.

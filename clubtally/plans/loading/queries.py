@@ -68,7 +68,7 @@ def write_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def dump_and_restore(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the snapshot as text for a database to load, prove it restores, and count its lines."""
+    """Export the snapshot as text for a database to load, prove it restores, and count lines."""
     tables = GymTables.read(spark, data_dir, verify=True)
     return dumps.line_counts(dumps.dump_and_restore(tables, Journal(spark, output_dir)))
 

@@ -115,8 +115,8 @@ def _contested(pairs: DataFrame, profile: KeyProfile, run_length: int) -> DataFr
 
     week = F.flatten("entries.periods")
     return (
-        pairs.selectExpr("*", f"(turn - 1) div {run_length} run", f"n_pairs > {run_length} has_runs")
-        .groupBy("member_id", "run", "has_runs")
+        pairs.withColumn("run", F.expr(f"(turn - 1) div {run_length}"))
+        .groupBy("member_id", "run", (F.col("n_pairs") > run_length).alias("has_runs"))
         .agg(F.collect_list(entry).alias("entries"))
         .where(F.col("has_runs") | (n_minutes(week) > n_minutes(merge_periods(week))))
         .select("member_id", "run", "has_runs", F.inline("entries"))

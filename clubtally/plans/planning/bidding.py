@@ -20,6 +20,8 @@ OPENING_MINUTES = (6 * 60, 22 * 60 + 30)
 COST_OF_ODD_START = 0.5
 COST_OF_CLOSED_HOURS = 1e12
 
+OFFER = "struct<lot: bigint, start: bigint, cost: double>"
+
 
 def offers(options: DataFrame) -> DataFrame:
     """For each option, the cheapest free `start` in each of its `n_lots` lots, with its `cost`.
@@ -32,7 +34,7 @@ def offers(options: DataFrame) -> DataFrame:
     ship_library(options.sparkSession)
     given = ["length", "n_lots", "seed", "room_booked", "staff_booked", "due"]
     kept = options.drop(*given)
-    schema = f"{kept.schema.toDDL()}, offers array<struct<lot: bigint, start: bigint, cost: double>>"
+    schema = f"{kept.schema.toDDL()}, offers array<{OFFER}>"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.week import hours_touched
 from clubtally.operators.joins import fan_out, lookup
-from clubtally.operators.rows import spread, union_all
+from clubtally.operators.rows import union_all
 from clubtally.operators.skew import KeyProfile
 from clubtally.sources.workspace import materialize
 
@@ -45,7 +45,7 @@ class Programme:
 
 @dataclass(frozen=True)
 class Diaries:
-    """The booked `minutes` per `hour`. Each row is for one of the `RESOURCES`; the rest are null."""
+    """The booked `minutes` per `hour`. A row is for one of the `RESOURCES`; the rest are null."""
 
     programme: Programme
     rows: DataFrame | None = None
@@ -77,8 +77,9 @@ class Diaries:
     def still_free(self, slots: DataFrame) -> DataFrame:
         """The slots that share no minute with a booking of their room or staff."""
         hours = slots.select("slot_id", "room_id", "activity_id", hours_touched())
+        profile = self.programme.slot_profile
         blocked = union_all(
-            lookup(hours, diary.withColumnRenamed("minutes", "booked"), keys, "inner", slots)
+            lookup(hours, diary.withColumnRenamed("minutes", "booked"), keys, "inner", profile)
             for keys, diary in (
                 (["room_id", "hour"], self.of("room_id")),
                 (["activity_id", "hour"], self.of_staff(slots)),
@@ -100,14 +101,14 @@ def uncontested(claims: DataFrame, programme: Programme) -> DataFrame:
         "n_members", F.xxhash64(*claims.columns).alias("luck"), *claims.columns, "n_needed"
     )
     wanted = (
-        spread(lookup(claims, programme.headcounts, "activity_id", "left", programme.slot_profile))
+        lookup(claims, programme.headcounts, "activity_id", "left", programme.slot_profile)
         .withColumn("n_needed", _n_hours() * n_resources)
         .select("activity_id", "room_id", hours_touched(), claim.alias("claim"))
     )
-    of_activities = _unbeaten(wanted.dropna(subset="activity_id"), "activity_id")
-    of_professors = _unbeaten(programme.per_professor(of_activities), "professor_id")
+    taught = _highest(wanted.dropna(subset="activity_id"), "activity_id")
+    wanted = union_all([wanted.drop("activity_id"), taught, programme.per_professor(taught)])
     return (
-        union_all([_unbeaten(wanted, "room_id"), of_activities, of_professors])
+        _unbeaten(wanted, *RESOURCES)
         .groupBy("claim")
         .count()
         .where("count = claim.n_needed")
@@ -133,19 +134,19 @@ def with_torn_members(slots: DataFrame, programme: Programme) -> DataFrame:
     return slots.join(turnout, "slot_id", "left").select(*slots.columns, n_torn.alias("n_torn"))
 
 
-def _unbeaten(wanted: DataFrame, resource: str) -> DataFrame:
-    """Per resource and hour, each `claim` that shares no minute with a higher one.
+def _highest(wanted: DataFrame, *owner: str) -> DataFrame:
+    return wanted.groupBy(*owner, "hour", "minutes").agg(F.max("claim").alias("claim"))
+
+
+def _unbeaten(wanted: DataFrame, *owner: str) -> DataFrame:
+    """Per owner and hour, each `claim` that shares no minute with a higher one.
 
     Claims for the same minutes are cut to one first, which leaves at most 1,830 to sort.
     """
-    higher = Window.partitionBy(resource, "hour").orderBy(F.desc("claim"))
+    higher = Window.partitionBy(*owner, "hour").orderBy(F.desc("claim"))
     gone = F.bit_or("minutes").over(higher.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        wanted.groupBy(resource, "hour", "minutes")
-        .agg(F.max("claim").alias("claim"))
-        .withColumn("gone", gone)
-        .where("coalesce(gone, 0) & minutes = 0")
-    )
+    highest = _highest(wanted, *owner).withColumn("gone", gone)
+    return highest.where("coalesce(gone, 0) & minutes = 0")
 
 
 def _n_hours() -> Column:

@@ -42,7 +42,8 @@ def rebuilt_timetable(tables: GymTables) -> DataFrame:
         programme = Programme.of(teaching, pairs, tables.profile("timetable"))
         safe, diaries = _safe_slots(housed_slots(tables), programme)
         is_restless = F.expr(f"n_torn > 0 AND n_torn >= n_members * {CLASH_TOLERANCE}")
-        safe = materialize(with_torn_members(safe, programme).withColumn("is_restless", is_restless))
+        safe = with_torn_members(safe, programme)
+        safe = materialize(safe.withColumn("is_restless", is_restless))
 
     def moved(slots: DataFrame, diaries: Diaries) -> DataFrame:
         movers = slots.where(has_valid_times() & (F.isnull("place") | F.col("is_restless")))

@@ -143,7 +143,7 @@ def test_adjustments_of_several_runs_are_netted_per_member(gym, journal):
 
 
 def test_a_month_is_prorated_as_by_hand(gym):
-    """Member 2 pays 55.05 for 9 days, 54.04 as gold for 10, 54.90 for 5, and 45.00 for the last 4."""
+    """Member 2 pays 55.05 for 9 days, 54.04 as gold for 10, 54.90 for 5 and 45.00 for 4."""
     tables = gym(
         **golden.plus(
             member_changes=[

@@ -76,7 +76,7 @@ def published(name: str, journal: Journal) -> dict[str, list[tuple]]:
 
 @pytest.mark.parametrize("name", all_queries())
 def test_on_awkward_rows(spark, awkward_dir, journal, name):
-    """A query that publishes is run twice on one folder, and must change nothing the second time."""
+    """A query that publishes is run twice on one folder; the second run must change nothing."""
     query = all_queries()[name]
     output = [journal.path] if "output_dir" in inspect.signature(query).parameters else []
     assert assert_right(name, query(spark, awkward_dir, *output), awkward_dir).num_rows > 0
