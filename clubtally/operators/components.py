@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
+from clubtally.operators.rows import fits_broadcast
 from clubtally.sources.workspace import materialize, materialize_counted
 
 EDGES_PER_TASK = 200_000
@@ -46,6 +47,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    edges = edges.coalesce(1) if fits_broadcast(edges) else edges
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 

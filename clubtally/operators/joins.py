@@ -8,11 +8,11 @@ Finding heavy keys reads a side an extra time. Where the left side is costly to
 which any number of joins can share.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from math import ceil, sqrt
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.rows import fits_broadcast, spread
@@ -104,17 +104,25 @@ def _salted(
     hashes the row and the task that holds it. So even identical rows part, and a task that is
     run again deals its rows the same way.
     """
-    parts = pa.table(list(zip(*grids)), names=["_hash", *SALTS])
-    parts = F.broadcast(left.sparkSession.createDataFrame(parts))
+    hashes, *sides = zip(*grids)
+    parts = {name: _n_parts(zip(hashes, side)) for name, side in zip(SALTS, sides)}
 
     def salt(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        deal = F.xxhash64(F.spark_partition_id(), *rows.columns)
         return (
             rows.withColumn("_hash", F.xxhash64(*keys))
-            .join(parts, "_hash", "left")
-            .fillna(1, subset=SALTS)
-            .withColumn(dealt, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), dealt))
-            .withColumn(copied, F.expr(f"explode(sequence(0, {copied} - 1))"))
+            .withColumn(dealt, F.pmod(deal, parts[dealt]))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), parts[copied] - 1)))
             .drop("_hash")
         )
 
     return salt(left, *SALTS), salt(right, *reversed(SALTS))
+
+
+def _n_parts(counts: Iterable[tuple[int, int]]) -> Column:
+    """The count listed for `_hash`, or else 1. As an expression, it costs no job to broadcast."""
+    by_count = defaultdict(list)
+    for key, n_parts in counts:
+        by_count[n_parts].append(f"{key}L")
+    cases = (f"WHEN _hash IN ({', '.join(keys)}) THEN {n}L" for n, keys in by_count.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")

@@ -9,6 +9,7 @@ KEYS_PER_WORD = 4
 BITS_PER_KEY = 5
 # Bounds the broadcast. Beyond some tens of millions of keys, the sieve just lets more through.
 MAX_WORDS = 1 << 22
+WORDS_PER_TASK = 1 << 16
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -20,6 +21,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Data
     n_words = min(ceil((wanted.count() + 1) / KEYS_PER_WORD), MAX_WORDS)
     word = F.pmod(F.xxhash64(key), F.lit(n_words))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(_bits(key)).alias("_bits"))
+    words = words.coalesce(ceil(n_words / WORDS_PER_TASK))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(_bits(key)) == _bits(key))
     return tuple(rows.join(F.broadcast(words), passes, how) for how in ("left_semi", "left_anti"))
 

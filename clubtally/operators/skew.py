@@ -19,6 +19,8 @@ from clubtally.sources.workspace import checkpoint_measured
 # A key is heavy if its work exceeds an average task's, divided by this.
 PIECES_PER_TASK = 4
 PROBE_FRACTION = 0.01
+# A key that a sample holds less often than this may be there by chance, and is small in any case.
+MIN_SAMPLED = 3
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,11 @@ def _heavy_in_samples(keys: Sequence[str], samples: Sequence[DataFrame]) -> list
         .take(n_pieces)
     )
     piece = overall.get["work"] / n_pieces if busiest else 0
-    return [HeavyKey(key, ceil(work / piece), rows) for key, work, rows in busiest if work > piece]
+    return [
+        HeavyKey(key, ceil(work / piece), rows)
+        for key, work, rows in busiest
+        if work > piece and round(max(rows) * PROBE_FRACTION) >= MIN_SAMPLED
+    ]
 
 
 def split_heavy(
