@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from clubtally.llm.shingles import DIGIT_BITS, DIGITS_PER_LABEL
 from clubtally.operators.skew import with_group_totals
-from clubtally.sources.workspace import materialize
 
 ROOT = ("tree", "root")
 
@@ -39,11 +38,11 @@ def shared_roots(nodes: DataFrame, forest: Forest) -> DataFrame:
     Each tells its root's `n_nodes` and its node's `rank`. A node ranks first if it meets the most
     others over all trees, as the original does that the rest of a group was derived from.
     """
-    entries = nodes.select(
-        "node", "size", "labels", F.posexplode("labels").alias(*ROOT)
-    ).select("node", "size", *ROOT, F.expr(f"labels[(tree + 1) % {forest.n_trees}] AS tail"))
+    tail = F.col("labels")[(F.col("tree") + 1) % forest.n_trees].alias("tail")
+    entries = nodes.select("node", "size", "labels", F.posexplode("labels").alias(*ROOT))
+    entries = entries.select("node", "size", *ROOT, tail)
     n_met = F.sum("n_nodes").over(Window.partitionBy("node"))
-    return materialize(
+    return (
         with_group_totals(entries, ROOT, n_nodes=F.count("*"))
         .where("n_nodes > 1")
         .withColumn("rank", F.struct((-n_met).alias("outlying"), "node", "size"))

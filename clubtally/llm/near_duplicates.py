@@ -1,50 +1,21 @@
 """Grouping near copies: an LSH forest proposes links, and full shingle sets confirm them.
 
-Documents with the same set are one node. Only the groups matter, so no pair is compared once its
-nodes are connected. Links are sought in three steps, each among what the last one left apart:
-
-1. every node with its closest neighbour in the forest;
-2. with all its other neighbours;
-3. where a crowded root still spans several groups, an exact prefix filter over its nodes. So
-   the forest's one neighbour per tree saves work there, but costs no link.
+Documents with the same set are one node of the forest, however many they are.
 """
 
-from dataclasses import dataclass
-from math import sqrt
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.llm.corpus import doc_key, whole_text
-from clubtally.llm.forest import ROOT, Forest, n_equal_digits, neighbours, shared_roots
-from clubtally.llm.shingles import DIGITS_PER_LABEL, ShingleSets
+from clubtally.llm.forest import Forest
+from clubtally.llm.links import Likeness, LinkSearch
+from clubtally.llm.shingles import ShingleSets
 from clubtally.llm.tasks import Columns, map_texts
-from clubtally.operators.components import connected_components
-from clubtally.operators.joins import fan_out, lookup
+from clubtally.operators.joins import lookup
 from clubtally.operators.sieve import sieve
-from clubtally.operators.skew import KeyProfile, with_group_totals
-from clubtally.session import together
-from clubtally.sources.workspace import materialize, materialize_counted
-
-# Neighbours are dropped unseen if their signatures agree this many standard deviations less than
-# those of a pair at the threshold would. That happens to one such pair in millions.
-SIGNATURE_SLACK = 5.5
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Texts are linked if they share `percent` of all their distinct shingles of `width` words."""
-
-    width: int = 5
-    percent: int = 75
-
-    def is_enough(self, n_shared: Column, a_size: Column, b_size: Column) -> Column:
-        return (100 + self.percent) * n_shared >= self.percent * (a_size + b_size)
-
-    def least_equal_digits(self, n_digits: int) -> float:
-        share = self.percent / 100
-        return n_digits * share - SIGNATURE_SLACK * sqrt(n_digits * share * (1 - share))
+from clubtally.operators.skew import with_group_totals
+from clubtally.sources.workspace import materialize
 
 
 def group_near_duplicates(
@@ -91,165 +62,19 @@ def _groups(docs: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     nodes = materialize(
         signed.where("size > 0")
         .groupBy("digest", "size", "labels")
-        .agg(F.min(precedence).alias("first"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.min(precedence).alias("first"), F.count("*").alias("n_copies"))
+        .select("*", "first.doc_key", F.monotonically_increasing_id().alias("node"))
     )
 
-    components = _components(nodes, texts, likeness, forest)
-    members = _with_component(nodes.select("node", "digest", "first"), components, "node")
-    firsts = with_group_totals(materialize(members), ["node_group"], head=F.min("first"))
+    components = LinkSearch(nodes, texts, likeness, forest).components()
+    linked = nodes.select("node", "digest", "first").join(components, "node")
+    only_copied = nodes.where("n_copies > 1").join(components, "node", "left_anti")
+    heads = with_group_totals(linked, ["component"], components, head=F.min("first"))
+    heads = heads.select("digest", "head").union(only_copied.select("digest", "first"))
     first_key = F.coalesce("head.doc_key", "doc_key")
-    return lookup(signed, firsts.select("digest", "head"), "digest", "left").select(
+    return lookup(signed, heads, "digest", "left").select(
         "doc_key",
         F.col("size").alias("n_shingles"),
         first_key.alias("first_key"),
         first_key["doc_id"].alias("component_id"),
     )
-
-
-def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
-    """The `component` of every `node` that has a link."""
-    entries = shared_roots(nodes, forest)
-    involved = materialize(_crowds_by_node(entries, forest))
-    involved = materialize(sieve(nodes, involved, "node")[0].join(involved, "node"))
-    with together(nodes.sparkSession) as start:
-        fetching = start(_shingle_sets, involved.select("node", "first.doc_key"), texts, likeness)
-        candidates = _plausible(materialize(neighbours(entries, forest)), involved, likeness, forest)
-    sets, profile = fetching.result(), KeyProfile.of(candidates.select("a", "b"))
-
-    def other_neighbours(components: DataFrame) -> DataFrame:
-        others = candidates.where("NOT is_closest")
-        for end in ("a", "b"):
-            others = _with_component(others, components, end, profile)
-        return others.where("a_group != b_group").select("a", "b")
-
-    def rest_of_crowds(components: DataFrame) -> DataFrame:
-        crowds = _with_component(involved.select("node", "crowds"), components, "node")
-        crowds = crowds.select("node", "node_group", F.inline("crowds"))
-        divided = _in_several_groups(crowds, ROOT, entries).select("node", "node_group")
-        divided, n_nodes = materialize_counted(divided.distinct())
-        if not n_nodes:
-            return candidates.select("a", "b").limit(0)
-        return _prefix_candidates(sets.join(divided, "node"), likeness)
-
-    links = materialize(_confirmed(materialize(candidates.where("is_closest")), sets, likeness))
-    components = connected_components(links)
-    for propose in (other_neighbours, rest_of_crowds):
-        pairs, n_pairs = materialize_counted(propose(components))
-        if not n_pairs:
-            continue
-        more, n_more = materialize_counted(_confirmed(pairs, sets, likeness))
-        if n_more:
-            links = links.union(more)
-            components = connected_components(links)
-    return components
-
-
-def _crowds_by_node(entries: DataFrame, forest: Forest) -> DataFrame:
-    """Each node that shares a root, with the crowded ones among its roots."""
-    crowd = F.when(F.col("n_nodes") > forest.crowded_above, F.struct(*ROOT))
-    return entries.groupBy("node").agg(F.collect_list(crowd).alias("crowds"))
-
-
-def _shingle_sets(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The `shingles` of some nodes. Reading their texts again is cheaper than storing all sets."""
-
-    def shingle(own: pa.Array) -> Columns:
-        return {"shingles": ShingleSets.of(own, likeness.width).as_lists()}
-
-    wanted = sieve(texts, nodes, "doc_key")[0].dropDuplicates(["doc_key"]).join(nodes, "doc_key")
-    return materialize(map_texts(wanted, shingle, "shingles array<bigint>", ["node"]))
-
-
-def _plausible(pairs: DataFrame, nodes: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
-    """The neighbours that sizes and signatures don't rule out, and which `is_closest` to `a`."""
-    a_size, b_size = F.col("a_size"), F.col("b_size")
-    signed = pairs.where(likeness.is_enough(F.least(a_size, b_size), a_size, b_size))
-    for end in ("b", "a"):
-        labels = nodes.selectExpr(f"node AS {end}", f"labels AS {end}_labels")
-        signed = lookup(signed, labels, end, skewed_like=pairs)
-    closest_first = Window.partitionBy("a").orderBy(F.desc("closeness"), "b")
-    least = likeness.least_equal_digits(forest.n_trees * DIGITS_PER_LABEL)
-    return materialize(
-        signed.where(n_equal_digits("a_labels", "b_labels") >= least).select(
-            "a", "b", (F.row_number().over(closest_first) == 1).alias("is_closest")
-        )
-    )
-
-
-def _with_component(
-    rows: DataFrame, components: DataFrame, node: str, profile: KeyProfile | None = None
-) -> DataFrame:
-    """Add `<node>_group`: the component of the node in that column, or else the node itself.
-
-    Rows in which a node can recur need their `profile`.
-    """
-    components = components.toDF(node, "component")
-    if profile:
-        labelled = lookup(rows, components, node, "left", profile)
-    else:
-        labelled = rows.join(components, node, "left")
-    return labelled.withColumn(f"{node}_group", F.coalesce("component", node)).drop("component")
-
-
-def _in_several_groups(rows: DataFrame, keys: tuple[str, ...], skewed_like: DataFrame) -> DataFrame:
-    """The rows whose `keys` occur in more than one `node_group`, with `n_rows` of those keys."""
-    totals = {"low": F.min("node_group"), "high": F.max("node_group"), "n_rows": F.count("*")}
-    counted = with_group_totals(rows, keys, skewed_like, **totals)
-    return counted.where("low < high").drop("low", "high")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The stored pairs of `a` and `b` whose full sets are alike enough."""
-    with_sets = pairs
-    for end in ("a", "b"):
-        needed, _ = sieve(sets.toDF(end, f"{end}_set"), pairs, end)
-        with_sets = lookup(with_sets, needed, end, skewed_like=pairs)
-    shared = F.array_intersect("a_set", "b_set")
-    sizes = (F.size(shingles).cast("bigint") for shingles in (shared, "a_set", "b_set"))
-    return with_sets.where(likeness.is_enough(*sizes)).select("a", "b")
-
-
-def _prefix_candidates(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """All pairs from different groups that can be alike enough (Xiao et al., 2008).
-
-    Shingles are ordered from rare to common, leaving out those that only one group has. Two sets
-    can share no more than the shingles that each has `left` from their first common one on. What
-    many documents quote comes last, where too few are left, and so brings none of them together.
-    Groups are matched before their nodes are, so that no pair inside a group is ever formed.
-    """
-    size, left = F.col("size"), F.col("left")
-    postings = materialize(sets).select(
-        "node",
-        "node_group",
-        F.size("shingles").cast("bigint").alias("size"),
-        F.explode("shingles").alias("shingle"),
-    )
-    common_first = Window.partitionBy("node").orderBy(F.desc("n_rows"), "shingle")
-    prefixes = materialize(
-        _in_several_groups(postings, ("shingle",), postings)
-        .withColumn("left", F.row_number().over(common_first).cast("bigint"))
-        .where(likeness.is_enough(left, size, left))
-        .select("shingle", "node_group", "size", "left", "node")
-    )
-
-    def side(rows: DataFrame, end: str) -> DataFrame:
-        return rows.toDF("shingle", f"{end}_group", f"{end}_size", f"{end}_left", end)
-
-    larger = side(prefixes, "a")
-    smaller = side(prefixes.where(likeness.is_enough(left, size, size)), "b")
-    a_size, b_size = F.col("a_size"), F.col("b_size")
-    can_link = (F.col("a_group") != F.col("b_group")) & likeness.is_enough(
-        F.least("a_left", "b_left"), a_size, b_size
-    )
-    best_cases = smaller.groupBy("shingle", "b_group").agg(
-        F.min("b_size").alias("b_size"), F.max("b_left").alias("b_left")
-    )
-    hopeful = fan_out(larger, materialize(best_cases), "shingle").where(can_link)
-    hopeful = materialize(hopeful.drop("b_size", "b_left"))
-    return (
-        fan_out(hopeful, smaller, ["shingle", "b_group"])
-        .where(can_link & F.expr("a_size > b_size OR a_size = b_size AND a > b"))
-        .select("a", "b")
-        .distinct()
-    )
