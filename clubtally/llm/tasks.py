@@ -15,6 +15,9 @@ from clubtally.sources.workspace import ship_library
 
 # Arrays derived from this much text still fit a processor's cache.
 PIECE_BYTES = 1 << 20
+# Set for a session that has no limit of its own. Spark's default is eight times as much, and both
+# the executor and its Python worker hold a batch or two outside the heap.
+BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -23,13 +26,17 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run `work` once per task. It turns Arrow batches into the columns of `schema`, by name."""
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*BATCH_LIMIT)
     fields = StructType.fromDDL(schema).toNullable()
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

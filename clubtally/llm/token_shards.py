@@ -7,6 +7,7 @@ and a lost task leaves no half shard. Rank and select directories are rebuilt on
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -22,6 +23,7 @@ from clubtally.llm.wavelet import WaveletMatrix
 from clubtally.llm.words import offsets_of
 
 SHARD_TOKENS = 1 << 22
+DOCUMENTS_PER_BATCH = 256
 # `part` is the task that wrote a shard, and `offset` counts the tokens of its earlier shards.
 SHARD_SCHEMA = """part int, offset bigint, n_tokens bigint,
                   doc_ids array<bigint>, doc_sizes array<bigint>, planes array<binary>"""
@@ -65,7 +67,7 @@ class TokenShards:
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             encoded = (
                 (piece["doc_id"], *shared.value.encode(piece["text"]))
-                for piece in pieces(batches, max(shard_tokens // 2, 1))
+                for piece in pieces(batches, shard_tokens // 2 + 1)
             )
             offset = 0
             for doc_ids, ids, sizes in _filled(encoded, shard_tokens):
@@ -93,13 +95,15 @@ class TokenShards:
         """Per document, its `start` in the sequence, `n_tokens`, and little-endian uint32 `ids`."""
 
         def unpack(shard: Shard) -> Iterator[Columns]:
-            ids = np.split(shard.tokens.values().astype("<u4"), shard.bounds[1:-1])
-            yield {
-                "doc_id": shard.doc_ids,
-                "start": shard.start + shard.bounds[:-1],
-                "n_tokens": np.diff(shard.bounds),
-                "ids": [own.tobytes() for own in ids],
-            }
+            ids = shard.tokens.values()
+            for first in range(0, len(shard.doc_ids), DOCUMENTS_PER_BATCH):
+                bounds = shard.bounds[first : first + DOCUMENTS_PER_BATCH + 1]
+                yield {
+                    "doc_id": shard.doc_ids[first : first + DOCUMENTS_PER_BATCH],
+                    "start": shard.start + bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids": [ids[at:end].astype("<u4").tobytes() for at, end in pairwise(bounds)],
+                }
 
         return self._ask(unpack, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from clubtally.llm.words import Words, offsets_of, ranges
+from clubtally.llm.words import Words, as_lists, offsets_of, ranges
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 WORDS_PER_CALL = 200
 
 
@@ -44,36 +45,52 @@ class Vocabulary:
 
 
 class _WordEncoder:
-    """Remembers the ids of a bounded number of words for as long as its worker process lives."""
+    """Remembers the ids of a bounded number of words for as long as its worker process lives.
+
+    They are kept in flat arrays, which take a fifth of the memory of a dictionary.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = _whole_text_tokenizer(definition)
         self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._separator = self._tokenizer.token_to_id("\n")
-        self._known: dict[str, bytes] = {}
+        self._known = pa.array([], pa.string())
+        self._ids = np.zeros(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+        self._bounds = np.zeros(1, np.int64)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in spellings if word not in self._known])
-        encoded = list(map(self._known.__getitem__, spellings))
-        # Frequent words turn up early, so those learnt last are the ones to forget.
-        while len(self._known) > CACHED_WORDS:
-            self._known.popitem()
-
-        table = np.frombuffer(b"".join(encoded), np.uint32)
-        sizes = np.fromiter(map(len, encoded), np.int64) // table.itemsize
-        starts, n_ids = offsets_of(sizes)[words.codes], sizes[words.codes]
-        return table[ranges(starts, n_ids)], words.total(n_ids)
-
-    def _learn(self, words: Sequence[str]) -> None:
-        calls = range(0, len(words), WORDS_PER_CALL)
-        lines = ["\n".join(words[at : at + WORDS_PER_CALL]) + "\n" for at in calls]
-        ids, _ = _encode(self._tokenizer, lines)
+        entries = self._entries(words.vocabulary)
+        starts, ends = self._bounds[entries], self._bounds[entries + 1]
+        n_ids = (ends - starts)[words.codes]
+        ids = self._ids[ranges(starts[words.codes], n_ids)]
+        self._forget()
+        return ids.astype(np.uint32), words.total(n_ids)
+
+    def _entries(self, spellings: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is among the known ones, once the new are learnt."""
+        places = pc.index_in(self._known, value_set=spellings)
+        entries = np.full(len(spellings), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        self._learn(spellings.take(new))
+        return entries
+
+    def _learn(self, words: pa.Array) -> None:
+        """One call of the tokenizer takes many words, each followed by a token of our own."""
+        calls = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
+        lines = pc.binary_join(as_lists(calls, words), "\n").to_pylist()
+        ids, _ = _encode(self._tokenizer, [f"{line}\n" for line in lines])
         ends = np.flatnonzero(ids == self._separator)
-        packed = np.delete(ids, ends).tobytes()
-        cuts = ((ends - np.arange(len(ends))) * ids.itemsize).tolist()
-        encoded = (packed[start:end] for start, end in pairwise([0, *cuts]))
-        self._known.update(zip(words, encoded, strict=True))
+        self._known = pa.concat_arrays([self._known, words])
+        self._bounds = np.append(self._bounds, len(self._ids) + ends - np.arange(len(ends)))
+        self._ids = np.append(self._ids, np.delete(ids, ends).astype(self._ids.dtype))
+
+    def _forget(self) -> None:
+        """Frequent words turn up early, so those learnt last are the ones to go."""
+        self._known = self._known[:CACHED_WORDS]
+        self._bounds = self._bounds[: CACHED_WORDS + 1]
+        self._ids = self._ids[: self._bounds[-1]]
 
 
 def _whole_text_tokenizer(definition: str) -> Tokenizer:

@@ -103,7 +103,9 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integer ranges of the given starts and sizes, one after the other."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    places = np.repeat(starts - offsets[:-1], sizes)
+    places += np.arange(offsets[-1])
+    return places
 
 
 def dense_codes(values: np.ndarray) -> np.ndarray:
