@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clubtally.llm.corpus import doc_key, whole_text
 from clubtally.operators.joins import fan_out, lookup
+from clubtally.operators.sieve import sieve
 from clubtally.sources.workspace import materialize, materialize_counted
 
 TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%]"
@@ -22,7 +23,8 @@ UNIT_SIGNS = ("$", "€", "£", "¥", "%")
 # Words that are units if they follow a number: length, mass, volume, time, speed, money and ratio.
 UNIT_ABBREVIATIONS = "mm cm m km ft mi mg g kg oz lb lbs ml l s sec min h hr mph kph usd eur gbp"
 UNIT_NOUNS = """millimeter centimeter meter kilometer metre kilometre yard mile gram kilogram ounce
-    pound ton liter litre gallon cup second minute hour day week month year cent dollar euro degree"""
+    pound ton liter litre gallon cup second minute hour day week month year cent dollar euro
+    degree"""
 OTHER_UNITS = "inch inches foot feet yen percent"
 UNITS = (
     *UNIT_ABBREVIATIONS.split(),
@@ -84,8 +86,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `flag_contamination` finds clean, with all their columns."""
     leaking = materialize(_leaks(docs, benchmark, matching).select("doc_key").distinct())
-    rows = docs.select(doc_key(), F.struct("*").alias("row"))
-    return lookup(rows, leaking, "doc_key", "left_anti").select("row.*")
+    suspects, others = sieve(docs.select(doc_key(), F.struct("*").alias("row")), leaking, "doc_key")
+    cleared = lookup(materialize(suspects), leaking, "doc_key", "left_anti")
+    return others.union(cleared).select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -188,6 +191,7 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     slots = F.filter(F.arrays_zip("codes", "item_words", "words"), lambda place: place["codes"] < 0)
     is_verbatim = F.forall("fillings", lambda slot: slot["old"] == slot["new"])
     is_consistent = _consistency(F.col("fillings")) >= matching.min_consistency
+    accepted = F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim"))
     return (
         hits.withColumn("fillings", F.transform(slots, filling))
         .groupBy("doc_key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
@@ -196,7 +200,7 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
             F.collect_set(F.when(is_verbatim, F.col("item_at"))).alias("verbatim"),
             F.array_distinct(F.flatten(F.collect_set("fillings"))).alias("fillings"),
         )
-        .withColumn("accepted", F.when(is_consistent, F.col("matched")).otherwise(F.col("verbatim")))
+        .withColumn("accepted", accepted)
     )
 
 
