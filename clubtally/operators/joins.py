@@ -8,15 +8,14 @@ Finding heavy keys reads a side an extra time. Where the left side is costly to
 which any number of joins can share.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.rows import fits_broadcast, spread
-from clubtally.operators.skew import HeavyKey, Profiled, heavy_keys
+from clubtally.operators.skew import HeavyKey, Profiled, heavy_keys, n_parts
 from clubtally.session import shuffle_partitions
 
 SALTS = ["_left_salt", "_right_salt"]
@@ -105,7 +104,7 @@ def _salted(
     run again deals its rows the same way.
     """
     hashes, *sides = zip(*grids)
-    parts = {name: _n_parts(zip(hashes, side)) for name, side in zip(SALTS, sides)}
+    parts = {name: n_parts("_hash", zip(hashes, side)) for name, side in zip(SALTS, sides)}
 
     def salt(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
         deal = F.xxhash64(F.spark_partition_id(), *rows.columns)
@@ -117,12 +116,3 @@ def _salted(
         )
 
     return salt(left, *SALTS), salt(right, *reversed(SALTS))
-
-
-def _n_parts(counts: Iterable[tuple[int, int]]) -> Column:
-    """The count listed for `_hash`, or else 1. As an expression, it costs no job to broadcast."""
-    by_count = defaultdict(list)
-    for key, n_parts in counts:
-        by_count[n_parts].append(f"{key}L")
-    cases = (f"WHEN _hash IN ({', '.join(keys)}) THEN {n}L" for n, keys in by_count.items())
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")

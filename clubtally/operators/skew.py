@@ -3,7 +3,8 @@
 Keys are judged from a sample. That decides only how work is divided, never what comes out.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from math import ceil, prod
@@ -102,6 +103,15 @@ def _heavy_in_samples(keys: Sequence[str], samples: Sequence[DataFrame]) -> list
     ]
 
 
+def n_parts(key_hash: str, counts: Iterable[tuple[int, int]]) -> Column:
+    """The count listed for a hash, or else 1. As an expression, it costs no job to broadcast."""
+    by_count = defaultdict(list)
+    for key, count in counts:
+        by_count[count].append(f"{key}L")
+    cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}L" for n, keys in by_count.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END" if by_count else "1L")
+
+
 def split_heavy(
     rows: DataFrame, keys: Sequence[str], skewed_like: Profiled
 ) -> tuple[DataFrame, DataFrame | None]:
