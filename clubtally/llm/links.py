@@ -9,7 +9,6 @@ three steps, each among what the last one left apart:
    the forest's one neighbour per tree saves work there, but costs no link.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil, sqrt
 
@@ -23,7 +22,7 @@ from clubtally.llm.tasks import Columns, map_texts
 from clubtally.operators.components import connected_components
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.sieve import sieve
-from clubtally.operators.skew import with_group_totals
+from clubtally.operators.skew import heavy_keys, n_parts, with_group_totals
 from clubtally.session import together
 from clubtally.sources.workspace import materialize, materialize_counted
 
@@ -135,8 +134,9 @@ class LinkSearch:
         crowds = self._nodes.join(components, "node", "left").select(
             "node", F.coalesce("component", "node").alias("group"), F.inline("crowds")
         )
-        divided = _in_several_groups(crowds, ROOT, self._entries).select("node", "group")
-        divided = self._store(divided.distinct())
+        extremes = {"low": F.min("group"), "high": F.max("group")}
+        divided = with_group_totals(crowds, ROOT, self._entries, **extremes).where("low < high")
+        divided = self._store(divided.select("node", "group").distinct())
         if divided.isEmpty():
             return divided.toDF("a", "b")
         sets, _ = sieve(self._sets, divided, "node")
@@ -148,12 +148,22 @@ class LinkSearch:
         Shingles are ordered from rare to common, leaving out those that only one group has. Two
         sets share no more than each has `left` from their first common shingle on. What many
         documents quote comes last, where too few are left, and so brings none of them together.
+        Any order is exact, so shingles too common for one task are ranked by estimate, uncounted.
         """
         size = F.size("shingles").cast("bigint").alias("size")
         postings = sets.select("node", "group", size, F.explode("shingles").alias("shingle"))
-        common_first = Window.partitionBy("node").orderBy(F.desc("n_rows"), "shingle")
+        heavy = ((key.hash, key.n_pieces) for key in heavy_keys(["shingle"], postings))
+        postings = postings.withColumn("weight", n_parts("xxhash64(shingle)", heavy))
+        same = Window.partitionBy("shingle")
+        is_shared = F.min("group").over(same) < F.max("group").over(same)
+        common_first = Window.partitionBy("node").orderBy(
+            F.desc("weight"), F.desc("n_sets"), "shingle"
+        )
         return self._store(
-            _in_several_groups(postings, ["shingle"], postings)
+            postings.where("weight = 1")
+            .withColumns({"n_sets": F.count("*").over(same), "is_shared": is_shared})
+            .where("is_shared")
+            .unionByName(postings.where("weight > 1"), allowMissingColumns=True)
             .withColumn("left", F.row_number().over(common_first).cast("bigint"))
             .where(self._likeness.is_enough(F.col("left"), F.col("size"), F.col("left")))
             .select("shingle", "group", "size", "left", "node")
@@ -185,10 +195,3 @@ class LinkSearch:
             .select("a", "b")
             .distinct()
         )
-
-
-def _in_several_groups(rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame) -> DataFrame:
-    """The rows whose `keys` occur in more than one `group`, with the `n_rows` of those keys."""
-    totals = {"low": F.min("group"), "high": F.max("group"), "n_rows": F.count("*")}
-    counted = with_group_totals(rows, keys, skewed_like, **totals)
-    return counted.where("low < high").drop("low", "high")
