@@ -79,21 +79,20 @@ def _best_moves(links: DataFrame, state: DataFrame, volume: float, pass_no: int)
     gain = F.col("pull") - F.col("loop") - F.col("degree") * others_mass / volume
     share = (F.col("pull") - F.col("degree") * F.col("mass") / volume) / volume
     # Two nodes must not just trade places, so a community's founder moves only towards more mass
-    # than its own. Ties go by a hash that changes with every pass.
+    # than its own. Ties go by a hash that changes with every pass. If its best move is barred, it
+    # waits for the other side to come.
     there = F.struct("mass", F.xxhash64("target", F.lit(pass_no)))
     here = F.struct("degree", F.xxhash64("community", F.lit(pass_no)))
     may_move = (F.col("node") != F.col("community")) | (there >= here)
     return (
-        options.where(may_move)
+        options.withColumn("next", F.when(may_move, F.col("target")).otherwise(F.col("community")))
         .groupBy("node", "degree", "community")
         .agg(
-            F.max(F.struct(gain, at_home, "target")).alias("choice"),
+            F.max(F.struct(gain, at_home, may_move, "next")).alias("choice"),
             F.sum(F.when(at_home, share)).alias("share"),
         )
-        .selectExpr(
-            "node", "degree", "share", "choice.target != community AS moved", "choice.target"
-        )
-        .withColumnRenamed("target", "community")
+        .selectExpr("node", "degree", "share", "choice.next != community AS moved", "choice.next")
+        .withColumnRenamed("next", "community")
     )
 
 
