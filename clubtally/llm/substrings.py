@@ -27,11 +27,13 @@ from clubtally.llm.tasks import Columns, map_texts
 from clubtally.llm.words import GOLDEN, Words, as_lists, chained, window_hashes
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
+from clubtally.operators.sieve import sieve
 from clubtally.operators.skew import with_group_totals
 from clubtally.sources.workspace import materialize, materialize_measured
 
 # Longer anchors repeat by chance less often, and shorter ones make fewer passages.
 ANCHOR_SHARE = 0.4
+SHARDS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -65,17 +67,17 @@ def remove_repeats(docs: DataFrame, width: int = 20, sharding: Sharding = Shardi
         n_ordinary=F.sum(F.size("ordinary")),
         n_crowded=F.sum(F.size("crowded")),
     )
-    suspects = materialize(lookup(texts, suspects, "doc_key", skewed_like=anchored))
+    own_texts = sieve(texts, suspects, "doc_key")[0].dropDuplicates(["doc_key"])
+    suspects = materialize(own_texts.join(suspects, "doc_key"))
 
-    n_shards = max(
-        ceil((totals["n_ordinary"] or 0) / sharding.passages_per_shard),
-        docs.sparkSession.sparkContext.defaultParallelism,
-    )
+    n_shards = ceil((totals["n_ordinary"] or 0) / sharding.passages_per_shard)
     verdicts = _search_shards(_cut_out(suspects, "ordinary", width), width, n_shards)
     if totals["n_crowded"]:
         verdicts = verdicts.unionByName(_settle_crowded(suspects, width))
     removals = materialize(_removed_spans(verdicts, width))
-    return _without_spans(lookup(texts, removals, "doc_key", "left", skewed_like=anchored))
+    touched, untouched = sieve(texts, removals, "doc_key")
+    touched = lookup(touched, removals, "doc_key", "left", skewed_like=anchored)
+    return _without_spans(union_all([touched, untouched]))
 
 
 def _passages(texts: pa.Array, width: int) -> Columns:
@@ -139,9 +141,12 @@ def _search_shards(passages: DataFrame, width: int, n_shards: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _repeats_in_shard(pa.Table.from_batches(batches), width).to_batches()
 
+    n_cores = passages.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(ceil(n_shards / SHARDS_PER_TASK), n_cores)
     found = (
-        passages.withColumn("shard", F.pmod("anchor", n_shards))
+        passages.withColumn("shard", F.pmod("anchor", max(n_shards, n_tasks)).cast("int"))
         .select("shard", "doc_key", "first", "passage")
+        .repartitionById(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(search, passages.select("doc_key", "first", "n_windows").schema)
     )
@@ -227,7 +232,7 @@ def _without_spans(texts: DataFrame) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span.end - span.start)
     return texts.withColumn("pieces", F.when(is_touched, spaced_words)).select(
         "doc_key.doc_id",
-        F.when(is_touched, F.array_join(F.flatten(kept), "")).otherwise(F.col("text")).alias("text"),
+        F.coalesce(F.array_join(F.flatten(kept), ""), "text").alias("text"),
         F.coalesce("removed", F.array()).alias("removed"),
         F.coalesce(n_removed, F.lit(0)).cast("bigint").alias("n_removed"),
     )
