@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 CHUNK_BYTES = 4096
 LEVEL = 5
 MIN_MATCH = 4
+LOTS_PER_DOCUMENT = 4
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,9 @@ def fit_languages(docs: DataFrame, sampling: Sampling = Sampling()) -> LanguageM
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", F.xxhash64(doc_key()).alias("draw"), "text")
-    draws = labelled.select("lang", "draw").distinct()
+    # One draw per lot is all that needs ranking, however common a language is.
+    lot = F.pmod("draw", F.lit(LOTS_PER_DOCUMENT * sampling.docs_per_language))
+    draws = labelled.groupBy("lang", lot).agg(F.min("draw").alias("draw")).select("lang", "draw")
     chosen, measures = materialize_measured(
         first_rows(draws, ["lang"], ["draw"], sampling.docs_per_language, "place"),
         n_languages=F.count_if(F.col("place") == 1),
