@@ -22,7 +22,7 @@ from clubtally.llm.tasks import Columns, map_texts
 from clubtally.operators.components import connected_components
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.sieve import sieve
-from clubtally.operators.skew import heavy_keys, n_parts, with_group_totals
+from clubtally.operators.skew import heavy_keys, n_parts
 from clubtally.session import together
 from clubtally.sources.workspace import materialize, materialize_counted
 
@@ -131,12 +131,12 @@ class LinkSearch:
         )
 
     def _rest_of_crowds(self, components: DataFrame) -> DataFrame:
-        crowds = self._nodes.join(components, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("group"), F.inline("crowds")
-        )
-        extremes = {"low": F.min("group"), "high": F.max("group")}
-        divided = with_group_totals(crowds, ROOT, self._entries, **extremes).where("low < high")
-        divided = self._store(divided.select("node", "group").distinct())
+        group = F.coalesce("component", "node").alias("group")
+        crowds = self._nodes.join(components, "node", "left").select(group, F.inline("crowds"))
+        spread = crowds.groupBy(*ROOT).agg((F.min("group") < F.max("group")).alias("is_divided"))
+        roots = self._store(spread.where("is_divided").select(*ROOT))
+        nodes = lookup(self._entries, roots, ROOT, "left_semi").select("node").distinct()
+        divided = self._store(nodes.join(components, "node", "left").select("node", group))
         if divided.isEmpty():
             return divided.toDF("a", "b")
         sets, _ = sieve(self._sets, divided, "node")
