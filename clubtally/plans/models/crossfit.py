@@ -13,6 +13,9 @@ from clubtally.sources.workspace import materialize, materialize_counted
 
 N_FOLDS = 3
 MAX_EXAMPLES = 2_000_000
+# Gradients are added in the order in which tasks finish, so the last digits of a fitted weight
+# differ from run to run. This many decimals are stable, and still far finer than the fit.
+WEIGHT_DECIMALS = 7
 
 
 def cross_fitted(
@@ -72,5 +75,6 @@ def _fitted_chance(examples: DataFrame, label: str, features: Sequence[str]) ->
         array_to_vector(F.array(*features)).alias("features"),
     )
     model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
-    terms = (f"{float(weight)!r}D * {name}" for weight, name in zip(model.coefficients, features))
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+    weighted = zip([model.intercept, *model.coefficients], ["1", *features])
+    terms = (f"{weight:.{WEIGHT_DECIMALS}f}D * {name}" for weight, name in weighted)
+    return f"1 / (1 + exp(-({' + '.join(terms)})))"

@@ -17,7 +17,8 @@ from clubtally.sources.workspace import materialize
 CHOICE_FEATURES = {
     "takes_any": "1",
     "log_activities": "log1p(count(*))",
-    "mean_log_fee": "avg(log1p(extra_fee))",
+    # Decimals add up to the same total in any order, which doubles do not.
+    "mean_log_fee": "avg(CAST(log1p(extra_fee) AS DECIMAL(18, 15)))",
     "log_top_fee": "log1p(max(extra_fee))",
     "log_fees": "log1p(sum(extra_fee))",
     "log_rebates": "log1p(sum(gold_rebate))",
