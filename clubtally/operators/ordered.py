@@ -64,7 +64,7 @@ def running(
     )
     scanned = materialize(_windowed(slices, ["_slice", *keys], order, **local))
 
-    group = F.struct(F.lit(0).alias("_all"), *keys)
+    group = _group(keys)
     carried = _carried_into_slices(scanned, group, order, measures)
     continues = (F.col("_slice") == F.col("_into_slice")) & (group == F.col("_group"))
     return scanned.join(F.broadcast(carried), continues, "left").select(
@@ -102,6 +102,8 @@ def numbered(
     """Number the rows of each group from 1, without gaps, and count them in the column `size`."""
 
     def number(part: DataFrame, is_heavy: bool) -> DataFrame:
+        if is_heavy and (skewed_like is not None or not keys):
+            return _numbered_in_slices(part, keys, order, name, size)
         scan = running if is_heavy else _windowed
         counted = scan(part, keys, order, **{name: sum_before(F.lit(1))})
         counted = counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
@@ -109,8 +111,9 @@ def numbered(
             return counted
         if not is_heavy:
             return counted.withColumn(size, F.count("*").over(Window.partitionBy(*keys)))
-        sizes = materialize(counted.groupBy(*keys).agg(F.count("*").alias(size)))
-        return lookup(counted, sizes, keys)
+        counted = counted.withColumn("_group", _group(keys))
+        sizes = materialize(counted.groupBy("_group").agg(F.count("*").alias(size)))
+        return lookup(counted, sizes, "_group").drop("_group")
 
     return _by_weight(rows, keys, skewed_like, number)
 
@@ -224,6 +227,37 @@ def _windowed(
     )
 
 
+def _numbered_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, size: str | None
+) -> DataFrame:
+    """Number a bounded set of large groups in one shuffle, from the rows' places in their slices.
+
+    What is broadcast has at most one row per slice and one more per group.
+    """
+    slices = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(slices.withColumns(places)).withColumn("_group", _group(keys))
+    n_earlier = F.coalesce(F.sum("n_rows").over(_earlier_rows(["_group"], ["_slice"])), F.lit(0))
+    stretches = (
+        placed.groupBy("_group", "_slice")
+        .agg(F.min("_place").alias("first_place"), F.count("*").alias("n_rows"))
+        .select(
+            "_group",
+            "_slice",
+            (n_earlier + 1 - F.col("first_place")).alias("_offset"),
+            F.sum("n_rows").over(Window.partitionBy("_group")).alias("_size"),
+        )
+    )
+    added = {name: F.col("_place") + F.col("_offset")} | ({size: F.col("_size")} if size else {})
+    counted = placed.join(F.broadcast(stretches), ["_group", "_slice"]).withColumns(added)
+    return counted.drop("_place", *stretches.columns)
+
+
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value, which equals itself even if they are null or there are none."""
+    return F.struct(F.lit(0).alias("_all"), *keys)
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

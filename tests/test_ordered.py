@@ -50,6 +50,17 @@ def test_one_group_is_numbered_by_many_tasks(spark):
     assert largest_task_share(numbered) < 1 / 2
 
 
+@pytest.mark.parametrize("is_profiled", [True, False])
+def test_numbers_and_sizes_equal_a_plain_window(rows, is_profiled):
+    """With a profile, the two large groups are sliced, and one of them has a null key."""
+    group = Window.partitionBy("key")
+    plain = (F.row_number().over(group.orderBy("time", "id")), F.count("*").over(group))
+    profile = rows if is_profiled else None
+    numbered = ordered.numbered(rows, ["key"], ["time", "id"], "place", "size", profile)
+    assert numbered.columns == [*rows.columns, "place", "size"]
+    assert tuples(numbered) == tuples(rows.select("*", *plain))
+
+
 def test_pair_off_leaves_the_last_without_a_partner(spark):
     left = frame(spark, "key guest", [(1, "b"), (1, "a"), (1, "c"), (2, "d")])
     right = frame(spark, "key seat", [(1, 20), (1, 10), (3, 30)])
