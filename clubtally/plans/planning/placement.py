@@ -12,16 +12,18 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubtally.functions.week import MINUTES_PER_DAY, cell_mask, slot_minutes
+from clubtally.functions.week import MINUTES_PER_DAY, slot_minutes
 from clubtally.operators.joins import fan_out, lookup
 from clubtally.operators.ordered import numbered, pair_off
 from clubtally.operators.rows import repeat_rows, spread, union_all
-from clubtally.plans.planning.bidding import CELL_MINUTES, COST_OF_CLOSED_HOURS, offers
-from clubtally.plans.planning.claims import Diaries, Programme, uncontested
+from clubtally.plans.planning.attendance import Attendance
+from clubtally.plans.planning.bidding import COST_OF_CLOSED_HOURS, offers
+from clubtally.plans.planning.claims import Diaries, uncontested
 from clubtally.plans.timetable.slots import TIMES, housed_slots
+from clubtally.session import together
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import LoopScratch, materialize, materialize_counted
 
@@ -84,11 +86,14 @@ def new_places(movers: DataFrame, staying: DataFrame, diaries: Diaries, rooms: R
         F.when(F.col("request.is_restless"), 0).otherwise(FIRST_CIRCLE).alias("circle"),
     )
     requests, found, scratch = materialize(requests), [], LoopScratch(movers.sparkSession)
+    attendance = Attendance.of(diaries.programme)
     for pass_no in count():
         with scratch.next_pass():
-            diaries = diaries.after(found[-1]) if found else diaries
-            due = _due_elsewhere(requests, union_all([staying, *found]), diaries.programme)
-            bids = materialize(_bids(_options(requests, rooms, diaries, due, pass_no)))
+            with together(movers.sparkSession) as start:
+                attending = start(attendance.after, found[-1] if found else staying, requests)
+                diaries = diaries.after(found[-1]) if found else diaries
+            attendance = attending.result()
+            bids = materialize(_bids(_options(requests, rooms, diaries, attendance.due(), pass_no)))
         won = uncontested(bids.dropna(subset="cost"), diaries.programme)
         found.append(materialize(_within_demand(won)))
         requests, n_requests = materialize_counted(_still_open(bids, found[-1], rooms.n_rooms))
@@ -97,39 +102,6 @@ def new_places(movers: DataFrame, staying: DataFrame, diaries: Diaries, rooms: R
             return pair_off(movers, places, ["request"], ["slot_id"], ["new"]).drop("request")
 
 
-def _due_elsewhere(requests: DataFrame, attended: DataFrame, programme: Programme) -> DataFrame:
-    """Per requesting activity, the cells in which any of its members are `due`, and how many.
-
-    A week is seven masks of cells, and a member's week is the bitwise OR of their activities'.
-    """
-    days, cells_per_day = range(7), MINUTES_PER_DAY // CELL_MINUTES
-
-    def week(*masks: Column) -> Column:
-        return F.array(*map(F.bit_or, masks)).alias("week")
-
-    def with_members(activities: DataFrame) -> DataFrame:
-        return lookup(programme.pairs, activities, "activity_id", "inner", programme.pair_profile)
-
-    on_day = (F.when(F.col("iso_weekday") == day + 1, cell_mask(CELL_MINUTES)) for day in days)
-    members = (
-        with_members(attended.groupBy("activity_id").agg(week(*on_day)))
-        .groupBy("member_id")
-        .agg(week(*(F.col("week")[day] for day in days)))
-    )
-    enrolled = with_members(requests.select("activity_id").distinct())
-    return (
-        lookup(enrolled, members, "member_id", skewed_like=programme.pair_profile)
-        .select("activity_id", F.posexplode("week").alias("day", "mask"))
-        .dropna()
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(cells_per_day - 1))))
-        .where("bit_get(mask, bit) = 1")
-        .groupBy("activity_id", (F.col("day") * cells_per_day + F.col("bit")).alias("cell"))
-        .count()
-        .groupBy("activity_id")
-        .agg(F.collect_list(F.struct("cell", "count")).alias("due"))
-    )
-
-
 def _options(
     requests: DataFrame, rooms: Rooms, diaries: Diaries, due: DataFrame, pass_no: int
 ) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from clubtally import GymTables
 from clubtally.operators.booking import book_resources
+from clubtally.operators.skew import KeyProfile
 from clubtally.plans.planning import admissions, rebuild, rooms, staffing
+from clubtally.plans.planning.attendance import Attendance
+from clubtally.plans.planning.claims import Programme
 from clubtally.plans.timetable import clashes, publishing
 from tests import brute_force, golden
-from tests.support import ask, assert_right, tuples
+from tests.support import ask, assert_right, frame, tuples, typed_frame
 
 
 def test_publishing_replaces_the_whole_timetable(gym, journal):
@@ -57,6 +60,27 @@ def test_stand_ins_are_found_beyond_the_first_circle(spark, small_dir):
     assert_right("cover_candidates", found, small_dir)
 
 
+def test_members_stay_due_in_classes_placed_in_earlier_passes(spark, no_broadcast):
+    def slots(*rows):
+        times = "activity_id bigint, iso_weekday int, start_minute int, end_minute int"
+        return typed_frame(spark, times, rows)
+
+    def seekers(*activities):
+        return frame(spark, "activity_id", list(zip(activities)))
+
+    def due(attendance):
+        return tuples(attendance.due().select("activity_id", F.inline("due")))
+
+    pairs = frame(spark, "member_id activity_id", [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (3, 3)])
+    teaching = frame(spark, "professor_id activity_id", [(1, 1)])
+    idle = Attendance.of(Programme.of(teaching, pairs, KeyProfile.of(teaching)))
+    first = idle.after(slots((1, 1, 0, 31)), seekers(2, 3))
+    assert due(first) == [(2, 0, 1), (2, 1, 1), (3, 0, 1), (3, 1, 1)]
+    second = first.after(slots((2, 1, 30, 60), (2, 7, 1410, 1440)), seekers(3))
+    assert due(second) == [(3, 0, 1), (3, 1, 2), (3, 335, 2)]
+    assert second.pairs.count() == 3
+
+
 def test_a_sound_timetable_is_left_alone(gym):
     rebuilt = tuples(rebuild.rebuilt_timetable(gym(**golden.ROWS)))
     assert [row[:7] for row in rebuilt] == [(*slot, "kept") for slot in golden.ROWS["timetable"]]
