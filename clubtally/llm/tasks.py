@@ -49,18 +49,22 @@ def map_texts(
 ) -> DataFrame:
     """Per row, the `carry` columns and those that `compute` derives from an array of texts.
 
-    A computed column replaces a carried one of the same name.
+    A computed column replaces a carried one of the same name, in whatever case. Names are taken
+    literally, so they may hold dots.
     """
     computed = StructType.fromDDL(schema)
-    carry = [name for name in carry if name not in computed.names]
-    fields = StructType(docs.select(*carry).schema.fields + computed.fields)
+    carry = [name for name in carry if name.lower() not in computed.names]
+    # Python tasks cannot be given columns of just any name, so these travel under their places.
+    aliases = [name if name == "text" else f"_{at}" for at, name in enumerate(carry)]
+    carried = [docs[f"`{name.replace('`', '``')}`"].alias(to) for name, to in zip(carry, aliases)]
+    fields = StructType(docs.select(*carried).schema.fields + computed.fields)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces(batches):
-            yield {name: piece[name] for name in carry} | compute(piece["text"].fill_null(""))
+            yield {name: piece[name] for name in aliases} | compute(piece["text"].fill_null(""))
 
-    needed = carry if "text" in carry else [*carry, whole_text()]
-    return map_batches(docs.select(*needed), work, fields.toDDL())
+    needed = carried if "text" in carry else [*carried, whole_text()]
+    return map_batches(docs.select(*needed), work, fields.toDDL()).toDF(*carry, *computed.names)
 
 
 def pieces(
