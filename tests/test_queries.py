@@ -25,6 +25,9 @@ SHUFFLING = [
     "prorated_bills",
     "fee_change_response",
     "merge_duplicate_members",
+    "dump_and_restore",
+    "publish_session_calendar",
+    "allocate_class_places",
 ]
 
 # These derive a total, a range or a model from their input, which an empty table doesn't have.
