@@ -91,7 +91,8 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Per row, its `doc_id` and the `spans` of its secrets and of the parts linked to them.
 
     A span has a `kind`, its `role`, a `start` and an exclusive `end` in code points, and tells
-    whether it `is_linked` to a complement at most `reach` code points away. Matches of one kind
+    whether it `is_linked` to a complement at most `reach` code points away. It covers the value;
+    the whole match, which may open with a name, runs from `match_start`. Matches of one kind
     are leftmost and don't overlap. Spans are ordered by start, and ties as in `DETECTORS`.
 
     Null and empty texts have no spans, and long ones cost time in proportion. Null ids and
@@ -99,7 +100,7 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """
     scanned = materialize(_scan(docs))
     parts = _parts(scanned.where(F.size("matches") > 0).dropDuplicates(["doc_key"]))
-    span = F.struct("start", "detector", "end", "role", "is_linked")
+    span = F.struct("start", "detector", "end", "role", "is_linked", "match_start")
     reported = (
         _linked(parts, reach)
         .where(F.col("is_linked") | _setting("is_strong"))
@@ -108,7 +109,8 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     )
 
     def named(span: Column) -> Column:
-        kept = (span[field].alias(field) for field in ("role", "start", "end", "is_linked"))
+        fields = ("role", "start", "end", "is_linked", "match_start")
+        kept = (span[field].alias(field) for field in fields)
         return F.struct(_setting("kind", span["detector"]).alias("kind"), *kept)
 
     return lookup(scanned.select("doc_key"), reported, "doc_key", "left").select(
@@ -128,26 +130,25 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _matches(detector: Detector, number: int) -> Column:
-    """A detector's matches, each with its `length` and its end's `advance` on the previous end.
+    """A detector's matches, each with its end's `advance` on the previous end, its `match_length`
+    and the `length` of its value.
 
     Spark's functions give no offsets. But a pattern that also takes in all text since its last
     match cuts the text into pieces, whose lengths add up to them.
     """
-    pattern = F.lit(rf"\G(?s:.*?){detector.pattern}")
+    pattern = F.lit(rf"\G(?s:.*?)({detector.pattern})")
     is_marked = F.lit(False)
     for marker in detector.markers:
         is_marked |= F.col("text").contains(marker)
 
-    def measured(piece: Column, value: Column) -> Column:
-        return F.struct(
-            F.lit(number).alias("detector"),
-            F.length(piece).alias("advance"),
-            F.length(value).alias("length"),
-        )
+    def measured(match: Column) -> Column:
+        lengths = (F.length(match[name]).alias(name) for name in groups)
+        return F.struct(F.lit(number).alias("detector"), *lengths)
 
-    pieces, values = (F.regexp_extract_all("text", pattern, group) for group in (0, 1))
+    groups = ("advance", "match_length", "length")
+    texts = (F.regexp_extract_all("text", pattern, n).alias(name) for n, name in enumerate(groups))
     has_match = is_marked & F.col("text").rlike(detector.pattern)
-    return F.when(has_match, F.zip_with(pieces, values, measured)).otherwise(F.array())
+    return F.when(has_match, F.transform(F.arrays_zip(*texts), measured)).otherwise(F.array())
 
 
 def _parts(scanned: DataFrame) -> DataFrame:
@@ -159,10 +160,11 @@ def _parts(scanned: DataFrame) -> DataFrame:
         .select("doc_key", "serial", "match.*")
         .withColumn("end", F.sum("advance").over(same_kind))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("role", _setting("role"))
         .withColumn("scope", F.count_if(F.isnull("role")).over(in_text))
         .where(F.isnotnull("role") & (F.col("length") >= _setting("min_length")))
-        .select("doc_key", "scope", "detector", "role", "start", "end")
+        .select("doc_key", "scope", "detector", "role", "start", "end", "match_start")
     )
 
 

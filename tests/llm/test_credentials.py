@@ -16,9 +16,9 @@ ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 STRONG = {"assign": (ASSIGN, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
 
 
-def strong_spans(text: str | None) -> list[tuple]:
+def strong_spans(text: str | None, group: int = 1) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -78,7 +78,7 @@ def test_reach_is_exact_wherever_the_cells_fall(spark):
 
 def test_the_corpus_is_counted_and_digested(spark, medium_dir, corpus_texts):
     def expected(text: str) -> tuple:
-        spans = strong_spans(text)
+        spans = strong_spans(text, group=0)
         listing = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in STRONG)
         return *counts, hashlib.sha256(listing.encode()).hexdigest()
@@ -90,5 +90,15 @@ def test_the_corpus_is_counted_and_digested(spark, medium_dir, corpus_texts):
     assert any(row[5] for row in found)
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', f"{HEX}api_key:abcdef", "secret=short", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listings = ["assign:2:35,hex:11:35", "hex:0:25,assign:24:38", "", ""]
+    found = queries.linked_credentials(spark, str(tmp_path))
+    assert [row[4:6] for row in tuples(found)] == [
+        (hashlib.sha256(listing.encode()).hexdigest(), listing) for listing in listings
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_credentials(documents(spark, [])).count() == 0
