@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from clubtally.operators.joins import fan_out, lookup, with_children
 from clubtally.operators.rows import fits_broadcast, repeat_rows
-from clubtally.operators.skew import heavy_keys
+from clubtally.operators.skew import KeyProfile, heavy_keys
 from clubtally.operators.sieve import sieve
 from tests.support import largest_task_share, settings, tuples
 
@@ -33,6 +33,13 @@ def test_only_heavy_keys_are_cut(facts):
     assert heavy_keys(["key"], facts.where("false")) == []
 
 
+@pytest.mark.parametrize(("n_sampled", "n_heavy"), [(25, 1), (15, 0)])
+def test_a_heavy_key_is_found_although_its_sample_falls_a_little_short(spark, n_sampled, n_heavy):
+    """A piece is 30 of the 1,920 sampled rows."""
+    sample = spark.range(1_920).selectExpr(f"greatest(id, {n_sampled - 1}) AS key")
+    assert len(heavy_keys(["key"], KeyProfile(["key"], lambda: sample))) == n_heavy
+
+
 def test_broadcasts_are_behind_a_size_check(spark, dimension):
     assert fits_broadcast(dimension)
     assert not fits_broadcast(spark.range(10**9))
