@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import partial
@@ -72,16 +72,25 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the block, the list has the rows that each of its stages read from files."""
+    return _per_stage(spark, "inputRecords")
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the block, the list has the rows that each of its stages wrote to a shuffle."""
+    return _per_stage(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, counts = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
     for stage in range(first, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(stage):
-            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+            counts.append(getattr(context.statusStore().lastStageAttempt(stage), metric)())
 
 
 def failing(rows: DataFrame) -> DataFrame:
