@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.week import MINUTES_PER_DAY, cell_mask
 from clubtally.operators.joins import lookup
-from clubtally.operators.skew import KeyProfile
+from clubtally.operators.rows import spread
+from clubtally.operators.skew import KeyProfile, split_heavy
 from clubtally.plans.planning.bidding import CELL_MINUTES
 from clubtally.plans.planning.claims import Programme
 from clubtally.sources.workspace import materialize
@@ -51,23 +52,33 @@ class Attendance:
         return type(self)(materialize(pairs), self.profile)
 
     def due(self) -> DataFrame:
-        """Per activity, the cells in which any of its members are `due`, and how many."""
-        counts = ", ".join(f"sum(bit_get(mask, {bit}))" for bit in range(CELLS_PER_DAY))
-        cell = (F.col("day") * CELLS_PER_DAY + F.col("bit")).alias("cell")
-        return (
-            self.pairs.select("activity_id", F.posexplode("week").alias("day", "mask"))
-            .where("mask != 0")
-            .groupBy("activity_id", "day")
-            .agg(F.expr(f"array({counts})").alias("counts"))
-            .select("activity_id", "day", F.posexplode("counts").alias("bit", "count"))
-            .where("count > 0")
-            .groupBy("activity_id")
-            .agg(F.collect_list(F.struct(cell, "count")).alias("due"))
-        )
+        """Per activity, the cells in which any of its members are `due`, and how many.
+
+        Counts take far more room than weeks, so only huge classes are counted before a shuffle.
+        """
+        weeks = self.pairs.select("activity_id", "week")
+        light, heavy = split_heavy(weeks, ["activity_id"], self.profile)
+        counted = _count_cells(spread(light, "activity_id"))
+        return counted if heavy is None else counted.union(_count_cells(heavy))
 
     def _enrolled_in(self, activities: DataFrame) -> DataFrame:
         return lookup(self.pairs, activities, "activity_id", "inner", self.profile)
 
 
+def _count_cells(weeks: DataFrame) -> DataFrame:
+    counts = ", ".join(f"sum(bit_get(mask, {bit}))" for bit in range(CELLS_PER_DAY))
+    cell = (F.col("day") * CELLS_PER_DAY + F.col("bit")).alias("cell")
+    return (
+        weeks.select("activity_id", F.posexplode("week").alias("day", "mask"))
+        .where("mask != 0")
+        .groupBy("activity_id", "day")
+        .agg(F.expr(f"array({counts})").alias("counts"))
+        .select("activity_id", "day", F.posexplode("counts").alias("bit", "count"))
+        .where("count > 0")
+        .groupBy("activity_id")
+        .agg(F.collect_list(F.struct(cell, "count")).alias("due"))
+    )
+
+
 def _merged(*masks: Column) -> Column:
     return F.array(*map(F.bit_or, masks)).alias("gained")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.week import hours_touched
 from clubtally.operators.joins import fan_out, lookup
-from clubtally.operators.rows import union_all
-from clubtally.operators.skew import KeyProfile
+from clubtally.operators.rows import spread, union_all
+from clubtally.operators.skew import KeyProfile, split_heavy
 from clubtally.sources.workspace import materialize
 
 RESOURCES = ["room_id", "activity_id", "professor_id"]
@@ -118,20 +118,41 @@ def uncontested(claims: DataFrame, programme: Programme) -> DataFrame:
 
 
 def with_torn_members(slots: DataFrame, programme: Programme) -> DataFrame:
-    """Add `n_torn`: the most of a slot's `n_members` due in a larger class during any one hour."""
-    claim = F.struct("n_members", "activity_id", "slot_id").alias("claim")
-    hours = slots.select("activity_id", hours_touched(), claim)
-    visits = fan_out(programme.pairs, materialize(hours), "activity_id", programme.pair_profile)
-    turnout = (
-        _unbeaten(visits, "member_id")
-        .groupBy("claim.slot_id", "hour")
-        .count()
-        .groupBy("slot_id")
-        .agg(F.min("count").alias("n_present"), F.count("*").alias("n_hours_won"))
+    """Add `n_torn`: the most of a slot's `n_members` due in a larger class during any one hour.
+
+    The slots of one activity must not overlap. So a week holds a bounded number of them, and an
+    enrollment takes them all to its member in one row, each as a single number for its `times`.
+    """
+    timed = slots.withColumn(
+        "times", F.expr("shiftleft(iso_weekday, 22) + shiftleft(start_minute, 11) + end_minute")
     )
-    n_present = F.when(F.col("n_hours_won") == _n_hours(), F.col("n_present")).otherwise(0)
-    n_torn = F.coalesce("n_members", F.lit(0)) - n_present
-    return slots.join(turnout, "slot_id", "left").select(*slots.columns, n_torn.alias("n_torn"))
+    weeks = timed.groupBy("activity_id", "n_members").agg(F.collect_list("times").alias("week"))
+    weeks, profile = materialize(weeks.dropna(subset="activity_id")), programme.pair_profile
+    enrolled = lookup(programme.pairs, weeks, "activity_id", skewed_like=profile, hashed=True)
+
+    def visits(rows: DataFrame) -> DataFrame:
+        each_slot = rows.withColumn("times", F.explode("week")).selectExpr(
+            "member_id",
+            "struct(n_members, activity_id, times) AS claim",
+            "shiftright(times, 22) AS iso_weekday",
+            "shiftright(times, 11) & 2047 AS start_minute",
+            "times & 2047 AS end_minute",
+        )
+        return each_slot.select("member_id", "claim", hours_touched(), F.lit(1).alias("n_missed"))
+
+    light, heavy = split_heavy(enrolled, ["member_id"], profile)
+    missed = _with_gone(visits(spread(light, "member_id")), "member_id").where("gone & minutes > 0")
+    if heavy is not None:
+        made = _unbeaten(visits(heavy), "member_id").withColumn("n_missed", F.lit(-1))
+        missed = union_all([missed, visits(heavy), made])
+    torn = (
+        missed.groupBy("claim.activity_id", "claim.times", "hour")
+        .agg(F.sum("n_missed").alias("n_missed"))
+        .groupBy("activity_id", "times")
+        .agg(F.max("n_missed").alias("n_torn"))
+    )
+    n_torn = F.coalesce("n_torn", F.lit(0)).alias("n_torn")
+    return timed.join(torn, ["activity_id", "times"], "left").select(*slots.columns, n_torn)
 
 
 def _highest(wanted: DataFrame, *owner: str) -> DataFrame:
@@ -143,10 +164,14 @@ def _unbeaten(wanted: DataFrame, *owner: str) -> DataFrame:
 
     Claims for the same minutes are cut to one first, which leaves at most 1,830 to sort.
     """
+    return _with_gone(_highest(wanted, *owner), *owner).where("coalesce(gone, 0) & minutes = 0")
+
+
+def _with_gone(wanted: DataFrame, *owner: str) -> DataFrame:
+    """Add the minutes of the owner's hour that are `gone` to higher claims, if there are any."""
     higher = Window.partitionBy(*owner, "hour").orderBy(F.desc("claim"))
     gone = F.bit_or("minutes").over(higher.rowsBetween(Window.unboundedPreceding, -1))
-    highest = _highest(wanted, *owner).withColumn("gone", gone)
-    return highest.where("coalesce(gone, 0) & minutes = 0")
+    return wanted.withColumn("gone", gone)
 
 
 def _n_hours() -> Column:

@@ -105,26 +105,36 @@ def new_places(movers: DataFrame, staying: DataFrame, diaries: Diaries, rooms: R
 def _options(
     requests: DataFrame, rooms: Rooms, diaries: Diaries, due: DataFrame, pass_no: int
 ) -> DataFrame:
-    """Each request with each room that it looks at, and all that decides when it could start."""
+    """Each request with each room that it looks at, and all that decides when it could start.
+
+    Lists cross shuffles as one plain array per field. Those of an activity are the longest, so
+    they are joined last, and their copies never leave the task that searches them.
+    """
 
     def listed(diary: DataFrame, owner: str, name: str) -> DataFrame:
-        return diary.groupBy(owner).agg(F.collect_list(F.struct("hour", "minutes")).alias(name))
+        booked = F.sort_array(F.collect_list(F.struct(F.expr("smallint(hour) AS hour"), "minutes")))
+        lists = diary.groupBy(owner).agg(booked.alias("booked"))
+        return lists.selectExpr(owner, f"booked.hour {name}_hours", f"booked.minutes {name}_masks")
 
     n_rooms, profile = max(rooms.n_rooms, 1), diaries.programme.slot_profile
     draws = repeat_rows(requests.withColumn("n", F.least("circle", F.lit(n_rooms))), "n", "draw")
     room_no = (F.pmod(F.xxhash64("request"), n_rooms) + F.col("draw")) % n_rooms + 1
     spare = draws.withColumn("room_no", room_no).join(rooms.numbered, "room_no")
     options = union_all([fan_out(requests, rooms.nearby, "activity_id"), spare])
+    options = materialize(options.select(*requests.columns, "room_id", "room_cost"))
 
-    staff = listed(diaries.of_staff(requests), "activity_id", "staff_booked")
-    for key, facts in (
-        ("room_id", listed(diaries.of("room_id"), "room_id", "room_booked")),
-        ("activity_id", staff.join(due, "activity_id", "full")),
-    ):
-        options = lookup(options, facts, key, "left", profile)
-    return spread(options, "request", "room_id").select(
+    of_rooms = listed(diaries.of("room_id"), "room_id", "room")
+    of_activities = listed(diaries.of_staff(requests), "activity_id", "staff").join(
+        due.select("activity_id", "due.cell", "due.count"), "activity_id", "full"
+    )
+    housed = lookup(spread(options, "request", "room_id"), of_rooms, "room_id", "left", profile)
+    return lookup(housed, of_activities, "activity_id", "left", options).select(
         *requests.columns,
-        *("room_id", "request.length", "room_booked", "staff_booked", "due"),
+        "room_id",
+        "request.length",
+        F.arrays_zip("room_hours", "room_masks").alias("room_booked"),
+        F.arrays_zip("staff_hours", "staff_masks").alias("staff_booked"),
+        F.arrays_zip("cell", "count").alias("due"),
         F.coalesce("room_cost", F.lit(COST_OF_SPARE_ROOM)).alias("room_cost"),
         (F.col("demand") + SPARE_BIDS * pass_no).alias("n_lots"),
         F.hash("request", F.lit(pass_no)).alias("seed"),
