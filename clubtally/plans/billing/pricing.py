@@ -82,21 +82,25 @@ def activity_charges(tables: GymTables) -> DataFrame:
     return charges(tables).select(*CHARGE_COLUMNS)
 
 
-def total_up(members: DataFrame, priced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add to each typed member the totals of their priced pairs; `by` tells billing runs apart.
+def total_up(members: DataFrame, priced: DataFrame) -> DataFrame:
+    """Add to each typed member the totals of their priced pairs.
 
     The pairs are summed before they meet the members, with `gold_rebate_total` saying what gold
     would take off. So the join is one to one, however many activities a member has.
     """
-    keys = [*by, "member_id"]
-    sums = priced.groupBy(*keys).agg(
+    sums = priced.groupBy("member_id").agg(
         F.count("*").alias("n_activities"),
         F.sum("fee_cents").alias("fee_cents"),
         F.sum("rebate_cents").alias("rebate_cents"),
     )
+    return with_totals(members.join(sums, "member_id", "left"))
+
+
+def with_totals(members: DataFrame) -> DataFrame:
+    """Add the amounts of a bill, from the summed `n_activities`, `fee_cents` and `rebate_cents`."""
     gross, rebate = from_cents("fee_cents"), from_cents("rebate_cents")
     discount = if_gold(rebate)
-    return members.join(sums, keys, "left").withColumns(
+    return members.withColumns(
         {
             "n_activities": F.coalesce("n_activities", F.lit(0)),
             "extras_gross": gross,

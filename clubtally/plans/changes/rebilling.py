@@ -10,7 +10,7 @@ from clubtally.functions.money import MONEY, money, money_sum
 from clubtally.functions.utc import utc_month
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import union_all
-from clubtally.operators.skew import gathered
+from clubtally.operators.skew import KeyProfile, gathered
 from clubtally.plans.billing import pricing
 from clubtally.plans.changes import versions
 from clubtally.plans.membership.register import PAIR, pair_profile
@@ -29,7 +29,10 @@ def current_bills(tables: GymTables) -> DataFrame:
     """The bills once all changes have been applied to the snapshot."""
     members = versions.latest(versions.member_versions(tables), ["member_id"])
     pairs = versions.latest(gathered(versions.enrollment_versions(tables), "member_id"), PAIR)
-    return _bill(tables, members, pairs, versions.current_catalog(tables))
+    prices = materialize(pricing.price_list(versions.current_catalog(tables)))
+    enrolled = pairs.where("is_enrolled").select(*PAIR)
+    priced = lookup(enrolled, prices, "activity_id", skewed_like=pair_profile(tables))
+    return pricing.total_up(_typed(members, tables), priced).select(*pricing.BILL_COLUMNS)
 
 
 def stored_bills(journal: Journal) -> KeyedTable:
@@ -73,23 +76,19 @@ def months_with_changes(tables: GymTables) -> list[date]:
 
 
 def month_end_bills(tables: GymTables, months: Sequence[date]) -> DataFrame:
-    """The bills of each `month_start`, from what was in force when that month ended."""
+    """The bills of each `month_start`, from what was in force when that month ended.
+
+    A member, a pair and an activity are each one row for all the months, until the bills are made.
+    """
     members = _at_month_ends(
         versions.member_versions(tables),
         ["member_id"],
         months,
         lambda in_force: versions.last_version(["member_name", "type_id"], in_force),
     )
-    pairs = _at_month_ends(
-        gathered(versions.enrollment_versions(tables), "member_id"),
-        PAIR,
-        months,
-        lambda in_force: versions.last_version(["is_enrolled"], in_force),
-    )
-    activities = _at_month_ends(
-        versions.price_versions(tables), ["activity_id"], months, versions.last_prices
-    )
-    return _bill(tables, members, pairs, activities, by=["month_start"])
+    charged = members.join(_month_end_charges(tables, months), "member_id", "left")
+    monthly = _per_month(charged, months, "state", "charges")
+    return pricing.with_totals(_typed(monthly, tables)).select(*pricing.BILL_COLUMNS, "month_start")
 
 
 def backfill_months(
@@ -150,36 +149,58 @@ def _adjusted(totals: DataFrame) -> DataFrame:
 def _at_month_ends(
     rows: DataFrame, keys: Sequence[str], months: Sequence[date], state: Callable[[Column], Column]
 ) -> DataFrame:
-    """Each key's state at the end of each month, from one grouping for all the months.
+    """Each key's `state` at the end of each month, as an array in the order of the months.
 
-    `state` aggregates a key's versions to a struct, given the condition for those in force.
+    `state` aggregates a key's versions, given the condition for those in force.
     """
-    month_ends = (
+    states = (state(F.isnull("changed_in") | (F.col("changed_in") <= month)) for month in months)
+    dated = rows.withColumn("changed_in", utc_month("changed_at"))
+    return dated.groupBy(*keys).agg(F.array(*states).alias("state"))
+
+
+def _per_month(rows: DataFrame, months: Sequence[date], *arrays: str) -> DataFrame:
+    """Repeat each row for every `month_start`, with the fields of that month's array elements."""
+    others = rows.drop(*arrays).columns
+    present = (F.coalesce(name, F.array()).alias(name) for name in arrays)
+    zipped = F.arrays_zip(F.lit(list(months)).alias("month_start"), *present)
+    fields = (f"{name}.*" for name in arrays)
+    return rows.select(*others, F.inline(zipped)).select(*others, "month_start", *fields)
+
+
+def _month_end_charges(tables: GymTables, months: Sequence[date]) -> DataFrame:
+    """Per member, the number and the sums of their `charges` at the end of each month."""
+    catalog = _at_month_ends(
+        versions.price_versions(tables), ["activity_id"], months, versions.last_prices
+    )
+    prices = pricing.price_list(_per_month(catalog, months, "state"), keep=["month_start"])
+    side_by_side = (
+        F.max(F.when(F.col("month_start") == month, F.col(name))).alias(f"{name}_{at}")
+        for at, month in enumerate(months)
+        for name in ("fee_cents", "rebate_cents")
+    )
+    prices = materialize(prices.groupBy("activity_id").agg(*side_by_side))
+
+    log = versions.enrollment_versions(tables)
+    profile = KeyProfile.of(log.select(*PAIR))
+    pairs = _at_month_ends(
+        gathered(log, "member_id", profile),
+        PAIR,
+        months,
+        lambda in_force: versions.last_version(["is_enrolled"], in_force)["is_enrolled"],
+    ).where("array_contains(state, true)")
+    priced = lookup(pairs, prices, "activity_id", skewed_like=profile, hashed=True)
+    charges = (
         F.struct(
-            F.lit(month).alias("month_start"),
-            state(F.isnull("changed_in") | (F.col("changed_in") <= month)).alias("state"),
+            F.expr(f"count(if(state[{at}], fee_cents_{at}, null))").alias("n_activities"),
+            F.expr(f"sum(if(state[{at}], fee_cents_{at}, null))").alias("fee_cents"),
+            F.expr(f"sum(if(state[{at}], rebate_cents_{at}, null))").alias("rebate_cents"),
         )
-        for month in months
-    )
-    return (
-        rows.withColumn("changed_in", utc_month("changed_at"))
-        .groupBy(*keys)
-        .agg(F.array(*month_ends).alias("month_ends"))
-        .select(*keys, F.inline("month_ends"))
-        .select(*keys, "month_start", "state.*")
+        for at in range(len(months))
     )
+    by_member = gathered(priced, "member_id", profile).groupBy("member_id")
+    return by_member.agg(F.array(*charges).alias("charges"))
 
 
-def _bill(
-    tables: GymTables,
-    members: DataFrame,
-    pairs: DataFrame,
-    activities: DataFrame,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Bill versions that are already one per key. A deleted member has no type, so gets no bill."""
-    prices = materialize(pricing.price_list(activities, keep=by))
-    typed = lookup(members, tables.member_types, "type_id", skewed_like=tables.members)
-    enrolled = pairs.where("is_enrolled").select(*by, *PAIR)
-    priced = lookup(enrolled, prices, [*by, "activity_id"], skewed_like=pair_profile(tables))
-    return pricing.total_up(typed, priced, by).select(*pricing.BILL_COLUMNS, *by)
+def _typed(members: DataFrame, tables: GymTables) -> DataFrame:
+    """The members with their type's columns. A deleted member has no type, so gets no bill."""
+    return lookup(members, tables.member_types, "type_id", skewed_like=tables.members)
