@@ -3,7 +3,8 @@
 Decided one by one, each sign-up depends on all before it. But it does so through only two
 things: when each class fills up, and what its own member got earlier. Given a guess of the first,
 all members can be decided at once, which in turn corrects the guess. The earliest wrong decision
-is put right in every pass, so the passes end at the one-by-one result.
+is put right in every pass, so the passes end at the one-by-one result. A pass decides again only
+the members for whom the guess has changed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,18 @@ from pyspark.sql import functions as F
 from clubtally.functions.week import PERIODS, merge_periods, periods_clash, slot_period
 from clubtally.operators.joins import lookup
 from clubtally.operators.ordered import numbered
-from clubtally.operators.rows import no_rows, spread
+from clubtally.operators.rows import no_rows, spread, union_all
 from clubtally.operators.skew import KeyProfile
 from clubtally.plans.membership.register import PAIR, first_enrollments, pair_profile
 from clubtally.plans.timetable.slots import valid_slots
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
-from clubtally.sources.workspace import LoopScratch, materialize, materialize_measured
+from clubtally.sources.workspace import (
+    LoopScratch,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 # A member's sign-ups are gone through in runs of this many, each in its own row.
 RUN_LENGTH = 500
@@ -40,7 +46,7 @@ def allocate_places(tables: GymTables, run_length: int = RUN_LENGTH) -> DataFram
     queued = materialize(queued)
 
     clashes = _clashes(queued, classes, profile, run_length).select(*PAIR)
-    eligible = materialize(queued.join(clashes, PAIR, "left_anti"))
+    eligible = materialize(queued.drop(*TURN).join(clashes, PAIR, "left_anti"))
     eligible = numbered(eligible, ["activity_id"], ["queue_no"], "place_no", None, profile)
     return (
         lookup(eligible, classes, "activity_id", "left", profile)
@@ -88,38 +94,71 @@ def _clashes(
     )
     skipped = no_rows(spark, "activity_id bigint, n_skipped bigint")
     claimed = no_rows(spark, "member_id bigint, claimed array<struct<minute: int, run: bigint>>")
-    scratch, previous = LoopScratch(spark), None
+    standing = no_rows(spark, "member_id bigint")
+    scratch, undecided = LoopScratch(spark), contested
     while True:
         with scratch.next_pass():
-            guessed = lookup(contested, skipped, "activity_id", "left", profile).withColumn(
-                "is_open", F.expr("(queue_no > places + coalesce(n_skipped, 0)) IS NOT TRUE")
-            )
-            decided, digest = materialize_measured(
-                _decide(guessed, claimed, profile),
-                decisions=F.bit_xor(F.xxhash64(*PAIR, "is_clash", "is_open")),
-            )
-            if digest == previous:
-                return decided.where("is_clash")
-            skipped, previous = materialize(_skipped(decided, profile)), digest
+            guessed = lookup(undecided, skipped, "activity_id", "left", profile)
+            guessed = guessed.withColumn("is_open", _is_open("n_skipped"))
+            decided = _decide(guessed, claimed, profile)
+            decided = materialize(decided) if found["last_run"] else decided
+            refused = decided.where("is_clash").select(*PAIR, "queue_no", "places")
+            clashes = materialize(union_all([refused, standing]))
+
+            guess, skipped = skipped, materialize(_skipped(clashes, profile))
+            misjudged = _misjudged(contested, guess, skipped, profile)
             if found["last_run"]:
-                claimed = materialize(_claimed(decided))
+                revised = materialize(_claimed(decided, claimed))
+                moved = revised.subtract(claimed).union(claimed.subtract(revised))
+                misjudged, claimed = misjudged.union(moved.select("member_id")), revised
+            misjudged, n_misjudged = materialize_counted(misjudged.distinct())
+            if not n_misjudged:
+                return clashes
+            undecided = lookup(contested, misjudged, "member_id", "left_semi", profile)
+            standing = lookup(clashes, misjudged, "member_id", "left_anti", profile)
 
 
-def _contested(pairs: DataFrame, profile: KeyProfile, run_length: int) -> DataFrame:
-    """The pairs of the members who can have a clash at all, each in its `run`."""
-    pairs = numbered(pairs, ["member_id"], [*TURN, "activity_id"], "turn", "n_pairs", profile)
-    entry = F.struct("turn", "activity_id", "queue_no", "places", "periods")
+def _is_open(n_skipped: str) -> Column:
+    return F.expr(f"(queue_no > places + coalesce({n_skipped}, 0)) IS NOT TRUE")
 
-    def n_minutes(periods: Column) -> Column:
-        return F.aggregate(periods, F.lit(0), lambda total, own: total + own.ends - own.starts)
 
-    week = F.flatten("entries.periods")
+def _misjudged(
+    pairs: DataFrame, guess: DataFrame, skipped: DataFrame, profile: KeyProfile
+) -> DataFrame:
+    """The members who find a class open that was full by the `guess`, or the other way round."""
+    both = guess.toDF("activity_id", "n_guessed").join(skipped, "activity_id", "full")
+    corrected = materialize(both.where("n_guessed IS DISTINCT FROM n_skipped"))
+    at_risk = lookup(pairs.where("queue_no > places"), corrected, "activity_id", "inner", profile)
+    return at_risk.where(_is_open("n_guessed") != _is_open("n_skipped")).select("member_id")
+
+
+def _contested(pairs: DataFrame, profile: KeyProfile, run_length: int) -> DataFrame:
+    """The pairs that can have or cause a clash, each in its `run`, with the `periods` at stake.
+
+    A member with several runs keeps all pairs and periods.
+    """
+    # Plain arrays take much less room in a shuffle than arrays of structs.
+    pairs = pairs.select("*", "periods.starts", "periods.ends").drop("periods")
+    pairs = numbered(pairs, ["member_id"], [*TURN, "activity_id"], "turn", "n_pairs", profile)
+    fields = ["turn", "activity_id", "queue_no", "places"]
+    entry = F.struct(*fields, F.arrays_zip("starts", "ends").alias("periods"))
+
+    # With starts and ends sorted apart, a minute is booked twice where a start precedes the end
+    # before it.
+    starts, ends = (F.sort_array(F.flatten(F.collect_list(name))) for name in ("starts", "ends"))
+    next_starts = F.slice(starts, 2, F.size(starts)).alias("starts")
+    doubled = F.filter(F.arrays_zip(next_starts, ends.alias("ends")), lambda p: p.starts < p.ends)
+    at_stake = F.filter(
+        "periods", lambda own: F.col("has_runs") | periods_clash(F.array(own), "doubled")
+    )
     return (
         pairs.withColumn("run", F.expr(f"(turn - 1) div {run_length}"))
         .groupBy("member_id", "run", (F.col("n_pairs") > run_length).alias("has_runs"))
-        .agg(F.collect_list(entry).alias("entries"))
-        .where(F.col("has_runs") | (n_minutes(week) > n_minutes(merge_periods(week))))
-        .select("member_id", "run", "has_runs", F.inline("entries"))
+        .agg(F.collect_list(entry).alias("entries"), doubled.alias("doubled"))
+        .where("has_runs OR size(doubled) > 0")
+        .select("member_id", "run", "has_runs", "doubled", F.inline("entries"))
+        .select("member_id", "run", "has_runs", *fields, at_stake.alias("periods"))
+        .where("size(periods) > 0")
     )
 
 
@@ -152,9 +191,9 @@ def _decide(pairs: DataFrame, claimed: DataFrame, profile: KeyProfile) -> DataFr
     )
 
 
-def _skipped(decided: DataFrame, profile: KeyProfile) -> DataFrame:
+def _skipped(clashes: DataFrame, profile: KeyProfile) -> DataFrame:
     """Per activity, how many in its queue step aside for a clash before its last place is taken."""
-    clashes = decided.where("is_clash").select("activity_id", "queue_no", "places").dropna()
+    clashes = clashes.select("activity_id", "queue_no", "places").dropna()
     return (
         numbered(clashes, ["activity_id"], ["queue_no"], "clash_no", None, profile)
         .where("queue_no - clash_no < places")
@@ -163,9 +202,13 @@ def _skipped(decided: DataFrame, profile: KeyProfile) -> DataFrame:
     )
 
 
-def _claimed(decided: DataFrame) -> DataFrame:
-    """Per member with several runs, the first run that books each minute of their week."""
-    return (
+def _claimed(decided: DataFrame, before: DataFrame) -> DataFrame:
+    """Per member with several runs, the first run that books each minute of their week.
+
+    Members who were not `decided` again keep their row from `before`.
+    """
+    unchanged = before.join(decided.select("member_id").distinct(), "member_id", "left_anti")
+    return unchanged.union(
         decided.where("has_runs AND is_open AND NOT is_clash")
         .select("member_id", "run", F.inline("periods"))
         .withColumn("minute", F.explode(F.sequence("starts", F.col("ends") - 1)))
