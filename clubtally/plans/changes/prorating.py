@@ -1,10 +1,12 @@
 """Billing a month by the days that each type, enrollment and price was in force.
 
 The days of a month are the bits of a mask. How long a member paid a price for an activity is the
-number of bits that three masks have in common, so no table ever has a row per day.
+number of bits that three masks have in common, so no table ever has a row per day. The months lie
+side by side in arrays, so only the bills have a row per month.
 """
 
-from collections.abc import Sequence
+from calendar import monthrange
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +16,7 @@ from clubtally.functions.money import MONEY, from_cents, to_cents
 from clubtally.functions.utc import utc_day
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import no_rows, union_all
-from clubtally.operators.skew import gathered
+from clubtally.operators.skew import KeyProfile, gathered
 from clubtally.plans.billing.pricing import price_list
 from clubtally.plans.changes import versions
 from clubtally.plans.changes.rebilling import latest_monthly_bills
@@ -24,7 +26,6 @@ from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
 
 BILL_SCHEMA = f"member_id bigint, month_start date, billed_days int, total_due {MONEY}"
-MEMBER_MONTH = ["member_id", "month_start"]
 
 
 def prorated_bills(tables: GymTables, months: Sequence[date]) -> DataFrame:
@@ -34,33 +35,46 @@ def prorated_bills(tables: GymTables, months: Sequence[date]) -> DataFrame:
     the month and rounded half-up to cents once.
     """
     members = materialize(_member_days(tables, months))
+    log = versions.enrollment_versions(tables)
+    profile = KeyProfile.of(log.select(*PAIR))
     pairs = _daily(
-        gathered(versions.enrollment_versions(tables), "member_id"),
-        PAIR,
-        versions.last_version(["is_enrolled"]),
+        gathered(log, "member_id", profile), PAIR, versions.last_version(["is_enrolled"])
     )
-    pairs = materialize(pairs.where("is_enrolled").select(*PAIR, "day", "until"))
-    enrolled = _by_month(pairs, months).select(*PAIR, "month_start", "days")
+    pairs = pairs.where("is_enrolled").select(*PAIR, "day", "until")
+    billable = lookup(pairs, members.drop("cents"), "member_id", skewed_like=profile)
     prices = _price_days(tables, months)
-    priced = lookup(enrolled, prices, ["activity_id", "month_start"], skewed_like=pairs)
+    priced = lookup(billable, prices, "activity_id", skewed_like=profile, hashed=True)
 
-    def add_price(cents: Column, price: Column) -> Column:
-        def n_days(of_member: str) -> Column:
-            return F.bit_count(price["days"].bitwiseAND(F.col("days")).bitwiseAND(F.col(of_member)))
+    def charge(at: int) -> Column:
+        def add_price(cents: Column, price: Column) -> Column:
+            def n_days(of_member: str) -> Column:
+                paid = price["days"].bitwiseAND(F.col("days")[at])
+                return F.bit_count(paid.bitwiseAND(F.col(of_member)[at]))
 
-        return cents + price.fee_cents * n_days("billed") - price.rebate_cents * n_days("gold")
+            return cents + price.fee_cents * n_days("billed") - price.rebate_cents * n_days("gold")
 
-    charges = lookup(priced, members, MEMBER_MONTH, skewed_like=pairs).select(
-        *MEMBER_MONTH, F.aggregate("prices", F.lit(0).cast("bigint"), add_price).alias("cents")
+        return F.aggregate(F.col("prices")[at], F.lit(0).cast("bigint"), add_price)
+
+    charges = priced.withColumn("days", _by_month(months, lambda days: days)).select(
+        "member_id", F.array(*map(charge, range(len(months)))).alias("cents")
     )
-    average = F.sum("cents").cast("decimal(20,0)") / F.dayofmonth(F.last_day("month_start"))
-    return (
-        union_all([members, charges])
-        .groupBy(*MEMBER_MONTH)
-        .agg(
-            F.bit_count(F.max("billed")).alias("billed_days"),
-            from_cents(F.round(average)).alias("total_due"),
+    sums = (
+        F.struct(
+            F.lit(month).alias("month_start"),
+            F.bit_count(F.max(F.col("billed")[at])).alias("billed_days"),
+            F.sum(F.col("cents")[at]).alias("cents"),
         )
+        for at, month in enumerate(months)
+    )
+    average = F.col("cents").cast("decimal(20,0)") / F.dayofmonth(F.last_day("month_start"))
+    return (
+        gathered(union_all([members, charges]), "member_id", profile)
+        .groupBy("member_id")
+        .agg(F.array(*sums).alias("sums"))
+        .select("member_id", F.inline("sums"))
+        .where("billed_days > 0")
+        .withColumn("total_due", from_cents(F.round(average)))
+        .drop("cents")
     )
 
 
@@ -70,24 +84,21 @@ def published_bills(journal: Journal) -> DataFrame:
 
 
 def _member_days(tables: GymTables, months: Sequence[date]) -> DataFrame:
-    """Per member and month, the days that are `billed` and `gold`, and the base fees in `cents`."""
+    """Per member, each month's days that are `billed` and `gold`, and base fees in `cents`."""
     states = _daily(
         versions.member_versions(tables), ["member_id"], versions.last_version(["type_id"])
     )
     typed = lookup(states, tables.member_types, "type_id", skewed_like=tables.members)
-    return (
-        _by_month(typed, months)
-        .groupBy(*MEMBER_MONTH)
-        .agg(
-            F.bit_or("days").alias("billed"),
-            F.expr("bit_or(if(is_gold, days, 0))").alias("gold"),
-            F.sum(to_cents("base_fee") * F.bit_count("days")).alias("cents"),
-        )
+    base_fee, is_gold = to_cents("base_fee"), F.col("is_gold")
+    return typed.groupBy("member_id").agg(
+        _by_month(months, F.bit_or).alias("billed"),
+        _by_month(months, lambda days: F.bit_or(F.when(is_gold, days).otherwise(0))).alias("gold"),
+        _by_month(months, lambda days: F.sum(base_fee * F.bit_count(days))).alias("cents"),
     )
 
 
 def _price_days(tables: GymTables, months: Sequence[date]) -> DataFrame:
-    """Per activity and month, its valid `prices`, each with the `days` on which it held."""
+    """Per activity, each month's valid `prices`, each with the `days` on which it held."""
     states = _daily(
         versions.price_versions(tables), ["activity_id"], versions.last_prices(F.lit(True))
     )
@@ -95,11 +106,13 @@ def _price_days(tables: GymTables, months: Sequence[date]) -> DataFrame:
     states = states.withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in versions.PRICE_COLUMNS}
     )
-    return materialize(
-        _by_month(price_list(states, keep=["day", "until"]), months)
-        .groupBy("activity_id", "month_start")
-        .agg(F.collect_list(F.struct("days", "fee_cents", "rebate_cents")).alias("prices"))
-    )
+
+    def in_force(days: Column) -> Column:
+        price = F.struct(days.alias("days"), "fee_cents", "rebate_cents")
+        return F.collect_list(F.when(days != 0, price))
+
+    prices = price_list(states, keep=["day", "until"]).groupBy("activity_id")
+    return materialize(prices.agg(_by_month(months, in_force).alias("prices")))
 
 
 def _daily(rows: DataFrame, keys: Sequence[str], state: Column) -> DataFrame:
@@ -116,15 +129,13 @@ def _daily(rows: DataFrame, keys: Sequence[str], state: Column) -> DataFrame:
     )
 
 
-def _by_month(states: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Repeat each state for every `month_start` that it reaches into, with its `days` there."""
-    return (
-        states.withColumn("month_start", F.explode(F.lit(list(months))))
-        .selectExpr(
-            "*",
-            "datediff(greatest(day, month_start), month_start) AS first_bit",
-            "datediff(least(until, add_months(month_start, 1)), month_start) AS end_bit",
-        )
-        .where("first_bit < end_bit")
-        .withColumn("days", F.expr("shiftleft(1L, end_bit) - shiftleft(1L, first_bit)"))
-    )
+def _by_month(months: Sequence[date], value: Callable[[Column], Column]) -> Column:
+    """An array of one `value` per month, given the mask of its days from `day` to `until`."""
+
+    def days_in(month: date) -> Column:
+        length = monthrange(month.year, month.month)[1]
+        first_bit = f"least(greatest(datediff(day, DATE '{month}'), 0), {length})"
+        end_bit = f"greatest(least(datediff(until, DATE '{month}'), {length}), 0)"
+        return F.expr(f"int(shiftleft(1L, {end_bit}) - shiftleft(1L, {first_bit}))")
+
+    return F.array(*(value(days_in(month)) for month in months))
