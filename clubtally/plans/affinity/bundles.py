@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clubtally.functions.money import money_sum
 from clubtally.operators.joins import fan_out, lookup
+from clubtally.operators.overlap import COMMON_ABOVE
 from clubtally.operators.rows import union_all
 from clubtally.plans.affinity.pairs import taken_together
 from clubtally.plans.membership.register import PAIR, stored_pairs
@@ -19,23 +20,27 @@ def activity_bundles(tables: GymTables, min_members: int = 10, max_size: int = 5
     their last activity. So no member's subsets are enumerated, and someone with hundreds of
     activities adds only sets whose parts many others take. (MLlib's FP-growth cannot stop at a
     given size, and gathers all frequent activities in one process.)
+
+    A member's sets with the same stem are one row, with their last activities as its `endings`.
     """
     fees = tables.activities.where("extra_fee >= 0").select("activity_id", "extra_fee")
     pairs = stored_pairs(tables.enrollments, among=fees)
-    held = materialize(_frequent_pairs_held(pairs, min_members))
+    held = _frequent_pairs_held(pairs, min_members)
     levels = []
     for size in range(3, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
         *stem, last, added = items
-        longer = fan_out(held, held.withColumnRenamed(last, added), ["member_id", *stem])
-        longer = materialize(longer.where(F.col(last) < F.col(added)))
-        frequent, n_frequent = materialize_counted(
-            longer.groupBy(*items).count().where(F.col("count") >= min_members)
+        longer = (
+            materialize(held.where("size(endings) > 1"))
+            .select("*", F.posexplode("endings").alias("place", last))
+            .selectExpr(*stem, last, "slice(endings, place + 2, size(endings)) AS endings")
         )
+        counts = longer.withColumn(added, F.explode("endings")).groupBy(*items).count()
+        frequent, n_frequent = materialize_counted(counts.where(F.col("count") >= min_members))
         levels.append(frequent.select(F.sort_array(F.array(*items)).alias("activity_ids"), "count"))
         if size == max_size or not n_frequent:
             break
-        held = materialize(lookup(longer, frequent, items, "left_semi"))
+        held = _frequent_endings(longer.where("size(endings) > 1"), frequent.select(*items))
 
     lines = union_all(levels).withColumn("activity_id", F.explode("activity_ids"))
     return (
@@ -53,11 +58,31 @@ def _frequent_pairs_held(pairs: DataFrame, min_members: int) -> DataFrame:
     """Each member's frequent pairs of activities, with the less popular one as `item_1`.
 
     Few activities are both more popular than a given one and often taken with it, so trying
-    just those is cheap, and the most popular activity tries none.
+    just those is cheap, and the most popular activity tries none. Members with too many
+    activities for one row try them one by one.
     """
     frequent = taken_together(pairs, min_members)
     partners = materialize(
         frequent.selectExpr("if(n_a <= n_b, a, b) AS item_1", "if(n_a <= n_b, b, a) AS activity_id")
     )
-    tried = fan_out(pairs.withColumnRenamed("activity_id", "item_1"), partners, "item_1")
-    return tried.join(pairs, PAIR, "left_semi").withColumnRenamed("activity_id", "item_2")
+    endings = F.sort_array(F.collect_list("activity_id")).alias("endings")
+    busy = materialize(pairs.groupBy("member_id").count().where(F.col("count") > COMMON_ABOVE))
+    baskets = lookup(pairs, busy, "member_id", "left_anti").groupBy("member_id").agg(endings)
+    stems = baskets.where("size(endings) > 2").selectExpr("explode(endings) AS item_1", "endings")
+    held = _frequent_endings(stems, partners, pairs.withColumnRenamed("activity_id", "item_1"))
+
+    of_busy = materialize(lookup(pairs, busy, "member_id", "left_semi"))
+    tried = fan_out(of_busy.withColumnRenamed("activity_id", "item_1"), partners, "item_1")
+    found = tried.join(of_busy, PAIR, "left_semi").groupBy("member_id", "item_1").agg(endings)
+    return held.union(found.drop("member_id"))
+
+
+def _frequent_endings(
+    held: DataFrame, frequent: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Keep, in order, the `endings` that complete a row's stem to one of the `frequent` sets."""
+    *stem, last = frequent.columns
+    allowed = frequent.groupBy(*stem).agg(F.collect_list(last).alias("allowed"))
+    return lookup(held, allowed, stem, skewed_like=skewed_like, hashed=True).select(
+        *stem, F.sort_array(F.array_intersect("allowed", "endings")).alias("endings")
+    )
