@@ -7,7 +7,7 @@ from clubtally.functions.money import gold_rebate, has_valid_price, if_gold, mon
 from clubtally.operators.joins import lookup
 from clubtally.operators.ordered import as_of, runs
 from clubtally.plans.changes import versions
-from clubtally.plans.membership.register import PAIR, first_enrollments
+from clubtally.plans.membership.register import HAS_BOTH_IDS, PAIR
 from clubtally.sources.journal import Entry, Journal
 from clubtally.sources.tables import GymTables
 from clubtally.sources.workspace import materialize
@@ -49,19 +49,16 @@ def enrollment_spells(tables: GymTables) -> DataFrame:
     The snapshot's pairs begin enrolled, since their first sign-up. Joining twice, or leaving
     what one is not in, does nothing.
     """
-    snapshot = first_enrollments(tables.enrollments).selectExpr(
-        *PAIR, "first_enrolled_at AS moment", "true AS state"
+    snapshot = tables.enrollments.where(HAS_BOTH_IDS).selectExpr(
+        *PAIR, "enrolled_at IS NULL AS is_undated", "enrolled_at AS moment", "true AS state"
     )
-    log = tables.enrollment_changes
-    changes = (
-        versions.enrollment_changes(log)
-        .distinct()
-        .selectExpr(
-            *PAIR, *versions.ORDER, "changed_at AS moment", "nullif(is_enrolled, false) AS state"
-        )
+    changes = versions.enrollment_changes(tables.enrollment_changes).selectExpr(
+        *PAIR, *versions.ORDER, "changed_at AS moment", "nullif(is_enrolled, false) AS state"
     )
     states = changes.unionByName(snapshot, allowMissingColumns=True)
-    spells = runs(states, PAIR, versions.ORDER, "state", "moment", skewed_like=log)
+    # In this order repeats only prolong a run, so no task has to remember the pairs it has read.
+    order = [*versions.ORDER, "is_undated", "moment"]
+    spells = runs(states, PAIR, order, "state", "moment", skewed_like=states.select(*PAIR))
     return spells.selectExpr(
         *PAIR, "int(run_no) AS spell_no", "starts AS started_at", "ends AS ended_at"
     )
