@@ -3,16 +3,20 @@
 An unknown is named by a `kind` and a `node`, so that ids from different tables can be mixed.
 """
 
-from pyspark.sql import DataFrame
+from math import ceil, sqrt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
 from clubtally.operators.rows import spread, union_all
-from clubtally.sources.workspace import checkpoint_measured, materialize
+from clubtally.sources.workspace import checkpoint_measured, materialize, materialize_counted
 
 NODE = ["kind", "node"]
-# A node with more entries than this has them spread over several tasks.
-ENTRIES_PER_CHUNK = 1_000
+TILE = ["block", "other_block"]
+# A block of a vector is one array, of about this many numbers at most.
+NODES_PER_BLOCK = 500_000
+TILES_PER_CORE = 3
 MAX_STEPS = 500
 
 
@@ -20,18 +24,28 @@ def solve_symmetric(entries: DataFrame, nodes: DataFrame, tolerance: float) -> D
     """The `solution` per node of a symmetric, positive definite system.
 
     `nodes` has each equation's `diagonal` and right-hand side `target`. `entries` has the `value`
-    between a node and (`other_kind`, `other`), for both halves of the matrix, and is read twice.
-    No equation is left off by more than `tolerance`.
+    between a node and (`other_kind`, `other`), for both halves of the matrix, and may be read
+    twice. No equation is left off by more than `tolerance`.
 
     This is the conjugate gradient method, scaled by the diagonal, in the form that needs one
-    pass per step (Chronopoulos and Gear, 1989). The matrix is partitioned once and stays put;
-    only the vectors are shuffled.
+    pass per step (Chronopoulos and Gear, 1989). The nodes are dealt into a few blocks, which cut
+    the matrix into square tiles that stay put. A tile gets one block of the vector and returns
+    its sums for one block, so a step shuffles a few numbers per node, however many entries it has.
     """
-    chunks = entries.groupBy(*NODE).agg(F.ceil(F.count("*") / ENTRIES_PER_CHUNK).alias("n_chunks"))
+    nodes, n_nodes = materialize_counted(nodes)
+    n_cores = nodes.sparkSession.sparkContext.defaultParallelism
+    n_blocks = ceil(max(sqrt(TILES_PER_CORE * n_cores), n_nodes / NODES_PER_BLOCK))
+
+    def block_of(*node: str) -> Column:
+        return F.pmod(F.xxhash64(*node), F.lit(n_blocks))
+
     state = materialize(
-        nodes.join(chunks, NODE, "left").selectExpr(
+        nodes.withColumn("block", block_of(*NODE))
+        .withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy(*NODE)) - 1)
+        .selectExpr(
             *NODE,
-            "coalesce(n_chunks, 1) AS n_chunks",
+            "block",
+            "place",
             "double(diagonal) AS diagonal",
             "0D AS solution",
             "double(target) AS residual",
@@ -39,17 +53,16 @@ def solve_symmetric(entries: DataFrame, nodes: DataFrame, tolerance: float) -> D
             "0D AS image",
         )
     )
-    chunked = lookup(entries, state.select(*NODE, "n_chunks"), NODE).selectExpr(
-        *entries.columns, "pmod(xxhash64(other), n_chunks) AS chunk"
-    )
-    matrix = spread(chunked, *NODE, "chunk").persist()
+    tiled = lookup(entries, state.select(*NODE, "block", "place"), NODE, hashed=True)
+    tiled = tiled.withColumn("other_block", block_of("other_kind", "other")).drop(*NODE)
+    matrix = spread(tiled, *TILE).sortWithinPartitions("other").persist()
     try:
-        return _iterate(matrix, state, tolerance).select(*NODE, "solution")
+        return _iterate(matrix, n_blocks, state, tolerance).select(*NODE, "solution")
     finally:
         matrix.unpersist()
 
 
-def _iterate(matrix: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
+def _iterate(matrix: DataFrame, n_blocks: int, state: DataFrame, tolerance: float) -> DataFrame:
     """Step along `direction`, whose `image` under the matrix is carried along with it."""
     measures = {
         "worst": F.expr("coalesce(max(abs(residual)), 0)"),
@@ -58,7 +71,7 @@ def _iterate(matrix: DataFrame, state: DataFrame, tolerance: float) -> DataFrame
     }
     previous_norm, step = float("inf"), 1.0
     for _ in range(MAX_STEPS):
-        state, found = checkpoint_measured(_with_product(matrix, state), **measures)
+        state, found = checkpoint_measured(_with_product(matrix, n_blocks, state), **measures)
         if found["worst"] <= tolerance:
             return state
         norm = found["norm"]
@@ -69,7 +82,8 @@ def _iterate(matrix: DataFrame, state: DataFrame, tolerance: float) -> DataFrame
         image = f"(product + {momentum!r}D * image)"
         state = state.selectExpr(
             *NODE,
-            "n_chunks",
+            "block",
+            "place",
             "diagonal",
             f"solution + {step!r}D * {direction} AS solution",
             f"residual - {step!r}D * {image} AS residual",
@@ -79,13 +93,18 @@ def _iterate(matrix: DataFrame, state: DataFrame, tolerance: float) -> DataFrame
     raise ArithmeticError(f"no solution within {tolerance} after {MAX_STEPS} steps")
 
 
-def _with_product(matrix: DataFrame, state: DataFrame) -> DataFrame:
+def _with_product(matrix: DataFrame, n_blocks: int, state: DataFrame) -> DataFrame:
     """Add `product`: the whole matrix times the residual divided by the diagonal."""
-    vector = state.selectExpr(
-        *NODE, "explode(sequence(0, n_chunks - 1)) AS chunk", "residual / diagonal AS scaled"
+    vector = (
+        state.groupBy("block")
+        .agg(F.expr("sort_array(collect_list(struct(place, residual / diagonal AS scaled))) parts"))
+        .select("block", "parts.scaled")
+        .withColumn("other_block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))"))
     )
-    off_diagonal = matrix.join(vector.hint("shuffle_hash"), [*NODE, "chunk"]).selectExpr(
-        "other_kind AS kind", "other AS node", "value * scaled AS product"
+    off_diagonal = (
+        matrix.join(vector.hint("shuffle_hash"), TILE)
+        .groupBy(F.col("other_kind").alias("kind"), F.col("other").alias("node"))
+        .agg(F.expr("sum(value * scaled[place]) AS product"))
     )
     terms = union_all([state.selectExpr("*", "residual AS product"), off_diagonal])
     sums = (F.sum(column).alias(column) for column in terms.columns if column not in NODE)
