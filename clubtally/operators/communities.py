@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubtally.operators.joins import lookup
+from clubtally.operators.rows import spread
+from clubtally.operators.skew import KeyProfile, heavy_keys, n_parts
 from clubtally.sources.workspace import LoopScratch, materialize, materialize_measured
 
 # The search ends when a pass raises modularity, which is at most 1, by less than this.
@@ -43,11 +45,11 @@ def _move_nodes(links: DataFrame) -> tuple[DataFrame, float]:
     best, best_modularity = state, -1.0
     if found["volume"]:
         # A pass only tells the modularity of the one before, and the best may be a pass older yet.
-        scratch = LoopScratch(links.sparkSession, keep=3)
+        scratch, profile = LoopScratch(links.sparkSession, keep=3), KeyProfile.of(links)
         for pass_no in count():
             with scratch.next_pass():
                 proposed, scores = materialize_measured(
-                    _best_moves(links, state, found["volume"], pass_no),
+                    _best_moves(links, profile, state, found["volume"], pass_no),
                     modularity=F.sum("share"),
                     n_moved=F.count_if("moved"),
                 )
@@ -60,20 +62,40 @@ def _move_nodes(links: DataFrame) -> tuple[DataFrame, float]:
     return best.select("node", "community"), best_modularity
 
 
-def _best_moves(links: DataFrame, state: DataFrame, volume: float, pass_no: int) -> DataFrame:
-    """Each node's next `community`, and its `share` of the modularity before it moves."""
-    homes = state.selectExpr("node AS other", "community AS target")
+def _options(links: DataFrame, profile: KeyProfile, state: DataFrame) -> DataFrame:
+    """Each node with the `pull` and `mass` of its own and every neighbouring `target` community.
+
+    Links fetch both from their far end, and then go to their node's task for all that follows.
+    The targets of a node with very many links are divided among several tasks.
+    """
+    masses = state.groupBy("community").agg(F.sum("degree").alias("mass"))
+    homes = lookup(state, masses, "community", hashed=True)
+    homes = materialize(homes.selectExpr("node AS other", "community AS target", "mass"))
+    parts = n_parts("hash", [(key.hash, key.n_pieces) for key in heavy_keys(["node"], profile)])
+    votes = (
+        lookup(links, homes, "other", skewed_like=profile, hashed=True)
+        .selectExpr("node", "target", "mass", "weight", "if(node = other, weight, 0) AS loop")
+        .union(homes.selectExpr("other", "target", "mass", "0", "0"))
+        .withColumn("hash", F.xxhash64("node"))
+        .withColumn("part", F.pmod(F.xxhash64("target"), parts))
+        .drop("hash")
+    )
     pulls = (
-        lookup(links, homes, "other")
-        .selectExpr("node", "target", "weight", "if(node = other, weight, 0) AS loop")
-        .union(state.selectExpr("node", "community", "0", "0"))
-        .groupBy("node", "target")
-        .agg(F.sum("weight").alias("pull"), F.sum("loop").alias("loop"))
+        spread(votes, "node", "part")
+        .groupBy("node", "part", "target")
+        .agg(F.sum("weight").alias("pull"), F.expr("sum(loop) loop"), F.expr("max(mass) mass"))
     )
-    targets = state.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("mass"))
-    with_mass = lookup(pulls, targets, "target", skewed_like=homes)
-    options = lookup(with_mass, state, "node", skewed_like=links)
+    seats = state.withColumn("hash", F.xxhash64("node")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), parts - 1))
+    )
+    return pulls.join(seats.hint("shuffle_hash"), ["node", "part"])
+
 
+def _best_moves(
+    links: DataFrame, profile: KeyProfile, state: DataFrame, volume: float, pass_no: int
+) -> DataFrame:
+    """Each node's next `community`, and its `share` of the modularity before it moves."""
+    options = _options(links, profile, state)
     at_home = F.col("target") == F.col("community")
     others_mass = F.col("mass") - F.when(at_home, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("loop") - F.col("degree") * others_mass / volume
@@ -86,7 +108,8 @@ def _best_moves(links: DataFrame, state: DataFrame, volume: float, pass_no: int)
     may_move = (F.col("node") != F.col("community")) | (there >= here)
     return (
         options.withColumn("next", F.when(may_move, F.col("target")).otherwise(F.col("community")))
-        .groupBy("node", "degree", "community")
+        # A leading number makes the sort quick, whatever type the nodes have.
+        .groupBy("hash", "node", "degree", "community")
         .agg(
             F.max(F.struct(gain, at_home, may_move, "next")).alias("choice"),
             F.sum(F.when(at_home, share)).alias("share"),
@@ -100,6 +123,7 @@ def _collapse(links: DataFrame, membership: DataFrame) -> DataFrame:
     """The links between communities; those within one become a link to itself."""
     collapsed = links
     for end in ("node", "other"):
-        collapsed = lookup(collapsed, membership.toDF(end, "community"), end, skewed_like=links)
+        homes = membership.toDF(end, "community")
+        collapsed = lookup(collapsed, homes, end, skewed_like=links, hashed=True)
         collapsed = collapsed.drop(end).withColumnRenamed("community", end)
     return collapsed.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
