@@ -25,8 +25,8 @@ def member_type_history(tables: GymTables) -> DataFrame:
     states = instants.selectExpr(
         "member_id", "changed_at", "if(is_member, struct(type_id), null) AS state"
     )
-    log = tables.member_changes
-    periods = runs(states, ["member_id"], ["changed_at"], "state", "changed_at", skewed_like=log)
+    ids = tables.members.select("member_id").union(tables.member_changes.select("member_id"))
+    periods = runs(states, ["member_id"], ["changed_at"], "state", "changed_at", skewed_like=ids)
     return periods.selectExpr(
         "member_id",
         "int(run_no) AS version_no",

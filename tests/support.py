@@ -82,6 +82,15 @@ def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _per_stage(spark, "shuffleWriteRecords")
 
 
+@contextmanager
+def rows_per_task(spark: SparkSession) -> Iterator[list[float]]:
+    """After the block, the list has the shuffled rows that an average task of each stage read."""
+    averages = []
+    with _per_stage(spark, "shuffleReadRecords") as rows, _per_stage(spark, "numTasks") as tasks:
+        yield averages
+    averages.extend(n_rows / n_tasks for n_rows, n_tasks in zip(rows, tasks) if n_rows)
+
+
 @contextmanager
 def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, counts = spark.sparkContext._jsc.sc(), []

@@ -1,8 +1,10 @@
 import pytest
 
+from clubtally.operators import ordered
+from clubtally.operators.skew import KeyProfile
 from clubtally.plans.changes import history
 from tests import golden
-from tests.support import tuples, utc
+from tests.support import rows_per_task, settings, tuples, utc
 
 
 def test_spells_take_one_sort_and_no_hash_table(busy_gym, capsys):
@@ -21,3 +23,30 @@ def test_repeated_rows_open_no_further_spells(gym, n_copies):
         (1, 1, 1, utc(first), utc(left)),
         (1, 1, 2, utc(back), None),
     ]
+
+
+def test_more_enrollments_take_more_tasks_not_larger_ones(spark, gym):
+    signups = spark.range(2_500_000).selectExpr(
+        "id DIV 5 AS member_id", "id % 5 AS activity_id", "timestamp_seconds(id) AS enrolled_at"
+    )
+    leaves = [(1, 7, 3, "leave", "2026-01-03", "2026-01-03")]
+    tables = gym(enrollment_changes=leaves).replace(enrollments=signups)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), rows_per_task(spark) as sizes:
+        spells = history.enrollment_spells(tables)
+        totals = tuples(spells.selectExpr("count(*)", "max(spell_no)", "count(ended_at)"))
+    assert totals == [(2_500_000, 1, 1)]
+    assert max(sizes) <= 1_000_000
+
+
+def test_the_sort_of_type_periods_is_sized_by_the_members_too(spark, gym, capsys):
+    members = spark.range(4_500_000).selectExpr(
+        "id AS member_id", "'M' AS member_name", "id % 3 AS type_id"
+    )
+    history.member_type_history(gym().replace(members=members)).explain()
+    assert ", 5), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_a_key_profile_sizes_the_sort_like_its_table(spark):
+    rows = spark.range(4_500_000).selectExpr("id DIV 2 AS key", "id AS time", "id % 3 AS state")
+    runs = ordered.runs(rows, ["key"], ["time"], "state", "time", KeyProfile.of(rows.select("key")))
+    assert runs.rdd.getNumPartitions() == 5
