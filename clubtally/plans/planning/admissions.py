allocate_class_places: join classes once and number only those who wait

Symptom: 3.7 million enrollments cost 65.9 million rows read, and nearly all pairs were stored four times before being published.
Evidence: The event log shows the pairs numbered twice at three scans each, joined to their classes twice, and the whole result stored only to be split by status; each pass also scanned all 1.29 million contested pairs for the 0.26 million beyond their class's places.
Fix: Queue the pairs without a stored copy and keep their class's places with them, store the pairs at risk once for all passes, reuse the last pass's counts to number only the waiting pairs, and write each outcome from its own branch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1793 -> 1678 s, shuffle 4.71 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 7.58 -> 5.34 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 336 -> 323 MB; at 6 GB of input CPU 7674 -> 7479 s, shuffle 39.56 -> 35.19 GB, spill 0.00 -> 0.00 GB, read 46.91 -> 32.22 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 474 -> 411 MB.

@@ -29,6 +29,7 @@ from clubtally.sources.workspace import (
 # A member's sign-ups are gone through in runs of this many, each in its own row.
 RUN_LENGTH = 500
 TURN = ["is_undated", "first_enrolled_at"]
+WITHIN_PLACES = "places IS NULL OR queue_no <= places"
 OUTCOMES = {"admitted": "admissions", "waiting": "waiting_lists", "clash": "clashes"}
 
 
@@ -41,28 +42,30 @@ def allocate_places(tables: GymTables, run_length: int = RUN_LENGTH) -> DataFram
     """
     profile, classes = pair_profile(tables), _classes(tables)
     pairs = first_enrollments(tables.enrollments)
-    pairs = materialize(pairs.withColumn("is_undated", F.isnull("first_enrolled_at")))
+    pairs = pairs.withColumn("is_undated", F.isnull("first_enrolled_at"))
     queued = numbered(pairs, ["activity_id"], [*TURN, "member_id"], "queue_no", None, profile)
-    queued = materialize(queued)
-
-    clashes = _clashes(queued, classes, profile, run_length).select(*PAIR)
-    eligible = materialize(queued.drop(*TURN).join(clashes, PAIR, "left_anti"))
-    eligible = numbered(eligible, ["activity_id"], ["queue_no"], "place_no", None, profile)
-    return (
-        lookup(eligible, classes, "activity_id", "left", profile)
-        .selectExpr(
-            *PAIR,
-            "if(place_no > places, 'waiting', 'admitted') AS status",
-            "if(place_no > places, bigint(place_no - places), null) AS wait_no",
-        )
-        .union(clashes.selectExpr(*PAIR, "'clash'", "null"))
+    queued = materialize(lookup(queued, classes, "activity_id", "left", profile))
+
+    clashes, skipped = _clashes(queued, profile, run_length)
+    surplus = materialize(_surplus(queued, clashes, skipped, profile))
+    in_time = queued.where(WITHIN_PLACES).join(clashes.where(WITHIN_PLACES), PAIR, "left_anti")
+    moved_up, waiting = surplus.where("is_open"), surplus.where("NOT is_open").drop("is_open")
+    waiting = numbered(waiting, ["activity_id"], ["queue_no"], "wait_no", None, profile)
+    return union_all(
+        [
+            in_time.selectExpr(*PAIR, "'admitted' AS status"),
+            moved_up.selectExpr(*PAIR, "'admitted' AS status"),
+            waiting.selectExpr(*PAIR, "'waiting' AS status", "wait_no"),
+            clashes.selectExpr(*PAIR, "'clash' AS status"),
+        ]
     )
 
 
 def publish_allocation(tables: GymTables, journal: Journal) -> Entry:
     """Publish the `admissions`, the `waiting_lists` and the `clashes` together."""
     with journal.publish() as entry:
-        decided = materialize(allocate_places(tables))
+        # Each status is one branch of a union, and a filter on it computes only that branch.
+        decided = allocate_places(tables)
         entry.write_all(
             **{name: decided.where(F.col("status") == status) for status, name in OUTCOMES.items()}
         )
@@ -84,14 +87,14 @@ def _classes(tables: GymTables) -> DataFrame:
 
 
 def _clashes(
-    queued: DataFrame, classes: DataFrame, profile: KeyProfile, run_length: int
-) -> DataFrame:
-    """The pairs that are refused for a clash."""
+    queued: DataFrame, profile: KeyProfile, run_length: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that are refused for a clash, and each activity's `n_skipped` because of them."""
     spark = queued.sparkSession
     contested, found = materialize_measured(
-        _contested(lookup(queued, classes, "activity_id", "inner", profile), profile, run_length),
-        last_run=F.max("run"),
+        _contested(queued.where("periods IS NOT NULL"), profile, run_length), last_run=F.max("run")
     )
+    at_risk = materialize(_beyond_places(contested))
     skipped = no_rows(spark, "activity_id bigint, n_skipped bigint")
     claimed = no_rows(spark, "member_id bigint, claimed array<struct<minute: int, run: bigint>>")
     standing = no_rows(spark, "member_id bigint")
@@ -106,30 +109,44 @@ def _clashes(
             clashes = materialize(union_all([refused, standing]))
 
             guess, skipped = skipped, materialize(_skipped(clashes, profile))
-            misjudged = _misjudged(contested, guess, skipped, profile)
+            misjudged = _misjudged(at_risk, guess, skipped, profile)
             if found["last_run"]:
                 revised = materialize(_claimed(decided, claimed))
                 moved = revised.subtract(claimed).union(claimed.subtract(revised))
                 misjudged, claimed = misjudged.union(moved.select("member_id")), revised
             misjudged, n_misjudged = materialize_counted(misjudged.distinct())
             if not n_misjudged:
-                return clashes
+                return clashes, skipped
             undecided = lookup(contested, misjudged, "member_id", "left_semi", profile)
             standing = lookup(clashes, misjudged, "member_id", "left_anti", profile)
 
 
+def _surplus(
+    queued: DataFrame, clashes: DataFrame, skipped: DataFrame, profile: KeyProfile
+) -> DataFrame:
+    """The pairs beyond their class's places that have no clash, and whether it still `is_open`."""
+    beyond = lookup(_beyond_places(queued), skipped, "activity_id", "left", profile)
+    judged = beyond.select(*PAIR, "queue_no", _is_open("n_skipped").alias("is_open"))
+    return judged.join(_beyond_places(clashes), PAIR, "left_anti")
+
+
+def _beyond_places(pairs: DataFrame) -> DataFrame:
+    """The pairs that find their class full, unless some ahead of them step aside."""
+    return pairs.where("queue_no > places").select(*PAIR, "queue_no", "places")
+
+
 def _is_open(n_skipped: str) -> Column:
     return F.expr(f"(queue_no > places + coalesce({n_skipped}, 0)) IS NOT TRUE")
 
 
 def _misjudged(
-    pairs: DataFrame, guess: DataFrame, skipped: DataFrame, profile: KeyProfile
+    at_risk: DataFrame, guess: DataFrame, skipped: DataFrame, profile: KeyProfile
 ) -> DataFrame:
     """The members who find a class open that was full by the `guess`, or the other way round."""
     both = guess.toDF("activity_id", "n_guessed").join(skipped, "activity_id", "full")
     corrected = materialize(both.where("n_guessed IS DISTINCT FROM n_skipped"))
-    at_risk = lookup(pairs.where("queue_no > places"), corrected, "activity_id", "inner", profile)
-    return at_risk.where(_is_open("n_guessed") != _is_open("n_skipped")).select("member_id")
+    affected = lookup(at_risk, corrected, "activity_id", "inner", profile)
+    return affected.where(_is_open("n_guessed") != _is_open("n_skipped")).select("member_id")
 
 
 def _contested(pairs: DataFrame, profile: KeyProfile, run_length: int) -> DataFrame:

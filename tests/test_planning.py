@@ -122,6 +122,24 @@ def test_a_members_sign_ups_may_be_decided_in_short_runs(spark, awkward_dir, no_
     assert set(rows["status"].to_pylist()) == set(admissions.OUTCOMES)
 
 
+def test_each_outcome_is_published_apart_whatever_the_rows(gym, journal):
+    """Class 1 has no limit and overlaps 2, which has one place; 3 is closed and 4 has no slot."""
+    dated = [(1, 1), (1, 2), (2, 2), (3, 1), (3, 2), (5, 2), (2, 2), (5, 3), (5, 4), (None, 2)]
+    signups = [(*pair, f"2026-01-{10 + n}") for n, pair in enumerate(dated)]
+    signups += [(4, 2, None), (4, 2, None), (2, 2, None), (6, None, None)]
+    tables = gym(
+        timetable=[(1, 1, None, 1, 600, 660), (2, 2, 1, 1, 630, 690), (3, 3, 2, 2, 600, 660)],
+        room_sites=[(1, 1, 1), (2, 1, 0)],
+        enrollments=[(*signup, golden.SIGNED_UP) for signup in signups],
+    )
+    entry = admissions.publish_allocation(tables, journal)
+    assert {table: tuples(entry.read(table)) for table in entry.schemas} == {
+        "admissions": [(*pair, "admitted", None) for pair in [(1, 1), (2, 2), (3, 1), (5, 4)]],
+        "waiting_lists": [(4, 2, "waiting", 2), (5, 2, "waiting", 1), (5, 3, "waiting", 1)],
+        "clashes": [(1, 2, "clash", None), (3, 2, "clash", None)],
+    }
+
+
 def test_rebuilding_places_every_slot_and_halves_the_members_clashes(spark, medium_dir, journal):
     before = GymTables.read(spark, medium_dir)
     entry = rebuild.publish_rebuilt_timetable(before, journal)

@@ -1,6 +1,6 @@
 from clubtally.plans.planning import admissions
 from tests import golden
-from tests.support import rows_shuffled, tuples
+from tests.support import rows_read, rows_shuffled, tuples
 
 
 def test_a_chain_of_overturned_decisions_leaves_other_members_alone(spark, gym):
@@ -16,3 +16,17 @@ def test_a_chain_of_overturned_decisions_leaves_other_members_alone(spark, gym):
         statuses = [row[2] for row in tuples(admissions.allocate_places(tables))]
     assert statuses == ["admitted", "clash"] * 1_004
     assert sum(count >= len(others) for count in counts) <= 4
+
+
+def test_pairs_that_find_a_place_are_read_five_times(spark, gym, journal):
+    """To profile and to queue them, then in search of clashes, of waiters and of admissions."""
+    pairs = [(member, member % 1_000) for member in range(2_000)]
+    tables = gym(
+        timetable=[(n, n, 1, 1, 600, 660) for n in range(1_000)],
+        room_sites=[(1, 1, 2)],
+        enrollments=[(*pair, None, golden.SIGNED_UP) for pair in pairs],
+    )
+    with rows_read(spark) as counts:
+        entry = admissions.publish_allocation(tables, journal)
+    assert tuples(entry.read("admissions")) == [(*pair, "admitted", None) for pair in pairs]
+    assert sum(count // len(pairs) for count in counts) <= 5
