@@ -17,6 +17,8 @@ from clubtally.sources.workspace import materialize
 N_BUCKETS = 1 << 16
 # Keys that fall in more buckets than this would skip too few pages to be worth a filter.
 MAX_BUCKETS_NAMED = 1_000
+# This many rows of a large batch nearly always show that, so the others need not be read.
+N_KEYS_PROBED = 10 * MAX_BUCKETS_NAMED
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
@@ -60,16 +62,27 @@ class KeyedTable:
         )
         self.upsert(entry, stored.unionByName(amounts).groupBy(*self.keys).agg(*sums))
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The published rows, or those that match `among` on its columns: the first keys."""
+    def read(
+        self, among: DataFrame | None = None, keyed_like: DataFrame | None = None
+    ) -> DataFrame:
+        """The published rows, or those that match `among` on its columns: the first keys.
+
+        Where `among` takes a shuffle to compute, pass as `keyed_like` a stored table that has all
+        its values of the first key, repeated or not.
+        """
         full_copy, upserts = self._entries()
         parts = [full_copy.read(self.name)]
+        if full_copy.started_empty(self.name):
+            # Spark cannot tell that a file has no rows, and would shuffle all that is joined to it.
+            parts = [parts[0].limit(0)]
+            if not upserts:
+                return parts[0]
         if upserts:
             parts.append(read_entries(upserts, self._upserts_name))
         if among is not None:
-            named = among.select(self._bucket()).distinct().take(MAX_BUCKETS_NAMED + 1)
+            named = self._buckets_of(among if keyed_like is None else keyed_like)
             if len(named) <= MAX_BUCKETS_NAMED:
-                is_named = F.expr(f"_bucket IN ({', '.join(str(row[0]) for row in named) or -1})")
+                is_named = F.expr(f"_bucket IN ({', '.join(map(str, named)) or -1})")
                 parts = [own.where(is_named) if "_bucket" in own.columns else own for own in parts]
             parts = [own.join(among, among.columns, "left_semi") for own in parts]
         return reduce(self._overlaid, (own.drop("_bucket") for own in parts))
@@ -91,6 +104,14 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(N_BUCKETS)).cast("int").alias("_bucket")
 
+    def _buckets_of(self, keys: DataFrame) -> set[int]:
+        """All buckets of the keys, or else just some that are already too many to name."""
+        buckets = keys.select(self._bucket())
+        found = buckets.take(N_KEYS_PROBED)
+        if len(found) == N_KEYS_PROBED and len(set(found)) <= MAX_BUCKETS_NAMED:
+            found = buckets.distinct().take(MAX_BUCKETS_NAMED + 1)
+        return {row[0] for row in found}
+
     def _write(self, entry: Entry, name: str, rows: DataFrame) -> None:
         ordered = rows.select("*", self._bucket()).sortWithinPartitions("_bucket")
         entry.write(name, ordered, **SMALL_PAGES)

@@ -136,7 +136,7 @@ class SignupSittings(StreamingJob):
         return new_signups(enrollments)
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
-        stored = self.sittings.read(among=batch.select("member_id").distinct())
+        stored = self.sittings.read(among=batch.select("member_id").distinct(), keyed_like=batch)
         stored = stored.withColumn("stored_as", F.col("session_start"))
         pieces = union_all([stored, _half_hours(batch)])
         self.sittings.upsert(entry, _as_changes(_merged(pieces)), deleted_if="is_swallowed")

@@ -10,7 +10,7 @@ from clubtally import GymTables, Journal
 from clubtally.session import concurrently
 from clubtally.sources.batches import batches_by_receipt
 from clubtally.sources.files import Folder
-from clubtally.sources.keyed import KeyedTable
+from clubtally.sources.keyed import N_KEYS_PROBED, KeyedTable
 from clubtally.sources.tables import SchemaMismatch, TableExists, read_table, write_table
 from clubtally.sources.workspace import LoopScratch, materialize, scratch_scope, shared_folder
 from tests.support import failing, frame, tuples
@@ -99,6 +99,14 @@ def test_upserts_and_deletes_survive_compaction(spark, journal):
     assert tuples(table.read(among=frame(spark, "key", [(2,), (3,)]))) == [(2, "back")]
 
 
+def test_a_keyed_read_finds_a_key_behind_many_repeats_of_another(spark, journal):
+    table = KeyedTable(journal, "squares", ["id"])
+    with journal.publish() as entry:
+        table.create(entry, spark.range(5).selectExpr("id", "id * id AS square"))
+    keys = spark.range(0, N_KEYS_PROBED + 1, 1, 1).selectExpr(f"2 + id div {N_KEYS_PROBED} AS id")
+    assert tuples(table.read(among=keys.distinct(), keyed_like=keys)) == [(2, 4), (3, 9)]
+
+
 def test_batches_divide_a_log_in_order_of_receipt(spark, awkward_dir):
     log = GymTables.read(spark, awkward_dir).member_changes.select("received_at", "change_id")
     batches = [tuples(batch) for batch in batches_by_receipt(log, 4)]

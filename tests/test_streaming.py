@@ -14,6 +14,7 @@ from tests import golden
 from tests.support import assert_right, tuples, utc
 
 NOW = "2026-06-01"
+INCOMPLETE = [(None, 10, NOW, NOW), (1, None, NOW, NOW), (1, 10, None, NOW)]
 
 
 @pytest.fixture
@@ -119,6 +120,14 @@ def test_a_late_sign_up_joins_two_sittings(gym, journal, send):
     assert sittings == [(1, utc(ten), utc(eleven), 3, [10, 12])]
 
 
+def test_incomplete_and_repeated_sign_ups_change_no_sitting(gym, journal, send):
+    job, signup = signups.SignupSittings(gym(), journal), (1, 10, NOW, NOW)
+    assert send(job, enrollments=INCOMPLETE) == []
+    for _ in range(2):
+        sittings = send(job, enrollments=[signup, signup, *INCOMPLETE])
+        assert sittings == [(1, utc(NOW), utc(NOW), 1, [10])]
+
+
 def test_a_leave_may_arrive_before_its_join(gym, journal, send):
     job = checks.QuickCancellations(gym(), journal)
     join, leave = (2, 1, 10, "join", "2026-01-01", NOW), (1, 1, 10, "leave", "2026-01-02", NOW)
