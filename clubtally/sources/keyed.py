@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubtally.operators.rows import union_all
 from clubtally.sources.journal import Entry, Journal, read_entries
 from clubtally.sources.workspace import materialize
 
@@ -51,16 +52,24 @@ class KeyedTable:
         else:
             self.create(entry, self._overlaid(self.read(), versions))
 
-    def add(self, entry: Entry, amounts: DataFrame) -> None:
-        """Add the other columns of `amounts`, one row per key, to what is stored under it."""
-        amounts = materialize(amounts)
-        stored = self.read(among=amounts.select(*self.keys))
+    def add(self, entry: Entry, amounts: DataFrame, stored: DataFrame | None = None) -> None:
+        """Add the other columns of `amounts`, one row per key, to what is stored under it.
+
+        Finding the `stored` rows takes a copy of `amounts` and further scans of it. A caller that
+        knows where they are can pass them instead, even together with rows of other keys.
+        """
+        has_amount = F.lit(True) if stored is None else F.bool_or("_is_amount")
+        if stored is None:
+            amounts = materialize(amounts)
+            stored = self.read(among=amounts.select(*self.keys))
         sums = (
             F.sum(column).cast(kind).alias(column)
             for column, kind in stored.dtypes
             if column not in self.keys
         )
-        self.upsert(entry, stored.unionByName(amounts).groupBy(*self.keys).agg(*sums))
+        rows = union_all([stored, amounts.withColumn("_is_amount", F.lit(True))])
+        totals = rows.groupBy(*self.keys).agg(*sums, has_amount.alias("_has_amount"))
+        self.upsert(entry, totals.where("_has_amount").drop("_has_amount"))
 
     def read(
         self, among: DataFrame | None = None, keyed_like: DataFrame | None = None

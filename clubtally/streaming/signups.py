@@ -1,6 +1,7 @@
 """Sign-up traffic by hour, by week and by sitting."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubtally.functions.utc import (
@@ -19,7 +20,7 @@ from clubtally.session import together
 from clubtally.sources.journal import Entry
 from clubtally.sources.keyed import KeyedTable
 from clubtally.sources.schemas import COLUMNS, ddl
-from clubtally.sources.workspace import materialize
+from clubtally.sources.workspace import materialize_measured
 from clubtally.streaming.job import StreamingJob, first_arrivals
 
 SIGNUP = [*PAIR, "enrolled_at"]
@@ -101,19 +102,29 @@ class TrendingActivities(StreamingJob):
 
     def apply(self, batch: DataFrame, entry: Entry) -> None:
         by_day = batch.groupBy(utc_day("enrolled_at").alias("day"), "activity_id")
-        additions = materialize(by_day.agg(F.count("*").alias("n_signups")))
-        windows = _in_windows(additions.select("day").distinct()).select("first_day").distinct()
-        last_day = F.date_add("first_day", WINDOW_DAYS - 1)
-        days = windows.select(F.explode(F.sequence("first_day", last_day)).alias("day")).distinct()
+        additions, found = materialize_measured(
+            by_day.agg(F.count("*").alias("n_signups")), days=F.collect_set(F.unix_date("day"))
+        )
+        # The calendar bounds these sets, however many sign-ups there are.
+        delivered = set(found["days"])
+        first_days = {day - n for day in delivered for n in range(WINDOW_DAYS)}
+        covered = {day + n for day in first_days for n in range(WINDOW_DAYS)}
+        windows = _dates(self.spark, "first_day", first_days)
         with together(self.spark) as start:
-            start(self.daily.add, entry, additions)
-            counts = self.daily.read(among=materialize(days)).unionByName(additions)
+            start(self.daily.add, entry, additions, self._stored_counts(delivered))
+            counts = self._stored_counts(covered).unionByName(additions)
             # Counts only grow, so a list never gets shorter and its upsert needs no deletes.
             self.lists.upsert(entry, _top_activities(counts, windows))
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
+    def _stored_counts(self, days: set[int]) -> DataFrame:
+        """The counts of some days. Their range skips pages even where their buckets are many."""
+        outermost = min(days, default=0), max(days, default=0)
+        in_range = F.col("day").between(*(F.date_from_unix_date(F.lit(day)) for day in outermost))
+        return self.daily.read(among=_dates(self.spark, "day", days)).where(in_range)
+
 
 class SignupSittings(StreamingJob):
     """Each member's sign-ups grouped into sittings, which a pause of over 30 minutes ends.
@@ -145,6 +156,11 @@ class SignupSittings(StreamingJob):
         return self.sittings.read()
 
 
+def _dates(spark: SparkSession, column: str, days: set[int]) -> DataFrame:
+    """A table of days that are counted from 1970, which Spark can use without reading a file."""
+    return spark.createDataFrame(pa.table({column: pa.array(sorted(days), pa.date32())}))
+
+
 def _in_windows(rows: DataFrame) -> DataFrame:
     """Repeat each row for the `first_day` of every window that holds its `day`."""
     first_days = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")

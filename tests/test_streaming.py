@@ -79,6 +79,21 @@ def test_trending_refreshes_only_the_windows_of_delivered_days(gym, journal, sen
     assert len(lists) == 21 and journal.latest().read("trending_upserts").count() == 14
 
 
+def test_trending_adds_each_complete_sign_up_once_and_only_to_its_own_count(gym, journal, send):
+    job, when = signups.TrendingActivities(gym(), journal), "1969-12-31 23:59"
+    first, other, late = (1, 10, when, NOW), (1, 11, when, NOW), (2, 11, when, NOW)
+    assert send(job, enrollments=INCOMPLETE) == []
+    lists = send(job, enrollments=[first, first, other])
+    assert send(job, enrollments=[first, *INCOMPLETE]) == lists
+    assert send(job, enrollments=[first, late]) == [
+        (utc(f"1969-12-{day}"), *place)
+        for day in range(25, 32)
+        for place in [(1, 11, 2), (2, 10, 1)]
+    ]
+    changed = journal.latest().read("daily_signups_upserts")
+    assert tuples(changed.select("activity_id", "n_signups")) == [(11, 2)]
+
+
 def test_a_live_feed_is_followed_from_before_its_first_file(spark, awkward_dir, tmp_path):
     def catch_up():
         return queries.stream_charge_ledger(spark, awkward_dir, f"{tmp_path}/out", str(tmp_path))
